@@ -1,6 +1,7 @@
 """The twelve warehouse tables, declared once for table creation, file reading and constraint checks."""
 
 from dataclasses import dataclass
+from datetime import date
 
 DATES = "d_fecha"
 SEMESTERS = "d_semestre"
@@ -13,6 +14,9 @@ LOSS = "valor_perdida_por_desercion"
 DEBT = "valor_deuda"
 GRADUATED = "titulo obtenido"
 
+# Stamped in the audit columns unless the caller gives a run date. It is fixed so that reruns agree.
+DEFAULT_RUN_DATE = date(2026, 7, 1)
+
 STUDENT_LOOKUPS = ("genero", "estrato", "ciudad", "ocupacion", "financiamiento")
 FACT_LOOKUPS = ("jornada", "motivo", "carrera")
 LOOKUPS = STUDENT_LOOKUPS + FACT_LOOKUPS

@@ -24,6 +24,12 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows in each named frame, found with one query."""
+    named = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
+    return dict.fromkeys(frames, 0) | dict(named.groupBy("name").count().collect())
+
+
 def stack(values: Mapping[str, Column], name: str, value: str) -> Column:
     """A generator of one row per entry of ``values``: its key as ``name`` and its column as ``value``."""
     cells = [cell for label, column in values.items() for cell in (F.lit(label), column)]

@@ -78,9 +78,9 @@ def export_standardized(raw: DataFrame, folder: str, ages: AgeLimits = AgeLimits
 def surviving_records(raw: DataFrame, ages: AgeLimits = AgeLimits()) -> DataFrame:
     """The most complete record of each enrollment after repair and imputation; the earliest wins ties."""
     require_raw_fields(raw)
-    parts = fill_gaps_in_parts(raw.withColumns(repairs(ages)), STUDENT, ROW, PERSONAL_FIELDS)
-    best_first = [count_present(RAW_FIELDS).desc(), ROW]
-    return union_all(first_per_group(part, ENROLLMENT, best_first) for part in parts)
+    scored = raw.withColumns(repairs(ages)).withColumn("_score", _deciding_score())
+    parts = fill_gaps_in_parts(scored, STUDENT, ROW, PERSONAL_FIELDS)
+    return union_all(first_per_group(part, ENROLLMENT, [F.desc("_score"), ROW]) for part in parts).drop("_score")
 
 
 def readings() -> dict[str, Column]:
@@ -136,6 +136,17 @@ def needs_sentinel(name: str) -> Column:
     return F.lit(False) if name == STUDENT else F.isnull(name)
 
 
+def _deciding_score() -> Column:
+    """Completeness, as far as it can tell the records of one enrollment apart.
+
+    Imputation leaves all records of a student with the same personal fields, so those only matter
+    for records without a student. Scoring ahead of imputation lets a caller that needs few columns
+    shuffle only those.
+    """
+    term_fields = [name for name in RAW_FIELDS if name not in PERSONAL_FIELDS]
+    return count_present(term_fields) + F.when(F.isnull(STUDENT), count_present(PERSONAL_FIELDS)).otherwise(0)
+
+
 def _or_sentinel(name: str) -> Column:
     if name in TEXT_FIELDS:
         return or_unknown(name)

@@ -33,6 +33,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries directly in ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
