@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from termwise.records import KEY_TYPES, MISSING_MARKS, NO_DATE
+
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 _WHOLE_NUMBER = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: |\z)"
@@ -13,6 +15,17 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: |\z)"
 _TRUE_WORDS = ("true", "1", "1.0")
 
 
+def without_missing_marks(name: str) -> Column:
+    """Column ``name`` of a file, null where the cell is empty or exactly a mark such as ``N/A``."""
+    marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+    return F.expr(f"if({name} IN ({marks}), NULL, {name})")
+
+
+def typed_keys() -> dict[str, Column]:
+    """The student number and the level of a record read as text, as integers."""
+    return {name: parse_whole_number(name, integer_type) for name, integer_type in KEY_TYPES.items()}
+
+
 def is_number(cell: Column | str) -> Column:
     """Whether the cell is a plain decimal number such as ``-4.5``, outer spaces aside."""
     return F.rlike(cell, F.lit(_NUMBER))
@@ -34,6 +47,11 @@ def parse_date(cell: Column | str) -> Column:
     return F.when(F.rlike(cell, F.lit(_DATE)), F.substring(cell, 1, 10).try_cast("date"))
 
 
+def parse_real_date(cell: Column | str) -> Column:
+    """:func:`parse_date`, with the missing-date sentinel read as null too."""
+    return F.nullif(parse_date(cell), F.expr(f"DATE '{NO_DATE}'"))
+
+
 def parse_flag(cell: Column | str) -> Column:
     """Whether the cell says true, ignoring case and outer spaces. Null is false."""
     words = "|".join(rf"\Q{word}\E" for word in _TRUE_WORDS)

@@ -20,6 +20,7 @@ DEFAULT_RUN_DATE = date(2026, 7, 1)
 STUDENT_LOOKUPS = ("genero", "estrato", "ciudad", "ocupacion", "financiamiento")
 FACT_LOOKUPS = ("jornada", "motivo", "carrera")
 LOOKUPS = STUDENT_LOOKUPS + FACT_LOOKUPS
+TEXT_LOOKUPS = tuple(name for name in LOOKUPS if name != "estrato")
 
 # The eight lookups may also be stored stacked in one table.
 CATALOG = "d_catalogo"
@@ -75,6 +76,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def unrounded_schema(self) -> str:
+        """The schema before the load, when measures are still doubles."""
+        return ", ".join(f"{field.name} {'double' if field.is_decimal else field.type}" for field in self.fields)
+
 
 def _lookup(name: str, synonym: str, limit: int) -> Table:
     label = Field("etiqueta", "string", required=True, limit=limit, synonym=synonym)

@@ -1,7 +1,8 @@
 """Small helpers for combining, reshaping and running DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -24,6 +25,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
+def constant_rows(spark: SparkSession, name: str, labels: Iterable[str | None]) -> DataFrame:
+    """One row per label. United with data ahead of a grouping, they make empty groups appear too."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels)).cast("array<string>")).alias(name))
+
+
 def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each named frame, found with one query."""
     named = union_all(rows.select(F.lit(name).alias("name")) for name, rows in frames.items())
@@ -49,6 +55,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' cache for the length of a block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     actions = list(actions)

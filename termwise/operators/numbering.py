@@ -58,7 +58,7 @@ def number_rows(
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the running sum of each integer or decimal amount over the whole table in ``order``."""
+    """Add the running sum of each integer or decimal amount in ``order``, and its last value as ``final_<name>``."""
     ranged = materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranged")
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
@@ -84,14 +84,14 @@ def with_quantile_ranges(rows: DataFrame, column: str) -> DataFrame:
 def continue_across_ranges(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Turn counters that restart in every ``RANGE`` into counters over the whole table.
 
-    ``totals`` has one row per range, with the final value of each counter under the counter's name.
+    ``totals`` has one row per range, with the last value of each counter under the counter's name.
+    The last value over the whole table is added as ``final_<name>``.
     """
-    finals = totals.collect()
-    counters = {
-        name: (F.col(name) + _total_before({row[RANGE]: row[name] or 0 for row in finals}, kind)).cast(kind)
-        for name, kind in totals.dtypes
-        if name != RANGE
-    }
+    per_range, counters = totals.collect(), {}
+    for name, kind in totals.drop(RANGE).dtypes:
+        values = {row[RANGE]: row[name] or 0 for row in per_range}
+        counters[name] = (F.col(name) + _total_before(values, kind)).cast(kind)
+        counters[f"final_{name}"] = F.lit(str(sum(values.values()))).cast(kind)
     return rows.withColumns(counters).drop(RANGE)
 
 

@@ -11,7 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.functions.parsing import count_present, drop_float_suffix, parse_date, parse_number, repair_phone
+from termwise.functions.parsing import (
+    count_present,
+    drop_float_suffix,
+    parse_date,
+    parse_number,
+    parse_real_date,
+    repair_phone,
+)
 from termwise.functions.text import normalize_address, normalize_text, or_unknown
 from termwise.operators.dedup import first_per_group
 from termwise.operators.frames import union_all
@@ -112,7 +119,7 @@ def valid_tuition() -> Column:
 
 def has_dropout_date() -> Column:
     """Whether a raw record holds a real dropout date. Never null."""
-    return F.coalesce(parse_date("fecha_desercion") != F.lit(NO_DATE), F.lit(False))
+    return parse_real_date("fecha_desercion").isNotNull()
 
 
 def with_normalized_text(records: DataFrame) -> DataFrame:

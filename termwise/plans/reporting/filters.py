@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.model import SEMESTERS
+from termwise.operators.frames import constant_rows
 from termwise.records import LEVEL
 from termwise.warehouse import Warehouse
 
@@ -55,7 +56,7 @@ class Selection:
                 F.lit(chosen.get(LEVEL)).cast("int").alias(LEVEL),
             )
         levels = level_options(self._warehouse).agg(F.expr(f"array_append(collect_list({LEVEL}), int(NULL))"))
-        programs = programs.unionByName(programs.sparkSession.range(1).selectExpr("string(NULL) AS carrera"))
+        programs = programs.unionByName(constant_rows(programs.sparkSession, "carrera", [None]))
         return programs.withColumn("levels", levels.scalar()).selectExpr("carrera", f"explode(levels) AS {LEVEL}")
 
     def spread(self, cells: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.measures import money_total, rounded_percent
 from termwise.model import FACT_LOOKUPS, LOSS, PERSON, STUDENT_LOOKUPS
-from termwise.operators.frames import stack, union_all
+from termwise.operators.frames import constant_rows, stack, union_all
 from termwise.records import LEVEL
 from termwise.sources.storage import read_table
 from termwise.warehouse import DROPOUT_DATE, DROPPED, Warehouse, with_dropout_flag
@@ -90,8 +90,8 @@ def business_reports(warehouse: Warehouse, *names: str, include_lowest_age: bool
     rows = dropouts(warehouse).withColumn("rango_edad", age_band("edad", include_lowest_age))
     cells = [rows.select(labels, "id_hecho", LOSS).where("label IS NOT NULL")]
     if "Desercion_por_Edad" in reports:
-        bands = F.explode(F.lit([label for label, _, _ in AGE_BANDS])).alias("label")
-        cells.append(rows.sparkSession.range(1).select(F.lit("Desercion_por_Edad").alias("report"), bands))
+        bands = constant_rows(rows.sparkSession, "label", (label for label, _, _ in AGE_BANDS))
+        cells.append(bands.withColumn("report", F.lit("Desercion_por_Edad")))
     totals = union_all(cells).groupBy("report", "label")
     totals = totals.agg(F.count("id_hecho").alias("dropouts"), money_total(LOSS).alias("loss"))
 

@@ -63,8 +63,19 @@ NO_DATE = date(3999, 12, 31)
 NO_DATE_KEY = 39991231
 UNRESOLVED_KEY = 0
 
+STANDARDIZED_TYPES = {
+    **dict.fromkeys(RAW_FIELDS, "string"),
+    **KEY_TYPES,
+    **dict.fromkeys(DATE_FIELDS, "date"),
+    "edad": "int",
+    "estrato": "int",
+    "valor_semestre": "double",
+    "promedio": "double",
+}
+
 RAW_SCHEMA = ", ".join(f"{name} {KEY_TYPES.get(name, 'string')}" for name in RAW_FIELDS)
 RAW_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RAW_FIELDS)
+STANDARDIZED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STANDARDIZED_TYPES.items())
 DELIVERY_SCHEMA = f"novedad_id bigint, lote int, recibido timestamp, registrado timestamp, {RAW_SCHEMA}"
 UPLOAD_SCHEMA = "libro_id bigint, nombre string, subido timestamp, contenido binary"
 
