@@ -16,16 +16,17 @@ from termwise.plans.cleaning.standardize import valid_age, valid_tuition
 from termwise.records import ENROLLMENT, LEVEL, ROW
 from termwise.sources.storage import materialize
 
-# Name, context and value of each check. Numbers are coarsened so that near values count as one.
+# Name, context and value of each check. Values count in steps, and one step either way is taken as
+# the same value, so that none looks rare only for lying just past the edge of a step.
 _CHECKS = (
-    ("age_for_birth_date", "''", "round((age - months_between(began, born) / 12 + 0.5) / 4)"),
-    ("age_for_document", "document", "floor((age - 1) / 20)"),
-    ("tuition_for_program", "program || ' ' || year(began)", "floor(log(4, tuition))"),
-    ("grade_for_failed_courses", "failed", "floor(grade / 2)"),
-    ("level_for_time_enrolled", "''", f"greatest(floor(({LEVEL} - months_between(began, entered) / 6) / 4), 0)"),
-    ("length_of_term", "''", "floor(datediff(ended, began) / 90)"),
-    ("dropout_date_for_term", "''", "int(left_on > ended) - int(left_on < began)"),
-    ("dropout_for_reason", "reason", "int(left_on IS NOT NULL)"),
+    ("age_for_birth_date", "''", "floor((age - months_between(began, born) / 12) / 2)"),
+    ("age_for_document", "document", "floor(age / 15)"),
+    ("tuition_for_program", "program || ' ' || year(began)", "floor(log2(tuition))"),
+    ("grade_for_failed_courses", "failed", "floor(grade)"),
+    ("level_for_time_enrolled", "''", f"floor(({LEVEL} - least(months_between(began, entered) / 6, {LEVEL})) / 4)"),
+    ("length_of_term", "''", "floor(datediff(ended, began) / 30)"),
+    ("dropout_date_for_term", "''", "2 * (int(left_on > ended) - int(left_on < began))"),
+    ("dropout_for_reason", "reason", "2 * int(left_on IS NOT NULL)"),
 )
 
 
@@ -34,14 +35,19 @@ def unusual_records(raw: DataFrame, times_rarer: float = 50) -> DataFrame:
 
     ``score`` adds up the surprise of those values, and ``reasons`` names their checks, worst first.
     """
-    cells = ", ".join(f"'{name}', {context}, try_cast({value} AS bigint)" for name, context, value in _CHECKS)
+    cells = ", ".join(f"'{name}', {context}, double({value})" for name, context, value in _CHECKS)
     findings = materialize(_readings(raw), "readings").selectExpr(
         ROW, *ENROLLMENT, f"stack({len(_CHECKS)}, {cells}) AS (check, context, value)"
     )
     findings = findings.where("context IS NOT NULL AND value IS NOT NULL")
 
-    usual = F.max("count").over(Window.partitionBy("check", "context"))
-    counts = findings.groupBy("check", "context", "value").count().withColumn("rarity", usual / F.col("count"))
+    context = Window.partitionBy("check", "context")
+    counts = (
+        findings.groupBy("check", "context", "value")
+        .count()
+        .withColumn("support", F.sum("count").over(context.orderBy("value").rangeBetween(-1, 1)))
+        .withColumn("rarity", F.max("support").over(context) / F.col("support"))
+    )
     rare = materialize(counts.where(F.col("rarity") >= times_rarer), "rare-values")
 
     flagged = (
