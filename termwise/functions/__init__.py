@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM; none is a Python UDF."""
+"""Column expressions over named columns. All of them run inside the JVM; none is a Python UDF."""

@@ -8,66 +8,65 @@ from pyspark.sql import functions as F
 from termwise.records import KEY_TYPES, MISSING_MARKS, NO_DATE
 
 _NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
+_WHOLE_NUMBER = r"\A *-?[0-9]+(?:\.0+)? *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: |\z)"
 
 # Spellings of "in arrears". Everything else, "si" included, counts as paid.
-_TRUE_WORDS = ("true", "1", "1.0")
+_TRUE = r"\A *(?i:true|1|1\.0) *\z"
 
 
 def without_missing_marks(name: str) -> Column:
-    """Column ``name`` of a file, null where the cell is empty or exactly a mark such as ``N/A``."""
+    """A file's cell, null if it is empty or exactly a mark such as ``N/A``."""
     marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
     return F.expr(f"if({name} IN ({marks}), NULL, {name})")
 
 
-def typed_keys() -> dict[str, Column]:
-    """The student number and the level of a record read as text, as integers."""
-    return {name: parse_whole_number(name, integer_type) for name, integer_type in KEY_TYPES.items()}
-
-
-def is_number(cell: Column | str) -> Column:
+def is_number(name: str) -> Column:
     """Whether the cell is a plain decimal number such as ``-4.5``, outer spaces aside."""
-    return F.rlike(cell, F.lit(_NUMBER))
+    return F.expr(f"{name} RLIKE r'{_NUMBER}'")
 
 
-def parse_number(cell: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """The cell as a double. Decimal commas, exponents and currency signs are unreadable."""
-    return F.when(is_number(cell), F.trim(cell).cast("double"))
+    return F.expr(f"if({name} RLIKE r'{_NUMBER}', try_cast({name} AS double), NULL)")
 
 
-def parse_whole_number(cell: Column | str, integer_type: str) -> Column:
+def parse_whole_number(name: str, integer_type: str) -> Column:
     """The cell as an integer if it is whole and fits. ``3.0`` is 3, and no digit passes through a double."""
-    digits = F.regexp_extract(cell, _WHOLE_NUMBER, 1)
-    return F.when(F.rlike(cell, F.lit(_WHOLE_NUMBER)), digits.try_cast(integer_type))
+    digits = f"substring_index({name}, '.', 1)"
+    return F.expr(f"if({name} RLIKE r'{_WHOLE_NUMBER}', try_cast({digits} AS {integer_type}), NULL)")
+
+
+def typed_keys() -> dict[str, Column]:
+    """The student number and the level of a record read as text, as integers."""
+    return {name: parse_whole_number(name, integer_type) for name, integer_type in KEY_TYPES.items()}
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(name: str) -> Column:
     """A real day written yyyy-MM-dd, alone or followed by a space and anything, such as a time."""
-    return F.when(F.rlike(cell, F.lit(_DATE)), F.substring(cell, 1, 10).try_cast("date"))
+    return F.expr(f"if({name} RLIKE r'{_DATE}', try_cast(substr({name}, 1, 10) AS date), NULL)")
 
 
-def parse_real_date(cell: Column | str) -> Column:
+def parse_real_date(name: str) -> Column:
     """:func:`parse_date`, with the missing-date sentinel read as null too."""
-    return F.nullif(parse_date(cell), F.expr(f"DATE '{NO_DATE}'"))
+    return F.when(F.expr(f"NOT startswith({name}, '{NO_DATE}')"), parse_date(name))
 
 
-def parse_flag(cell: Column | str) -> Column:
+def parse_flag(name: str) -> Column:
     """Whether the cell says true, ignoring case and outer spaces. Null is false."""
-    words = "|".join(rf"\Q{word}\E" for word in _TRUE_WORDS)
-    return F.coalesce(F.rlike(cell, F.lit(rf"(?i)\A *(?:{words}) *\z")), F.lit(False))
+    return F.expr(f"coalesce({name} RLIKE r'{_TRUE}', false)")
 
 
-def drop_float_suffix(cell: Column | str) -> Column:
+def drop_float_suffix(name: str) -> Column:
     """Remove the ``.0`` that spreadsheets append to digits they took for a number."""
-    return F.regexp_replace(cell, r"\.0\z", "")
+    return F.expr(f"if(endswith({name}, '.0'), substr({name}, 1, length({name}) - 2), {name})")
 
 
-def repair_phone(cell: Column | str) -> Column:
+def repair_phone(name: str) -> Column:
     """Undo a phone's passage through a float column: no ``.0``, and ``nan`` is null."""
-    return F.nullif(drop_float_suffix(cell), F.lit("nan"))
+    return F.nullif(drop_float_suffix(name), F.lit("nan"))
 
 
 def count_present(names: Iterable[str]) -> Column:
     """How many of the named columns are not null in a row."""
-    return F.expr(" + ".join(f"int(`{name}` IS NOT NULL)" for name in names))
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))

@@ -3,6 +3,9 @@
 Spark has no Unicode normalization function, so the per-character effect of "lower-case, decompose,
 drop the nonspacing marks" is derived once from ``unicodedata`` and handed to ``translate``. That
 keeps text cleaning in the JVM and independent of the executors' locale.
+
+Nearly every cell is Latin text without outer white space. For those a single ``translate`` does
+all the work, at about a third of the cost of the general route.
 """
 
 import string
@@ -14,11 +17,14 @@ from pyspark.sql import functions as F
 
 from termwise.records import UNKNOWN_TEXT
 
-# Unicode white space plus the separators U+001C to U+001F. The last one is U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space plus the separators U+001C to U+001F.
+_SPACE = r"[\x1c-\x1f\p{IsWhite_Space}]"
+_OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+_NOT_PLAIN = rf"[^a-z0-9{_SPACE}]+"
 
-_PLAIN = frozenset(string.ascii_lowercase + string.digits + WHITE_SPACE)
-_NOT_PLAIN = r"[^a-z0-9 \x1c-\x1f\p{IsWhite_Space}]+"
+# The printable characters of Latin-1, and text made of them that neither starts nor ends with a space.
+_LATIN = tuple(map(chr, (*range(0x20, 0x7F), *range(0xA1, 0x100))))
+_TRIMMED_LATIN = r"\A(?! )[\x20-\x7e\xa1-\xff]*+(?<! )\z"
 
 # No character from here on has a case or a canonical decomposition.
 _END_OF_FOLDABLE = 0x30000
@@ -30,31 +36,43 @@ _VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
 _TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 
 
-def normalize_text(text: Column | str) -> Column:
-    """Strip, lower-case and unaccent ``text``, then keep only a-z, 0-9 and white space."""
-    folded = F.translate(_strip(text), *_translation(plain_only=True))
-    return F.regexp_replace(folded, _NOT_PLAIN, "")
+def normalize_text(name: str) -> Column:
+    """Strip, lower-case and unaccent column ``name``, then keep only a-z, 0-9 and white space."""
+    return _normalize(name, name, _NOT_PLAIN, plain_only=True)
 
 
 def normalize_address(name: str) -> Column:
     """Strip, lower-case and unaccent column ``name``, keeping punctuation and every script."""
-    folded = F.translate(_strip(_expand_compounds(name)), *_translation(plain_only=False))
-    return F.regexp_replace(folded, r"\p{Mn}+", "")
+    return _normalize(name, _expand_compounds(name), r"\p{Mn}+", plain_only=False)
 
 
 def or_unknown(text: Column | str) -> Column:
     """Replace null or empty text by the sentinel label."""
-    # Unlike a comparison with '', a replacement evaluates the costly argument only once.
-    return F.coalesce(F.regexp_replace(text, r"\A\z", UNKNOWN_TEXT), F.lit(UNKNOWN_TEXT))
+    return F.ifnull(F.nullif(text, F.lit("")), F.lit(UNKNOWN_TEXT))
+
+
+def clean_label(name: str) -> Column:
+    """The warehouse label for raw text column ``name``."""
+    return or_unknown(normalize_text(name))
+
 
+def sql_literal(text: str) -> str:
+    """``text`` quoted for use in SQL."""
+    escaped = (f"\\u{ord(char):04x}" if char in "'\\$" or char < " " else char for char in text)
+    return f"'{''.join(escaped)}'"
 
-def clean_label(text: Column | str) -> Column:
-    """The warehouse label for a raw text value."""
-    return or_unknown(normalize_text(text))
+
+def _normalize(name: str, general_input: str, unwanted: str, plain_only: bool) -> Column:
+    stripped = f"regexp_replace({general_input}, r'{_OUTER_SPACE}', '')"
+    return F.expr(f"""
+        if({name} RLIKE r'{_TRIMMED_LATIN}',
+           translate({name}, {_latin_translation(plain_only)}),
+           regexp_replace(translate({stripped}, {_general_translation(plain_only)}), r'{unwanted}', ''))
+    """)
 
 
-def _strip(text: Column | str) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _is_plain(char: str) -> bool:
+    return char in string.ascii_lowercase or char in string.digits or char.isspace()
 
 
 @cache
@@ -70,31 +88,39 @@ def _foldings() -> dict[str, str]:
 
 
 @cache
-def _translation(plain_only: bool) -> tuple[str, str]:
-    """The one-to-one foldings as arguments for ``translate``."""
-    pairs = {
-        char: folded for char, folded in _foldings().items() if (folded in _PLAIN if plain_only else len(folded) == 1)
-    }
-    return "".join(pairs), "".join(pairs.values())
+def _general_translation(plain_only: bool) -> str:
+    """The one-to-one foldings, as the last two arguments of ``translate``."""
+    single = {char: folded for char, folded in _foldings().items() if len(folded) == 1}
+    pairs = {char: folded for char, folded in single.items() if _is_plain(folded) or not plain_only}
+    return f"{sql_literal(''.join(pairs))}, {sql_literal(''.join(pairs.values()))}"
 
 
-def _expand_compounds(name: str) -> Column:
+@cache
+def _latin_translation(plain_only: bool) -> str:
+    """Likewise for Latin-1. ``translate`` deletes the characters that are listed without a counterpart."""
+    folded = {char: _foldings().get(char, char) for char in _LATIN}
+    deleted = [char for char in _LATIN if plain_only and not _is_plain(folded[char])]
+    changed = [char for char in _LATIN if folded[char] != char and char not in deleted]
+    return f"{sql_literal(''.join(changed + deleted))}, {sql_literal(''.join(map(folded.get, changed)))}"
+
+
+def _expand_compounds(name: str) -> str:
     """Fold what ``translate`` cannot: letters that split in several, and the word-final sigma.
 
     Only values that hold such a letter are taken apart character by character.
     """
     compounds = {char: folded for char, folded in _foldings().items() if len(folded) > 1}
-    pairs = ", ".join(f"'{char}', '{folded}'" for char, folded in compounds.items())
+    pairs = ",".join(f"{char}:{folded}" for char, folded in compounds.items())
     first, last = chr(_SYLLABLES[0]), chr(_SYLLABLES[-1])
     index = f"(ascii(letter) - {_SYLLABLES[0]})"
     endings = len(_TAILS) + 1
-    return F.expr(f"""
-        CASE WHEN `{name}` RLIKE '[Σ{first}-{last}{"".join(compounds)}]'
-        THEN array_join(transform(regexp_extract_all(lower(`{name}`), '(?s).', 0), letter ->
-            CASE WHEN letter BETWEEN '{first}' AND '{last}'
+    return f"""
+        CASE WHEN {name} RLIKE '[Σ{first}-{last}{"".join(compounds)}]'
+        THEN array_join(transform(regexp_extract_all(lower({name}), '(?s).', 0), letter ->
+            CASE WHEN letter >= '{first}' AND letter <= '{last}'
             THEN substr('{_LEADS}', {index} div {len(_VOWELS) * endings} + 1, 1)
                 || substr('{_VOWELS}', {index} div {endings} % {len(_VOWELS)} + 1, 1)
                 || if({index} % {endings} = 0, '', substr('{_TAILS}', {index} % {endings}, 1))
-            ELSE coalesce(try_element_at(map({pairs}), letter), letter) END), '')
-        ELSE `{name}` END
-    """)
+            ELSE coalesce(try_element_at(str_to_map('{pairs}'), letter), letter) END), '')
+        ELSE {name} END
+    """

@@ -63,11 +63,12 @@ def _delivered_profiles(warehouse: Warehouse, deliveries: DataFrame) -> DataFram
     known_labels = one_key_per_label(warehouse.catalog()).where(
         f"etiqueta != '{UNKNOWN_TEXT}' AND NOT (catalogo = 'estrato' AND etiqueta = '-1')"
     )
-    keyed = with_lookup_keys(latest.withColumns(labels_of(STUDENT_LOOKUPS)), known_labels, STUDENT_LOOKUPS, None)
+    read = latest.withColumns({**labels_of(STUDENT_LOOKUPS), "telefono": repair_phone("telefono")})
+    keyed = with_lookup_keys(read, known_labels, STUDENT_LOOKUPS, unresolved=None)
     texts = {
         "tipo_identificacion": normalize_text("tipo_identificacion"),
         "nombre": normalize_text("nombre_alumno"),
-        "telefono": normalize_text(repair_phone("telefono")),
+        "telefono": normalize_text("telefono"),
         "direccion": normalize_address("direccion"),
     }
     limits = {field.name: field.limit for field in TABLES[STUDENTS].fields}

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.functions.text import sql_literal
 from termwise.model import LOAD_TIERS, TABLES
 from termwise.operators.constraints import conform
 from termwise.operators.frames import empty_frame, run_together
@@ -68,14 +69,10 @@ class WarehouseStore:
         path = table_path(self.location, name)
         storage.make_folder(self.spark, path)
         columns = ", ".join(f"{field.name} {field.sql_type}" for field in TABLES[name].fields)
-        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet LOCATION {_literal(path)}")
+        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet LOCATION {sql_literal(path)}")
 
     def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_literal(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_literal(self.location)}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.{name}"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

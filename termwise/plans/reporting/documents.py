@@ -52,5 +52,10 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     documents.write.json(folder, mode="overwrite", ignoreNullFields=False)
 
 
+def as_text(document: DataFrame) -> str:
+    """A single document as JSON."""
+    return document.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
+
+
 def _sorted_list(item: str, condition: str = "true") -> str:
     return f"sort_array(collect_list({item}) FILTER (WHERE {condition}))"
