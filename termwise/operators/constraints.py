@@ -34,15 +34,21 @@ def misfits(field: Field) -> Column:
 
 def missing_keys(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign key values that match no parent row: ``tabla``, ``columna``, ``key`` and its ``rows``."""
-    used, parent_names = [], set()
-    for name, rows in children.items():
-        fields = TABLES[name].foreign_keys
-        parent_names.update(field.parent for field in fields)
-        cells = ", ".join(f"'{field.name}', '{field.parent}', {_stored(field)}" for field in fields)
-        used.append(rows.selectExpr(f"'{name}' AS tabla", f"stack({len(fields)}, {cells}) AS (columna, parent, key)"))
-    offered = _primary_keys({name: parents[name] for name in sorted(parent_names)}).selectExpr("tabla AS parent", "key")
-    counts = union_all(used).where("key IS NOT NULL").groupBy("tabla", "columna", "parent", "key").count()
-    return counts.join(offered, ["parent", "key"], "left_anti").selectExpr("tabla", "columna", "key", "count AS rows")
+    links = [(name, field) for name in children for field in TABLES[name].foreign_keys]
+
+    def used_keys(name: str) -> DataFrame:
+        cells = [f"{link}, {_stored(field)}" for link, (child, field) in enumerate(links) if child == name]
+        return children[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (link, key)")
+
+    # Every cell is counted under a number, and only the distinct keys get their names.
+    names = ", ".join(
+        f"struct('{child}' AS tabla, '{field.name}' AS columna, '{field.parent}' AS parent)" for child, field in links
+    )
+    counts = union_all(map(used_keys, children)).where("key IS NOT NULL").groupBy("link", "key").count()
+    counts = counts.selectExpr(f"array({names})[link] AS link", "key", "count AS rows").select("link.*", "key", "rows")
+    offered = _primary_keys({field.parent: parents[field.parent] for _, field in links})
+    offered = offered.selectExpr("tabla AS parent", "key").distinct()
+    return counts.join(offered, ["parent", "key"], "left_anti").select("tabla", "columna", "key", "rows")
 
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,7 +37,8 @@ def _fill_whole_keys(rows: DataFrame, key: str, order: str, columns: Sequence[st
     # Only leading nulls survive a forward fill, and for all of them the nearest later value is the
     # key's first. A frame from each row to the end would find it too, but in quadratic time.
     window = f"PARTITION BY {key} ORDER BY {order}"
-    return rows.withColumns({name: _filled(name, key, _latest(name, window), _first(name, window)) for name in columns})
+    filled = {name: _filled(name, key, _latest(name, window), _first(name, window)) for name in columns}
+    return rows.repartition(key).withColumns(filled)
 
 
 def _fill_range_by_range(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:

@@ -21,6 +21,8 @@ RANGE = "_range"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PARTITION_STRIDE = 1 << 33
 
+_SAMPLE_PER_RANGE = 400
+
 
 def number_rows(
     rows: DataFrame,
@@ -69,11 +71,14 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
 def with_quantile_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Add ``RANGE``: one of about equally full consecutive ranges of a non-null numeric column.
 
-    There is at most one range per shuffle partition. The boundaries become constants of the plan,
-    so a row falls in the same range however often it is computed.
+    There is at most one range per shuffle partition. As in Spark's own range partitioning, the
+    boundaries are estimated from a sample of fixed size, and every row is then placed by them.
+    Here they become constants of the plan, so a row's range is the same however often it is computed.
     """
-    ranges = shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.1 / ranges)
+    ranges, values = shuffle_partitions(rows.sparkSession), rows.selectExpr(f"double({column}) AS value")
+    sample = values.sample(min(1.0, _SAMPLE_PER_RANGE * ranges / max(values.count(), 1)), seed=0)
+    shares = ", ".join(f"{step / ranges}D" for step in range(ranges))
+    cuts = (sample.selectExpr(f"percentile_approx(value, array({shares}), {20 * ranges})").first()[0] or [])[1:]
     if not cuts:
         return rows.withColumn(RANGE, F.lit(0))
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]

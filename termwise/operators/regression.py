@@ -57,7 +57,7 @@ def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridg
         weights, observations = dict.fromkeys(features, 0.0), summary["_rows"]
         varying = [name for name in features if summary[name].varies]
         if varying and summary[label].varies:
-            estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=ridge, tol=1e-8, maxIter=50)
+            estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=ridge, tol=1e-8)
             fitted = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(numbers))
             intercept = fitted.intercept
             weights.update(zip(varying, map(float, fitted.coefficients)))

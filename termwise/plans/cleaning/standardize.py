@@ -65,12 +65,12 @@ class Standardized:
         return self.rows_read - self.rows_kept
 
 
-def standardize(raw: DataFrame, ages: AgeLimits = AgeLimits()) -> DataFrame:
+def standardize(raw: DataFrame, ages: AgeLimits = AgeLimits(), identified_only: bool = False) -> DataFrame:
     """One clean, typed row per student and level. ``fila`` gives the order of the raw records.
 
     Columns other than the raw fields travel with their record unchanged.
     """
-    return with_sentinels(with_normalized_text(surviving_records(raw, ages)))
+    return with_sentinels(with_normalized_text(surviving_records(raw, ages, identified_only)))
 
 
 def export_standardized(raw: DataFrame, folder: str, ages: AgeLimits = AgeLimits()) -> Standardized:
@@ -82,14 +82,33 @@ def export_standardized(raw: DataFrame, folder: str, ages: AgeLimits = AgeLimits
     return result
 
 
-def surviving_records(raw: DataFrame, ages: AgeLimits = AgeLimits()) -> DataFrame:
-    """The most complete record of each enrollment after repair and imputation; the earliest wins ties."""
+def surviving_records(raw: DataFrame, ages: AgeLimits = AgeLimits(), identified_only: bool = False) -> DataFrame:
+    """The most complete record of each enrollment after repair and imputation; the earliest wins ties.
+
+    Imputation leaves all records of a student with the same personal fields, so those can only
+    decide among records without a student. Scoring ahead of imputation therefore picks the same
+    winners, and a caller that needs few columns reads and shuffles fewer.
+    """
     require_raw_fields(raw)
-    scored = raw.withColumns(repairs(ages)).withColumn("_score", _deciding_score())
+    score = count_present(name for name in RAW_FIELDS if name not in PERSONAL_FIELDS)
+    if identified_only:
+        raw = identified(raw)
+    else:
+        score += F.when(F.isnull(STUDENT), count_present(PERSONAL_FIELDS)).otherwise(0)
+    scored = raw.withColumns(repairs(ages)).withColumn("_score", score)
     parts = fill_gaps_in_parts(scored, STUDENT, ROW, PERSONAL_FIELDS)
     return union_all(first_per_group(part, ENROLLMENT, [F.desc("_score"), ROW]) for part in parts).drop("_score")
 
 
+def identified(records: DataFrame) -> DataFrame:
+    """The records that name their student. The others cannot be modelled."""
+    return records.where(f"{STUDENT} IS NOT NULL")
+
+
+def unidentified(records: DataFrame) -> DataFrame:
+    return records.where(f"{STUDENT} IS NULL")
+
+
 def readings() -> dict[str, Column]:
     """By field, the typed value of a raw cell, null if it is unreadable."""
     return {
@@ -143,17 +162,6 @@ def needs_sentinel(name: str) -> Column:
     return F.lit(False) if name == STUDENT else F.isnull(name)
 
 
-def _deciding_score() -> Column:
-    """Completeness, as far as it can tell the records of one enrollment apart.
-
-    Imputation leaves all records of a student with the same personal fields, so those only matter
-    for records without a student. Scoring ahead of imputation lets a caller that needs few columns
-    shuffle only those.
-    """
-    term_fields = [name for name in RAW_FIELDS if name not in PERSONAL_FIELDS]
-    return count_present(term_fields) + F.when(F.isnull(STUDENT), count_present(PERSONAL_FIELDS)).otherwise(0)
-
-
 def _or_sentinel(name: str) -> Column:
     if name in TEXT_FIELDS:
         return or_unknown(name)

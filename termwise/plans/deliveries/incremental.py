@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.model import DEBT, LOSS
-from termwise.operators.frames import join_null_safe, run_together, union_all
-from termwise.plans.cleaning.standardize import standardize
+from termwise.operators.frames import union_all
+from termwise.operators.skew import restrict_to
+from termwise.plans.cleaning.standardize import identified, standardize
 from termwise.plans.modeling.money import with_projected_loss, with_running_debt
-from termwise.plans.modeling.star import identified
 from termwise.records import (
     DELIVERY_SCHEMA,
     ENROLLMENT,
@@ -24,6 +24,7 @@ from termwise.records import (
 )
 from termwise.sources.datasets import DELIVERIES, HISTORY
 from termwise.sources.keyed_table import KeyedTable
+from termwise.sources.storage import materialize
 
 # Added to a delivery's id, this puts it after every 64-bit position in the history.
 _AFTER_HISTORY = 2**64
@@ -46,11 +47,12 @@ class StandardizedTable:
     def apply(self, deliveries: DataFrame) -> None:
         """Replace the rows of every student who has a delivery that was not applied before."""
         applied = self._applied.read()
-        fresh = deliveries.join(applied, "novedad_id", "left_anti")
-        records = union_all([_from_history(self._history), _from_deliveries(applied.unionByName(fresh.distinct()))])
-        self.table.write(standardize(_of_students_in(fresh, records)).drop(ROW))
+        fresh = deliveries.join(applied, "novedad_id", "left_anti").distinct()
+        records = union_all([_from_history(self._history), _from_deliveries(applied.unionByName(fresh))])
+        touched = materialize(restrict_to(records, fresh, [STUDENT]), "touched-records")
+        self.table.write(standardize(touched).drop(ROW))
         # Recorded last: if the job dies in between, the next run redoes the same students.
-        self._applied.write(fresh.distinct())
+        self._applied.write(fresh)
 
 
 def restatements(history: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -59,14 +61,15 @@ def restatements(history: DataFrame, deliveries: DataFrame) -> DataFrame:
     A delivery for one level can restate the debt of later levels that got none.
     """
     deliveries = identified(deliveries)
-    before = _of_students_in(deliveries, _from_history(history))
-    after = before.unionByName(_from_deliveries(deliveries.distinct()))
+    earlier = restrict_to(_from_history(history), deliveries, [STUDENT])
+    touched = materialize(earlier.unionByName(_from_deliveries(deliveries.distinct())), "touched-records")
 
     def measures(records: DataFrame, side: str) -> DataFrame:
-        measured = with_projected_loss(with_running_debt(standardize(records))).where(f"{LEVEL} != {UNKNOWN_NUMBER}")
+        enrollments = standardize(records, identified_only=True)
+        measured = with_projected_loss(with_running_debt(enrollments)).where(f"{LEVEL} != {UNKNOWN_NUMBER}")
         return measured.selectExpr(*ENROLLMENT, f"{DEBT} AS {side}_debt", f"{LOSS} AS {side}_loss")
 
-    old, new = run_together(history.sparkSession, [lambda: measures(before, "old"), lambda: measures(after, "new")])
+    old, new = measures(touched.where(f"origin = '{HISTORY}'"), "old"), measures(touched, "new")
     changed = new.join(old, list(ENROLLMENT), "left").where("NOT (old_debt <=> new_debt AND old_loss <=> new_loss)")
     change = "if(old_debt IS NULL, 'inserted', 'restated') AS change"
     return changed.selectExpr(*ENROLLMENT, change, "old_debt", "new_debt", "old_loss", "new_loss")
@@ -79,7 +82,3 @@ def _from_history(history: DataFrame) -> DataFrame:
 def _from_deliveries(deliveries: DataFrame) -> DataFrame:
     position = f"novedad_id + {_AFTER_HISTORY} AS {ROW}"
     return deliveries.selectExpr(f"'{DELIVERIES}' AS origin", "novedad_id AS origin_id", position, *RAW_FIELDS)
-
-
-def _of_students_in(deliveries: DataFrame, records: DataFrame) -> DataFrame:
-    return join_null_safe(records, deliveries.select(STUDENT), [STUDENT], "left_semi")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.model import DEFAULT_RUN_DATE, PERSON
+from termwise.plans.deliveries.drift import label_drift
 from termwise.plans.deliveries.incremental import StandardizedTable, restatements
 from termwise.plans.deliveries.keys import delivery_keys, extended_lookups
 from termwise.plans.deliveries.upsert import CurrentEnrollments
@@ -53,3 +54,8 @@ def lookup_delivery_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_money_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debts and projected losses that must be posted or restated because of the deliveries."""
     return restatements(read_history(spark, data_dir), read_deliveries(spark, data_dir))
+
+
+def delivery_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each lote's labels have shifted from those of the history."""
+    return label_drift(read_history(spark, data_dir), read_deliveries(spark, data_dir))

@@ -1,10 +1,13 @@
 """The current raw record of every enrollment, kept by merging deliveries in."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.operators.dedup import first_per_group
 from termwise.operators.frames import run_together
+from termwise.operators.skew import restrict_to
 from termwise.records import DELIVERY_SCHEMA, ENROLLMENT, LEVEL, RAW_FIELDS, RAW_SCHEMA, ROW, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 
@@ -34,7 +37,7 @@ class CurrentEnrollments:
         latest = first_per_group(
             deliveries.dropna(subset=ENROLLMENT), ENROLLMENT, [F.desc_nulls_last("registrado"), F.desc("novedad_id")]
         )
-        stored = self.table.read().join(deliveries, list(ENROLLMENT), "left_semi")
+        stored = restrict_to(self.table.read(), deliveries, ENROLLMENT)
         stored = stored.selectExpr(*ENROLLMENT, "action AS was", "struct(registrado, novedad_id) AS to_beat")
         winners = (
             latest.join(stored, list(ENROLLMENT), "left")
@@ -43,13 +46,14 @@ class CurrentEnrollments:
             .selectExpr(*RAW_FIELDS, "action", "novedad_id", "registrado")
         )
         keyless = deliveries.where(f"{STUDENT} IS NULL OR {LEVEL} IS NULL").distinct()
-        run_together(deliveries.sparkSession, [lambda: self.table.write(winners), lambda: self.quarantine.write(keyless)])
+        writes = [lambda: self.table.write(winners), lambda: self.quarantine.write(keyless)]
+        run_together(deliveries.sparkSession, writes)
 
     def merge_by_lote(self, deliveries: DataFrame, merges: int) -> None:
         """Work off a backlog in up to ``merges`` successive merges of whole lotes."""
         first, last = deliveries.agg(F.min("lote"), F.max("lote")).first()
         if first is None:
             return
-        step = -((first - last - 1) // merges)
+        step = math.ceil((last - first + 1) / merges)
         for start in range(first, last + 1, step):
             self.merge(deliveries.where(f"lote >= {start} AND lote < {start + step}"))

@@ -11,10 +11,10 @@ from termwise.functions.text import normalize_address, normalize_text
 from termwise.model import PERSON, STUDENT_LOOKUPS, STUDENTS, TABLES
 from termwise.operators.dedup import first_per_group
 from termwise.operators.numbering import number_rows
-from termwise.plans.cleaning.standardize import valid_age
+from termwise.operators.skew import restrict_to
+from termwise.plans.cleaning.standardize import identified, valid_age
 from termwise.plans.deliveries.keys import labels_of, one_key_per_label
 from termwise.plans.modeling.dimensions import audit_dates, with_lookup_keys
-from termwise.plans.modeling.star import identified
 from termwise.records import STUDENT, UNKNOWN_TEXT
 from termwise.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def merge_versions(warehouse: Warehouse, deliveries: DataFrame, run_date: date)
     """
     students, columns = warehouse[STUDENTS], TABLES[STUDENTS].columns
     delivered = _delivered_profiles(warehouse, deliveries)
-    active = students.where("activo").join(deliveries.selectExpr(f"string({STUDENT}) AS {PERSON}"), PERSON, "left_semi")
+    active = restrict_to(students.where("activo"), deliveries.selectExpr(f"string({STUDENT}) AS {PERSON}"), [PERSON])
     current = first_per_group(active, [PERSON], [F.desc("id_alumno")]).selectExpr(PERSON, "struct(*) AS current")
 
     details = [name for name in delivered.columns if name not in (STUDENT, PERSON)]

@@ -10,25 +10,39 @@ from termwise.operators.dedup import highest_per_group
 from termwise.operators.runs import with_run_numbers
 from termwise.records import LEVEL
 from termwise.sources.storage import materialize
-from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse
+from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse, along_history
 
 
 def debt_spells(warehouse: Warehouse) -> DataFrame:
     """Each unbroken stretch of terms in debt, and whether it was cleared, ended in dropout or is open."""
-    terms = warehouse.histories().withColumn("owes", F.expr(f"coalesce({DEBT} > 0, false)"))
-    spells = (
-        with_run_numbers(terms, PERSON, LEVEL, ["owes"])
-        .where("owes")
-        .groupBy(PERSON, "run")
-        .agg(
-            F.min(LEVEL).alias("from_level"),
-            F.max(LEVEL).alias("to_level"),
-            F.count("*").alias("terms"),
-            F.max(DEBT).alias("peak_debt"),
-            F.when(~F.max("is_last"), "cleared").when(F.max_by(DROPPED, LEVEL), "dropped").otherwise("open").alias("outcome"),
-        )
-    )
-    return spells.drop("run")
+    outcome = F.when(~F.max("is_last"), "cleared").when(F.max_by(DROPPED, LEVEL), "dropped").otherwise("open")
+    spells = _with_spells(warehouse).where("owes").groupBy(PERSON, "run")
+    return spells.agg(
+        F.min(LEVEL).alias("from_level"),
+        F.max(LEVEL).alias("to_level"),
+        F.count("*").alias("terms"),
+        F.max(DEBT).alias("peak_debt"),
+        outcome.alias("outcome"),
+    ).drop("run")
+
+
+def roll_rates(warehouse: Warehouse) -> DataFrame:
+    """What became of balances by their age in terms: paid, carried on, lost to dropout, or not known yet.
+
+    ``cure_pct`` is the paid share of those with a known fate. How it falls with age shows when
+    collection stops being worth its cost.
+    """
+    terms = _with_spells(warehouse).withColumn("owes_next", F.lead("owes").over(along_history()))
+    age = F.row_number().over(Window.partitionBy(PERSON, "run").orderBy(LEVEL))
+    ages = terms.where("owes").withColumn("terms_in_debt", age).groupBy("terms_in_debt")
+    return ages.agg(
+        F.count("*").alias("balances"),
+        money_total(DEBT).alias("debt"),
+        F.expr("count_if(NOT owes_next) AS paid"),
+        F.expr("count_if(owes_next) AS carried"),
+        F.expr(f"count_if(is_last AND {DROPPED}) AS dropped"),
+        F.expr(f"count_if(is_last AND NOT {DROPPED}) AS undecided"),
+    ).withColumn("cure_pct", percent("paid", "balances - undecided"))
 
 
 def debt_by_term(warehouse: Warehouse) -> DataFrame:
@@ -57,3 +71,8 @@ def debt_by_term(warehouse: Warehouse) -> DataFrame:
         money_total(F.expr(f"if(as_of > {HALF_YEAR}, debt, NULL)")).alias("carried_debt"),
         money_total(F.expr(f"if({DROPPED}, debt, NULL)")).alias("dropout_debt"),
     )
+
+
+def _with_spells(warehouse: Warehouse) -> DataFrame:
+    terms = warehouse.histories().withColumn("owes", F.expr(f"coalesce({DEBT} > 0, false)"))
+    return with_run_numbers(terms, PERSON, LEVEL, ["owes"])

@@ -1,4 +1,4 @@
-"""How the projected loss is spread over students."""
+"""How the projected loss is spread over students, and how well its assumed tuition growth holds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from termwise.functions.measures import money_total, percent
 from termwise.model import LOSS, PERSON
 from termwise.operators.numbering import with_running_totals
-from termwise.warehouse import DROPPED, Warehouse
+from termwise.plans.modeling.money import LossAssumptions
+from termwise.records import LEVEL
+from termwise.warehouse import DROPPED, Warehouse, along_history
 
 
 def students_by_loss(warehouse: Warehouse) -> DataFrame:
@@ -16,3 +18,32 @@ def students_by_loss(warehouse: Warehouse) -> DataFrame:
     ranked = with_running_totals(losses.where("loss > 0"), [F.desc("loss"), PERSON], amounts)
     share = percent("cumulative_loss", "final_cumulative_loss").alias("cumulative_pct")
     return ranked.select(PERSON, "position", "loss", "cumulative_loss", share)
+
+
+def tuition_growth(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
+    """Per program, the quartiles of the change in a student's tuition from one level to the next.
+
+    The loss projection assumes a fixed growth, and ``above_assumed_pct`` is the share of steps that
+    exceed it. Quartiles shrug off mistyped tuitions. They are exact, in steps of 0.1%, and are read
+    from a histogram, so no program's steps are sorted in one task.
+    """
+    previous = F.lag(F.struct(LEVEL, "carrera", "valor")).over(along_history())
+    steps = (
+        warehouse.histories("carrera")
+        .withColumn("previous", previous)
+        .where(f"previous.{LEVEL} = {LEVEL} - 1 AND previous.carrera = carrera AND least(previous.valor, valor) > 0")
+        .selectExpr("carrera", "((2000 * valor + previous.valor) div (2 * previous.valor) - 1000) / 10 AS growth")
+    )
+    program = Window.partitionBy("carrera")
+    positions = {"reached": F.sum("count").over(program.orderBy("growth")), "steps": F.sum("count").over(program)}
+    quartiles = {"lower_quartile_pct": 1, "median_pct": 2, "upper_quartile_pct": 3}
+    return (
+        steps.groupBy("carrera", "growth")
+        .count()
+        .withColumns(positions)
+        .groupBy("carrera", "steps")
+        .agg(
+            *(F.expr(f"min(if(4 * reached >= {nth} * steps, growth, NULL)) AS {name}") for name, nth in quartiles.items()),
+            percent(f"sum(if(growth > {assumptions.growth_pct}, count, 0))", "sum(count)").alias("above_assumed_pct"),
+        )
+    )

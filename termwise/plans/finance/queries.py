@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.plans.finance.debt import debt_by_term, debt_spells
-from termwise.plans.finance.loss import students_by_loss
+from termwise.plans.finance.debt import debt_by_term, debt_spells, roll_rates
+from termwise.plans.finance.loss import students_by_loss, tuition_growth
 from termwise.warehouse import Warehouse
 
 
@@ -20,3 +20,13 @@ def outstanding_debt_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students ranked by projected loss, with the cumulative share."""
     return students_by_loss(Warehouse.read(spark, data_dir))
+
+
+def debt_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a balance is to be paid, by how many terms it has stood."""
+    return roll_rates(Warehouse.read(spark, data_dir))
+
+
+def observed_tuition_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tuition really changes from level to level, against the growth that the loss assumes."""
+    return tuition_growth(Warehouse.read(spark, data_dir))

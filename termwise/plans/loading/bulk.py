@@ -50,7 +50,8 @@ def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     entries = storage.children(spark, storage.require(spark, folder))
     paths = {entry.lower().removesuffix(".csv"): f"{folder}/{entry}" for entry in entries}
-    return dict(zip(TABLES, run_together(spark, (partial(_read_model_file, spark, name, paths.get(name)) for name in TABLES))))
+    reads = (partial(_read_model_file, spark, name, paths.get(name)) for name in TABLES)
+    return dict(zip(TABLES, run_together(spark, reads)))
 
 
 def _read_model_file(spark: SparkSession, name: str, path: str | None) -> DataFrame:
@@ -62,6 +63,9 @@ def _read_model_file(spark: SparkSession, name: str, path: str | None) -> DataFr
     header = {column.lower() for column in rows.columns}
     if name == FACTS and table.key not in header:
         rows, header = _numbered_in_file_order(rows, table.key), header | {table.key}
+    elif table.foreign_keys:
+        # The checks read the two large tables several times, a few columns each, so parse them once.
+        rows = storage.materialize(rows, name)
     return rows.selectExpr(*(f"{_source_of(field, header, path)} AS {field.name}" for field in table.fields))
 
 

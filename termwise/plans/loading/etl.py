@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.model import FACTS, LOAD_TIERS, TABLES
 from termwise.operators.constraints import LOADED, OUTCOME, screen
 from termwise.operators.frames import count_rows, run_together, union_all
-from termwise.plans.cleaning.standardize import standardize
+from termwise.plans.cleaning.standardize import standardize, unidentified
 from termwise.plans.loading.ingest import ingest_extracts, ingest_workbooks
 from termwise.plans.loading.store import WarehouseStore
-from termwise.plans.modeling.star import build_star, unidentified
+from termwise.plans.modeling.star import build_star
 from termwise.sources import storage
 
 log = logging.getLogger(__name__)

@@ -72,7 +72,9 @@ class WarehouseStore:
         self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet LOCATION {sql_literal(path)}")
 
     def _create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_literal(self.location)}")
+        # A database owns its folder, so it gets an empty one and dropping it cannot take the rows along.
+        folder = sql_literal(f"{self.location}/_catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {folder}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.{name}"

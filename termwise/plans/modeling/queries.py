@@ -77,4 +77,4 @@ def raw_to_program_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize(star.identified(read_history(spark, data_dir)))
+    return standardize(read_history(spark, data_dir), identified_only=True)

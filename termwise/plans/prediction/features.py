@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from termwise.functions.dates import known_date
 from termwise.model import DEBT, GRADE, GRADUATED, PERSON
 from termwise.operators.frames import stack
-from termwise.plans.retention.paths import along_history
 from termwise.records import LEVEL, UNKNOWN_TEXT
 from termwise.sources.storage import materialize
-from termwise.warehouse import DROPPED, HALF_YEAR, START, Warehouse
+from termwise.warehouse import DROPPED, HALF_YEAR, START, Warehouse, along_history
 
 # Models learn from terms that began before this day and are judged on the later ones.
 DEFAULT_CUTOFF = date(2023, 1, 1)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.parsing import is_number, parse_date
 from termwise.functions.text import clean_label
 from termwise.model import TEXT_LOOKUPS
-from termwise.operators.frames import constant_rows, stack, union_all
+from termwise.operators.frames import constant_rows, union_all
 from termwise.records import STRING_FIELDS
 
 
@@ -20,7 +20,7 @@ def profile_columns(raw: DataFrame, fields: Sequence[str] = STRING_FIELDS) -> Da
     counts = raw.unpivot([], list(fields), "field", "value").groupBy("field", "value").agg(F.count("*").alias("cells"))
     counts = union_all([counts, constant_rows(raw.sparkSession, "field", fields)])
 
-    def cells(condition, name: str):
+    def cells(condition: Column, name: str) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("cells"))), F.lit(0)).alias(name)
 
     profile = counts.groupBy("field").agg(
@@ -46,20 +46,18 @@ def profile_columns(raw: DataFrame, fields: Sequence[str] = STRING_FIELDS) -> Da
     )
 
 
+def count_labels(raw: DataFrame, fields: Sequence[str], *by: str) -> DataFrame:
+    """The ``records`` of each field (``catalogo``) and cleaned ``label``. Each spelling is cleaned only once."""
+    spellings = raw.unpivot(list(by), list(fields), "catalogo", "label").groupBy(*by, "catalogo", "label").count()
+    return spellings.groupBy(*by, "catalogo", clean_label("label").alias("label")).agg(F.sum("count").alias("records"))
+
+
 def label_fixes(raw: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each cleaned label that ``catalog`` lacks, with the nearest known one within ``max_edits`` edits.
 
-    Spellings are counted before they are cleaned, and each is compared only with the known labels
-    whose length is within reach.
+    A distinct label is compared only with those of its lookup's few dozen whose length is within reach.
     """
-    spellings = raw.select(stack({name: F.col(name) for name in TEXT_LOOKUPS}, "catalogo", "label"))
-    labels = (
-        spellings.groupBy("catalogo", "label")
-        .count()
-        .groupBy("catalogo", clean_label("label").alias("label"))
-        .agg(F.sum("count").alias("records"))
-        .withColumn("length", F.length("label"))
-    )
+    labels = count_labels(raw, TEXT_LOOKUPS).withColumn("length", F.length("label"))
     reach = f"explode(sequence(length(etiqueta) - {max_edits}, length(etiqueta) + {max_edits})) AS length"
     nearest = (
         labels.join(catalog.selectExpr("catalogo", "etiqueta", reach), ["catalogo", "length"], "left")

@@ -67,3 +67,32 @@ def associations(warehouse: Warehouse, attributes: Sequence[str] = REPORTED_ATTR
         )
     )
     return statistics.withColumn("cramers_v", F.sqrt(F.try_divide("chi_square", "observations")))
+
+
+def adjusted_ratios(
+    warehouse: Warehouse, mix: Sequence[str] = ("nivel_semestre", "estrato", "jornada", "ocupacion")
+) -> DataFrame:
+    """Each program's dropouts against those expected of any program with the same ``mix`` of enrollments.
+
+    Raw rates penalize programs that teach many first-level or working students. A ``ratio`` above 1
+    is an excess that the mix does not explain, and beyond a ``z_score`` of about 3 neither does chance.
+    """
+    peers = Window.partitionBy(*mix)
+    programs = (
+        with_dropout_flag(flatten(warehouse))
+        .groupBy("carrera", *mix)
+        .agg(F.count("*").alias("size"), F.count_if(DROPPED).alias("dropouts"))
+        .withColumn("rate", F.sum("dropouts").over(peers) / F.sum("size").over(peers))
+        .groupBy("carrera")
+        .agg(
+            F.expr("sum(size) AS enrollments"),
+            F.expr("sum(dropouts) AS dropouts"),
+            F.expr("sum(size * rate) AS expected"),
+            F.expr("sum(size * rate * (1 - rate)) AS variance"),
+        )
+    )
+    comparison = {
+        "ratio": F.expr("try_divide(dropouts, expected)"),
+        "z_score": F.expr("try_divide(dropouts - expected, sqrt(variance))"),
+    }
+    return programs.withColumns(comparison).drop("variance")

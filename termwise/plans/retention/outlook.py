@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termwise.functions.measures import percent
 from termwise.model import GRADUATED, PERSON
-from termwise.plans.retention.paths import along_history
+from termwise.plans.modeling.money import LossAssumptions
 from termwise.records import LEVEL, UNKNOWN_TEXT
 from termwise.sources.storage import materialize
-from termwise.warehouse import DROPPED, Warehouse
+from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse, along_history
 
 _STATE = ("carrera", LEVEL)
 
@@ -41,6 +42,31 @@ def survival_curve(warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("at_risk", at_risk).where("ended > 0").select(*_STATE, "at_risk", "dropouts", "censored", survival)
 
 
+def completion_by_cohort(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
+    """Per program and year of entry at level 1: how many graduated, how many on time, and how fast.
+
+    Time runs on the calendar, so breaks and repeated levels count. On time is within the program's
+    nominal length, wherever the degree was earned.
+    """
+    dated = warehouse.facts(HALF_YEAR, PERSON, LEVEL, optional=["motivo"])
+    students = dated.groupBy(PERSON).agg(
+        F.expr(f"min(struct({HALF_YEAR}, id_hecho, id_carrera)) FILTER (WHERE {LEVEL} = 1) AS entry"),
+        F.expr(f"min({HALF_YEAR}) FILTER (WHERE motivo = '{GRADUATED}' AND NOT {DROPPED}) AS degree"),
+    )
+    entrants = students.selectExpr(
+        "entry.id_carrera",
+        f"int(entry.{HALF_YEAR} div 2) AS entry_year",
+        f"if(degree >= entry.{HALF_YEAR}, degree - entry.{HALF_YEAR} + 1, NULL) AS terms",
+    )
+    cohorts = warehouse.describe(entrants, "carrera").groupBy("carrera", "entry_year")
+    return cohorts.agg(
+        F.count("*").alias("entrants"),
+        F.count("terms").alias("graduates"),
+        F.count_if(F.col("terms") <= assumptions.program_terms).alias("on_time"),
+        F.avg("terms").alias("mean_terms"),
+    ).withColumn("graduation_pct", percent("graduates", "entrants"))
+
+
 def eventual_outcomes(warehouse: Warehouse) -> DataFrame:
     """From each program and level, the chances of ever dropping out and of ever graduating.
 

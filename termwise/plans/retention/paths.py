@@ -10,12 +10,7 @@ from termwise.functions.measures import MONEY_TOTAL, percent
 from termwise.model import DEBT, GRADE, GRADUATED, LOSS, PERSON
 from termwise.records import LEVEL
 from termwise.sources.storage import materialize
-from termwise.warehouse import DROPOUT_DATE, DROPPED, HALF_YEAR, START, Warehouse
-
-
-def along_history() -> WindowSpec:
-    """A student's history facts in level order."""
-    return Window.partitionBy(PERSON).orderBy(LEVEL)
+from termwise.warehouse import DROPOUT_DATE, DROPPED, HALF_YEAR, START, Warehouse, along_history
 
 
 def trajectories(warehouse: Warehouse) -> DataFrame:

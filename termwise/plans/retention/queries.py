@@ -74,3 +74,13 @@ def risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_factor_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each reported attribute goes with dropout."""
     return factors.associations(Warehouse.read(spark, data_dir))
+
+
+def adjusted_dropout_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each program's dropouts against those expected from its mix of students."""
+    return factors.adjusted_ratios(Warehouse.read(spark, data_dir))
+
+
+def time_to_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each program's entrants graduate, and how long they take."""
+    return outlook.completion_by_cohort(Warehouse.read(spark, data_dir))

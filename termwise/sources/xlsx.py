@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -21,8 +22,20 @@ _DATE_FORMATS = frozenset([*range(14, 18), 22, *range(27, 32), 36, *range(50, 59
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+_ROWS_PER_BATCH = 10_000
+
 # What a truncated, encrypted or otherwise damaged file raises on the way.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -37,12 +50,19 @@ def decode_batches(batches: Iterator[pa.RecordBatch], fields: Sequence[str]) ->
             + [(name, pa.string()) for name in fields]
         )
         for key, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            # Damage may show only at the end of a sheet, so its rows are held back until then. The
+            # format allows about a million, and they wait in Arrow's compact form.
             try:
-                problem, records = None, list(_Workbook(content.as_py() or b"").records(fields))
+                rows = ((key, None, *record) for record in _Workbook(content.as_py() or b"").records(fields))
+                problem, chunks = None, [_as_batch(chunk, schema) for chunk in batched(rows, _ROWS_PER_BATCH)]
             except _DAMAGE as error:
-                problem, records = f"{type(error).__name__}: {error}", []
-            rows = [(key, problem, None, *[None] * len(fields)), *((key, None, *record) for record in records)]
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+                problem, chunks = f"{type(error).__name__}: {error}", []
+            yield _as_batch([(key, problem, None, *[None] * len(fields))], schema)
+            yield from chunks
+
+
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
 
 class _Workbook:

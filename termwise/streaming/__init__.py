@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current as uploads, deliveries and facts arrive.
 
 Corrections come months late and must still count, so no stream has a watermark. State is therefore
-one small row per delivery or enrollment, kept in RocksDB, off the heap.
+one small row per delivery or enrollment, which the recommended session settings keep in RocksDB.
 """

@@ -22,8 +22,8 @@ _CONTENTS = ("readable", "records", "students")
 def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
     """Append each distinct workbook's records to ``raw`` once, and keep a ``register`` of all uploads.
 
-    Files are told apart by the SHA-256 of their bytes. Only digests are shuffled, and only the first
-    copy of a file is decoded. Unreadable files are listed in ``quarantine``.
+    Files are told apart by the SHA-256 of their bytes. Copies are grouped by digest, without their
+    content, and only the first is decoded. Unreadable files are listed in ``quarantine``.
     """
     spark = uploads.sparkSession
     register = KeyedTable(spark, f"{folder}/register", _REGISTER_SCHEMA, ["digest"])

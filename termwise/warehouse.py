@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termwise.functions.dates import half_year, is_known
@@ -109,6 +109,11 @@ class Warehouse:
         return self.describe(highest_per_group(levelled, [PERSON, LEVEL], "id_hecho"), *required, optional=optional)
 
 
+def along_history() -> WindowSpec:
+    """A student's rows of :meth:`Warehouse.histories` in level order."""
+    return Window.partitionBy(PERSON).orderBy(LEVEL)
+
+
 def lookup_table(catalog: DataFrame, name: str) -> DataFrame:
     """One lookup out of the stacked form, as its key ``id_<name>`` and ``etiqueta``."""
     return catalog.where(f"catalogo = '{name}'").selectExpr(f"id_valor AS id_{name}", "etiqueta")

@@ -8,11 +8,25 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from termwise.records import RAW_SCHEMA
+from termwise.model import (
+    CATALOG,
+    CATALOG_SCHEMA,
+    DATES,
+    FACT_LOOKUPS,
+    FACTS,
+    LOOKUPS,
+    SEMESTERS,
+    STUDENT_LOOKUPS,
+    STUDENTS,
+    TABLES,
+)
+from termwise.records import NO_DATE_KEY, RAW_SCHEMA
+from termwise.warehouse import Warehouse
 
 
 def sample_folder(name: str) -> str:
@@ -77,3 +91,47 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def column(rows: DataFrame, name: str, order: str = "fila") -> list:
     """One column's values in the order of another."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def dicts(rows: DataFrame, *order: str) -> list[dict]:
+    return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
+
+
+def read_rows(data_dir: str, table: str, order: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").sort_by(order).to_pylist()
+
+
+def small_warehouse(spark: SparkSession, *enrollments: Mapping) -> Warehouse:
+    """A warehouse with one fact and one student version per enrollment, which names labels instead of keys.
+
+    An enrollment may give ``student``, ``level``, ``dropped``, any lookup's label, ``edad`` and any fact column.
+    """
+    audit = {"id_fecha_creacion": 20260101, "id_fecha_actualizacion": 20260101, "activo": True}
+    labels, students, facts = {}, [], []
+    for serial, given in enumerate(enrollments, 1):
+        given = dict(given)
+        keys = {f"id_{name}": labels.setdefault((name, given.pop(name, "x")), len(labels) + 1) for name in LOOKUPS}
+        person = {"numero_identificacion": given.pop("student", str(serial)), "edad": given.pop("edad", 20)}
+        students.append({"id_alumno": serial, **person, **{f"id_{name}": keys[f"id_{name}"] for name in STUDENT_LOOKUPS}, **audit})
+        facts.append(
+            {
+                "id_hecho": serial,
+                "id_alumno": serial,
+                "id_semestre": given.pop("level", 1),
+                "id_fecha_inicio_semestre": 20200201,
+                "id_fecha_desercion": 20200301 if given.pop("dropped", False) else NO_DATE_KEY,
+                **{f"id_{name}": keys[f"id_{name}"] for name in FACT_LOOKUPS},
+                **audit,
+                **given,
+            }
+        )
+    levels = {fact["id_semestre"] for fact in facts}
+    dates = {value for fact in facts for name, value in fact.items() if name.startswith("id_fecha_") and value}
+    tables = {
+        DATES: [(key, key // 10000, key // 100 % 100, key % 100) for key in dates],
+        SEMESTERS: [{"id_semestre": level, "semestre": level, "valor": 100, **audit} for level in levels],
+        STUDENTS: students,
+        FACTS: facts,
+    }
+    catalog = frame(spark, CATALOG_SCHEMA, [(key, name, label) for (name, label), key in labels.items()])
+    return Warehouse.of({CATALOG: catalog} | {name: frame(spark, TABLES[name].schema, rows) for name, rows in tables.items()})
