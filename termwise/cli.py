@@ -59,6 +59,7 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
         arguments.format,
         arguments.numbered,
         arguments.database,
+        arguments.buckets,
     )
     build.run(arguments.resume, arguments.stop_after)
 
@@ -124,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable, *positionals: str, **options) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__, **options)
+        purpose = action.__doc__
+        added = commands.add_parser(action.__name__.lstrip("_"), help=purpose, description=purpose, **options)
         added.set_defaults(command=action)
         for name in positionals:
             added.add_argument(name)
@@ -136,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--format", choices=("xlsx", "csv"), default="xlsx")
     build.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
     build.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    build.add_argument("--buckets", type=int, help="store students and facts in this many buckets of id_alumno")
     for reader in (build, convert, ingest):
         reader.add_argument("--numbered", action="store_true", help="each file's name starts with its id")
 

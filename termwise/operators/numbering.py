@@ -63,7 +63,8 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     """Add the running sum of each integer or decimal amount in ``order``, and its last value as ``final_<name>``."""
     ranged = materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranged")
     so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), RANGE)
+    local = one_range_per_task.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     totals = ranged.groupBy(RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     return continue_across_ranges(local, totals)
 

@@ -3,8 +3,6 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -33,7 +31,8 @@ class LinearModel:
 
     def contribution(self, features: Sequence[str]) -> Column:
         """How far ``features`` move a row's score from that of the average observation."""
-        return reduce(add, (F.expr(f"{self.weights[name]!r}D * ({name} - ({self.means[name]!r}D))") for name in features))
+        terms = (f"{self.weights[name]!r}D * ({name} - ({self.means[name]!r}D))" for name in features)
+        return F.expr(" + ".join(terms))
 
 
 def fit_linear(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0) -> LinearModel:
@@ -50,10 +49,7 @@ def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridg
     """A constant feature gets weight 0, and with nothing to learn from the model predicts the mean label."""
     names = [label, *features]
     with cached(rows.selectExpr(*(f"double({name}) AS {name}" for name in names))) as numbers:
-        summary = numbers.selectExpr(
-            "count(*) AS _rows",
-            *(f"struct(coalesce(avg({name}), 0D) AS mean, min({name}) < max({name}) AS varies) AS {name}" for name in names),
-        ).first()
+        summary = numbers.selectExpr("count(*) AS _rows", *map(_mean_and_variation, names)).first()
         weights, observations = dict.fromkeys(features, 0.0), summary["_rows"]
         varying = [name for name in features if summary[name].varies]
         if varying and summary[label].varies:
@@ -67,5 +63,9 @@ def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridg
     return LinearModel(intercept, weights, {name: summary[name].mean for name in features}, observations)
 
 
+def _mean_and_variation(name: str) -> str:
+    return f"struct(coalesce(avg({name}), 0D) AS mean, min({name}) < max({name}) AS varies) AS {name}"
+
+
 def _smoothed_log_odds(share: float, observations: int) -> float:
     return math.log((share * observations + 0.5) / ((1 - share) * observations + 0.5))

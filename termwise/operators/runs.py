@@ -13,5 +13,8 @@ def with_run_numbers(rows: DataFrame, key: str, order: str, state: Sequence[str]
     """
     in_order = Window.partitionBy(key).orderBy(order)
     current = F.struct(*state)
-    marks = {"_changed": ~current.eqNullSafe(F.lag(current).over(in_order)), "is_last": F.lead(order).over(in_order).isNull()}
+    marks = {
+        "_changed": ~current.eqNullSafe(F.lag(current).over(in_order)),
+        "is_last": F.lead(order).over(in_order).isNull(),
+    }
     return rows.withColumns(marks).withColumn("run", F.count_if("_changed").over(in_order)).drop("_changed")

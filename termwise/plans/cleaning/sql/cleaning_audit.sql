@@ -6,7 +6,7 @@ imputed AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM imputed_records) ON * INTO NA
 kept AS (
     UNPIVOT (
         SELECT count(nullif(COLUMNS(*)::VARCHAR, ''))
-        FROM (SELECT * REPLACE (try_cast(trunc(estrato) AS INT) AS estrato, 0 AS identificacion) FROM kept_records)
+        FROM (SELECT * REPLACE (0 AS identificacion) FROM kept_records)
     ) ON * INTO NAME field VALUE genuine
 )
 SELECT

@@ -154,11 +154,9 @@ def with_sentinels(records: DataFrame, fields: Iterable[str] = RAW_FIELDS) -> Da
 
 
 def needs_sentinel(name: str) -> Column:
-    """Whether :func:`with_sentinels` would replace the field's value."""
+    """Whether the field is still missing, so that :func:`with_sentinels` will fill it."""
     if name in TEXT_FIELDS:
         return F.expr(f"coalesce({name}, '') = ''")
-    if name in _WHOLE_FIELDS:
-        return F.expr(f"try_cast({name} AS int) IS NULL")
     return F.lit(False) if name == STUDENT else F.isnull(name)
 
 

@@ -5,7 +5,6 @@ from all their records, gives exactly the result of a full run.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termwise.model import DEBT, LOSS
 from termwise.operators.frames import union_all

@@ -40,8 +40,10 @@ def extended_lookups(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = delivered.groupBy("catalogo", "etiqueta").agg(F.min("lote").alias("first_lote"))
     new = delivered.join(catalog, ["catalogo", "etiqueta"], "left_anti")
     highest = catalog.groupBy("catalogo").agg(F.max("id_valor").alias("highest"))
-    numbered = number_rows(new, ["first_lote", "etiqueta"], "rank", restart_on="catalogo").join(highest, "catalogo", "left")
-    added = numbered.selectExpr("catalogo", "coalesce(highest, 0) + rank AS id_valor", "etiqueta", "first_lote")
+    numbered = number_rows(new, ["first_lote", "etiqueta"], "rank", restart_on="catalogo")
+    added = numbered.join(highest, "catalogo", "left").selectExpr(
+        "catalogo", "coalesce(highest, 0) + rank AS id_valor", "etiqueta", "first_lote"
+    )
     return union_all([added, catalog])
 
 

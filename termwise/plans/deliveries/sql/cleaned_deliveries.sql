@@ -5,7 +5,8 @@ SELECT DISTINCT
         COLUMNS(['genero', 'ciudad', 'ocupacion', 'financiamiento', 'jornada', 'motivo', 'carrera']),
         '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))),
         '[^a-z0-9\t-\r\x1c-\x1f\x85\pZ]', '', 'g'), ''), 'sin definir'),
-    try_cast(regexp_extract(COLUMNS(['edad', 'estrato', 'valor_semestre']), '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE),
+    try_cast(regexp_extract(COLUMNS(['edad', 'estrato', 'valor_semestre']),
+                            '^ *(-?[0-9]+(\.[0-9]+)?) *$', 1) AS DOUBLE),
     try_cast(regexp_extract(fecha_desercion, '^([0-9]{4}-[0-9]{2}-[0-9]{2})( |$)', 1) AS DATE) AS dropout_day,
     coalesce(dropout_day != DATE '3999-12-31', false) AS dropped,
     coalesce(lower(trim(mora, ' ')) IN ('true', '1', '1.0'), false) AS in_arrears,

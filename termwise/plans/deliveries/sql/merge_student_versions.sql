@@ -13,7 +13,8 @@ WITH latest AS (
     SELECT
         identificacion, numero_identificacion, id_alumno, [id_ciudad, id_ocupacion, id_financiamiento] AS old_keys,
         [coalesce((SELECT min(id_valor) FROM known WHERE catalogo = 'ciudad' AND etiqueta = ciudad), id_ciudad),
-         coalesce((SELECT min(id_valor) FROM known WHERE catalogo = 'ocupacion' AND etiqueta = ocupacion), id_ocupacion),
+         coalesce((SELECT min(id_valor) FROM known WHERE catalogo = 'ocupacion' AND etiqueta = ocupacion),
+                  id_ocupacion),
          coalesce((SELECT min(id_valor) FROM known WHERE catalogo = 'financiamiento' AND etiqueta = financiamiento),
                   id_financiamiento)] AS new_keys
     FROM latest LEFT JOIN current_versions USING (numero_identificacion)

@@ -30,22 +30,10 @@ def merge_versions(warehouse: Warehouse, deliveries: DataFrame, run_date: date)
     a form that the dimension cannot hold, is carried over from the current version.
     """
     students, columns = warehouse[STUDENTS], TABLES[STUDENTS].columns
-    delivered = _delivered_profiles(warehouse, deliveries)
-    active = restrict_to(students.where("activo"), deliveries.selectExpr(f"string({STUDENT}) AS {PERSON}"), [PERSON])
-    current = first_per_group(active, [PERSON], [F.desc("id_alumno")]).selectExpr(PERSON, "struct(*) AS current")
+    opened = number_rows(_changed_profiles(warehouse, deliveries), [STUDENT], "rank")
 
-    details = [name for name in delivered.columns if name not in (STUDENT, PERSON)]
-    same = " AND ".join(f"{key} <=> current.{key}" for key in TRACKED_KEYS)
-    changed = (
-        delivered.join(current, PERSON, "left")
-        .withColumns({name: F.expr(f"coalesce({name}, current.{name})") for name in details})
-        .where(f"current IS NULL OR NOT ({same})")
-        .select(STUDENT, PERSON, *details, "current.id_fecha_nacimiento")
-    )
-    opened = number_rows(changed, [STUDENT], "rank")
-
-    highest = students.selectExpr("coalesce(max(id_alumno), 0)").scalar()
-    inserted = opened.withColumns({"id_alumno": highest + F.col("rank"), "activo": F.lit(True), **audit_dates(run_date)})
+    new_key = students.selectExpr("coalesce(max(id_alumno), 0)").scalar() + F.col("rank")
+    inserted = opened.withColumns({"id_alumno": new_key, "activo": F.lit(True), **audit_dates(run_date)})
     closing = "activo AND superseded IS NOT NULL"
     stored = students.join(opened.selectExpr(PERSON, "true AS superseded"), PERSON, "left").withColumns(
         {
@@ -57,6 +45,23 @@ def merge_versions(warehouse: Warehouse, deliveries: DataFrame, run_date: date)
     return stored.selectExpr(*columns, "action").union(inserted.selectExpr(*columns, "'inserted'"))
 
 
+def _changed_profiles(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """The delivered profiles that call for a new version, completed from the current one."""
+    numbers = deliveries.selectExpr(f"string({STUDENT}) AS {PERSON}")
+    active = restrict_to(warehouse[STUDENTS].where("activo"), numbers, [PERSON])
+    current = first_per_group(active, [PERSON], [F.desc("id_alumno")]).selectExpr(PERSON, "struct(*) AS current")
+
+    delivered = _delivered_profiles(warehouse, deliveries)
+    details = [name for name in delivered.columns if name not in (STUDENT, PERSON)]
+    same = " AND ".join(f"{key} <=> current.{key}" for key in TRACKED_KEYS)
+    return (
+        delivered.join(current, PERSON, "left")
+        .withColumns({name: F.expr(f"coalesce({name}, current.{name})") for name in details})
+        .where(f"current IS NULL OR NOT ({same})")
+        .select(STUDENT, PERSON, *details, "current.id_fecha_nacimiento")
+    )
+
+
 def _delivered_profiles(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Each student's latest delivery in the dimension's columns, null where it says nothing usable."""
     latest = first_per_group(identified(deliveries), [STUDENT], [F.desc("novedad_id")])

@@ -50,7 +50,8 @@ def measure_quantiles(
         .select("carrera", values)
         .where("value > 0")
         .groupBy("carrera", "measure")
-        .agg(F.count("*").alias("observations"), estimates.alias("estimate"), F.lit(list(percentiles)).alias("percentile"))
+        .agg(F.count("*").alias("observations"), estimates.alias("estimate"))
+        .withColumn("percentile", F.lit(list(percentiles)))
         .selectExpr("carrera", "measure", "observations", "inline(arrays_zip(percentile, estimate))")
         .select("carrera", "measure", "percentile", "observations", "estimate")
     )

@@ -51,7 +51,7 @@ def debt_by_term(warehouse: Warehouse) -> DataFrame:
     A balance stands from its term until the student's next. Balances with the same span are summed
     first, and only those sums are repeated for the terms that they span.
     """
-    facts = warehouse.facts(HALF_YEAR, "carrera", PERSON).select(PERSON, HALF_YEAR, "id_hecho", "id_carrera", DEBT, DROPPED)
+    facts = warehouse.facts(HALF_YEAR, "carrera", PERSON)
     spans = (
         highest_per_group(facts, [PERSON, HALF_YEAR], "id_hecho")
         .withColumn("until", F.lead(HALF_YEAR).over(Window.partitionBy(PERSON).orderBy(HALF_YEAR)))
@@ -61,7 +61,7 @@ def debt_by_term(warehouse: Warehouse) -> DataFrame:
     spans = materialize(spans, "balance-spans")
     spanned = f"filter(terms, term -> term >= {HALF_YEAR} AND (until IS NULL OR term < until))"
     standing = (
-        warehouse.describe(spans.where("debtors > 0"), "carrera")
+        warehouse.with_attributes(spans.where("debtors > 0"), "carrera")
         .withColumn("terms", spans.agg(F.collect_set(HALF_YEAR)).scalar())
         .withColumn("as_of", F.explode(F.expr(spanned)))
     )

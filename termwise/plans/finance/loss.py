@@ -36,14 +36,10 @@ def tuition_growth(warehouse: Warehouse, assumptions: LossAssumptions = LossAssu
     )
     program = Window.partitionBy("carrera")
     positions = {"reached": F.sum("count").over(program.orderBy("growth")), "steps": F.sum("count").over(program)}
-    quartiles = {"lower_quartile_pct": 1, "median_pct": 2, "upper_quartile_pct": 3}
-    return (
-        steps.groupBy("carrera", "growth")
-        .count()
-        .withColumns(positions)
-        .groupBy("carrera", "steps")
-        .agg(
-            *(F.expr(f"min(if(4 * reached >= {nth} * steps, growth, NULL)) AS {name}") for name, nth in quartiles.items()),
-            percent(f"sum(if(growth > {assumptions.growth_pct}, count, 0))", "sum(count)").alias("above_assumed_pct"),
-        )
-    )
+    histogram = steps.groupBy("carrera", "growth").count().withColumns(positions)
+    quartiles = [
+        F.expr(f"min(if(4 * reached >= {nth} * steps, growth, NULL)) AS {name}")
+        for nth, name in enumerate(("lower_quartile_pct", "median_pct", "upper_quartile_pct"), 1)
+    ]
+    above = percent(f"sum(if(growth > {assumptions.growth_pct}, count, 0))", "sum(count)")
+    return histogram.groupBy("carrera", "steps").agg(*quartiles, above.alias("above_assumed_pct"))

@@ -10,8 +10,11 @@ SELECT 'charged_twice', numero_identificacion
 FROM described_facts WHERE numero_identificacion IS NOT NULL AND valor_perdida_por_desercion > 0
 GROUP BY numero_identificacion HAVING count(*) > 1
 UNION
-SELECT 'loss_without_dropout', id_hecho::VARCHAR FROM described_facts WHERE valor_perdida_por_desercion > 0 AND NOT dropped
+SELECT 'loss_without_dropout', id_hecho::VARCHAR
+FROM described_facts WHERE valor_perdida_por_desercion > 0 AND NOT dropped
 UNION
-SELECT 'ends_before_start', id_hecho::VARCHAR FROM described_facts WHERE end_day < start_day
+SELECT 'ends_before_start', id_hecho::VARCHAR
+FROM described_facts WHERE end_day < start_day
 UNION
-SELECT 'dropout_outside_term', id_hecho::VARCHAR FROM described_facts WHERE dropout_day < start_day OR dropout_day > end_day
+SELECT 'dropout_outside_term', id_hecho::VARCHAR
+FROM described_facts WHERE dropout_day < start_day OR dropout_day > end_day

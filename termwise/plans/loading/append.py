@@ -7,6 +7,7 @@ failure at any point, ends in the same warehouse.
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +50,7 @@ def append_load(store: WarehouseStore, pending: Mapping[str, DataFrame], load_na
         quarantine = partial(storage.write_table, lines.where(f"NOT {_ACCEPTED}"), f"{folder}/quarantine/{name}")
         run_together(spark, [partial(store.append, name, absent), quarantine])
     storage.write_note(spark, open_load, "")
-
-    return union_all(
-        lines.selectExpr(f"'{name}' AS tabla", "linea", OUTCOME, f"if({_ACCEPTED}, {TABLES[name].key}, NULL) AS loaded_key")
-        for name, lines in ledger.items()
-    )
+    return union_all(starmap(_outcomes, ledger.items()))
 
 
 def load_folder(store: WarehouseStore, load_name: str) -> str:
@@ -77,3 +74,8 @@ def _decide_facts(lines: DataFrame, stored: Mapping[str, DataFrame], students: D
     highest = stored[FACTS].selectExpr("coalesce(max(id_hecho), 0)").scalar()
     numbered = number_rows(screened, ["linea"], "id_hecho", restart_on=OUTCOME)
     return numbered.withColumn("id_hecho", F.when(F.expr(_ACCEPTED), F.col("id_hecho") + highest))
+
+
+def _outcomes(name: str, lines: DataFrame) -> DataFrame:
+    loaded_key = f"if({_ACCEPTED}, {TABLES[name].key}, NULL) AS loaded_key"
+    return lines.selectExpr(f"'{name}' AS tabla", "linea", OUTCOME, loaded_key)

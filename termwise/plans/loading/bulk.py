@@ -35,11 +35,7 @@ def load_model_files(store: WarehouseStore, folder: str) -> DataFrame:
         store.load(tables)
     else:
         log.error("Nothing was loaded, because rows in %s break constraints", folder)
-
-    names = constant_rows(spark, "tabla", TABLES)
-    stored = (rows.selectExpr(f"'{name}' AS tabla", "1L AS loaded_rows") for name, rows in store.read().tables().items())
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("source_rows", "bad_rows", "loaded_rows"))
-    return union_all([names, checked, union_all(stored)]).groupBy("tabla").agg(*totals)
+    return _with_loaded_rows(checked, store)
 
 
 def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -54,6 +50,13 @@ def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(TABLES, run_together(spark, reads)))
 
 
+def _with_loaded_rows(checked: DataFrame, store: WarehouseStore) -> DataFrame:
+    tables = store.read().tables()
+    stored = (rows.selectExpr(f"'{name}' AS tabla", "1L AS loaded_rows") for name, rows in tables.items())
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("source_rows", "bad_rows", "loaded_rows"))
+    return union_all([*stored, checked, constant_rows(store.spark, "tabla", TABLES)]).groupBy("tabla").agg(*totals)
+
+
 def _read_model_file(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     table = TABLES[name]
     rows = read_csv(spark, path) if path else None

@@ -11,11 +11,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.model import FACTS, LOAD_TIERS, TABLES
+from termwise.model import LOAD_TIERS, TABLES
 from termwise.operators.constraints import LOADED, OUTCOME, screen
 from termwise.operators.frames import count_rows, run_together, union_all
 from termwise.plans.cleaning.standardize import standardize, unidentified
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 STAGES = ("convert", "standardize", "model", "check", "load_dimensions", "load_facts")
 
 _INGESTERS = {"xlsx": ingest_workbooks, "csv": ingest_extracts}
+_FACT_TIER = len(LOAD_TIERS) - 1
 _REJECTED_SCHEMA = f"tabla string, key bigint, {OUTCOME} string, record string"
 
 RowCounts = dict[str, int]
@@ -49,6 +51,7 @@ class WarehouseBuild:
     file_format: Literal["xlsx", "csv"] = "xlsx"
     numbered: bool = False
     database: str | None = None
+    buckets: int | None = None
 
     @property
     def store(self) -> WarehouseStore:
@@ -101,28 +104,19 @@ class WarehouseBuild:
 
     def _check(self) -> Mapping[str, DataFrame]:
         """Check parents first, so that a row which points to a quarantined one is quarantined too."""
-        accepted = {}
+        parents = {}
         for tier, names in enumerate(LOAD_TIERS):
-            screened = screen({name: self._modelled(name) for name in names}, accepted)
-            rejected = (
-                rows.where(f"{OUTCOME} != '{LOADED}'").selectExpr(
-                    f"'{name}' AS tabla",
-                    f"{TABLES[name].key} AS key",
-                    OUTCOME,
-                    f"to_json(struct({', '.join(TABLES[name].columns)})) AS record",
-                )
-                for name, rows in screened.items()
-            )
-            storage.write_table(union_all(rejected), self._rejected_path(tier))
-            accepted |= self._accepted(tier)
+            screened = screen({name: self._modelled(name) for name in names}, parents)
+            storage.write_table(union_all(starmap(_as_rejections, screened.items())), self._rejected_path(tier))
+            parents |= self._accepted(tier)
         return {"quarantined": self.rejected_rows()}
 
     def _load_dimensions(self) -> Mapping[str, DataFrame]:
-        self.store.recreate()
-        return self._load({name: rows for tier in range(len(LOAD_TIERS) - 1) for name, rows in self._accepted(tier).items()})
+        self.store.recreate(self.buckets)
+        return self._load({name: rows for tier in range(_FACT_TIER) for name, rows in self._accepted(tier).items()})
 
     def _load_facts(self) -> Mapping[str, DataFrame]:
-        return self._load({FACTS: self._accepted(len(LOAD_TIERS) - 1)[FACTS]})
+        return self._load(self._accepted(_FACT_TIER))
 
     def _load(self, tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         self.store.load(tables)
@@ -146,8 +140,9 @@ class WarehouseBuild:
     def _rejected_path(self, tier: int) -> str:
         return f"{self.output}/quarantine/rows/tier={tier}"
 
-    def _identity(self) -> dict[str, object]:
-        return {"source": self.source, "format": self.file_format, "numbered": self.numbered, "date": str(self.run_date)}
+    def _identity(self) -> dict[str, str]:
+        arguments = ("source", "run_date", "file_format", "numbered", "buckets")
+        return {name: str(getattr(self, name)) for name in arguments}
 
     def _read_progress(self) -> dict[str, RowCounts]:
         """The finished stages. A torn record, or that of a build with other arguments, vouches for none."""
@@ -160,3 +155,10 @@ class WarehouseBuild:
     def _write_progress(self, finished: Mapping[str, RowCounts]) -> None:
         progress = json.dumps({"build": self._identity(), "finished": finished}, indent=2)
         storage.write_note(self.spark, f"{self.output}/progress.json", progress)
+
+
+def _as_rejections(name: str, screened: DataFrame) -> DataFrame:
+    table = TABLES[name]
+    record = f"to_json(struct({', '.join(table.columns)})) AS record"
+    rejected = screened.where(f"{OUTCOME} != '{LOADED}'")
+    return rejected.selectExpr(f"'{name}' AS tabla", f"{table.key} AS key", OUTCOME, record)

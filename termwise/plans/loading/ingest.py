@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.functions.parsing import typed_keys
-from termwise.operators.frames import run_together
 from termwise.records import RAW_FIELDS, ROW
 from termwise.sources.csv_tables import read_csv, write_csv
 from termwise.sources.extracts import read_extracts
@@ -34,10 +33,8 @@ def workbooks_to_csv(spark: SparkSession, source: str, output: str, numbered: bo
     ``output/files`` tells each ``libro_id``'s path, and the problem of those that are unreadable.
     """
     workbooks = read_workbooks(spark, source, numbered)
-    rows, files = run_together(
-        spark,
-        [lambda: write_csv(workbooks.records, f"{output}/records"), lambda: write_csv(workbooks.files, f"{output}/files")],
-    )
+    rows = write_csv(workbooks.records, f"{output}/records")
+    files = write_csv(workbooks.files, f"{output}/files")
     unreadable = read_csv(spark, f"{output}/files", workbooks.files.schema).where("problem IS NOT NULL")
     log.info("Read %d rows of %d columns from %d workbooks", rows, len(RAW_FIELDS), files)
     if failures := unreadable.count():
@@ -66,5 +63,4 @@ def _file_order(file_id: str, position: str) -> Column:
 
 
 def _store(records: DataFrame, set_aside: DataFrame, output: str) -> Ingested:
-    writes = [lambda: write_table(records, f"{output}/raw"), lambda: write_table(set_aside, f"{output}/quarantine/input")]
-    return Ingested(*run_together(records.sparkSession, writes))
+    return Ingested(write_table(records, f"{output}/raw"), write_table(set_aside, f"{output}/quarantine/input"))

@@ -15,10 +15,9 @@ from termwise.warehouse import Warehouse
 
 def append_pending_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the pending load to a copy of the warehouse, and give each line's outcome."""
-    pending, tables = read_pending_load(spark, data_dir), Warehouse.read(spark, data_dir).tables()
+    pending = read_pending_load(spark, data_dir)
     copy = WarehouseStore(spark, output or scratch_path(spark, "warehouse"))
-    copy.recreate()
-    copy.load(tables)
+    copy.copy_from(Warehouse.read(spark, data_dir))
     return append_load(copy, pending, "pending")
 
 

@@ -33,5 +33,6 @@ WITH dangling AS (
 SELECT 'd_alumno' AS tabla, linea, outcome, if(outcome = 'loaded', id_alumno, NULL) AS loaded_key FROM students
 UNION ALL
 SELECT 'f_hechomatricula', linea, outcome, CASE WHEN outcome = 'loaded' THEN
-    row_number() OVER (PARTITION BY outcome ORDER BY linea) + (SELECT coalesce(max(id_hecho), 0) FROM f_hechomatricula) END
+    row_number() OVER (PARTITION BY outcome ORDER BY linea)
+    + (SELECT coalesce(max(id_hecho), 0) FROM f_hechomatricula) END
 FROM facts

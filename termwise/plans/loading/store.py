@@ -1,6 +1,7 @@
 """The stored warehouse: twelve typed Parquet tables in a catalog database."""
 
 import hashlib
+import json
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -8,13 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.text import sql_literal
-from termwise.model import LOAD_TIERS, TABLES
+from termwise.model import FACTS, LOAD_TIERS, STUDENTS, TABLES
 from termwise.operators.constraints import conform
 from termwise.operators.frames import empty_frame, run_together
 from termwise.sources import storage
 from termwise.sources.datasets import table_path
 from termwise.warehouse import Warehouse
 
+_LAYOUT = "_layout.json"
+
 
 class WarehouseStore:
     """Creates and fills the tables under ``location``, which every report can use as its data folder.
@@ -31,22 +34,36 @@ class WarehouseStore:
     @property
     def generation(self) -> str:
         """An id that changes whenever the tables are recreated."""
-        return storage.read_note(self.spark, storage.require(self.spark, f"{self.location}/_generation"))
+        return self._layout()["generation"]
 
     def read(self) -> Warehouse:
         """The tables as they are now."""
         return Warehouse.read(self.spark, self.location)
 
-    def recreate(self) -> None:
-        """Drop the twelve tables and create them empty."""
+    def recreate(self, buckets: int | None = None) -> None:
+        """Drop the twelve tables and create them empty.
+
+        With ``buckets``, students and facts are kept in that many buckets of ``id_alumno``. Their
+        join, the largest in nearly every report, then needs no shuffle in ``Warehouse.in_database``,
+        but Spark can no longer split a hot key in it.
+        """
+        layout = {"generation": uuid.uuid4().hex, "buckets": buckets}
+        storage.write_note(self.spark, f"{self.location}/{_LAYOUT}", json.dumps(layout))
         self._create_database()
         run_together(self.spark, (partial(self._recreate, name) for name in TABLES))
-        storage.write_note(self.spark, f"{self.location}/_generation", uuid.uuid4().hex)
 
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the rows of the given tables, parents before children. Repeating a load is harmless."""
         for tier in LOAD_TIERS:
-            run_together(self.spark, (partial(self._insert, name, tables[name], True) for name in tier if name in tables))
+            inserts = (partial(self._insert, name, tables[name], overwrite=True) for name in tier if name in tables)
+            run_together(self.spark, inserts)
+
+    def copy_from(self, warehouse: Warehouse) -> None:
+        """Become a copy of ``warehouse``. Its rows are taken as they are, without checking them again."""
+        tables = warehouse.tables()
+        self.recreate()
+        copies = (partial(storage.write_table, rows, table_path(self.location, name)) for name, rows in tables.items())
+        run_together(self.spark, copies)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self._insert(name, rows, overwrite=False)
@@ -56,7 +73,11 @@ class WarehouseStore:
         if not self.spark.catalog.tableExists(self._qualified(name)):
             self._create_database()
             self._create(name)
-        conform(rows, name).write.insertInto(self._qualified(name), overwrite=overwrite)
+        typed = conform(rows, name)
+        if buckets := self._buckets(name):
+            # Otherwise every task would write a file into every bucket.
+            typed = typed.repartition(buckets, "id_alumno")
+        typed.write.insertInto(self._qualified(name), overwrite=overwrite)
 
     def _recreate(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
@@ -69,7 +90,11 @@ class WarehouseStore:
         path = table_path(self.location, name)
         storage.make_folder(self.spark, path)
         columns = ", ".join(f"{field.name} {field.sql_type}" for field in TABLES[name].fields)
-        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet LOCATION {sql_literal(path)}")
+        buckets = self._buckets(name)
+        clustering = f"CLUSTERED BY (id_alumno) INTO {buckets} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE {self._qualified(name)} ({columns}) USING parquet {clustering} LOCATION {sql_literal(path)}"
+        )
 
     def _create_database(self) -> None:
         # A database owns its folder, so it gets an empty one and dropping it cannot take the rows along.
@@ -78,3 +103,9 @@ class WarehouseStore:
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.{name}"
+
+    def _buckets(self, name: str) -> int | None:
+        return self._layout()["buckets"] if name in (STUDENTS, FACTS) else None
+
+    def _layout(self) -> dict:
+        return json.loads(storage.read_note(self.spark, storage.require(self.spark, f"{self.location}/{_LAYOUT}")))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termwise.functions.measures import future_tuition, percent, round_cents
@@ -51,7 +51,7 @@ def with_balance(terms: DataFrame, student: Sequence[str], order: Sequence[str])
     so far identifies each stretch between two payments, and a running sum within it is the debt.
     """
 
-    def so_far(*keys: str):
+    def so_far(*keys: str) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     stretch = so_far(*student, "_payments")
@@ -78,10 +78,8 @@ def loss_by_scenario(
         .withColumn("remaining", F.expr(f"bigint(program_terms) - {LEVEL}"))
     )
     longest = max(lengths) - UNKNOWN_NUMBER
-    scenarios = [
-        F.struct(F.lit(pct).alias("growth_pct"), future_tuition("tuition", "remaining", pct / 100, longest).alias("loss"))
-        for pct in growths_pct
-    ]
+    losses = {pct: future_tuition("tuition", "remaining", pct / 100, longest) for pct in growths_pct}
+    scenarios = [F.struct(F.lit(pct).alias("growth_pct"), loss.alias("loss")) for pct, loss in losses.items()]
     return (
         totals.select("*", F.inline(F.array(*scenarios)))
         .groupBy("carrera", "growth_pct", "program_terms")

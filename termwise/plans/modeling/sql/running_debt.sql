@@ -1,7 +1,7 @@
 -- uses: enrollments
 WITH terms AS (SELECT *, mora IN ('true', '1') AS in_arrears FROM enrollments),
 charges AS (
-    SELECT *, list(CASE WHEN in_arrears THEN valor_semestre END) OVER (PARTITION BY identificacion ORDER BY place) AS due
+    SELECT *, list(if(in_arrears, valor_semestre, NULL)) OVER (PARTITION BY identificacion ORDER BY place) AS due
     FROM terms
 )
 SELECT

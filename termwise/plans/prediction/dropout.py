@@ -56,14 +56,10 @@ def risk_explanations(warehouse: Warehouse, reasons: int = 3) -> DataFrame:
     in_latest_term = F.col(HALF_YEAR) == openings.agg(F.max(HALF_YEAR)).first()[0]
     openings, model = _learn_risk(openings, ~in_latest_term)
     enrolled = first_per_group(openings.where(in_latest_term), [PERSON], [F.desc(LEVEL)])
-    effects = [
-        F.struct(F.lit(name).alias("circumstance"), F.expr(wording).alias("value"), model.contribution(features).alias("effect"))
-        for name, (features, wording) in _CIRCUMSTANCES.items()
-    ]
     strongest = f"slice(sort_array(transform(effects, item -> struct(-abs(item.effect), item))).item, 1, {reasons})"
     return (
         enrolled.where(f"NOT {DROPPED} AND NOT graduated")
-        .withColumns({"risk": model.probability(), "effects": F.array(*effects)})
+        .withColumns({"risk": model.probability(), "effects": _effects(model)})
         .selectExpr("*", f"posexplode({strongest}) AS (index, reason)")
         .selectExpr(
             PERSON,
@@ -100,3 +96,16 @@ def _learn_risk(openings: DataFrame, is_training: Column) -> tuple[DataFrame, Li
     encoded = with_label_effects(openings, openings.where(is_training), DROPPED, [*LABELS, "last_failed"])
     features = [name for names, _ in _CIRCUMSTANCES.values() for name in names]
     return encoded, fit_logistic(encoded.where(is_training), DROPPED, features, _RIDGE)
+
+
+def _effects(model: LinearModel) -> Column:
+    """Per circumstance: its name, the student's own value, and what that adds to their log-odds."""
+    effects = (
+        F.struct(
+            F.lit(name).alias("circumstance"),
+            F.expr(wording).alias("value"),
+            model.contribution(features).alias("effect"),
+        )
+        for name, (features, wording) in _CIRCUMSTANCES.items()
+    )
+    return F.array(*effects)

@@ -5,7 +5,8 @@ WITH labels AS (
           INTO NAME catalogo VALUE label)
     GROUP BY ALL
 )
-SELECT l.catalogo, label, records, etiqueta AS suggestion, levenshtein(replace(label, chr(160), '_'), etiqueta)::INT AS distance
+SELECT l.catalogo, label, records, etiqueta AS suggestion,
+       levenshtein(replace(label, chr(160), '_'), etiqueta)::INT AS distance
 FROM labels l
 -- This levenshtein counts bytes, so the no-break space is swapped for a one-byte stand-in.
 LEFT JOIN d_catalogo c ON c.catalogo = l.catalogo AND levenshtein(replace(label, chr(160), '_'), etiqueta) <= 2

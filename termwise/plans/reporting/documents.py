@@ -23,7 +23,10 @@ def kpi_documents(kpis: DataFrame) -> DataFrame:
     sections = {
         "kpi1_tasa_desercion": (RATE_BY_LEVEL, "try_cast(grupo AS int) AS semestre, valor AS tasa_desercion"),
         "kpi2_impacto_economico": (ECONOMIC_IMPACT, "impact AS impacto_economico"),
-        "kpi3_concentracion_riesgo": (RISK_BY_STRATUM, "grupo AS estrato, estudiantes, desertores, valor AS tasa_riesgo"),
+        "kpi3_concentracion_riesgo": (
+            RISK_BY_STRATUM,
+            "grupo AS estrato, estudiantes, desertores, valor AS tasa_riesgo",
+        ),
     }
     return kpis.groupBy(*FILTER_COLUMNS).agg(
         F.expr(_SUCCESS),

@@ -4,6 +4,7 @@ The reports count dropout rows, not distinct students, and break ties by label.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -95,7 +96,7 @@ def business_reports(warehouse: Warehouse, *names: str, include_lowest_age: bool
     totals = union_all(cells).groupBy("report", "label")
     totals = totals.agg(F.count("id_hecho").alias("dropouts"), money_total(LOSS).alias("loss"))
 
-    def per_report(value) -> Column:
+    def per_report(value: Callable[[Report], object]) -> Column:
         cases = " ".join(f"WHEN '{name}' THEN {value(report)}" for name, report in reports.items())
         return F.expr(f"CASE report {cases} END")
 
@@ -167,6 +168,9 @@ def reason_classes(warehouse: Warehouse, pattern: str = "%mixt%") -> DataFrame:
 def _with_shares(labelled: DataFrame, decimals: int) -> DataFrame:
     """Count each label of each breakdown. Rows without a label count towards the total only."""
     counts = labelled.groupBy("breakdown", "label").agg(F.count("*").alias("cantidad"))
-    counts = counts.withColumn("total", F.sum("cantidad").over(Window.partitionBy("breakdown")))
+    breakdowns = counts.groupBy("breakdown").agg(
+        F.sum("cantidad").alias("total"), F.collect_list(F.struct("label", "cantidad")).alias("labels")
+    )
+    counts = breakdowns.selectExpr("breakdown", "total", "inline(labels)")
     share = rounded_percent("cantidad", "total", decimals).alias("percent")
     return counts.where("label IS NOT NULL").select("breakdown", "label", "cantidad", share)

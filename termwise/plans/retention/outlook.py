@@ -30,7 +30,7 @@ def survival_curve(warehouse: Warehouse) -> DataFrame:
     )
     events = "stack(2, entry, 'entered', coalesce(dropout, last), if(dropout IS NULL, 'censored', 'dropouts'))"
     counts = (
-        warehouse.describe(students, "carrera")
+        warehouse.with_attributes(students, "carrera")
         .selectExpr("carrera", f"{events} AS ({LEVEL}, event)")
         .groupBy(*_STATE)
         .agg(*(F.expr(f"count_if(event = '{event}') AS {event}") for event in ("entered", "dropouts", "censored")))
@@ -39,7 +39,8 @@ def survival_curve(warehouse: Warehouse) -> DataFrame:
     by_level = Window.partitionBy("carrera").orderBy(LEVEL)
     at_risk = F.expr("sum(entered - ended)").over(by_level) + F.col("ended")
     survival = F.product(F.expr("1 - dropouts / at_risk")).over(by_level).alias("survival")
-    return counts.withColumn("at_risk", at_risk).where("ended > 0").select(*_STATE, "at_risk", "dropouts", "censored", survival)
+    exits = counts.withColumn("at_risk", at_risk).where("ended > 0")
+    return exits.select(*_STATE, "at_risk", "dropouts", "censored", survival)
 
 
 def completion_by_cohort(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
@@ -58,7 +59,7 @@ def completion_by_cohort(warehouse: Warehouse, assumptions: LossAssumptions = Lo
         f"int(entry.{HALF_YEAR} div 2) AS entry_year",
         f"if(degree >= entry.{HALF_YEAR}, degree - entry.{HALF_YEAR} + 1, NULL) AS terms",
     )
-    cohorts = warehouse.describe(entrants, "carrera").groupBy("carrera", "entry_year")
+    cohorts = warehouse.with_attributes(entrants, "carrera").groupBy("carrera", "entry_year")
     return cohorts.agg(
         F.count("*").alias("entrants"),
         F.count("terms").alias("graduates"),

@@ -20,8 +20,8 @@ def retention_by_cohort(warehouse: Warehouse) -> DataFrame:
         .agg(F.count("*").alias("enrolled"), F.count_if(DROPPED).alias("dropouts"))
         .withColumn("cohort_size", F.first("enrolled").over(Window.partitionBy("entry").orderBy("terms_since")))
     )
-    retention = percent("enrolled", "cohort_size").alias("retention_pct")
-    return counts.select(term_code("entry").alias("cohort"), "terms_since", "cohort_size", "enrolled", "dropouts", retention)
+    cohort, retention = term_code("entry").alias("cohort"), percent("enrolled", "cohort_size").alias("retention_pct")
+    return counts.select(cohort, "terms_since", "cohort_size", "enrolled", "dropouts", retention)
 
 
 def rate_by_term(warehouse: Warehouse, rolling_terms: int = 4) -> DataFrame:
@@ -90,10 +90,10 @@ def attendance_by_day(warehouse: Warehouse) -> DataFrame:
 
 def vanished_students(warehouse: Warehouse, min_terms_absent: int = 2) -> DataFrame:
     """Students whose last fact is neither a dropout nor a degree and lies well before the latest term."""
-    facts = warehouse.facts(HALF_YEAR, PERSON).select(PERSON, HALF_YEAR, "id_hecho", "id_carrera", "id_motivo", DROPPED, DEBT)
-    last = materialize(first_per_group(facts, [PERSON], [F.desc(HALF_YEAR), F.desc("id_hecho")]), "last-facts")
+    last = first_per_group(warehouse.facts(HALF_YEAR, PERSON), [PERSON], [F.desc(HALF_YEAR), F.desc("id_hecho")])
+    last = materialize(last.select(PERSON, HALF_YEAR, "id_carrera", "id_motivo", DROPPED, DEBT), "last-facts")
     return (
-        warehouse.describe(last, optional=["carrera", "motivo"])
+        warehouse.with_attributes(last, optional=["carrera", "motivo"])
         .withColumn("terms_absent", last.agg(F.max(HALF_YEAR)).scalar() - F.col(HALF_YEAR))
         .where(f"terms_absent >= {min_terms_absent} AND NOT {DROPPED} AND NOT motivo <=> '{GRADUATED}'")
         .select(PERSON, term_code(HALF_YEAR).alias("last_term"), "terms_absent", "carrera", DEBT)

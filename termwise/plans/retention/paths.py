@@ -113,8 +113,8 @@ def grade_warnings(warehouse: Warehouse, sharp_fall: float = 1.0) -> DataFrame:
     in_class = Window.partitionBy(*class_keys).orderBy("grade")
     ranks = {"class_size": F.sum("count").over(_whole(in_class)), "at_or_below": F.sum("count").over(in_class)}
     histogram = materialize(graded.groupBy(*class_keys, "grade").count().withColumns(ranks), "grade-histogram")
-    ranked = graded.withColumn("previous_grade", F.lag("grade").over(along_history())).join(histogram, [*class_keys, "grade"])
-    flagged = ranked.selectExpr(
+    compared = graded.withColumn("previous_grade", F.lag("grade").over(along_history()))
+    flagged = compared.join(histogram, [*class_keys, "grade"]).selectExpr(
         "id_hecho",
         PERSON,
         "grade",

@@ -62,6 +62,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Executors cannot share an embedded database; name one in {SETTINGS_PREFIX}url")
     url = f"jdbc:derby:memory:termwise_{uuid.uuid4().hex}"
+    # Otherwise Derby leaves a log file in the working directory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     connect = spark._jvm.java.sql.DriverManager.getConnection
     connect(f"{url};create=true").close()
     try:

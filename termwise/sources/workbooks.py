@@ -45,7 +45,8 @@ def read_workbooks(spark: SparkSession, path: str, numbered: bool = False) -> Wo
     verdicts = decoded.where("sheet_row IS NULL").selectExpr(PATH, "problem", "true AS scanned")
     files = folder.listing().select(PATH).join(verdicts, PATH, "left")
     problem = F.expr("if(scanned, problem, 'The file is empty') AS problem")
+    records = decoded.where("sheet_row IS NOT NULL")
     return Workbooks(
-        folder.with_ids(decoded.where("sheet_row IS NOT NULL"), "libro_id").select("libro_id", "sheet_row", *RAW_FIELDS),
+        folder.with_ids(records, "libro_id").select("libro_id", "sheet_row", *RAW_FIELDS),
         folder.with_ids(files, "libro_id").select("libro_id", PATH, problem),
     )

@@ -92,22 +92,31 @@ class _Workbook:
                 yield number, *map(cells.get, columns)
 
     def _cells(self, row: ElementTree.Element) -> Iterator[tuple[int, str | None]]:
-        column, value_tag, inline_tag = 0, self._namespace + "v", self._namespace + "is"
+        """(column number, value) for each cell with anything in it. An error cell's value is ``None``."""
+        column = 0
         for cell in row:
             address, kind = cell.get("r"), cell.get("t", "n")
             column = _column_number(address.rstrip("0123456789")) if address else column + 1
-            value = "".join(map(self._text, cell.findall(inline_tag))) if kind == "inlineStr" else cell.findtext(value_tag)
-            if value and kind == "s":
-                value = self._strings[int(value)]
-            if not value:
-                continue
-            if kind == "b":
-                value = str(value in ("1", "true"))
-            elif kind == "d":
-                value = value.partition("T")[0]
-            elif kind == "n" and cell.get("s", "0") in self._date_styles:
-                value = self._day(value)
-            yield column, None if kind == "e" else value
+            if stored := self._stored(cell, kind):
+                yield column, self._shown(stored, kind, cell.get("s", "0"))
+
+    def _stored(self, cell: ElementTree.Element, kind: str) -> str | None:
+        if kind == "inlineStr":
+            return "".join(map(self._text, cell.findall(self._namespace + "is")))
+        value = cell.findtext(self._namespace + "v")
+        return self._strings[int(value)] if value and kind == "s" else value
+
+    def _shown(self, stored: str, kind: str, style: str) -> str | None:
+        match kind:
+            case "e":
+                return None
+            case "b":
+                return str(stored in ("1", "true"))
+            case "d":
+                return stored.partition("T")[0]
+            case "n" if style in self._date_styles:
+                return self._day(stored)
+        return stored
 
     def _day(self, serial: str) -> str:
         try:

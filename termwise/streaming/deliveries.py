@@ -1,5 +1,7 @@
 """Streams in which every distinct delivery counts once."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from termwise.records import ENROLLMENT, LEVEL, RAW_FIELDS, STRING_FIELDS, STUDE
 from termwise.sources.keyed_table import KeyedTable
 from termwise.streaming.job import StreamJob
 
-LATE_AFTER_HOURS = 168
+LATE_AFTER = timedelta(hours=168)
 
 
 def validate(deliveries: DataFrame, folder: str) -> StreamJob:
@@ -76,4 +78,6 @@ def _without_resends(deliveries: DataFrame) -> DataFrame:
 
 
 def _is_late() -> Column:
-    return F.expr(f"coalesce(unix_micros(recibido) - unix_micros(registrado) > {LATE_AFTER_HOURS * 3_600_000_000}, false)")
+    # Subtracting the timestamps themselves would follow the session's daylight saving time.
+    delay = F.unix_micros("recibido") - F.unix_micros("registrado")
+    return F.coalesce(delay > LATE_AFTER // timedelta(microseconds=1), F.lit(False))

@@ -15,8 +15,12 @@ from termwise.records import ENROLLMENT, LEVEL, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 from termwise.streaming.job import StreamJob
 
-_RATE_SCHEMA = "carrera string, semestre int, estudiantes bigint, desertores bigint, tasa_desercion double, status string"
-_BALANCE_SCHEMA = "identificacion bigint, terms bigint, last_level int, debt double, peak_debt double, unpaid_terms bigint"
+_RATE_SCHEMA = (
+    "carrera string, semestre int, estudiantes bigint, desertores bigint, tasa_desercion double, status string"
+)
+_BALANCE_SCHEMA = (
+    "identificacion bigint, terms bigint, last_level int, debt double, peak_debt double, unpaid_terms bigint"
+)
 
 
 def dropout_rates(deliveries: DataFrame, folder: str, targets: Targets = Targets()) -> StreamJob:

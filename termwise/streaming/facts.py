@@ -14,7 +14,7 @@ from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse, with_dropout_flag
 
 def loss_by_program(facts: DataFrame, warehouse: Warehouse, folder: str, targets: Targets = Targets()) -> StreamJob:
     """Keep the projected loss of each program and term against its target. The dimensions stand still."""
-    described = warehouse.describe(with_dropout_flag(facts), HALF_YEAR, "carrera", LEVEL)
+    described = warehouse.with_attributes(with_dropout_flag(facts), HALF_YEAR, "carrera", LEVEL)
     totals = described.groupBy("carrera", term_code(HALF_YEAR).alias("term")).agg(
         F.count("*").alias("enrollments"), F.count_if(DROPPED).alias("dropout_facts"), money_total(LOSS).alias("impact")
     )

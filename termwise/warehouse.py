@@ -51,6 +51,11 @@ class Warehouse:
 
         return cls(open_table, exists(spark, table_path(data_dir, CATALOG)))
 
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: str) -> "Warehouse":
+        """The warehouse registered in a catalog database. Only the catalog knows whether tables are bucketed."""
+        return cls(lambda name: spark.table(f"`{database}`.{name}"), stacked_lookups=False)
+
     def __getitem__(self, name: str) -> DataFrame:
         lookup = name.removeprefix("d_")
         if self._stacked_lookups and lookup in LOOKUPS:
@@ -71,13 +76,13 @@ class Warehouse:
         )
 
     def facts(self, *required: str, optional: Collection[str] = ()) -> DataFrame:
-        """The facts with ``dropped`` and the attributes named as in :meth:`describe`.
+        """The facts with ``dropped`` and the attributes named as in :meth:`with_attributes`.
 
         A fact is a dropout if it has a dropout date, whatever its reason says.
         """
-        return self.describe(with_dropout_flag(self[FACTS]), *required, optional=optional)
+        return self.with_attributes(with_dropout_flag(self[FACTS]), *required, optional=optional)
 
-    def describe(self, rows: DataFrame, *required: str, optional: Collection[str] = ()) -> DataFrame:
+    def with_attributes(self, rows: DataFrame, *required: str, optional: Collection[str] = ()) -> DataFrame:
         """Join attributes, in the order given, to ``rows`` that hold their keys.
 
         Rows that lack a ``required`` attribute are left out; an ``optional`` one is null instead.
@@ -96,7 +101,8 @@ class Warehouse:
             elif attribute == HALF_YEAR:
                 rows = (rows.where(is_known(START)) if how == "inner" else rows).withColumn(HALF_YEAR, half_year(START))
             else:
-                rows = rows.join(self[f"d_{attribute}"].withColumnRenamed("etiqueta", attribute), f"id_{attribute}", how)
+                labels = self[f"d_{attribute}"].withColumnRenamed("etiqueta", attribute)
+                rows = rows.join(labels, f"id_{attribute}", how)
         return rows
 
     def histories(self, *required: str, optional: Collection[str] = ()) -> DataFrame:
@@ -106,7 +112,8 @@ class Warehouse:
         a student at most one row per level, so windows over a student are small whatever the skew.
         """
         levelled = self.facts(PERSON, LEVEL).where(f"{LEVEL} >= 1")
-        return self.describe(highest_per_group(levelled, [PERSON, LEVEL], "id_hecho"), *required, optional=optional)
+        one_per_level = highest_per_group(levelled, [PERSON, LEVEL], "id_hecho")
+        return self.with_attributes(one_per_level, *required, optional=optional)
 
 
 def along_history() -> WindowSpec:

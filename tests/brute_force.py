@@ -13,8 +13,9 @@ from termwise.records import DATE_FIELDS, NO_DATE, NUMBER_FIELDS, PERSONAL_FIELD
 def fold(text: str | None, keep_punctuation: bool = False) -> str | None:
     if text is None:
         return None
-    letters = [char for char in unicodedata.normalize("NFD", text.strip().lower()) if unicodedata.category(char) != "Mn"]
-    return "".join(char for char in letters if keep_punctuation or char.isspace() or (char.isascii() and char.isalnum()))
+    decomposed = unicodedata.normalize("NFD", text.strip().lower())
+    kept = [char for char in decomposed if unicodedata.category(char) != "Mn"]
+    return "".join(char for char in kept if keep_punctuation or char.isspace() or (char.isascii() and char.isalnum()))
 
 
 def number(cell: str | None) -> float | None:
@@ -36,8 +37,8 @@ def day(cell: str | None) -> date | None:
 
 
 def with_typed_keys(record: dict) -> dict:
-    keys = {"identificacion": whole_number(record["identificacion"], 64), "semestre": whole_number(record["semestre"], 32)}
-    return record | keys
+    widths = {"identificacion": 64, "semestre": 32}
+    return record | {name: whole_number(record[name], bits) for name, bits in widths.items()}
 
 
 def standardize(records: list[dict]) -> list[dict]:

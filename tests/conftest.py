@@ -8,7 +8,7 @@ from tests.support import sample_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

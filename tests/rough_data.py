@@ -23,8 +23,9 @@ _FILLED = {
 _FIXED = ("d_catalogo", "d_fecha", "d_semestre")
 _FILES = ("libros", "archivos_csv")
 
+_ODD_TEXTS = ["", " ", "- -", "nan", "nan.0", "Sin definir", 'a"b\\', "x\r\ny", "\u00a0Ñu\t", "Жй"]
 _RAW_ODDITIES = {
-    **dict.fromkeys(TEXT_FIELDS, ["", " ", "- -", "nan", "nan.0", "Sin definir", 'a"b\\', "x\r\ny", " Ñu\t", "Жй"]),
+    **dict.fromkeys(TEXT_FIELDS, _ODD_TEXTS),
     **dict.fromkeys(DATE_FIELDS, ["", "3999-12-31", "2021-02-30", "1500-01-01", "2020-02-29 x", " 2020-01-01"]),
     "identificacion": [-5, 0, 2**63 - 1],
     "semestre": [-3, -1, 0, 40],

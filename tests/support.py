@@ -97,6 +97,11 @@ def dicts(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def read_rows(data_dir: str, table: str, order: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").sort_by(order).to_pylist()
 
@@ -112,7 +117,8 @@ def small_warehouse(spark: SparkSession, *enrollments: Mapping) -> Warehouse:
         given = dict(given)
         keys = {f"id_{name}": labels.setdefault((name, given.pop(name, "x")), len(labels) + 1) for name in LOOKUPS}
         person = {"numero_identificacion": given.pop("student", str(serial)), "edad": given.pop("edad", 20)}
-        students.append({"id_alumno": serial, **person, **{f"id_{name}": keys[f"id_{name}"] for name in STUDENT_LOOKUPS}, **audit})
+        person |= {f"id_{name}": keys[f"id_{name}"] for name in STUDENT_LOOKUPS}
+        students.append({"id_alumno": serial, **person, **audit})
         facts.append(
             {
                 "id_hecho": serial,
@@ -134,4 +140,5 @@ def small_warehouse(spark: SparkSession, *enrollments: Mapping) -> Warehouse:
         FACTS: facts,
     }
     catalog = frame(spark, CATALOG_SCHEMA, [(key, name, label) for (name, label), key in labels.items()])
-    return Warehouse.of({CATALOG: catalog} | {name: frame(spark, TABLES[name].schema, rows) for name, rows in tables.items()})
+    frames = {name: frame(spark, TABLES[name].schema, rows) for name, rows in tables.items()}
+    return Warehouse.of({CATALOG: catalog, **frames})

@@ -10,8 +10,8 @@ from tests.workbook_files import workbook_of
 def test_from_workbooks_to_reports(spark, tmp_path, capsys):
     source, output, warehouse = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "out" / "warehouse")
     source.mkdir()
-    record = {"identificacion": 1, "semestre": 9, "carrera": "Artes", "valor_semestre": 100, "fecha_desercion": "2020-03-01"}
-    (source / "enero.xlsx").write_bytes(workbook_of([record]))
+    record = {"identificacion": 1, "semestre": 9, "carrera": "Artes", "valor_semestre": 100}
+    (source / "enero.xlsx").write_bytes(workbook_of([record | {"fecha_desercion": "2020-03-01"}]))
     assert main(["build", str(source), output, "--run-date", "2026-01-31"]) == 0
 
     assert main(["dashboard", warehouse, "summary", "--carrera", "artes"]) == 0

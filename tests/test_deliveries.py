@@ -19,7 +19,10 @@ from tests.support import assert_same_table, dicts, frame, raw_records, read_row
 def all_records(folder: str) -> tuple[list[dict], list[dict]]:
     def read(table: str, serial: str) -> list[dict]:
         distinct = {row[serial]: row for row in read_rows(folder, table, serial)}
-        return [{"origin": table, "origin_id": key} | {name: row[name] for name in RAW_FIELDS} for key, row in distinct.items()]
+        return [
+            {"origin": table, "origin_id": key} | {name: row[name] for name in RAW_FIELDS}
+            for key, row in distinct.items()
+        ]
 
     return read("matriculas", "fila"), read("novedades", "novedad_id")
 
@@ -51,8 +54,8 @@ def test_incremental_standardization_equals_a_full_run(spark, rough_folder, tmp_
 
 def test_restatements_are_the_differences_between_two_full_runs(spark, rough_folder, either_route):
     def measures(records):
-        rows = brute_force.with_money(brute_force.standardize(records))
-        return {(row["identificacion"], row["semestre"]): (row["debt"], row["loss"]) for row in rows if row["semestre"] != -1}
+        rows = [row for row in brute_force.with_money(brute_force.standardize(records)) if row["semestre"] != -1]
+        return {(row["identificacion"], row["semestre"]): (row["debt"], row["loss"]) for row in rows}
 
     history, delivered = all_records(rough_folder)
     old, expected = measures(history), []
@@ -79,7 +82,8 @@ def test_lookup_keys_are_the_same_lote_by_lote_as_all_at_once(spark, rough_folde
 
 
 def test_a_changed_profile_opens_one_version_and_only_once(spark):
-    warehouse = small_warehouse(spark, {"student": "1", "ciudad": "cali", "edad": 31}, {"student": "2", "ciudad": "neiva"})
+    students = [{"student": "1", "ciudad": "cali", "edad": 31}, {"student": "2", "ciudad": "neiva"}]
+    warehouse = small_warehouse(spark, *students)
     moved = {"novedad_id": 1, "identificacion": 1, "ciudad": " NEIVA", "nombre_alumno": "Ñata", "direccion": "x" * 201}
     deliveries = frame(spark, DELIVERY_SCHEMA, [moved, {"novedad_id": 2, "identificacion": 2, "ciudad": "unheard of"}])
     merged = materialize(merge_versions(warehouse, deliveries, date(2026, 7, 1)), "students")

@@ -29,7 +29,7 @@ def test_text_loses_case_accents_and_punctuation_but_keeps_inner_space(spark):
         "a -": "a ",
         "1-2": "12",
         "- -": " ",
-        "\x1f JOSÉ\tÑ　": "jose\tn",
+        "\x1f\u00a0JOSE\u0301\tÑ\u3000": "jose\tn",
         "Łódź": "odz",
         "???": "sin definir",
         "": "sin definir",
@@ -58,7 +58,7 @@ def test_every_long_established_character_folds_as_unicode_says(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x45F) | st.sampled_from(" \t ")), min_size=50, max_size=50))
+@given(st.lists(st.text(st.characters(max_codepoint=0x45F) | st.sampled_from(" \t\u00a0")), min_size=50, max_size=50))
 def test_text_folds_as_unicode_says(spark, values):
     assert evaluate(spark, text.normalize_text("cell"), values) == [fold(value) for value in values]
     assert evaluate(spark, text.normalize_address("cell"), values) == [fold(value, True) for value in values]
@@ -117,4 +117,5 @@ def test_percentages_are_rounded_half_up_on_the_exact_ratio(spark):
 @pytest.mark.parametrize("growth", [0, 0.05])
 def test_long_horizons_agree_with_adding_term_by_term(spark, growth):
     expected = [sum(100 * (1 + growth) ** term for term in range(1, terms + 1)) for terms in range(-1, 9)]
-    assert evaluate(spark, measures.future_tuition("100D", "cell", growth, 4), range(-1, 9), "int") == pytest.approx(expected)
+    series = measures.future_tuition("100D", "cell", growth, longest=4)
+    assert evaluate(spark, series, range(-1, 9), "int") == pytest.approx(expected)

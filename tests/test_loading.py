@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -23,13 +24,13 @@ from termwise.plans.reporting.queries import top_programs_by_loss
 from termwise.records import RAW_FIELDS
 from termwise.sources.jdbc import Database, embedded_database
 from termwise.warehouse import Warehouse
-from tests.support import column, frame, small_warehouse, tuples
+from tests.support import column, frame, plan_of, small_warehouse, tuples
 from tests.workbook_files import workbook_of
 
 RUN_DATE = date(2026, 7, 1)
 AUDIT = {"id_fecha_creacion": 20260701, "id_fecha_actualizacion": 20260701, "activo": True}
 RECORDS = [
-    {"identificacion": "1.0", "semestre": 1, "carrera": "Artes", "valor_semestre": 100, "mora": "True", "promedio": 4.25},
+    {"identificacion": "1.0", "semestre": 1, "carrera": "Artes", "valor_semestre": 100, "mora": 1, "promedio": 4.25},
     {"identificacion": 2, "semestre": 1, "ciudad": "x" * 101},
     {"identificacion": 3, "semestre": 1, "valor_semestre": 10**10},
     {"identificacion": 4, "semestre": 9, "carrera": "ARTES", "valor_semestre": 100, "fecha_desercion": "2020-03-01"},
@@ -103,7 +104,8 @@ def test_conversion_and_ingestion_say_where_records_came_from(spark, workbooks,
 def test_model_files_load_with_defaults_and_the_same_twice(store, model_files, caplog):
     for _ in range(2):
         report = {row[0]: row[1:] for row in tuples(load_model_files(store, str(model_files)))}
-        assert report == dict.fromkeys(TABLES, (0, 0, 0)) | {"d_carrera": (1, 0, 1), STUDENTS: (1, 0, 1), FACTS: (2, 0, 2)}
+        loaded = {"d_carrera": (1, 0, 1), STUDENTS: (1, 0, 1), FACTS: (2, 0, 2)}
+        assert report == dict.fromkeys(TABLES, (0, 0, 0)) | loaded
     facts = store.spark.table(f"{store.database}.{FACTS}")
     assert tuples(facts, "id_hecho", GRADE, LOSS, DEBT) == [(1, Decimal("4.3"), None, 0), (2, 1, None, 0)]
     assert tuples(store.read().facts(PERSON, "carrera"), PERSON, "carrera") == [("007", "artes")] * 2
@@ -112,8 +114,8 @@ def test_model_files_load_with_defaults_and_the_same_twice(store, model_files, c
 
 def test_one_bad_row_keeps_every_table_empty(store, model_files):
     load_model_files(store, str(model_files))
-    programs = [(2, "twice"), (2, "twice"), ("two", "unreadable key"), (3, None), (4, "x" * 151), (None, "no key"), (5, "sound")]
-    write_csv_file(model_files / "D_Carrera.csv", ["id_carrera", "etiqueta"], [dict(zip(("id_carrera", "etiqueta"), row)) for row in programs])
+    programs = ["2,twice", "2,twice", "two,unreadable key", "3,", "4," + "x" * 151, ",no key", '5,""']
+    (model_files / "D_Carrera.csv").write_text("\n".join(["id_carrera,etiqueta", *programs]))
     report = {row[0]: row[1:] for row in tuples(load_model_files(store, str(model_files)))}
     assert (report["d_carrera"], report[STUDENTS], report[FACTS]) == ((7, 6, 0), (1, 0, 0), (2, 2, 0))
 
@@ -126,13 +128,28 @@ def test_a_failed_table_load_leaves_no_rows(spark, store):
     assert store.read()["d_ciudad"].isEmpty()
 
 
+def test_bucketed_students_and_facts_join_without_a_shuffle(spark, store, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    store.recreate(buckets=3)
+    store.load(small_warehouse(spark, *[{}] * 9).tables())
+    joined = Warehouse.in_database(spark, store.database).facts(PERSON)
+    assert tuples(joined, "id_hecho", PERSON) == [(serial, str(serial)) for serial in range(1, 10)]
+    assert "Exchange" not in plan_of(joined)
+
+
+def test_a_copy_takes_stored_rows_as_they_are(spark, store):
+    original = small_warehouse(spark, {"student": "9" * 101})
+    store.copy_from(original)
+    assert tuples(Warehouse.in_database(spark, store.database)[STUDENTS]) == tuples(original[STUDENTS])
+
+
 @pytest.fixture
 def pending(spark, store):
     store.recreate()
     store.load(small_warehouse(spark, {"id_hecho": 40}).tables())
     students = [{"id_alumno": 1}, {"id_alumno": 2, "id_ciudad": 0}, {"id_alumno": 2}, {"id_alumno": 2}, {}]
     students.append({"id_alumno": 3, "telefono": "5" * 51})
-    facts = [{"id_alumno": 2, GRADE: 4.25}, {"id_alumno": 3}, {GRADE: 99.95}, {DEBT: float("nan")}, {"activo": None}, {}]
+    facts = [{"id_alumno": 2, GRADE: 4.25}, {"id_alumno": 3}, {GRADE: 99.95}, {DEBT: math.nan}, {"activo": None}, {}]
     fact_schema = TABLES[FACTS].unrounded_schema.replace("id_hecho", "linea")
     return {
         STUDENTS: frame(
@@ -148,7 +165,8 @@ def test_append_loads_sound_lines_once_and_quarantines_the_rest(spark, store, pe
     before = contents(store)
     outcomes = tuples(append_load(store, pending, "july"))
     assert [row[2:] for row in outcomes] == [
-        *[("primary_key", None), ("foreign_key", None), ("loaded", 2), ("primary_key", None), ("not_null", None), ("type", None)],
+        *[("primary_key", None), ("foreign_key", None), ("loaded", 2), ("primary_key", None)],
+        *[("not_null", None), ("type", None)],
         *[("loaded", 41), ("foreign_key", None), ("type", None), ("type", None), ("not_null", None), ("loaded", 42)],
     ]
     after = contents(store)
@@ -240,8 +258,8 @@ def test_a_build_stops_at_the_first_failed_stage(spark, extracts, tmp_path, monk
 def test_cents_long_keys_nulls_and_unicode_survive_the_database(spark):
     warehouse = small_warehouse(
         spark,
-        {"id_hecho": 2**63 - 1, "student": "Ñ🎓 ", "carrera": "a'b", LOSS: "9999999999.99", "cantidad_materias_perdidas": ""},
-        {"id_hecho": -(2**63), "id_motivo": None, DEBT: "-0.01"},
+        {"id_hecho": 2**63 - 1, "student": "Ñ🎓 ", "carrera": "a'b", LOSS: "9999999999.99"},
+        {"id_hecho": -(2**63), "id_motivo": None, DEBT: "-0.01", "cantidad_materias_perdidas": ""},
     )
     with embedded_database(spark) as database:
         publish_model(small_warehouse(spark, {}, {}, {}), database)

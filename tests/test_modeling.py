@@ -32,7 +32,8 @@ def test_loss_is_the_growing_tuition_of_the_remaining_terms(spark):
     dropout = {"fecha_desercion": "2020-03-01", "valor_semestre": "1000000"}
     half_cent_tie = dropout | {"semestre": 5, "valor_semestre": "2000000"}
     stayed = {"semestre": 2, "valor_semestre": "1000000"}
-    rows = one_student(spark, *(dropout | {"semestre": level} for level in (11, 10, 9, 8, 1, None)), half_cent_tie, stayed)
+    dropouts = (dropout | {"semestre": level} for level in (11, 10, 9, 8, 1, None))
+    rows = one_student(spark, *dropouts, half_cent_tie, stayed)
     assert column(with_projected_loss(rows), LOSS) == [0, 0, 1050000, 2152500, 11577892.54, 14917126.52, 11603825.62, 0]
     assert column(with_projected_loss(rows, LossAssumptions(12, 0)), LOSS)[:2] == [1000000, 2000000]
 
@@ -43,7 +44,8 @@ def test_an_absurd_level_does_not_stall_the_projection(spark):
 
 
 def test_strata_are_numbered_as_numbers_and_unknown_labels_get_key_zero(spark):
-    rows = one_student(spark, *({"semestre": level, "estrato": text} for level, text in enumerate(["10", "2", None, "2"])))
+    strata = enumerate(["10", "2", None, "2"])
+    rows = one_student(spark, *({"semestre": level, "estrato": text} for level, text in strata))
     labels = frame(spark, "estrato int", [(-1,), (2,), (10,), (7,)])
     keyed = with_lookup_keys(labels, lookup_dimensions(rows), ["estrato"])
     assert dict(tuples(keyed)) == {"-1": 1, "2": 2, "10": 3, "7": 0}
@@ -51,7 +53,7 @@ def test_strata_are_numbered_as_numbers_and_unknown_labels_get_key_zero(spark):
 
 @pytest.mark.parametrize(("current", "active"), [("newest", [False, True]), ("last_seen", [True, False])])
 def test_a_profile_that_returns_is_not_a_new_version(spark, current, active):
-    rows = one_student(spark, *({"semestre": level, "ocupacion": job} for level, job in [(None, "A"), (2, "B"), (3, "A")]))
+    rows = one_student(spark, *({"semestre": level, "ocupacion": job} for level, job in zip((None, 2, 3), "ABA")))
     model = build_star(rows, date(2030, 1, 2), current=current)
     assert column(model[STUDENTS], "activo", "id_alumno") == active
     assert tuples(model[FACTS], "id_hecho", "id_alumno", "id_semestre") == [(1, 1, 3), (2, 2, 1), (3, 1, 2)]

@@ -75,14 +75,16 @@ def test_running_totals_are_exact_when_most_values_tie(spark, any_partitioning):
 
 
 def test_runs_end_when_the_state_changes(spark):
-    rows = frame(spark, "fila int, key int, state string", [(0, 1, None), (1, 1, None), (2, 1, "a"), (5, 1, None), (9, 2, "a")])
+    states = [(0, 1, None), (1, 1, None), (2, 1, "a"), (5, 1, None), (9, 2, "a")]
+    rows = frame(spark, "fila int, key int, state string", states)
     runs = with_run_numbers(rows, "key", "fila", ["state"])
     assert column(runs, "run") == [1, 1, 2, 3, 1]
     assert column(runs, "is_last") == [False, False, False, True, True]
 
 
 def test_entities_count_once_per_group_of_each_grouping(spark):
-    rows = frame(spark, "who int, a string, b int, flag boolean", [(1, "x", 1, True), (1, "x", 2, False), (2, "x", 2, False)])
+    visits = [(1, "x", 1, True), (1, "x", 2, False), (2, "x", 2, False)]
+    rows = frame(spark, "who int, a string, b int, flag boolean", visits)
     counts = count_entities(rows.union(rows), "who", "flag", [(), ("b",), ("a", "b")])
     assert tuples(counts, "grouping", "a", "b", "entities", "flagged") == [
         (0, None, None, 2, 1),
@@ -98,5 +100,6 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
     groups = [list(range(300)), shuffled, list(range(2000, 2300)), [-1, -2, -3]]
     edges = [pair for chain in groups[:2] for pair in zip(chain, chain[1:])]
     edges += [(2299, spoke) for spoke in groups[2]] + [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (9999, 9999)]
-    found = connected_components(frame(spark, "a bigint, b bigint", edges)).groupBy("component").agg(F.collect_list("node"))
+    components = connected_components(frame(spark, "a bigint, b bigint", edges))
+    found = components.groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, groups))

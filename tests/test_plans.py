@@ -8,15 +8,11 @@ from termwise.operators.skew import HOT_KEY_SETTING
 from termwise.plans.cleaning.standardize import standardize
 from termwise.registry import named_queries
 from termwise.sources.datasets import read_history
-from tests.support import sample_folder
+from tests.support import plan_of, sample_folder
 
 QUERIES = named_queries()
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))
 
@@ -39,7 +35,8 @@ def test_debt_reuses_the_shuffle_of_standardization_and_reads_no_personal_detail
 
 def test_a_hot_student_is_filled_in_ranges(spark, configure, rough_folder):
     configure(HOT_KEY_SETTING, 100)
-    assert re.search(r"hashpartitioning\(identificacion#\d+L, _range", plan_of(standardize(read_history(spark, rough_folder))))
+    plan = plan_of(standardize(read_history(spark, rough_folder)))
+    assert re.search(r"hashpartitioning\(identificacion#\d+L, _range", plan)
 
 
 def test_the_dropout_filter_reaches_the_scan(plan):

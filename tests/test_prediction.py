@@ -69,7 +69,8 @@ def test_a_prediction_does_not_depend_on_the_outcome_of_its_own_term(spark, pred
         "cantidad_materias_perdidas": F.lit("5 o mas"),
         **dict.fromkeys((LOSS, DEBT), F.lit(9)),
     }
-    facts = warehouse[FACTS].withColumns({name: F.when(is_scrambled, value).otherwise(F.col(name)) for name, value in outcomes.items()})
+    changes = {name: F.when(is_scrambled, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    facts = warehouse[FACTS].withColumns(changes)
     scrambled = Warehouse.of(warehouse.tables() | {FACTS: facts})
     before, after = (dict(tuples(predict(source), "id_hecho", result)) for source in (warehouse, scrambled))
     assert after == pytest.approx(before)
@@ -94,8 +95,8 @@ def test_odds_ratios_are_the_maximum_likelihood_solution(spark, folder):
 
 def test_models_cope_with_outcomes_that_a_feature_separates_perfectly(spark):
     def enrollment(serial: int) -> dict:
-        poor = serial % 2 == 0
-        return {"estrato": "2", "dropped": poor, GRADE: 1 if poor else 4, DEBT: int(poor), START: 20220201 + serial // 20 * 10000}
+        poor, start = serial % 2 == 0, 20220201 if serial < 20 else 20230201
+        return {"estrato": "2", "dropped": poor, GRADE: 1 if poor else 4, DEBT: int(poor), START: start}
 
     warehouse = small_warehouse(spark, *(enrollment(serial) | {"carrera": str(serial % 2)} for serial in range(30)))
     assert dropout_odds(warehouse).count() == 6
@@ -154,6 +155,11 @@ def test_backtest_uses_only_earlier_terms_and_empty_terms_count_zero(spark):
         return tuples(rows, "term", "kind", "actual", "forecast")
 
     few, many = forecast(20240801), forecast(*[20240201, 20240801] * 9)
-    assert [row[:3] for row in few] == [(20241, "backtest", 0), (20242, "backtest", 1), (20251, "future", None), (20252, "future", None)]
+    assert [row[:3] for row in few] == [
+        (20241, "backtest", 0),
+        (20242, "backtest", 1),
+        (20251, "future", None),
+        (20252, "future", None),
+    ]
     assert [row[3] for row in few[:2]] == [row[3] for row in many[:2]]
     assert min(row[3] for row in few) >= 0

@@ -15,7 +15,8 @@ from tests.support import column, frame, raw_records, read_rows, tuples
 
 def test_people_are_what_comparing_all_pairs_of_records_gives(spark, rough_folder, either_route):
     def clues(record):
-        name, birth = brute_force.fold(record["nombre_alumno"]) or "sin definir", brute_force.day(record["fecha_nacimiento"])
+        name = brute_force.fold(record["nombre_alumno"]) or "sin definir"
+        birth = brute_force.day(record["fecha_nacimiento"])
         phone = re.sub("[^0-9]", "", (record["telefono"] or "").removesuffix(".0"))
         return name != "sin definir" and "".join(name.split()), phone, birth != NO_DATE and birth
 
@@ -34,11 +35,16 @@ def test_people_are_what_comparing_all_pairs_of_records_gives(spark, rough_folde
 
 def test_a_person_is_followed_through_a_long_chain_of_changes(spark):
     chain = [
-        {"nombre_alumno": f"n{step // 3}", "telefono": str((step + 1) // 3), "fecha_nacimiento": f"{1900 + (step + 2) // 3}-01-01"}
+        {
+            "nombre_alumno": f"n{step // 3}",
+            "telefono": str((step + 1) // 3),
+            "fecha_nacimiento": f"{1900 + (step + 2) // 3}-01-01",
+        }
         for step in range(90)
     ]
     one_clue = {"nombre_alumno": "n0", "fecha_nacimiento": "3999-12-31"}
-    assert column(resolve_identities(raw_records(spark, *chain, one_clue, one_clue)), "person_id") == [1] * 90 + [91, 92]
+    people = resolve_identities(raw_records(spark, *chain, one_clue, one_clue))
+    assert column(people, "person_id") == [1] * 90 + [91, 92]
 
 
 def test_the_nearest_label_is_suggested_up_to_two_edits(spark):

@@ -15,11 +15,12 @@ from tests.support import sample_folder, small_warehouse, tuples
 
 @pytest.fixture(scope="module")
 def college(spark):
+    leaver = {"carrera": "artes", "level": 10, "estrato": "10", "student": "x", "dropped": True}
     return small_warehouse(
         spark,
         *({"carrera": "artes", "level": 2, "estrato": "2"} for _ in range(10)),
-        {"carrera": "artes", "level": 10, "estrato": "10", "student": "x", "dropped": True, LOSS: 20_000_000, "motivo": "salud"},
-        {"carrera": "artes", "level": 10, "estrato": "10", "student": "x", "dropped": True, LOSS: 5_000_000},
+        leaver | {LOSS: 20_000_000, "motivo": "salud"},
+        leaver | {LOSS: 5_000_000},
         {"carrera": "leyes", "level": 10, "estrato": "10", "id_fecha_inicio_semestre": 20190105},
     )
 
@@ -117,6 +118,7 @@ def test_sql_parameters_are_values(college, carrera, semestre, students):
 
 
 def test_sql_knows_the_twelve_tables_and_their_customary_label_names(spark, college):
-    sql = "SELECT m.tipo, c.nombre FROM F_HechoMatricula JOIN D_Motivo m USING (id_motivo) JOIN D_Carrera c USING (id_carrera)"
+    sql = """SELECT m.tipo, c.nombre
+             FROM F_HechoMatricula JOIN D_Motivo m USING (id_motivo) JOIN D_Carrera c USING (id_carrera)"""
     assert ("salud", "artes") in tuples(run_sql(college, sql))
     assert all(map(spark.catalog.tableExists, TABLES))

@@ -18,7 +18,8 @@ from termwise.sources.workbooks import read_workbooks
 from tests.support import column, dicts, frame, tuples
 from tests.workbook_files import header_row, text_cell, workbook, workbook_of
 
-AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\n\n", "#x", "\x00", "﻿é🎓", "NULL"]
+AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\n\n"]
+AWKWARD += ["#x", "\x00", "\ufeffé🎓", "NULL"]
 
 
 @settings(max_examples=6, deadline=None, database=None)
@@ -31,7 +32,8 @@ def test_csv_values_read_back_unchanged(spark, tmp_path_factory, values):
 
 
 def test_cells_of_every_kind_become_text(spark, tmp_path):
-    shared = ["<t> Ana </t>", "<r><t>Vi</t></r><r><t>lla</t></r><rPh><t>sound</t></rPh>", "<t>N/A</t>", "<t>a_x000D_b</t>"]
+    rich = "<r><t>Vi</t></r><r><t>lla</t></r><rPh><t>sound</t></rPh>"
+    shared = ["<t> Ana </t>", rich, "<t>N/A</t>", "<t>a_x000D_b</t>"]
     cells = {
         '<c t="s"><v>0</v></c>': " Ana ",
         '<c t="s"><v>1</v></c>': "Villa",
@@ -48,13 +50,15 @@ def test_cells_of_every_kind_become_text(spark, tmp_path):
         '<c t="d"><v>2020-02-29T10:00:00</v></c>': "2020-02-29",
         text_cell(" NA"): " NA",
     }
-    (tmp_path / "a.xlsx").write_bytes(workbook(header_row("Ciudad") + "".join(f"<row>{cell}</row>" for cell in cells), shared))
+    rows = header_row("Ciudad") + "".join(f"<row>{cell}</row>" for cell in cells)
+    (tmp_path / "a.xlsx").write_bytes(workbook(rows, shared))
     assert column(read_workbooks(spark, str(tmp_path)).records, "ciudad", "sheet_row") == list(cells.values())
 
 
 def test_headers_name_the_fields_and_blank_rows_are_skipped(spark, tmp_path):
+    header = text_cell("Notas", "A1") + text_cell("NOMBRE_alumno", "C1") + text_cell("FechaDesercion", "AB1")
     rows = (
-        f'<row r="1">{text_cell("Notas", "A1")}{text_cell("NOMBRE_alumno", "C1")}{text_cell("FechaDesercion", "AB1")}</row>'
+        f'<row r="1">{header}</row>'
         f'<row r="2"><c r="C2"/>{text_cell("", "AB2")}</row>'
         f'<row r="5">{text_cell("Ana", "C5")}<c r="AB5" s="1"><v>1</v></c></row>'
         f'<row r="6">{text_cell("only a note", "A6")}</row>'
@@ -96,9 +100,12 @@ def test_extract_records_keep_their_order_wherever_the_file_is_split(spark, conf
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     chance = random.Random(5)
     addresses = [" a ", 'a"b', '"', "\\", '\\"', "x,y", "\n", "a\r\nb", "\n\n\r\n", "#x", "é🎓", 'line ",\n' * 300]
-    records = [{"identificacion": place, "direccion": chance.choice(addresses), "ciudad": chance.choice(addresses)} for place in range(60)]
+    records = [
+        {"identificacion": place, "direccion": chance.choice(addresses), "ciudad": chance.choice(addresses)}
+        for place in range(60)
+    ]
     content = io.StringIO()
-    content.write("﻿\r\n" + ",".join(RAW_FIELDS) + "\n")
+    content.write("\ufeff\r\n" + ",".join(RAW_FIELDS) + "\n")
     for record in records:
         csv.DictWriter(content, RAW_FIELDS, lineterminator=chance.choice(["\r\n", "\n", "\n\r\n"])).writerow(record)
     (tmp_path / "7.csv").write_bytes(content.getvalue().rstrip("\r\n").encode())
@@ -111,12 +118,14 @@ def test_extract_records_keep_their_order_wherever_the_file_is_split(spark, conf
 
 def test_extract_records_need_exactly_the_raw_fields(spark, tmp_path):
     def line(student: str, city: str, level: str) -> str:
-        return ",".join({"identificacion": student, "ciudad": city, "semestre": level}.get(field, "") for field in RAW_FIELDS)
+        cells = {"identificacion": student, "ciudad": city, "semestre": level}
+        return ",".join(cells.get(field, "") for field in RAW_FIELDS)
 
     lines = ["header", line("3.0", '"N/A"', "2.5"), line("1", "x", "1") + ",", " ", line("#", '""', " 4 "), '"a,b",c']
     (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "b.csv").write_text("")
-    assert tuples(read_extracts(spark, str(tmp_path)), "record_no", "well_formed", "identificacion", "ciudad", "semestre") == [
+    records = read_extracts(spark, str(tmp_path))
+    assert tuples(records, "record_no", "well_formed", "identificacion", "ciudad", "semestre") == [
         (1, True, 3, None, None),
         (2, False, None, None, None),
         (3, False, None, None, None),

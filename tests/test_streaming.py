@@ -74,7 +74,8 @@ def test_fact_stream(spark, rough_folder, tmp_path):
 
 def test_a_correction_withdraws_a_dropout_and_empties_its_group(spark, tmp_path):
     def deliver(**record):
-        frame(spark, DELIVERY_SCHEMA, [{"identificacion": 1, "semestre": 1, **record}]).write.parquet(inbox, mode="append")
+        delivery = frame(spark, DELIVERY_SCHEMA, [{"identificacion": 1, "semestre": 1, **record}])
+        delivery.write.parquet(inbox, mode="append")
         return tuples(dropout_rates(read_stream(spark, inbox, DELIVERY_SCHEMA), str(tmp_path / "out")).catch_up())
 
     inbox = str(tmp_path / "inbox")

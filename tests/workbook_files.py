@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from xml.sax.saxutils import escape
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 # Cell styles: 0 general, 1 built-in date, 2 custom date, 3 a number followed by the word "days".
@@ -53,8 +54,8 @@ def workbook(rows_xml: str, shared_strings: Sequence[str] = (), properties: str
 def workbook_of(records: Sequence[Mapping[str, object]]) -> bytes:
     """A workbook with one text row per record."""
     fields = list(dict.fromkeys(field for record in records for field in record))
-    cells = ([text_cell(str(record[field])) if record.get(field) is not None else "<c/>" for field in fields] for record in records)
-    return workbook(header_row(*fields) + "".join(f"<row>{''.join(row)}</row>" for row in cells))
+    rows = ("".join(text_cell(str(record.get(field, ""))) for field in fields) for record in records)
+    return workbook(header_row(*fields) + "".join(f"<row>{cells}</row>" for cells in rows))
 
 
 def _sheet(rows_xml: str) -> str:
@@ -62,5 +63,5 @@ def _sheet(rows_xml: str) -> str:
 
 
 def _relationships(targets: Mapping[str, str]) -> str:
-    links = (f'<Relationship Id="{kind}" Type="{_LINKS}/{kind}" Target="{target}"/>' for kind, target in targets.items())
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(links)}</Relationships>'
+    links = (f'<Relationship Id="{kind}" Type="{_LINKS}/{kind}" Target="{part}"/>' for kind, part in targets.items())
+    return f"<Relationships {_PACKAGE}>{''.join(links)}</Relationships>"
