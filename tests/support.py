@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -33,6 +34,21 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB with every Parquet table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

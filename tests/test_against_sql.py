@@ -1,32 +1,65 @@
-"""Every query that has a plain SQL statement must return what DuckDB makes of that statement."""
+"""Every query that has a plain SQL statement must return what DuckDB makes of that statement.
+
+On so little data a query mostly waits for its own scheduling, so each class runs its queries side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from termwise import plain_sql
 from termwise.operators.skew import HOT_KEY_SETTING
 from termwise.registry import named_queries
-from tests.support import assert_same_table, run_sql, sample_folder
+from tests.support import assert_same_table, run_sql, sample_folder, session_settings
 
 QUERIES = named_queries()
 STATED = sorted(filter(plain_sql.has_statement, QUERIES))
 
+LIKE_A_LARGE_RUN = {
+    HOT_KEY_SETTING: 20,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.session.timeZone": "America/Bogota",
+}
+
+
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of the requesting class's selected tests. A failure stays with its own query."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, name):
-    folder = sample_folder("sf0.01")
-    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(plain_sql.statement(name), folder))
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark):
+        return run_selected(request, spark, sample_folder("sf0.01"))
+
+    def test_matches_sql(self, results, name):
+        assert_same_table(results[name].result(), run_sql(plain_sql.statement(name), sample_folder("sf0.01")))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_data_with_the_plans_of_a_large_run(spark, configure, rough_folder, name):
-    configure(HOT_KEY_SETTING, 20)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 5)
-    configure("spark.sql.session.timeZone", "America/Bogota")
-    assert_same_table(QUERIES[name](spark, rough_folder).toArrow(), run_sql(plain_sql.statement(name), rough_folder))
+class TestOnRoughDataWithThePlansOfALargeRun:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, rough_folder):
+        with session_settings(spark, LIKE_A_LARGE_RUN):
+            return run_selected(request, spark, rough_folder)
+
+    def test_matches_sql(self, results, rough_folder, name):
+        assert_same_table(results[name].result(), run_sql(plain_sql.statement(name), rough_folder))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_are_no_error(spark, empty_folder, name):
-    QUERIES[name](spark, empty_folder).collect()
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_folder):
+        return run_selected(request, spark, empty_folder)
+
+    def test_still_gives_its_columns(self, results, name):
+        assert results[name].result().num_columns > 0
