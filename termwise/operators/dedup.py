@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,3 +25,18 @@ def highest_per_group(rows: DataFrame, keys: Sequence[str], serial: str) -> Data
     """
     others = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.expr(f"max_by({name}, {serial}) AS {name}") for name in others))
+
+
+def first_in_stream(stream: DataFrame, serial: str) -> DataFrame:
+    """Pass on the first row that a stream shows for each value of the non-null integer ``serial``.
+
+    Streaming deduplication sends every copy to the task that holds its key. So copies that lie
+    close together are dropped beforehand, and a row sent a billion times cannot stall that task.
+    """
+
+    def drop_nearby_copies(batches):
+        for batch in batches:
+            _, first_copies = np.unique(batch.column(serial).to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([serial])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termwise.operators.frames import union_all
 from termwise.operators.numbering import RANGE, with_quantile_ranges
 from termwise.operators.skew import find_hot_keys
+from termwise.session import shuffle_partitions
 
 
 def fill_gaps(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -63,7 +64,8 @@ def _fill_range_by_range(rows: DataFrame, key: str, order: str, columns: Sequenc
     )
     within = f"PARTITION BY {key}, {RANGE} ORDER BY {order}"
     filled = {name: _filled(name, key, _latest(name, within), f"_inherited_{name}") for name in columns}
-    return ranged.join(inherited, [key, RANGE], "left").withColumns(filled).select(*rows.columns)
+    spread = ranged.repartition(shuffle_partitions(rows.sparkSession), key, RANGE)
+    return spread.join(inherited, [key, RANGE], "left").withColumns(filled).select(*rows.columns)
 
 
 def _filled(name: str, key: str, preferred: str, fallback: str) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.frames import join_null_safe
+from termwise.operators.frames import broadcast_if_few, join_null_safe
 from termwise.sources.storage import materialize
 
 HOT_KEY_SETTING = "spark.termwise.hotKeyRows"
@@ -20,9 +20,6 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # ordinary route, which gives the same result.
 MAX_HOT_KEYS = 5_000
 
-# About 300 MB as a hash table.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """A never-null predicate that selects the hot values of ``key``, or ``None`` if there are none.
@@ -70,9 +67,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def restrict_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` of a large table whose short ``keys`` occur in ``batch``. Null keys equal each other.
 
-    Up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast, so the table is filtered as it is
-    scanned. More than that are joined through a shuffle.
+    If the distinct keys are few enough to broadcast, the table is filtered as it is scanned.
     """
     wanted = materialize(batch.select(*keys).distinct(), "keys")
-    is_small = wanted.count() <= MAX_BROADCAST_KEYS
-    return join_null_safe(rows, F.broadcast(wanted) if is_small else wanted, keys, "left_semi")
+    return join_null_safe(rows, broadcast_if_few(wanted), keys, "left_semi")

@@ -38,7 +38,7 @@ def with_projected_loss(enrollments: DataFrame, assumptions: LossAssumptions = L
 def with_running_debt(enrollments: DataFrame, student: Sequence[str] = (STUDENT,)) -> DataFrame:
     """Add ``in_arrears`` and the student's debt after each standardized enrollment, rounded to cents.
 
-    ``student`` may start with a column that the rows are already partitioned by, to save a shuffle.
+    ``student`` may include a column that the rows are already partitioned by, to save a shuffle.
     """
     flagged = enrollments.withColumn("in_arrears", F.expr("mora IN ('true', '1')"))
     return with_balance(flagged, student, [LEVEL, ROW]).withColumn(DEBT, round_cents(F.col(DEBT))).drop("unpaid_terms")

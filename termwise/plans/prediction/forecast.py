@@ -1,4 +1,8 @@
-"""Each program's enrollments in the coming year."""
+"""Each program's enrollments in the coming year.
+
+A single program's counts are too noisy to show a season or a trend, so the whole college is
+forecast first and then split among the programs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,36 +11,41 @@ from termwise.functions.dates import term_code
 from termwise.sources.storage import materialize
 from termwise.warehouse import HALF_YEAR, Warehouse
 
-# The kinds of forecast, and how many terms before the latest each one stops looking.
-_ORIGINS = {"backtest": 2, "future": 0}
-_HORIZONS = (1, 2)
-
 
-def enrollment_forecast(warehouse: Warehouse, damping: float = 0.5) -> DataFrame:
-    """Forecast the next two terms, and likewise the last two from the terms before them.
+def enrollment_forecast(warehouse: Warehouse, damping: float = 0.7, memory: float = 0.3) -> DataFrame:
+    """Forecast the next two terms and, as a backtest, the last two from the terms before them.
 
-    Intake differs between the halves of the year, so a forecast starts from the same half a year
-    earlier. Most students stay on, so the latest year-on-year change carries over in part: it is
-    multiplied by ``damping`` for every term ahead.
+    The college's total is that of the same half a year earlier, plus ``damping`` times its latest
+    year-on-year change. A program's share is a moving average in which each term weighs ``memory``
+    times as much as the next.
     """
     counts = materialize(warehouse.facts(HALF_YEAR, "carrera").groupBy("carrera", HALF_YEAR).count(), "term-counts")
-    recent = (
-        counts.withColumn("latest", counts.agg(F.max(HALF_YEAR)).scalar())
-        .groupBy("carrera", "latest")
-        .agg(
-            *(
-                F.expr(f"sum(if({HALF_YEAR} = latest - {back}, count, 0)) AS back_{back}")
-                for back in range(max(_ORIGINS.values()) + 3)
-            )
+    latest = counts.agg(F.max(HALF_YEAR)).first()[0] or 0
+    backtest = _year_after(counts, latest - 2, damping, memory).withColumn("kind", F.lit("backtest"))
+    future = _year_after(counts, latest, damping, memory).withColumns({"kind": F.lit("future"), "actual": F.lit(None)})
+    term = term_code(HALF_YEAR).alias("term")
+    return backtest.unionByName(future).select("carrera", term, "kind", "actual", "forecast")
+
+
+def _year_after(counts: DataFrame, origin: int, damping: float, memory: float) -> DataFrame:
+    """Each program's forecast and actual count for the two terms after ``origin``."""
+
+    def count_in(half_year: int) -> str:
+        return f"sum(if({HALF_YEAR} = {half_year}, count, 0))"
+
+    weight = f"sum(if({HALF_YEAR} <= {origin}, count * pow({memory}, {origin} - {HALF_YEAR}), 0)) AS weight"
+    trend = f"{damping}D * ({count_in(origin)} - {count_in(origin - 2)})"
+    totals = f"array({count_in(origin - 1)} + {trend}, {count_in(origin)} + {trend}) AS totals"
+    actuals = f"array({count_in(origin + 1)}, {count_in(origin + 2)}) AS actuals"
+    return (
+        counts.groupBy("carrera")
+        .agg(F.expr(weight), F.expr(actuals))
+        .withColumn("college", counts.selectExpr(f"struct({weight}, {totals})").scalar())
+        .selectExpr("*", "posexplode(actuals) AS (step, actual)")
+        .selectExpr(
+            "carrera",
+            f"{origin + 1} + step AS {HALF_YEAR}",
+            "actual",
+            "greatest(college.totals[step] * try_divide(weight, college.weight), 0D) AS forecast",
         )
     )
-
-    def forecast(kind: str, origin: int, ahead: int) -> str:
-        back = origin - ahead
-        estimate = f"back_{back + 2} + {damping**ahead!r}D * (back_{origin} - back_{origin + 2})"
-        actual = f"back_{back}" if back >= 0 else "bigint(NULL)"
-        return f"latest - ({back}), '{kind}', {actual}, greatest({estimate}, 0D)"
-
-    rows = [forecast(kind, origin, ahead) for kind, origin in _ORIGINS.items() for ahead in _HORIZONS]
-    stacked = recent.selectExpr("carrera", f"stack({len(rows)}, {', '.join(rows)}) AS (half, kind, actual, forecast)")
-    return stacked.select("carrera", term_code("half").alias("term"), "kind", "actual", "forecast")

@@ -1,8 +1,8 @@
 """A stored table that takes small changes without being rewritten.
 
 Each change is a Parquet folder of its own, named after its version, and counts only once its write
-has finished. So an interrupted change leaves the previous state readable, and a weekly batch costs
-as much as its own rows. Folders older than the latest snapshot are no longer read and may be
+has finished. So an interrupted change leaves the previous state readable, and a weekly batch writes
+only its own rows. Folders older than the latest snapshot are no longer read and may be
 archived.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwise.operators.frames import empty_frame, join_null_safe, union_all
+from termwise.operators.frames import broadcast_if_few, empty_frame, join_null_safe, union_all
 from termwise.sources import storage
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -48,7 +48,7 @@ class KeyedTable:
         changes = union_all(rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(later))
         recency = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
         latest = changes.withColumn("_age", recency).where("_age = 1") if len(later) > 1 else changes
-        untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
+        untouched = join_null_safe(base, broadcast_if_few(changes.select(*self.keys)), self.keys, "left_anti")
         return untouched.unionByName(latest.drop("_age"))
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:

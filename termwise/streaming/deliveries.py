@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termwise.functions.dates import utc_day
 from termwise.functions.parsing import count_present, parse_date
 from termwise.functions.text import clean_label
+from termwise.operators.dedup import first_in_stream
 from termwise.operators.frames import cached
 from termwise.plans.cleaning.standardize import has_dropout_date, valid_age, valid_tuition
 from termwise.records import ENROLLMENT, LEVEL, RAW_FIELDS, STRING_FIELDS, STUDENT
@@ -74,7 +75,7 @@ def daily_dropouts(deliveries: DataFrame, folder: str) -> StreamJob:
 
 
 def _without_resends(deliveries: DataFrame) -> DataFrame:
-    return deliveries.dropDuplicates(["novedad_id"])
+    return first_in_stream(deliveries, "novedad_id")
 
 
 def _is_late() -> Column:

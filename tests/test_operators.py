@@ -7,13 +7,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.operators import skew
+from termwise.operators import frames, skew
 from termwise.operators.components import connected_components
 from termwise.operators.distinct import count_entities
 from termwise.operators.imputation import fill_gaps
 from termwise.operators.numbering import RANGE, number_rows, with_quantile_ranges, with_running_totals
 from termwise.operators.runs import with_run_numbers
-from tests.support import column, frame, tuples
+from tests.support import column, frame, plan_of, tuples
 
 
 @pytest.fixture(params=[1, 7])
@@ -46,6 +46,16 @@ def test_keys_beyond_the_heaviest_take_the_ordinary_route(spark, configure, monk
     assert column(skew.look_up(rows, labels, "key"), "label") == [{1: "a", 2: "b"}.get(key) for key in keys]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_keys_are_broadcast_only_if_they_are_few(spark, configure, monkeypatch, limit, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", limit)
+    rows = frame(spark, "fila int, key int", enumerate([1, 2, None, 1]))
+    kept = skew.restrict_to(rows, frame(spark, "key int", [(1,), (1,), (None,)]), ["key"])
+    assert column(kept, "fila") == [0, 2, 3]
+    assert join in plan_of(kept)
+
+
 def test_quantile_ranges_are_even_however_the_values_are_spread(spark):
     rows = spark.range(8000).selectExpr("if(id < 7000, id, id * id * id) AS value")
     sizes = [size for _, size in tuples(with_quantile_ranges(rows, "value").groupBy(RANGE).count())]
