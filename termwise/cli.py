@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.plans.loading.append import append_load
@@ -20,7 +21,6 @@ from termwise.plans.reporting.reports import REPORTS, business_report
 from termwise.registry import named_queries
 from termwise.session import build_session
 from termwise.sources.datasets import read_pending_load
-from termwise.sources.storage import write_table
 from termwise.warehouse import Warehouse
 
 log = logging.getLogger("termwise")
@@ -39,13 +39,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = arguments.command(build_session(), arguments)
-    except (FileNotFoundError, ValueError, StageFailed, LoadRefused) as error:
+        if result is not None and arguments.save:
+            result.write.parquet(arguments.save)
+        elif result is not None:
+            result.show(arguments.rows, truncate=False)
+    except (FileExistsError, FileNotFoundError, ValueError, AnalysisException, StageFailed, LoadRefused) as error:
         log.error("%s", error)
         return 1
-    if result is not None and arguments.save:
-        write_table(result, arguments.save)
-    elif result is not None:
-        result.show(arguments.rows, truncate=False)
     return 0
 
 
@@ -130,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         for name in positionals:
             added.add_argument(name)
-        added.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead of showing it")
+        added.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         added.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
         return added
 

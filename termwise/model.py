@@ -101,6 +101,7 @@ _AUDIT = (
     Field("activo", "boolean", required=True),
 )
 
+# The tables, parents first. A lookup is given by its name, its label's customary name and its label limit.
 _DECLARED = (
     _lookup("genero", "nombre", 50),
     _lookup("estrato", "descripcion", 50),

@@ -1 +1 @@
-"""Table operators that take column names as arguments and know nothing about enrollments."""
+"""General table operators that the jobs are built from."""

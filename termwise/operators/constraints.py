@@ -15,6 +15,7 @@ from termwise.sources.storage import materialize
 
 OUTCOME = "outcome"
 LOADED, NOT_NULL, TYPE, FOREIGN_KEY, PRIMARY_KEY = "loaded", "not_null", "type", "foreign_key", "primary_key"
+REJECTION_SCHEMA = f"tabla string, key bigint, {OUTCOME} string, record string"
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -78,6 +79,19 @@ def screen(
     return {name: _with_outcome(rows, name, offending[name]) for name, rows in tables.items()}
 
 
+def rejections(screened: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that :func:`screen` did not pass, as one table: ``tabla``, ``key``, ``outcome`` and JSON ``record``."""
+    return union_all(
+        rows.where(f"{OUTCOME} != '{LOADED}'").selectExpr(
+            f"'{name}' AS tabla",
+            f"{_stored(TABLES[name].fields[0])} AS key",
+            OUTCOME,
+            f"to_json(struct({', '.join(TABLES[name].columns)})) AS record",
+        )
+        for name, rows in screened.items()
+    )
+
+
 def _with_outcome(rows: DataFrame, name: str, offending: Mapping[str, DataFrame]) -> DataFrame:
     table, columns = TABLES[name], rows.columns
     fields = [field for field in table.fields if field.name in columns or field.name != table.key]

@@ -10,6 +10,10 @@ from termwise.operators.numbering import RANGE, with_quantile_ranges
 from termwise.operators.skew import find_hot_keys
 from termwise.session import shuffle_partitions
 
+# Ranges reach their partitions by hash, and several small ones per partition even out the collisions.
+_RANGES_PER_PARTITION = 8
+_MAX_RANGES = 50_000
+
 
 def fill_gaps(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Replace each null in ``columns`` by the key's nearest earlier value, else its nearest later one.
@@ -44,7 +48,8 @@ def _fill_whole_keys(rows: DataFrame, key: str, order: str, columns: Sequence[st
 
 def _fill_range_by_range(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Fill within ranges of ``order`` in parallel. Only one summary row per range crosses between them."""
-    ranged = with_quantile_ranges(rows, order)
+    partitions = shuffle_partitions(rows.sparkSession)
+    ranged = with_quantile_ranges(rows, order, min(_RANGES_PER_PARTITION * partitions, _MAX_RANGES))
     edges = ranged.groupBy(key, RANGE).agg(
         *(
             F.expr(f"{pick}({name}, if({name} IS NULL, NULL, {order})) AS _{edge}_{name}")
@@ -64,7 +69,7 @@ def _fill_range_by_range(rows: DataFrame, key: str, order: str, columns: Sequenc
     )
     within = f"PARTITION BY {key}, {RANGE} ORDER BY {order}"
     filled = {name: _filled(name, key, _latest(name, within), f"_inherited_{name}") for name in columns}
-    spread = ranged.repartition(shuffle_partitions(rows.sparkSession), key, RANGE)
+    spread = ranged.repartition(partitions, key, RANGE)
     return spread.join(inherited, [key, RANGE], "left").withColumns(filled).select(*rows.columns)
 
 

@@ -69,14 +69,14 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     return continue_across_ranges(local, totals)
 
 
-def with_quantile_ranges(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``RANGE``: one of about equally full consecutive ranges of a non-null numeric column.
+def with_quantile_ranges(rows: DataFrame, column: str, ranges: int) -> DataFrame:
+    """Add ``RANGE``: one of at most ``ranges`` about equally full consecutive ranges of a non-null number.
 
-    There is at most one range per shuffle partition. As in Spark's own range partitioning, the
-    boundaries are estimated from a sample of fixed size, and every row is then placed by them.
-    Here they become constants of the plan, so a row's range is the same however often it is computed.
+    As in Spark's own range partitioning, the boundaries are estimated from a sample of fixed size,
+    and every row is then placed by them. Here they become constants of the plan, so a row's range
+    is the same however often it is computed.
     """
-    ranges, values = shuffle_partitions(rows.sparkSession), rows.selectExpr(f"double({column}) AS value")
+    values = rows.selectExpr(f"double({column}) AS value")
     sample = values.sample(min(1.0, _SAMPLE_PER_RANGE * ranges / max(values.count(), 1)), seed=0)
     shares = ", ".join(f"{step / ranges}D" for step in range(ranges))
     cuts = (sample.selectExpr(f"percentile_approx(value, array({shares}), {20 * ranges})").first()[0] or [])[1:]

@@ -68,7 +68,8 @@ class Standardized:
 def standardize(raw: DataFrame, ages: AgeLimits = AgeLimits(), identified_only: bool = False) -> DataFrame:
     """One clean, typed row per student and level. ``fila`` gives the order of the raw records.
 
-    Columns other than the raw fields travel with their record unchanged.
+    Columns other than the raw fields travel with their record unchanged. The call itself scans the
+    student numbers once, to find those that need splitting; the rest of the work is lazy.
     """
     return with_sentinels(with_normalized_text(surviving_records(raw, ages, identified_only)))
 

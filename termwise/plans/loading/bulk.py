@@ -1,13 +1,14 @@
 """An all-or-nothing load of model CSV files into a freshly created warehouse."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.model import FACTS, TABLES, Field
-from termwise.operators.constraints import LOADED, OUTCOME, screen
+from termwise.operators.constraints import rejections, screen
 from termwise.operators.frames import constant_rows, empty_frame, run_together, union_all
 from termwise.operators.numbering import number_rows
 from termwise.plans.loading.store import WarehouseStore
@@ -20,22 +21,28 @@ log = logging.getLogger(__name__)
 def load_model_files(store: WarehouseStore, folder: str) -> DataFrame:
     """Recreate the warehouse and load the model files in ``folder``, unless any row breaks a constraint.
 
-    Returns each table's ``source_rows``, ``bad_rows`` and, counted afterwards, ``loaded_rows``.
+    Returns each table's ``source_rows``, ``bad_rows`` and, counted afterwards, ``loaded_rows``. The
+    bad rows themselves are kept in the warehouse's ``rejected`` folder.
     """
-    spark = store.spark
-    tables = read_model_files(spark, folder)
+    tables = read_model_files(store.spark, folder)
     store.recreate()
-    verdicts = union_all(
-        rows.selectExpr(f"'{name}' AS tabla", f"{OUTCOME} != '{LOADED}' AS bad")
-        for name, rows in screen(tables, tables).items()
-    )
-    checked = verdicts.groupBy("tabla").agg(F.count("*").alias("source_rows"), F.count_if("bad").alias("bad_rows"))
-    checked = storage.materialize(checked, "load-check")
-    if checked.where("bad_rows > 0").isEmpty():
+    rejected = storage.write_table(rejections(screen(tables, tables)), f"{store.location}/rejected")
+    if rejected.isEmpty():
         store.load(tables)
     else:
-        log.error("Nothing was loaded, because rows in %s break constraints", folder)
-    return _with_loaded_rows(checked, store)
+        log.error("Nothing was loaded; the rows that break constraints are in %s/rejected", store.location)
+
+    def marks(frames: Mapping[str, DataFrame], counter: str) -> DataFrame:
+        return union_all(rows.selectExpr(f"'{name}' AS tabla", f"true AS {counter}") for name, rows in frames.items())
+
+    parts = [
+        constant_rows(store.spark, "tabla", TABLES),
+        marks(tables, "source_rows"),
+        rejected.selectExpr("tabla", "true AS bad_rows"),
+        marks(store.read().tables(), "loaded_rows"),
+    ]
+    counts = (F.count(counter).alias(counter) for counter in ("source_rows", "bad_rows", "loaded_rows"))
+    return union_all(parts).groupBy("tabla").agg(*counts)
 
 
 def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -50,13 +57,6 @@ def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return dict(zip(TABLES, run_together(spark, reads)))
 
 
-def _with_loaded_rows(checked: DataFrame, store: WarehouseStore) -> DataFrame:
-    tables = store.read().tables()
-    stored = (rows.selectExpr(f"'{name}' AS tabla", "1L AS loaded_rows") for name, rows in tables.items())
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("source_rows", "bad_rows", "loaded_rows"))
-    return union_all([*stored, checked, constant_rows(store.spark, "tabla", TABLES)]).groupBy("tabla").agg(*totals)
-
-
 def _read_model_file(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     table = TABLES[name]
     rows = read_csv(spark, path) if path else None

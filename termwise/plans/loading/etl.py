@@ -1,8 +1,8 @@
 """The whole build, from a folder of files to a loaded warehouse, in stages that can be resumed.
 
-Under the output folder, ``raw``, ``standardized`` and ``model`` keep each stage's result,
-``quarantine`` what was set aside, ``warehouse`` the twelve tables, and ``progress.json`` the
-finished stages with their row counts.
+Under the output folder, ``matriculas.parquet``, ``standardized`` and ``model`` keep each stage's
+result, ``quarantine`` what was set aside, ``warehouse`` the twelve tables, and ``progress.json``
+the finished stages with their row counts.
 """
 
 import json
@@ -11,19 +11,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import starmap
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.model import LOAD_TIERS, TABLES
-from termwise.operators.constraints import LOADED, OUTCOME, screen
+from termwise.operators.constraints import REJECTION_SCHEMA, rejections, screen
 from termwise.operators.frames import count_rows, run_together, union_all
 from termwise.plans.cleaning.standardize import standardize, unidentified
 from termwise.plans.loading.ingest import ingest_extracts, ingest_workbooks
 from termwise.plans.loading.store import WarehouseStore
 from termwise.plans.modeling.star import build_star
 from termwise.sources import storage
+from termwise.sources.datasets import read_history
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,6 @@ STAGES = ("convert", "standardize", "model", "check", "load_dimensions", "load_f
 
 _INGESTERS = {"xlsx": ingest_workbooks, "csv": ingest_extracts}
 _FACT_TIER = len(LOAD_TIERS) - 1
-_REJECTED_SCHEMA = f"tabla string, key bigint, {OUTCOME} string, record string"
 
 RowCounts = dict[str, int]
 
@@ -89,7 +88,7 @@ class WarehouseBuild:
         return {"records": ingested.records, "quarantined": ingested.quarantined}
 
     def _standardize(self) -> Mapping[str, DataFrame]:
-        raw = self.spark.read.parquet(f"{self.output}/raw")
+        raw = read_history(self.spark, self.output)
         return {"enrollments": storage.write_table(standardize(raw), f"{self.output}/standardized")}
 
     def _model(self) -> Mapping[str, DataFrame]:
@@ -107,7 +106,7 @@ class WarehouseBuild:
         parents = {}
         for tier, names in enumerate(LOAD_TIERS):
             screened = screen({name: self._modelled(name) for name in names}, parents)
-            storage.write_table(union_all(starmap(_as_rejections, screened.items())), self._rejected_path(tier))
+            storage.write_table(rejections(screened), self._rejected_path(tier))
             parents |= self._accepted(tier)
         return {"quarantined": self.rejected_rows()}
 
@@ -135,7 +134,7 @@ class WarehouseBuild:
         return accepted
 
     def _rejected(self, tier: int) -> DataFrame:
-        return storage.read_table(self.spark, self._rejected_path(tier), _REJECTED_SCHEMA)
+        return storage.read_table(self.spark, self._rejected_path(tier), REJECTION_SCHEMA)
 
     def _rejected_path(self, tier: int) -> str:
         return f"{self.output}/quarantine/rows/tier={tier}"
@@ -155,10 +154,3 @@ class WarehouseBuild:
     def _write_progress(self, finished: Mapping[str, RowCounts]) -> None:
         progress = json.dumps({"build": self._identity(), "finished": finished}, indent=2)
         storage.write_note(self.spark, f"{self.output}/progress.json", progress)
-
-
-def _as_rejections(name: str, screened: DataFrame) -> DataFrame:
-    table = TABLES[name]
-    record = f"to_json(struct({', '.join(table.columns)})) AS record"
-    rejected = screened.where(f"{OUTCOME} != '{LOADED}'")
-    return rejected.selectExpr(f"'{name}' AS tabla", f"{table.key} AS key", OUTCOME, record)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termwise.functions.parsing import typed_keys
 from termwise.records import RAW_FIELDS, ROW
 from termwise.sources.csv_tables import read_csv, write_csv
+from termwise.sources.datasets import HISTORY, table_path
 from termwise.sources.extracts import read_extracts
 from termwise.sources.storage import write_table
 from termwise.sources.workbooks import read_workbooks
@@ -43,14 +44,14 @@ def workbooks_to_csv(spark: SparkSession, source: str, output: str, numbered: bo
 
 
 def ingest_workbooks(spark: SparkSession, source: str, output: str, numbered: bool = False) -> Ingested:
-    """Store the workbooks' records as the raw table ``output/raw``, and list the unreadable files."""
+    """Store the workbooks' records as the raw history of data folder ``output``, and list the unreadable files."""
     workbooks = read_workbooks(spark, source, numbered)
     records = workbooks.records.withColumns({**typed_keys(), ROW: _file_order("libro_id", "sheet_row")})
     return _store(records, workbooks.unreadable, output)
 
 
 def ingest_extracts(spark: SparkSession, source: str, output: str, numbered: bool = False) -> Ingested:
-    """Store the well-formed CSV records as the raw table ``output/raw``, and quarantine the others' text."""
+    """Store the well-formed CSV records as the raw history of data folder ``output``, and quarantine the others."""
     records = read_extracts(spark, source, numbered)
     sound = records.where("well_formed").select("archivo_id", "record_no", *RAW_FIELDS)
     malformed = records.where("NOT well_formed").select("archivo_id", "path", "record_no", "text")
@@ -63,4 +64,5 @@ def _file_order(file_id: str, position: str) -> Column:
 
 
 def _store(records: DataFrame, set_aside: DataFrame, output: str) -> Ingested:
-    return Ingested(write_table(records, f"{output}/raw"), write_table(set_aside, f"{output}/quarantine/input"))
+    history = write_table(records, table_path(output, HISTORY))
+    return Ingested(history, write_table(set_aside, f"{output}/quarantine/input"))

@@ -83,7 +83,7 @@ class WarehouseStore:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
         self._create(name)
         # Dropping a table that has a location of its own leaves its rows there.
-        if storage.children(self.spark, table_path(self.location, name)):
+        if storage.children(self.spark, storage.replaceable(self.spark, table_path(self.location, name))):
             self._insert(name, empty_frame(self.spark, TABLES[name].schema), overwrite=True)
 
     def _create(self, name: str) -> None:

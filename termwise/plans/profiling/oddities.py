@@ -1,12 +1,14 @@
 """Records whose values are each acceptable but do not go together.
 
 What goes together is learnt from the records themselves. Each check counts how often a value
-occurs in a context, such as a tuition in a program and year. A value's surprise is how many times
+occurs in a context, such as a tuition in a program. A value's surprise is how many times
 rarer it is than the context's usual one, in bits, so no distribution has to be assumed and common
 stand-ins do not mask real slips.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termwise.functions.parsing import parse_number, parse_real_date
@@ -16,31 +18,66 @@ from termwise.plans.cleaning.standardize import valid_age, valid_tuition
 from termwise.records import ENROLLMENT, LEVEL, ROW
 from termwise.sources.storage import materialize
 
-# Name, context and value of each check. Values count in steps, and one step either way is taken as
-# the same value, so that none looks rare only for lying just past the edge of a step.
-_CHECKS = (
-    ("age_for_birth_date", "''", "floor((age - months_between(began, born) / 12) / 2)"),
-    ("age_for_document", "document", "floor(age / 15)"),
-    ("tuition_for_program", "program || ' ' || year(began)", "floor(log2(tuition))"),
-    ("grade_for_failed_courses", "failed", "floor(grade)"),
-    ("level_for_time_enrolled", "''", f"floor(({LEVEL} - least(months_between(began, entered) / 6, {LEVEL})) / 4)"),
-    ("length_of_term", "''", "floor(datediff(ended, began) / 30)"),
-    ("dropout_date_for_term", "''", "2 * (int(left_on > ended) - int(left_on < began))"),
-    ("dropout_for_reason", "reason", "2 * int(left_on IS NOT NULL)"),
-)
+
+@dataclass(frozen=True)
+class _Check:
+    """SQL for a value and for the context that it is judged in, and the readings to show as evidence.
+
+    Values count in steps, and one step either way is taken as the same value, so that none looks
+    rare only for lying just past the edge of a step.
+    """
+
+    value: str
+    evidence: tuple[str, ...]
+    context: str = "''"
+
+
+_CHECKS = {
+    "age_for_birth_date": _Check("floor((age - months_between(began, born) / 12) / 2)", ("age", "born", "began")),
+    "age_for_document": _Check("floor(age / 15)", ("age", "document"), "document"),
+    "tuition_for_program": _Check("floor(log2(tuition))", ("tuition", "program"), "program"),
+    "grade_for_failed_courses": _Check("floor(grade)", ("grade", "failed"), "failed"),
+    "level_for_time_enrolled": _Check(
+        f"floor(greatest({LEVEL} - months_between(began, entered) / 6, 0) / 4)", (LEVEL, "entered", "began")
+    ),
+    "length_of_term": _Check("floor(datediff(ended, began) / 30)", ("began", "ended")),
+    "dropout_date_for_term": _Check("2 * (int(left_on > ended) - int(left_on < began))", ("left_on", "began", "ended")),
+    "dropout_for_reason": _Check("2 * int(left_on IS NOT NULL)", ("left_on", "reason"), "reason"),
+}
 
 
 def unusual_records(raw: DataFrame, times_rarer: float = 50) -> DataFrame:
     """The records with a value at least ``times_rarer`` than the usual one, most surprising first.
 
-    ``score`` adds up the surprise of those values, and ``reasons`` names their checks, worst first.
+    ``score`` adds up the surprise of those values. ``reasons`` names their checks, worst first,
+    and ``evidence`` shows what each of them saw.
     """
-    cells = ", ".join(f"'{name}', {context}, double({value})" for name, context, value in _CHECKS)
-    findings = materialize(_readings(raw), "readings").selectExpr(
-        ROW, *ENROLLMENT, f"stack({len(_CHECKS)}, {cells}) AS (check, context, value)"
+    cells = ", ".join(f"'{name}', {check.context}, double({check.value})" for name, check in _CHECKS.items())
+    findings = (
+        materialize(_readings(raw), "readings")
+        .selectExpr("*", f"stack({len(_CHECKS)}, {cells}) AS (check, context, value)")
+        .where("context IS NOT NULL AND value IS NOT NULL")
     )
-    findings = findings.where("context IS NOT NULL AND value IS NOT NULL")
+    flagged = (
+        findings.join(_rare_values(findings, times_rarer), ["check", "context", "value"])
+        .withColumn("evidence", _evidence())
+        .groupBy(ROW, *ENROLLMENT)
+        .agg(
+            F.expr("double(sum(cast(log2(rarity) AS decimal(8,3)))) AS score"),
+            F.expr("sort_array(collect_list(struct(-rarity, check, evidence))) AS found"),
+        )
+    )
+    return number_rows(flagged, [F.desc("score"), ROW], "position").selectExpr(
+        "position",
+        ROW,
+        *ENROLLMENT,
+        "score",
+        "array_join(found.check, ', ') AS reasons",
+        "array_join(found.evidence, '; ') AS evidence",
+    )
+
 
+def _rare_values(findings: DataFrame, times_rarer: float) -> DataFrame:
     context = Window.partitionBy("check", "context")
     counts = (
         findings.groupBy("check", "context", "value")
@@ -48,17 +85,15 @@ def unusual_records(raw: DataFrame, times_rarer: float = 50) -> DataFrame:
         .withColumn("support", F.sum("count").over(context.orderBy("value").rangeBetween(-1, 1)))
         .withColumn("rarity", F.max("support").over(context) / F.col("support"))
     )
-    rare = materialize(counts.where(F.col("rarity") >= times_rarer), "rare-values")
+    return materialize(counts.where(F.col("rarity") >= times_rarer), "rare-values")
 
-    flagged = (
-        findings.join(rare, ["check", "context", "value"])
-        .groupBy(ROW, *ENROLLMENT)
-        .agg(
-            F.expr("double(sum(cast(log2(rarity) AS decimal(8,3)))) AS score"),
-            F.expr("array_join(sort_array(collect_list(struct(-rarity, check))).check, ', ') AS reasons"),
-        )
-    )
-    return number_rows(flagged, [F.desc("score"), ROW], "position").select("position", *flagged.columns)
+
+def _evidence() -> Column:
+    def shown(check: _Check) -> str:
+        return " || ', ' || ".join(f"'{name} ' || coalesce(string({name}), 'none')" for name in check.evidence)
+
+    cases = " ".join(f"WHEN '{name}' THEN {shown(check)}" for name, check in _CHECKS.items())
+    return F.expr(f"CASE check {cases} END")
 
 
 def _readings(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise.plans.reporting.dashboard import ECONOMIC_IMPACT, RATE_BY_LEVEL, RISK_BY_STRATUM
 from termwise.plans.reporting.filters import FILTER_COLUMNS
+from termwise.sources.storage import replaceable
 
 _SUCCESS = "true AS success"
 
@@ -52,7 +53,7 @@ def menu_document(options: DataFrame) -> DataFrame:
 
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with one line of JSON per document. An open filter is written as null."""
-    documents.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    documents.write.json(replaceable(documents.sparkSession, folder), mode="overwrite", ignoreNullFields=False)
 
 
 def as_text(document: DataFrame) -> str:

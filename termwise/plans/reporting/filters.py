@@ -23,7 +23,10 @@ class Filter:
 
     def chosen(self) -> dict[str, str | int]:
         """The values that restrict the facts, by column."""
-        level = None if self.semestre in (None, "") else int(self.semestre)
+        try:
+            level = None if self.semestre in (None, "") else int(self.semestre)
+        except ValueError:
+            raise ValueError(f"semestre must be a whole number, not {self.semestre!r}") from None
         return {name: value for name, value in zip(FILTER_COLUMNS, (self.carrera or None, level)) if value is not None}
 
 

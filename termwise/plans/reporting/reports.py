@@ -15,7 +15,7 @@ from termwise.functions.measures import money_total, rounded_percent
 from termwise.model import FACT_LOOKUPS, LOSS, PERSON, STUDENT_LOOKUPS
 from termwise.operators.frames import constant_rows, stack, union_all
 from termwise.records import LEVEL
-from termwise.sources.storage import read_table
+from termwise.sources.storage import read_table, replaceable
 from termwise.warehouse import DROPOUT_DATE, DROPPED, Warehouse, with_dropout_flag
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ class Report:
     top: int | None = None
 
 
+# The ten reports under the names and headings that their readers know.
 REPORTS = {
     "Perdida_por_Carrera": Report("carrera", "carrera", "loss"),
     "Desercion_por_Ciudad": Report("ciudad", "Ciudad", "count", top=10),
@@ -131,7 +132,7 @@ def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
     """
     reports = business_reports(warehouse)
     writer = reports.sortWithinPartitions("report", "position").write.option("partitionOverwriteMode", "static")
-    writer.partitionBy("report").parquet(folder, mode="overwrite")
+    writer.partitionBy("report").parquet(replaceable(reports.sparkSession, folder), mode="overwrite")
     published = read_table(reports.sparkSession, folder, reports.schema).select(*reports.columns)
     # Every analysed row has exactly one gender.
     analysed = published.where("report = 'Desercion_por_Genero'").agg(F.sum("cantidad_desertores")).first()[0]

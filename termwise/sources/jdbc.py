@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +16,9 @@ SETTINGS_PREFIX = "spark.termwise.jdbc."
 # Derby confirms that it dropped a database by raising this SQL state.
 _DERBY_DROPPED = "08006"
 
+# A large insert locks its whole table, and the other tasks must wait for their turn instead of failing.
+_DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -65,9 +68,10 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     # Otherwise Derby leaves a log file in the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     connect = spark._jvm.java.sql.DriverManager.getConnection
-    connect(f"{url};create=true").close()
+    with closing(connect(f"{url};create=true")) as connection:
+        connection.createStatement().execute(_DERBY_WAIT_FOR_LOCKS)
     try:
-        yield Database({"url": url}, connections=2)
+        yield Database({"url": url})
     finally:
         try:
             connect(f"{url};drop=true")

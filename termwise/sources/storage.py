@@ -1,5 +1,6 @@
 """Paths on any Hadoop-compatible file system, and the shared scratch area that cuts lineage."""
 
+import re
 import tempfile
 import uuid
 from functools import cache
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What an unfinished write can leave in its folder: work in progress, data files and partitions.
+_SPARK_OUTPUT = re.compile(r"_temporary|\.spark-staging|part-\d|\w+=")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
@@ -68,9 +72,22 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return ``folder`` if it is absent, empty or an earlier Spark output, and raise ``FileExistsError`` otherwise.
+
+    Overwriting empties a folder, so a mistyped output path must not get that far.
+    """
+    if exists(spark, folder) and not is_complete(spark, folder):
+        foreign = [name for name in children(spark, folder) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise FileExistsError(f"Will not overwrite {folder}: it holds {foreign[0]}, which no job wrote")
+    return folder
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return a reader of what was written."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -21,6 +21,8 @@ def test_from_workbooks_to_reports(spark, tmp_path, capsys):
     sql = "SELECT id_fecha_creacion FROM d_semestre WHERE semestre = :level"
     assert main(["sql", warehouse, sql, "--parameter", "level", "9", "--save", str(tmp_path / "answer")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(20260131,)]
+    for profile in ("cleaning_audit", "resolve_student_identities"):
+        assert main(["query", profile, output]) == 0
 
 
 def test_a_named_query_keeps_its_files_in_the_output_folder(spark, tmp_path):
@@ -32,3 +34,9 @@ def test_a_named_query_keeps_its_files_in_the_output_folder(spark, tmp_path):
 def test_a_missing_input_gives_a_failure_status(spark, tmp_path, caplog):
     assert main(["build", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 1
     assert "Stage convert failed: Input not found" in caplog.text
+
+
+def test_mistyped_arguments_are_explained(spark, caplog):
+    assert main(["dashboard", sample_folder("sf0.001"), "kpis", "--semestre", "uno"]) == 1
+    assert "semestre must be a whole number" in caplog.text
+    assert main(["sql", sample_folder("sf0.001"), "SELECT * FROM d_alumnos"]) == 1

@@ -79,11 +79,11 @@ def store(spark, tmp_path):
 @pytest.fixture
 def model_files(tmp_path):
     folder = tmp_path / "model"
-    write_csv_file(folder / "D_Carrera.csv", ["id_carrera", "nombre"], [{"id_carrera": 1, "nombre": "artes"}])
-    write_csv_file(folder / "D_Alumno.csv", TABLES[STUDENTS].columns, [{"id_alumno": 7, PERSON: "007", **AUDIT}])
+    write_csv_file(folder / "d_carrera", ["id_carrera", "nombre"], [{"id_carrera": 1, "nombre": "artes"}])
+    write_csv_file(folder / f"{STUDENTS}.csv", TABLES[STUDENTS].columns, [{"id_alumno": 7, PERSON: "007", **AUDIT}])
     fact_fields = [name for name in TABLES[FACTS].columns if name not in ("id_hecho", DEBT)]
     facts = [{"id_alumno": 7, "id_carrera": 1, GRADE: grade, **AUDIT} for grade in ("4.25", "1")]
-    write_csv_file(folder / "F_HechoMatricula.csv", fact_fields, facts)
+    write_csv_file(folder / f"{FACTS.upper()}.CSV", fact_fields, facts)
     return folder
 
 
@@ -115,9 +115,14 @@ def test_model_files_load_with_defaults_and_the_same_twice(store, model_files, c
 def test_one_bad_row_keeps_every_table_empty(store, model_files):
     load_model_files(store, str(model_files))
     programs = ["2,twice", "2,twice", "two,unreadable key", "3,", "4," + "x" * 151, ",no key", '5,""']
-    (model_files / "D_Carrera.csv").write_text("\n".join(["id_carrera,etiqueta", *programs]))
+    (model_files / "d_carrera").write_text("\n".join(["id_carrera,etiqueta", *programs]))
     report = {row[0]: row[1:] for row in tuples(load_model_files(store, str(model_files)))}
     assert (report["d_carrera"], report[STUDENTS], report[FACTS]) == ((7, 6, 0), (1, 0, 0), (2, 2, 0))
+    rejected = store.spark.read.parquet(f"{store.location}/rejected").where("tabla = 'd_carrera'")
+    assert tuples(rejected, "key", "outcome") == [
+        *[(None, "not_null"), (None, "type"), (2, "primary_key"), (2, "primary_key")],
+        *[(3, "not_null"), (4, "type")],
+    ]
 
 
 def test_a_failed_table_load_leaves_no_rows(spark, store):

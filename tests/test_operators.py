@@ -58,7 +58,7 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, configure, monkeypatch,
 
 def test_quantile_ranges_are_even_however_the_values_are_spread(spark):
     rows = spark.range(8000).selectExpr("if(id < 7000, id, id * id * id) AS value")
-    sizes = [size for _, size in tuples(with_quantile_ranges(rows, "value").groupBy(RANGE).count())]
+    sizes = [size for _, size in tuples(with_quantile_ranges(rows, "value", 8).groupBy(RANGE).count())]
     assert len(sizes) == 8 and max(sizes) < 1300
 
 

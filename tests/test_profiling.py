@@ -82,7 +82,9 @@ def test_planted_slips_and_nothing_else_are_flagged(spark):
     }
     out_of_range = {5: {"edad": "150", "valor_semestre": "-1"}}
     raw = raw_records(spark, *(ordinary(serial) | (slips | out_of_range).get(serial, {}) for serial in range(1, 500)))
-    flagged = tuples(unusual_records(raw), "position", "fila", "reasons")
+    ranking = unusual_records(raw)
+    assert (77, "left_on 2020-03-01, reason en curso") in tuples(ranking, "fila", "evidence")
+    flagged = tuples(ranking, "position", "fila", "reasons")
     assert [position for position, _, _ in flagged] == [1, 2, 3, 4] and flagged[0][1] == 40
     assert {row: set(reasons.split(", ")) for _, row, reasons in flagged} == {
         3: {"tuition_for_program"},

@@ -167,3 +167,11 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     stored = storage.materialize(spark.range(3), "sample")
     shared = spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(shared.removeprefix("file:")).as_posix() in file for file in stored.inputFiles())
+
+
+@pytest.mark.parametrize("write", [write_csv, storage.write_table])
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path, write):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
