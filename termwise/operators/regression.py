@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from termwise.operators.frames import cached
 
+_COPIES = "_copies"
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -37,23 +39,30 @@ class LinearModel:
 
 def fit_linear(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0) -> LinearModel:
     """Least squares. The label and the features are numbers without nulls."""
-    return _fit(rows, label, features, "gaussian", ridge)
+    return _fit(rows.withColumn(_COPIES, F.lit(1)), label, features, "gaussian", ridge)
+
 
+def fit_logistic(
+    rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0, discrete: bool = False
+) -> LinearModel:
+    """Maximum likelihood for a boolean label, by Newton's method, which needs only a handful of passes.
 
-def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], ridge: float = 0.0) -> LinearModel:
-    """Maximum likelihood for a boolean label. Newton's method needs only a handful of passes over the rows."""
-    return _fit(rows, label, features, "binomial", ridge)
+    If the features are ``discrete``, equal rows are counted first. The passes then run over the
+    combinations of values, whose number does not grow with the data.
+    """
+    counted = rows.groupBy(label, *features).agg(F.count("*").alias(_COPIES))
+    return _fit(counted if discrete else rows.withColumn(_COPIES, F.lit(1)), label, features, "binomial", ridge)
 
 
 def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridge: float) -> LinearModel:
     """A constant feature gets weight 0, and with nothing to learn from the model predicts the mean label."""
     names = [label, *features]
-    with cached(rows.selectExpr(*(f"double({name}) AS {name}" for name in names))) as numbers:
-        summary = numbers.selectExpr("count(*) AS _rows", *map(_mean_and_variation, names)).first()
-        weights, observations = dict.fromkeys(features, 0.0), summary["_rows"]
+    estimator = GeneralizedLinearRegression(family=family, labelCol=label, weightCol=_COPIES, regParam=ridge, tol=1e-8)
+    with cached(rows.selectExpr(_COPIES, *(f"double({name}) AS {name}" for name in names))) as numbers:
+        summary = numbers.selectExpr(f"sum({_COPIES}) AS {_COPIES}", *map(_mean_and_variation, names)).first()
+        weights, observations = dict.fromkeys(features, 0.0), summary[_COPIES] or 0
         varying = [name for name in features if summary[name].varies]
         if varying and summary[label].varies:
-            estimator = GeneralizedLinearRegression(family=family, labelCol=label, regParam=ridge, tol=1e-8)
             fitted = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(numbers))
             intercept = fitted.intercept
             weights.update(zip(varying, map(float, fitted.coefficients)))
@@ -64,7 +73,8 @@ def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridg
 
 
 def _mean_and_variation(name: str) -> str:
-    return f"struct(coalesce(avg({name}), 0D) AS mean, min({name}) < max({name}) AS varies) AS {name}"
+    mean = f"coalesce(sum({name} * {_COPIES}) / sum({_COPIES}), 0D)"
+    return f"struct({mean} AS mean, min({name}) < max({name}) AS varies) AS {name}"
 
 
 def _smoothed_log_odds(share: float, observations: int) -> float:

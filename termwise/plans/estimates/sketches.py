@@ -1,8 +1,9 @@
 """Distinct students, quantiles and frequent values."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.dates import term_code
@@ -14,6 +15,8 @@ from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse
 IDENTIFYING_FIELDS = (STUDENT, "nombre_alumno", "telefono", "direccion", "fecha_nacimiento")
 MEASURES = {"tuition": "valor", "grade": GRADE, "debt": DEBT, "loss": LOSS}
 
+_SKETCHES = ("students", "dropouts")
+
 # Sketches of this many scan tasks are merged together before the last merge of a field.
 _TASKS_PER_MERGE = 512
 
@@ -33,25 +36,32 @@ def student_summaries(warehouse: Warehouse, precision_bits: int = 14) -> DataFra
 
 def roll_up(summaries: DataFrame, *by: str) -> DataFrame:
     """Estimates for any grouping, or any selection, of :func:`student_summaries`, from those alone."""
-    return summaries.groupBy(*by).agg(
-        F.expr("coalesce(sum(facts), 0) AS facts"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"est_{name}") for name in ("students", "dropouts")),
+    merged = summaries.groupBy(*by).agg(
+        F.expr("coalesce(sum(facts), 0) AS facts"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHES)
     )
+    # A sketch's estimate depends on the order of its input until it has been united with another
+    # full one. Uniting it with itself makes the estimate a function of the set of students alone.
+    estimates = (F.hll_sketch_estimate(F.hll_union(name, name)).alias(f"est_{name}") for name in _SKETCHES)
+    return merged.select(*by, "facts", *estimates)
 
 
 def measure_quantiles(
     warehouse: Warehouse, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each measure per program. Zeros mean none or unknown and are left out."""
-    values = stack({name: F.col(source).cast("double") for name, source in MEASURES.items()}, "measure", "value")
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], round(1 / rank_error))
+    shares = [percentile / 100 for percentile in percentiles]
+
+    def distribution(name: str, source: str) -> Column:
+        value = F.expr(f"if({source} > 0, double({source}), NULL)")
+        estimates = F.percentile_approx(value, shares, round(1 / rank_error))
+        return F.struct(F.lit(name).alias("measure"), F.count(value).alias("observations"), estimates.alias("estimate"))
+
     return (
         warehouse.facts("carrera", LEVEL)
-        .select("carrera", values)
-        .where("value > 0")
-        .groupBy("carrera", "measure")
-        .agg(F.count("*").alias("observations"), estimates.alias("estimate"))
-        .withColumn("percentile", F.lit(list(percentiles)))
+        .groupBy("carrera")
+        .agg(F.array(*starmap(distribution, MEASURES.items())).alias("measures"))
+        .select("carrera", F.inline("measures"), F.lit(list(percentiles)).alias("percentile"))
+        .where("observations > 0")
         .selectExpr("carrera", "measure", "observations", "inline(arrays_zip(percentile, estimate))")
         .select("carrera", "measure", "percentile", "observations", "estimate")
     )

@@ -83,7 +83,7 @@ def dropout_odds(warehouse: Warehouse) -> DataFrame:
         " AND estrato IN ('1', '2', '3', '4', '5', '6')"
     )
     numbers = observations.selectExpr(DROPPED, *(f"{source} AS {name}" for name, source in factors.items()))
-    model = fit_logistic(numbers, DROPPED, list(factors))
+    model = fit_logistic(numbers, DROPPED, list(factors), discrete=True)
     coefficients = {"intercept": model.intercept, **model.weights}
     ratios = {name: F.lit(math.exp(min(value, _MAX_LOG_ODDS))) for name, value in coefficients.items()}
     return numbers.sparkSession.range(1).select(

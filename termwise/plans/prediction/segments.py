@@ -34,9 +34,14 @@ def student_segments(warehouse: Warehouse, segments: int = 5, starts: int = 3) -
     if not scaled:
         return students.withColumn("segment", F.lit(1))
 
-    points = students.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (partial(KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit, points) for seed in range(starts))
+    features = array_to_vector(F.array(*scaled))
+    # The features take few distinct values, so the iterations run over those and not over students.
+    points = materialize(students.groupBy(*_FEATURES).count().orderBy(*_FEATURES), "feature-points")
+    estimators = (KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=5e-3) for seed in range(starts))
+    fits = (partial(estimator.fit, points.withColumn("features", features)) for estimator in estimators)
     best = min(run_together(students.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])
-    return best.transform(points).select(*students.columns, numbers[F.col("prediction")].alias("segment"))
+    assigned = best.transform(students.withColumn("features", features))
+    return assigned.select(*students.columns, numbers[F.col("prediction")].alias("segment"))

@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 
 from termwise import plain_sql
+from termwise.model import FACTS
 from termwise.plans.estimates.queries import approx_frequent_values, approx_kpi_students, approx_measure_quantiles
-from termwise.plans.estimates.sketches import IDENTIFYING_FIELDS, MEASURES
+from termwise.plans.estimates.sketches import IDENTIFYING_FIELDS, MEASURES, roll_up, student_summaries
+from termwise.warehouse import Warehouse
 from tests.support import run_sql, sample_folder, tuples
 
 FACTS_SQL = f"({plain_sql.statement('described_facts')})"
@@ -65,3 +67,13 @@ def test_frequent_values(spark, folder):
         for value, (estimate, non_null_cells) in reported.items():
             assert non_null_cells == cells
             assert abs(estimate - counts[value]) <= 0.0005 * cells <= counts[value]
+
+
+def test_repeating_or_reordering_facts_does_not_move_an_estimate(spark):
+    def estimates(facts):
+        summaries = student_summaries(Warehouse.of(warehouse.tables() | {FACTS: facts}), precision_bits=8)
+        return [tuples(roll_up(summaries, *by).drop("facts")) for by in (("carrera", "term"), ("term",), ())]
+
+    warehouse = Warehouse.read(spark, sample_folder("sf0.01"))
+    facts = warehouse[FACTS]
+    assert estimates(facts.union(facts).repartition(5)) == estimates(facts)

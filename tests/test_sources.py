@@ -19,7 +19,7 @@ from tests.support import column, dicts, frame, tuples
 from tests.workbook_files import header_row, text_cell, workbook, workbook_of
 
 AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\n\n"]
-AWKWARD += ["#x", "\x00", "\ufeffé🎓", "NULL"]
+AWKWARD += ["#x", "\x00", '"\x00', '\x00",', "\ufeffé🎓", "NULL"]
 
 
 @settings(max_examples=6, deadline=None, database=None)
@@ -99,7 +99,8 @@ def test_numbered_files_must_be_named_by_number(spark, tmp_path):
 def test_extract_records_keep_their_order_wherever_the_file_is_split(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     chance = random.Random(5)
-    addresses = [" a ", 'a"b', '"', "\\", '\\"', "x,y", "\n", "a\r\nb", "\n\n\r\n", "#x", "é🎓", 'line ",\n' * 300]
+    addresses = [" a ", 'a"b', '"', "\\", '\\"', "x,y", "\n", "a\r\nb", "\n\n\r\n", "#x", "é🎓", '"\x00', "\uffff"]
+    addresses += ['line ",\n' * 300]
     records = [
         {"identificacion": place, "direccion": chance.choice(addresses), "ciudad": chance.choice(addresses)}
         for place in range(60)
