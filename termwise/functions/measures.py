@@ -19,7 +19,7 @@ def money_total(amount: Column | str) -> Column:
 
 
 def future_tuition(tuition: str, terms: str, growth: float, longest: int) -> Column:
-    """Sum of ``tuition * (1 + growth) ** i`` for i from 1 to ``terms``; both name columns.
+    """Sum of ``tuition * (1 + growth) ** i`` for i from 1 to ``terms``; both are SQL expressions.
 
     Up to ``longest`` terms are added one by one. Typical tuitions often land on half a cent, where
     the closed form of the series would round the other way; it only serves freak longer horizons.

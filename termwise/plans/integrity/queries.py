@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.model import STUDENTS
 from termwise.operators.frames import union_all
 from termwise.plans.integrity import preflight
-from termwise.plans.integrity.rules import broken_rules
+from termwise.plans.integrity.rules import broken_rules, misstated_measures
 from termwise.sources.datasets import PENDING, read_pending, read_pending_load
 from termwise.warehouse import Warehouse
 
@@ -37,3 +37,8 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students and facts that satisfy the constraints but contradict the model."""
     return broken_rules(Warehouse.read(spark, data_dir))
+
+
+def reconcile_money_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored losses and debts that are missing or disagree with the rules behind them."""
+    return misstated_measures(Warehouse.read(spark, data_dir))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.dates import is_known
-from termwise.model import LOSS, PERSON, STUDENTS
+from termwise.model import DEBT, LOSS, PERSON, STUDENTS
 from termwise.operators.frames import stack, union_all
+from termwise.plans.modeling.money import LossAssumptions
 from termwise.records import LEVEL, UNKNOWN_NUMBER
-from termwise.warehouse import DROPOUT_DATE, END, START, Warehouse
+from termwise.warehouse import DROPOUT_DATE, DROPPED, END, START, Warehouse, along_history
 
 
 def broken_rules(warehouse: Warehouse) -> DataFrame:
@@ -17,6 +18,25 @@ def broken_rules(warehouse: Warehouse) -> DataFrame:
     return union_all([_version_rules(warehouse), _student_rules(warehouse), _fact_rules(warehouse)])
 
 
+def misstated_measures(
+    warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions(), tolerance: float = 1.0
+) -> DataFrame:
+    """History facts whose stored loss or debt is missing or is not what the model's rules give.
+
+    The loss is projected anew from the level and tuition. A debt must be either 0 or the previous
+    balance plus this tuition; it is judged only where the previous level is there to tell.
+    """
+    previous = F.lag(F.struct(LEVEL, DEBT)).over(along_history())
+    facts = warehouse.histories().withColumns({"previous": previous, "tuition": F.col("valor").cast("double")})
+    owed = f"CASE WHEN {DEBT} = 0 THEN 0 WHEN previous.{LEVEL} = {LEVEL} - 1 THEN previous.{DEBT} + valor END"
+    measures = facts.withColumn("projected", assumptions.loss("tuition", DROPPED)).selectExpr(
+        "id_hecho",
+        PERSON,
+        f"stack(2, 'loss', {LOSS}, projected, 'debt', {DEBT}, double({owed})) AS (measure, stored, expected)",
+    )
+    return measures.where(f"stored IS NULL OR abs(stored - expected) > {tolerance}")
+
+
 def _version_rules(warehouse: Warehouse) -> DataFrame:
     students = warehouse[STUDENTS].groupBy(PERSON).agg(F.count_if("activo").alias("current"))
     return _offenders(students, PERSON, {"current_versions": F.expr("current != 1")})

@@ -46,7 +46,7 @@ def append_load(store: WarehouseStore, pending: Mapping[str, DataFrame], load_na
     ledger = {STUDENTS: students, FACTS: decided(FACTS, partial(_decide_facts, pending[FACTS], stored, students))}
 
     for name, lines in ledger.items():
-        absent = lines.where(_ACCEPTED).join(stored[name], TABLES[name].key, "left_anti")
+        absent = _not_stored_yet(lines.where(_ACCEPTED), stored[name], TABLES[name].key)
         quarantine = partial(storage.write_table, lines.where(f"NOT {_ACCEPTED}"), f"{folder}/quarantine/{name}")
         run_together(spark, [partial(store.append, name, absent), quarantine])
     storage.write_note(spark, open_load, "")
@@ -76,6 +76,12 @@ def _decide_facts(lines: DataFrame, stored: Mapping[str, DataFrame], students: D
     return numbered.withColumn("id_hecho", F.when(F.expr(_ACCEPTED), F.col("id_hecho") + highest))
 
 
+def _not_stored_yet(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """New keys are mostly higher than stored ones, so the bound spares the join nearly all of the table."""
+    candidates = stored.where(F.col(key) >= lines.agg(F.min(key)).scalar())
+    return lines.join(candidates, key, "left_anti")
+
+
 def _outcomes(name: str, lines: DataFrame) -> DataFrame:
     loaded_key = f"if({_ACCEPTED}, {TABLES[name].key}, NULL) AS loaded_key"
     return lines.selectExpr(f"'{name}' AS tabla", "linea", OUTCOME, loaded_key)

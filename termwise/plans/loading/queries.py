@@ -9,7 +9,7 @@ from termwise.plans.loading.database import control_totals, publish_model, read_
 from termwise.plans.loading.store import WarehouseStore
 from termwise.sources.datasets import read_pending_load
 from termwise.sources.jdbc import Database, embedded_database
-from termwise.sources.storage import materialize, scratch_path
+from termwise.sources.storage import absolute, materialize, scratch_path
 from termwise.warehouse import Warehouse
 
 
@@ -17,6 +17,8 @@ def append_pending_load(spark: SparkSession, data_dir: str, output: str | None =
     """Append the pending load to a copy of the warehouse, and give each line's outcome."""
     pending = read_pending_load(spark, data_dir)
     copy = WarehouseStore(spark, output or scratch_path(spark, "warehouse"))
+    if copy.location == absolute(spark, data_dir):
+        raise ValueError("The copy cannot replace the warehouse that it is made from")
     copy.copy_from(Warehouse.read(spark, data_dir))
     return append_load(copy, pending, "pending")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termwise.functions.measures import future_tuition, percent, round_cents
@@ -20,19 +20,24 @@ class LossAssumptions:
     program_terms: int = 10
     growth_pct: float = 5
 
+    def remaining_terms(self, dropped: str) -> str:
+        """SQL for the terms that a row forgoes if condition ``dropped`` holds. An unknown level counts as -1."""
+        return f"if({dropped} AND {LEVEL} < {self.program_terms}, {self.program_terms}L - {LEVEL}, 0)"
+
+    def loss(self, tuition: str, dropped: str) -> Column:
+        """What those terms would have brought in, rounded to cents."""
+        longest = self.program_terms - UNKNOWN_NUMBER
+        return round_cents(future_tuition(tuition, self.remaining_terms(dropped), self.growth_pct / 100, longest))
+
 
 def with_projected_loss(enrollments: DataFrame, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
     """Add the ``remaining_terms`` of each dropout and the tuition that they would have brought in.
 
-    Every row with a dropout date is charged, so a student can be charged twice. An unknown level
-    is taken as the number -1. Debt is no part of the loss.
+    Every row with a dropout date is charged, so a student can be charged twice. Debt is no part of the loss.
     """
-    length = assumptions.program_terms
-    remaining = F.expr(f"if({_DROPPED_OUT} AND {LEVEL} < {length}, {length}L - {LEVEL}, 0)")
-    loss = future_tuition("valor_semestre", "remaining_terms", assumptions.growth_pct / 100, length - UNKNOWN_NUMBER)
-    return enrollments.withColumn("remaining_terms", remaining).withColumns(
-        {LOSS: round_cents(loss), "remaining_terms": F.expr("try_cast(remaining_terms AS int)")}
-    )
+    remaining = F.expr(f"try_cast({assumptions.remaining_terms(_DROPPED_OUT)} AS int)")
+    loss = assumptions.loss("valor_semestre", _DROPPED_OUT)
+    return enrollments.withColumns({"remaining_terms": remaining, LOSS: loss})
 
 
 def with_running_debt(enrollments: DataFrame, student: Sequence[str] = (STUDENT,)) -> DataFrame:

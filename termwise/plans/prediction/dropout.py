@@ -6,11 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.measures import MONEY_TOTAL, percent
 from termwise.model import DEBT, GRADE, PERSON
 from termwise.operators.dedup import first_per_group
 from termwise.operators.frames import stack
+from termwise.operators.numbering import with_running_totals
 from termwise.operators.regression import LinearModel, fit_logistic
 from termwise.plans.cleaning.standardize import AgeLimits
+from termwise.plans.modeling.money import LossAssumptions
 from termwise.plans.prediction.features import DEFAULT_CUTOFF, LABELS, term_openings, with_label_effects
 from termwise.records import LEVEL
 from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse
@@ -52,14 +55,10 @@ def risk_explanations(warehouse: Warehouse, reasons: int = 3) -> DataFrame:
     The model learns from all earlier terms. ``odds_factor`` multiplies the average student's odds
     of dropping out; over all circumstances the factors multiply exactly to the student's own odds.
     """
-    openings = term_openings(warehouse)
-    in_latest_term = F.col(HALF_YEAR) == openings.agg(F.max(HALF_YEAR)).first()[0]
-    openings, model = _learn_risk(openings, ~in_latest_term)
-    enrolled = first_per_group(openings.where(in_latest_term), [PERSON], [F.desc(LEVEL)])
+    enrolled, model = _enrolled_students(warehouse)
     strongest = f"slice(sort_array(transform(effects, item -> struct(-abs(item.effect), item))).item, 1, {reasons})"
     return (
-        enrolled.where(f"NOT {DROPPED} AND NOT graduated")
-        .withColumns({"risk": model.probability(), "effects": _effects(model)})
+        enrolled.withColumn("effects", _effects(model))
         .selectExpr("*", f"posexplode({strongest}) AS (index, reason)")
         .selectExpr(
             PERSON,
@@ -75,6 +74,19 @@ def risk_explanations(warehouse: Warehouse, reasons: int = 3) -> DataFrame:
     )
 
 
+def expected_losses(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
+    """Students still enrolled in the latest term, ranked by their risk times the tuition that would leave with them.
+
+    ``cumulative_pct`` says how much of the expected loss an outreach to the first so many would cover.
+    """
+    enrolled, _ = _enrolled_students(warehouse)
+    exposed = enrolled.select(PERSON, "carrera", LEVEL, "risk", assumptions.loss("tuition", "true").alias("exposure"))
+    expected = exposed.withColumn("expected_loss", F.expr("risk * exposure").cast(MONEY_TOTAL))
+    amounts = {"position": F.lit(1), "covered": F.col("expected_loss")}
+    ranked = with_running_totals(expected, [F.desc("expected_loss"), PERSON], amounts)
+    return ranked.select("position", *expected.columns, percent("covered", "final_covered").alias("cumulative_pct"))
+
+
 def dropout_odds(warehouse: Warehouse) -> DataFrame:
     """The factor by which one more unit of grade, debt, level, stratum or age multiplies the odds of dropout."""
     factors = {"grade": GRADE, "in_debt": f"{DEBT} > 0", "level": LEVEL, "stratum": "estrato", "age": "edad"}
@@ -91,6 +103,15 @@ def dropout_odds(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _enrolled_students(warehouse: Warehouse) -> tuple[DataFrame, LinearModel]:
+    """Those who have neither left nor graduated in the latest term, with their ``risk`` by all earlier terms."""
+    openings = term_openings(warehouse)
+    in_latest_term = F.col(HALF_YEAR) == openings.agg(F.max(HALF_YEAR)).first()[0]
+    openings, model = _learn_risk(openings, ~in_latest_term)
+    latest = first_per_group(openings.where(in_latest_term), [PERSON], [F.desc(LEVEL)])
+    return latest.where(f"NOT {DROPPED} AND NOT graduated").withColumn("risk", model.probability()), model
+
+
 def _learn_risk(openings: DataFrame, is_training: Column) -> tuple[DataFrame, LinearModel]:
     """The openings with all the model's features, and the model fitted to the training ones."""
     encoded = with_label_effects(openings, openings.where(is_training), DROPPED, [*LABELS, "last_failed"])

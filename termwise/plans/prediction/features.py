@@ -48,6 +48,7 @@ def term_openings(warehouse: Warehouse) -> DataFrame:
         "began",
         HALF_YEAR,
         LEVEL,
+        "double(valor) AS tuition",
         DROPPED,
         f"motivo <=> '{GRADUATED}' AS graduated",
         "grade",

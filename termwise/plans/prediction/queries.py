@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, risk_explanations
+from termwise.plans.prediction.audit import audit_risks
+from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, expected_losses, risk_explanations
 from termwise.plans.prediction.features import DEFAULT_CUTOFF
 from termwise.plans.prediction.forecast import enrollment_forecast
 from termwise.plans.prediction.grades import expected_grades
@@ -40,3 +41,14 @@ def segment_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's enrollments for the next two terms, with a backtest on the last two."""
     return enrollment_forecast(Warehouse.read(spark, data_dir))
+
+
+def tuition_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolled students ranked by the tuition that can be expected to leave with them."""
+    return expected_losses(Warehouse.read(spark, data_dir))
+
+
+def audit_dropout_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """How well the predicted risks held up, per term and per group of students."""
+    warehouse = Warehouse.read(spark, data_dir)
+    return audit_risks(warehouse, dropout_risks(warehouse, cutoff))

@@ -12,7 +12,10 @@ from termwise.functions.parsing import drop_float_suffix, parse_real_date
 from termwise.functions.text import normalize_text
 from termwise.operators.components import connected_components
 from termwise.operators.frames import join_null_safe
-from termwise.operators.skew import look_up
+from termwise.operators.skew import look_up, restrict_to
+from termwise.plans.cleaning.standardize import standardize, unidentified
+from termwise.plans.modeling.money import program_kpis
+from termwise.plans.profiling.conflicts import shared_numbers
 from termwise.records import ROW, STUDENT, UNKNOWN_TEXT
 from termwise.sources.storage import materialize
 
@@ -38,6 +41,19 @@ def resolve_identities(raw: DataFrame) -> DataFrame:
     return look_up(members.select(ROW, "person"), totals, "person").select(*alone.columns).unionByName(alone)
 
 
+def hidden_students(raw: DataFrame, min_birth_dates: int = 5) -> DataFrame:
+    """Program KPIs of the people who have no document number or a stand-in, told apart by their clues.
+
+    Standardization folds everyone under a stand-in into one student, so the regular KPIs miss nearly
+    all of these. A stand-in is a number seen with ``min_birth_dates`` or more.
+    """
+    stand_ins = shared_numbers(raw).where(F.col("birth_dates") >= min_birth_dates)
+    records = materialize(restrict_to(raw, stand_ins, [STUDENT]).unionByName(unidentified(raw)), "undocumented")
+    people = resolve_identities(records).selectExpr(ROW, f"person_id AS {STUDENT}")
+    renumbered = materialize(records.drop(STUDENT).join(people, ROW), "renumbered")
+    return program_kpis(standardize(renumbered, identified_only=True))
+
+
 def _clues(raw: DataFrame) -> DataFrame:
     name = F.regexp_replace(normalize_text("nombre_alumno"), rf"\A{UNKNOWN_TEXT}\z|[^a-z0-9]+", "")
     phone = F.regexp_replace(drop_float_suffix("telefono"), "[^0-9]+", "")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.operators.frames import use_all_cores
 from termwise.plans.profiling.columns import label_fixes, profile_columns
 from termwise.plans.profiling.conflicts import conflicting_duplicates, shared_numbers
-from termwise.plans.profiling.identities import resolve_identities
+from termwise.plans.profiling.identities import hidden_students, resolve_identities
 from termwise.plans.profiling.oddities import unusual_records
 from termwise.sources.datasets import read_history
 from termwise.warehouse import Warehouse
@@ -39,3 +39,8 @@ def resolve_student_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with implausible combinations of values, ranked for manual review."""
     return unusual_records(use_all_cores(read_history(spark, data_dir)))
+
+
+def undocumented_student_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropouts, loss and debt that hide behind missing and stand-in document numbers."""
+    return hidden_students(read_history(spark, data_dir))

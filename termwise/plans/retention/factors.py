@@ -6,14 +6,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termwise.functions.dates import term_code
 from termwise.functions.measures import percent
 from termwise.model import PERSON, STUDENT_LOOKUPS
 from termwise.operators.distinct import count_entities
 from termwise.operators.frames import constant_rows, stack, union_all
 from termwise.plans.reporting.dashboard import Targets
 from termwise.plans.reporting.reports import flatten
+from termwise.records import LEVEL
 from termwise.sources.storage import materialize
-from termwise.warehouse import DROPPED, Warehouse, with_dropout_flag
+from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse, with_dropout_flag
 
 SEGMENT_ATTRIBUTES = ("genero", "estrato", "ocupacion", "financiamiento", "jornada", "carrera")
 REPORTED_ATTRIBUTES = (*STUDENT_LOOKUPS, "jornada", "carrera", "nivel_semestre")
@@ -96,3 +98,41 @@ def adjusted_ratios(
         "z_score": F.expr("try_divide(dropouts - expected, sqrt(variance))"),
     }
     return programs.withColumns(comparison).drop("variance")
+
+
+def rate_changes(warehouse: Warehouse, attributes: Sequence[str] = (LEVEL, "carrera", "jornada")) -> DataFrame:
+    """Each term's change in the dropout rate since a year before, split in two for each attribute.
+
+    ``mix_effect`` comes from enrollments shifting between the attribute's values, such as a larger
+    first-level intake, and ``rate_effect`` from dropout changing within them. Both are in percentage
+    points and add up to the change (Kitagawa, "Components of a difference between two rates", 1955).
+    """
+    values = stack({name: F.col(name).cast("string") for name in attributes}, "attribute", "value")
+    share = F.col("size") / F.sum("size").over(Window.partitionBy("attribute", HALF_YEAR))
+    cells = (
+        warehouse.facts(HALF_YEAR, optional=attributes)
+        .select(HALF_YEAR, values, DROPPED)
+        .groupBy(HALF_YEAR, "attribute", "value")
+        .agg(F.count("*").alias("size"), F.count_if(DROPPED).alias("dropouts"))
+        .withColumn("cell", F.struct(share.alias("share"), percent("dropouts", "size").alias("rate")))
+    )
+    roles = f"stack(2, {HALF_YEAR}, cell, NULL, {HALF_YEAR} + 2, NULL, cell) AS (half, now, before)"
+    # A value that occurs in only one of the two years is taken to have had the same rate in the other.
+    pairs = (
+        cells.selectExpr("attribute", "value", roles)
+        .groupBy("half", "attribute", "value")
+        .agg(
+            F.expr("coalesce(max(now.share), 0) AS share"),
+            F.expr("coalesce(max(before.share), 0) AS old_share"),
+            F.expr("coalesce(max(now.rate), max(before.rate)) AS rate"),
+            F.expr("coalesce(max(before.rate), max(now.rate)) AS old_rate"),
+        )
+    )
+    changes = pairs.groupBy(term_code("half").alias("term"), "attribute").agg(
+        F.expr("sum(share * rate) AS rate"),
+        F.expr("sum(old_share * old_rate) AS rate_year_before"),
+        F.expr("sum((share - old_share) * (rate + old_rate) / 2) AS mix_effect"),
+        F.expr("sum((rate - old_rate) * (share + old_share) / 2) AS rate_effect"),
+        F.expr("sum(share) > 0 AND sum(old_share) > 0 AS comparable"),
+    )
+    return changes.where("comparable").drop("comparable")

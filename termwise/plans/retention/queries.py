@@ -84,3 +84,8 @@ def adjusted_dropout_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each program's entrants graduate, and how long they take."""
     return outlook.completion_by_cohort(Warehouse.read(spark, data_dir))
+
+
+def dropout_rate_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year-on-year change in the dropout rate is due to a changed mix of enrollments."""
+    return factors.rate_changes(Warehouse.read(spark, data_dir))

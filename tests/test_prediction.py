@@ -1,18 +1,21 @@
 """Models are judged on terms that they did not learn from, and must not see the outcomes they predict."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from termwise import plain_sql
-from termwise.model import DEBT, FACTS, GRADE, LOSS, PERSON
+from termwise.model import DEBT, FACTS, GRADE, GRADUATED, LOSS, PERSON
 from termwise.plans.prediction import queries
-from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, risk_explanations
+from termwise.plans.prediction.audit import audit_risks
+from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, expected_losses, risk_explanations
 from termwise.plans.prediction.forecast import enrollment_forecast
 from termwise.plans.prediction.grades import expected_grades
 from termwise.plans.prediction.segments import student_segments
-from termwise.warehouse import DROPOUT_DATE, START, Warehouse
+from termwise.warehouse import DROPOUT_DATE, HALF_YEAR, START, Warehouse
 from tests.support import run_sql, sample_folder, small_warehouse, tuples
 
 FACTS_SQL = f"({plain_sql.statement('described_facts')})"
@@ -115,6 +118,29 @@ def test_all_odds_factors_together_explain_the_whole_risk(spark):
     assert len(weak) > 0 and (weak.odds_factor > 1).all()
 
 
+def test_the_audit_agrees_with_comparing_all_pairs(spark, rough_folder):
+    warehouse = Warehouse.read(spark, rough_folder)
+    risks = warehouse[FACTS].selectExpr("id_hecho", "id_hecho % 17 / 16 AS risk")
+    facts = as_pandas(warehouse.facts(HALF_YEAR, PERSON, optional=["genero"]).join(risks, "id_hecho"))
+    audit = {row[:2]: row[2:] for row in tuples(audit_risks(warehouse, risks))}
+    groups = {("all", "all"): facts, ("genero", None): facts[facts.genero.isna()]}
+    for key, group in (groups | {("genero", label): rows for label, rows in facts.groupby("genero")}).items():
+        gaps = group.risk[group.dropped].to_numpy()[:, None] - group.risk[~group.dropped].to_numpy()
+        auc = (np.sign(gaps).mean() + 1) / 2 if gaps.size else None
+        brier = ((group.risk - group.dropped) ** 2).mean()
+        assert audit[key] == pytest.approx((len(group), group.dropped.mean(), group.risk.mean(), brier, auc))
+
+
+def test_only_enrolled_students_are_ranked_by_their_expected_loss(spark):
+    earlier = [{"dropped": serial < 2} for serial in range(9)]
+    latest = [{"student": "a", "level": 9}, {"student": "b", "level": 8}, {"dropped": True}, {"motivo": GRADUATED}]
+    ranked = expected_losses(small_warehouse(spark, *earlier, *(fact | {START: 20200801} for fact in latest)))
+    assert tuples(ranked, "position", PERSON, "risk", "exposure", "expected_loss", "cumulative_pct") == [
+        (1, "b", pytest.approx(0.25), 215.25, Decimal("53.81"), pytest.approx(100 * 53.81 / 80.06)),
+        (2, "a", pytest.approx(0.25), 105, Decimal("26.25"), pytest.approx(100)),
+    ]
+
+
 def test_segments_are_compact(spark):
     students = as_pandas(queries.segment_students(spark, sample_folder("sf0.01")))
     features = students[["mean_grade", "debt_share", "last_level"]]

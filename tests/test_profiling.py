@@ -5,7 +5,7 @@ from itertools import combinations
 
 from termwise.model import CATALOG_SCHEMA
 from termwise.plans.profiling.columns import label_fixes
-from termwise.plans.profiling.identities import resolve_identities
+from termwise.plans.profiling.identities import hidden_students, resolve_identities
 from termwise.plans.profiling.oddities import unusual_records
 from termwise.records import NO_DATE
 from termwise.sources.datasets import read_history
@@ -47,6 +47,17 @@ def test_a_person_is_followed_through_a_long_chain_of_changes(spark):
     assert column(people, "person_id") == [1] * 90 + [91, 92]
 
 
+def test_people_under_a_stand_in_number_are_counted_one_by_one(spark, either_route):
+    def term(number: int | None, person: int, level: int, **details) -> dict:
+        clues = {"nombre_alumno": f"n{person}", "fecha_nacimiento": f"200{person}-01-01"}
+        return {"identificacion": number, "semestre": level, "valor_semestre": "100", **clues, **details}
+
+    shared = [term(999, person, level) for person in range(5) for level in (1, 2, 2)]
+    others = [term(None, 0, 9, fecha_desercion="2020-03-01", mora="1"), term(7, 7, 1), term(7, 8, 2)]
+    kpis = hidden_students(raw_records(spark, *shared, *others))
+    assert tuples(kpis, "enrollments", "students", "dropouts", "loss", "outstanding_debt") == [(11, 5, 1, 105, 100)]
+
+
 def test_the_nearest_label_is_suggested_up_to_two_edits(spark):
     catalog = frame(spark, CATALOG_SCHEMA, [(1, "ciudad", "cali"), (2, "ciudad", "cala"), (3, "carrera", "calixxx")])
     raw = raw_records(spark, *({"ciudad": city} for city in ("Calí", "calo", "CALO", "clai", "ca", "calixxx")))
