@@ -35,32 +35,30 @@ class Selection:
 
     def __init__(self, warehouse: Warehouse, only: Filter | None = None):
         self._warehouse = warehouse
-        self._only = only
+        self._is_single = only is not None
+        self._chosen = only.chosen() if only else {}
 
     @property
     def scopes(self) -> list[tuple[str, ...]]:
         """The sets of columns that the filters fix."""
-        return [tuple(self._only.chosen())] if self._only else [FILTER_COLUMNS, ("carrera",), (LEVEL,), ()]
+        return [tuple(self._chosen)] if self._is_single else [FILTER_COLUMNS, ("carrera",), (LEVEL,), ()]
 
     def facts(self, *required: str, optional: Collection[str] = ()) -> DataFrame:
         """The facts that have a program and a level and can match, with further attributes."""
         facts = self._warehouse.facts(*FILTER_COLUMNS, *required, optional=optional)
-        for name, value in self._only.chosen().items() if self._only else ():
+        for name, value in self._chosen.items():
             facts = facts.where(F.col(name) == value)
         return facts
 
     def filters(self) -> DataFrame:
         """One row per filter, whether or not any fact matches it."""
         programs = program_options(self._warehouse)
-        if self._only:
-            chosen = self._only.chosen()
-            return programs.sparkSession.range(1).select(
-                F.lit(chosen.get("carrera")).cast("string").alias("carrera"),
-                F.lit(chosen.get(LEVEL)).cast("int").alias(LEVEL),
-            )
+        chosen_or_all = constant_rows(programs.sparkSession, "carrera", [self._chosen.get("carrera")])
+        if self._is_single:
+            return chosen_or_all.withColumn(LEVEL, F.lit(self._chosen.get(LEVEL)).cast("int"))
         levels = level_options(self._warehouse).agg(F.expr(f"array_append(collect_list({LEVEL}), int(NULL))"))
-        programs = programs.unionByName(constant_rows(programs.sparkSession, "carrera", [None]))
-        return programs.withColumn("levels", levels.scalar()).selectExpr("carrera", f"explode(levels) AS {LEVEL}")
+        programs = programs.unionByName(chosen_or_all).withColumn("levels", levels.scalar())
+        return programs.selectExpr("carrera", f"explode(levels) AS {LEVEL}")
 
     def spread(self, cells: DataFrame) -> DataFrame:
         """Repeat totals per program and level under each filter that they match.

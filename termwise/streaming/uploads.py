@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.operators.frames import run_together, union_all, use_all_cores
+from termwise.operators.frames import broadcast_if_few, run_together, union_all, use_all_cores
 from termwise.records import RAW_FIELDS, RAW_TEXT_SCHEMA, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.storage import write_table
@@ -34,7 +34,7 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
         known = register.read(before=number)
         arrivals = write_table(_arrivals(batch, known), f"{folder}/batch/arrivals")
         first_copies = arrivals.where("seen IS NULL").selectExpr("first_libro_id AS libro_id", "digest")
-        new_files = use_all_cores(batch).join(first_copies, "libro_id", "left_semi")
+        new_files = use_all_cores(batch).join(broadcast_if_few(first_copies.select("libro_id")), "libro_id")
         decoded = write_table(decode_workbooks(new_files, "libro_id", "contenido"), f"{folder}/batch/decoded")
 
         earlier = known.join(arrivals, "digest", "left_semi")

@@ -1,8 +1,10 @@
 """The command line, run inside the test session."""
 
 import json
+from pathlib import Path
 
 from termwise.cli import main
+from termwise.registry import named_queries
 from tests.support import sample_folder, tuples
 from tests.workbook_files import workbook_of
 
@@ -40,3 +42,8 @@ def test_mistyped_arguments_are_explained(spark, caplog):
     assert main(["dashboard", sample_folder("sf0.001"), "kpis", "--semestre", "uno"]) == 1
     assert "semestre must be a whole number" in caplog.text
     assert main(["sql", sample_folder("sf0.001"), "SELECT * FROM d_alumnos"]) == 1
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in listing] == []
