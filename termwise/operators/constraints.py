@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termwise.model import TABLES, Field
 from termwise.operators.frames import union_all
+from termwise.operators.joins import broadcast_if_small
 from termwise.sources.storage import materialize
 
 OUTCOME = "outcome"
@@ -75,7 +76,7 @@ def screen(
     if searches:
         offenders = materialize(union_all(searches), "offending-keys")
         for name, column in offenders.select("tabla", "columna").distinct().collect():
-            offending[name][column] = offenders.where(f"tabla = '{name}' AND columna = '{column}'")
+            offending[name][column] = broadcast_if_small(offenders).where(f"tabla = '{name}' AND columna = '{column}'")
     return {name: _with_outcome(rows, name, offending[name]) for name, rows in tables.items()}
 
 

@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# About 300 MB as a hash table.
-MAX_BROADCAST_KEYS = 4_000_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -45,21 +42,6 @@ def stack(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.stack(F.lit(len(values)), *cells).alias(name, value)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
-    """Join on like-named ``keys`` with null equal to null, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of short keys for broadcast if a count shows that it fits. Otherwise its join shuffles.
-
-    Spark's own threshold is far lower, and too cautious where the other side is a whole history.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
-
-
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan with fewer splits than cores ahead of costly per-row work. Large scans pass as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

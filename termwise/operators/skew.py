@@ -10,24 +10,28 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.operators.frames import broadcast_if_few, join_null_safe
-from termwise.sources.storage import materialize
+from termwise.operators.joins import join_null_safe
 
 HOT_KEY_SETTING = "spark.termwise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
-# Any key beyond the heaviest ones holds less than 1 / MAX_HOT_KEYS of the rows and takes the
+# Any key beyond the heaviest ones holds at most about 1 / MAX_HOT_KEYS of the rows and takes the
 # ordinary route, which gives the same result.
 MAX_HOT_KEYS = 5_000
 
+# How often a key of just the threshold size is expected in the sample.
+_SIGHTINGS = 100
+
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """A never-null predicate that selects the hot values of ``key``, or ``None`` if there are none.
 
-    Null counts as a value. The search reads only the key column.
+    Null counts as a value. The search reads only the key column and counts a thin sample of it. A
+    key near the threshold may fall on either side, which changes its route but not the result.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    heavy = rows.groupBy(key).count().where(f"count > {threshold}")
+    sightings = min(threshold, _SIGHTINGS)
+    heavy = rows.select(key).sample(sightings / threshold, seed=0).groupBy(key).count().where(f"count > {sightings}")
     keys = [row[key] for row in heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
     if not keys:
         return None
@@ -62,12 +66,3 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         return rows.join(table, key, "left")
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
     return rows.where(~is_hot).join(table, key, "left").unionByName(hot)
-
-
-def restrict_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` of a large table whose short ``keys`` occur in ``batch``. Null keys equal each other.
-
-    If the distinct keys are few enough to broadcast, the table is filtered as it is scanned.
-    """
-    wanted = materialize(batch.select(*keys).distinct(), "keys")
-    return join_null_safe(rows, broadcast_if_few(wanted), keys, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from termwise.model import DEBT, LOSS
 from termwise.operators.frames import union_all
-from termwise.operators.skew import restrict_to
+from termwise.operators.joins import restrict_to
 from termwise.plans.cleaning.standardize import identified, standardize
 from termwise.plans.modeling.money import with_projected_loss, with_running_debt
 from termwise.records import (

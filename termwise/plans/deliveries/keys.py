@@ -9,6 +9,7 @@ from termwise.functions.parsing import parse_number
 from termwise.functions.text import clean_label
 from termwise.model import FACT_LOOKUPS, LOOKUPS, PERSON, SEMESTERS, STUDENTS
 from termwise.operators.frames import stack, union_all
+from termwise.operators.joins import broadcast_if_small
 from termwise.operators.numbering import number_rows
 from termwise.operators.skew import look_up
 from termwise.plans.cleaning.standardize import valid_tuition, with_sentinels
@@ -41,7 +42,7 @@ def extended_lookups(catalog: DataFrame, deliveries: DataFrame) -> DataFrame:
     new = delivered.join(catalog, ["catalogo", "etiqueta"], "left_anti")
     highest = catalog.groupBy("catalogo").agg(F.max("id_valor").alias("highest"))
     numbered = number_rows(new, ["first_lote", "etiqueta"], "rank", restart_on="catalogo")
-    added = numbered.join(highest, "catalogo", "left").selectExpr(
+    added = numbered.join(broadcast_if_small(highest), "catalogo", "left").selectExpr(
         "catalogo", "coalesce(highest, 0) + rank AS id_valor", "etiqueta", "first_lote"
     )
     return union_all([added, catalog])
@@ -56,7 +57,7 @@ def delivery_keys(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     current = warehouse[STUDENTS].where("activo").groupBy(PERSON).agg(F.max("id_alumno").alias("id_alumno"))
     semesters = warehouse[SEMESTERS].groupBy(LEVEL, F.expr("double(valor) AS valor_semestre"))
     semesters = semesters.agg(F.min("id_semestre").alias("id_semestre"))
-    keyed = look_up(cleaned, current, PERSON).join(semesters, [LEVEL, "valor_semestre"], "left")
+    keyed = look_up(cleaned, current, PERSON).join(broadcast_if_small(semesters), [LEVEL, "valor_semestre"], "left")
     keyed = with_lookup_keys(keyed, one_key_per_label(warehouse.catalog()), FACT_LOOKUPS, unresolved=None)
 
     unresolved = " + ".join(f"int({key} IS NULL)" for key in _DELIVERY_KEYS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termwise.operators.dedup import first_per_group
 from termwise.operators.frames import run_together
-from termwise.operators.skew import restrict_to
+from termwise.operators.joins import restrict_to
 from termwise.records import DELIVERY_SCHEMA, ENROLLMENT, LEVEL, RAW_FIELDS, RAW_SCHEMA, ROW, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 

@@ -10,8 +10,8 @@ from termwise.functions.parsing import repair_phone
 from termwise.functions.text import normalize_address, normalize_text
 from termwise.model import PERSON, STUDENT_LOOKUPS, STUDENTS, TABLES
 from termwise.operators.dedup import first_per_group
+from termwise.operators.joins import broadcast_if_few, restrict_to
 from termwise.operators.numbering import number_rows
-from termwise.operators.skew import restrict_to
 from termwise.plans.cleaning.standardize import identified, valid_age
 from termwise.plans.deliveries.keys import labels_of, one_key_per_label
 from termwise.plans.modeling.dimensions import audit_dates, with_lookup_keys
@@ -35,7 +35,8 @@ def merge_versions(warehouse: Warehouse, deliveries: DataFrame, run_date: date)
     new_key = students.selectExpr("coalesce(max(id_alumno), 0)").scalar() + F.col("rank")
     inserted = opened.withColumns({"id_alumno": new_key, "activo": F.lit(True), **audit_dates(run_date)})
     closing = "activo AND superseded IS NOT NULL"
-    stored = students.join(opened.selectExpr(PERSON, "true AS superseded"), PERSON, "left").withColumns(
+    superseded = broadcast_if_few(opened.selectExpr(PERSON, "true AS superseded"))
+    stored = students.join(superseded, PERSON, "left").withColumns(
         {
             "action": F.expr(f"if({closing}, 'closed', 'unchanged')"),
             "id_fecha_actualizacion": F.expr(f"if({closing}, {key_of(run_date)}, id_fecha_actualizacion)"),

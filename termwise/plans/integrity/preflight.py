@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from termwise.model import TABLES, Field
 from termwise.operators.constraints import misfits, missing_keys, repeated_keys, stored_value
-from termwise.operators.frames import join_null_safe, union_all
+from termwise.operators.frames import union_all
+from termwise.operators.joins import broadcast_if_few, join_null_safe
 from termwise.sources.storage import materialize
 from termwise.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def key_conflicts(warehouse: Warehouse, pending: Mapping[str, DataFrame], name:
         rows = rows.where("linea IS NULL")
     suspects = materialize(repeated_keys({name: rows}).selectExpr(f"key AS {table.key}"), "repeated-keys")
     variants = (
-        join_null_safe(rows, suspects, [table.key], "left_semi")
+        join_null_safe(rows, broadcast_if_few(suspects), [table.key], "left_semi")
         .groupBy(*table.columns)
         .agg(F.expr("count(*) AS copies"), F.expr("count(linea) AS pending"), F.expr("min(linea) AS linea"))
     )

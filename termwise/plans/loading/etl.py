@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.model import LOAD_TIERS, TABLES
 from termwise.operators.constraints import REJECTION_SCHEMA, rejections, screen
 from termwise.operators.frames import count_rows, run_together, union_all
+from termwise.operators.joins import broadcast_if_small
 from termwise.plans.cleaning.standardize import standardize, unidentified
 from termwise.plans.loading.ingest import ingest_extracts, ingest_workbooks
 from termwise.plans.loading.store import WarehouseStore
@@ -126,7 +127,7 @@ class WarehouseBuild:
         return storage.read_table(self.spark, f"{self.output}/model/{name}", TABLES[name].unrounded_schema)
 
     def _accepted(self, tier: int) -> dict[str, DataFrame]:
-        rejected, accepted = self._rejected(tier), {}
+        rejected, accepted = broadcast_if_small(self._rejected(tier).select("tabla", "key")), {}
         for name in LOAD_TIERS[tier]:
             key = TABLES[name].key
             keys = rejected.where(f"tabla = '{name}'").selectExpr(f"key AS {key}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termwise.functions.dates import known_date
 from termwise.model import DEBT, GRADE, GRADUATED, PERSON
 from termwise.operators.frames import stack
+from termwise.operators.joins import broadcast_if_small
 from termwise.records import LEVEL, UNKNOWN_TEXT
 from termwise.sources.storage import materialize
 from termwise.warehouse import DROPPED, HALF_YEAR, START, Warehouse, along_history
@@ -81,7 +82,7 @@ def with_label_effects(
         .agg(F.count("*").alias("rows"), F.expr(f"sum(double({outcome})) AS total"))
         .withColumn("effect", (F.col("total") - average * F.col("rows")) / (F.col("rows") + prior_rows))
     )
-    effects = materialize(effects, "label-effects")
+    effects = broadcast_if_small(materialize(effects, "label-effects"))
     for name in names:
         own = effects.where(f"attribute = '{name}'").selectExpr(f"label AS {name}", f"effect AS {name}_effect")
         rows = rows.join(own, name, "left")

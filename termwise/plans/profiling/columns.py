@@ -9,6 +9,7 @@ from termwise.functions.parsing import is_number, parse_date
 from termwise.functions.text import clean_label
 from termwise.model import TEXT_LOOKUPS
 from termwise.operators.frames import constant_rows, union_all
+from termwise.operators.joins import broadcast_if_small
 from termwise.records import STRING_FIELDS
 
 
@@ -59,8 +60,9 @@ def label_fixes(raw: DataFrame, catalog: DataFrame, max_edits: int = 2) -> DataF
     """
     labels = count_labels(raw, TEXT_LOOKUPS).withColumn("length", F.length("label"))
     reach = f"explode(sequence(length(etiqueta) - {max_edits}, length(etiqueta) + {max_edits})) AS length"
+    known = broadcast_if_small(catalog).selectExpr("catalogo", "etiqueta", reach)
     nearest = (
-        labels.join(catalog.selectExpr("catalogo", "etiqueta", reach), ["catalogo", "length"], "left")
+        labels.join(known, ["catalogo", "length"], "left")
         .withColumn("distance", F.when(F.isnotnull("etiqueta"), F.levenshtein("label", "etiqueta", max_edits)))
         .groupBy("catalogo", "label", "records")
         .agg(F.expr("min(struct(distance, etiqueta)) FILTER (WHERE distance >= 0) AS best"))

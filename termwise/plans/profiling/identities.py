@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from termwise.functions.parsing import drop_float_suffix, parse_real_date
 from termwise.functions.text import normalize_text
 from termwise.operators.components import connected_components
-from termwise.operators.frames import join_null_safe
-from termwise.operators.skew import look_up, restrict_to
+from termwise.operators.joins import join_null_safe, restrict_to
+from termwise.operators.skew import look_up
 from termwise.plans.cleaning.standardize import standardize, unidentified
 from termwise.plans.modeling.money import program_kpis
 from termwise.plans.profiling.conflicts import shared_numbers

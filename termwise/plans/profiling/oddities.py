@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.parsing import parse_number, parse_real_date
 from termwise.functions.text import normalize_text
+from termwise.operators.joins import broadcast_if_small
 from termwise.operators.numbering import number_rows
 from termwise.plans.cleaning.standardize import valid_age, valid_tuition
 from termwise.records import ENROLLMENT, LEVEL, ROW
@@ -59,7 +60,7 @@ def unusual_records(raw: DataFrame, times_rarer: float = 50) -> DataFrame:
         .where("context IS NOT NULL AND value IS NOT NULL")
     )
     flagged = (
-        findings.join(_rare_values(findings, times_rarer), ["check", "context", "value"])
+        findings.join(broadcast_if_small(_rare_values(findings, times_rarer)), ["check", "context", "value"])
         .withColumn("evidence", _evidence())
         .groupBy(ROW, *ENROLLMENT)
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.measures import percent
 from termwise.model import GRADUATED, PERSON
+from termwise.operators.joins import broadcast_if_small
 from termwise.plans.modeling.money import LossAssumptions
 from termwise.records import LEVEL, UNKNOWN_TEXT
 from termwise.sources.storage import materialize
@@ -81,11 +82,11 @@ def eventual_outcomes(warehouse: Warehouse) -> DataFrame:
         "if(move = 'dropout', share, 0D) AS p_dropout",
         "if(move = 'graduation', share, 0D) AS p_graduate",
     )
-    onward = transitions.where("move = 'onward'")
+    onward = broadcast_if_small(transitions).where("move = 'onward'")
     totals = [F.max("moves").alias("moves"), *(F.sum(name).alias(name) for name in ("p_dropout", "p_graduate"))]
 
     outcomes = direct.groupBy(*_STATE).agg(*totals)
-    for step in range(1, onward.select(LEVEL).distinct().count() + 1):
+    for step in range(1, transitions.select(LEVEL).distinct().count()):
         reached = outcomes.selectExpr("carrera AS to_program", f"{LEVEL} AS to_level", "p_dropout", "p_graduate")
         through = onward.join(reached, ["to_program", "to_level"]).selectExpr(
             *_STATE, "moves", "share * p_dropout", "share * p_graduate"

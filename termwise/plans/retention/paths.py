@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termwise.functions.dates import known_date
 from termwise.functions.measures import MONEY_TOTAL, percent
 from termwise.model import DEBT, GRADE, GRADUATED, LOSS, PERSON
+from termwise.operators.joins import broadcast_if_small
 from termwise.records import LEVEL
 from termwise.sources.storage import materialize
 from termwise.warehouse import DROPOUT_DATE, DROPPED, HALF_YEAR, START, Warehouse, along_history
@@ -114,7 +115,7 @@ def grade_warnings(warehouse: Warehouse, sharp_fall: float = 1.0) -> DataFrame:
     ranks = {"class_size": F.sum("count").over(_whole(in_class)), "at_or_below": F.sum("count").over(in_class)}
     histogram = materialize(graded.groupBy(*class_keys, "grade").count().withColumns(ranks), "grade-histogram")
     compared = graded.withColumn("previous_grade", F.lag("grade").over(along_history()))
-    flagged = compared.join(histogram, [*class_keys, "grade"]).selectExpr(
+    flagged = compared.join(broadcast_if_small(histogram), [*class_keys, "grade"]).selectExpr(
         "id_hecho",
         PERSON,
         "grade",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termwise.operators.frames import broadcast_if_few, empty_frame, join_null_safe, union_all
+from termwise.operators.frames import empty_frame, union_all
+from termwise.operators.joins import broadcast_if_few, join_null_safe
 from termwise.sources import storage
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"

@@ -7,7 +7,8 @@ from termwise.functions.measures import percent, target_status
 from termwise.functions.parsing import parse_flag
 from termwise.functions.text import clean_label
 from termwise.model import DEBT
-from termwise.operators.frames import broadcast_if_few, union_all
+from termwise.operators.frames import union_all
+from termwise.operators.joins import broadcast_if_few
 from termwise.plans.cleaning.standardize import has_dropout_date, valid_tuition
 from termwise.plans.modeling.money import with_balance
 from termwise.plans.reporting.dashboard import Targets

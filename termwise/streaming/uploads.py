@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.operators.frames import broadcast_if_few, run_together, union_all, use_all_cores
+from termwise.operators.frames import run_together, union_all, use_all_cores
+from termwise.operators.joins import broadcast_if_few, broadcast_if_small
 from termwise.records import RAW_FIELDS, RAW_TEXT_SCHEMA, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.storage import write_table
@@ -37,7 +38,7 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
         new_files = use_all_cores(batch).join(broadcast_if_few(first_copies.select("libro_id")), "libro_id")
         decoded = write_table(decode_workbooks(new_files, "libro_id", "contenido"), f"{folder}/batch/decoded")
 
-        earlier = known.join(arrivals, "digest", "left_semi")
+        earlier = known.join(broadcast_if_small(arrivals), "digest", "left_semi")
         entries = _tally(union_all([earlier, arrivals, _contents(decoded).join(first_copies, "libro_id")]), *_CONTENTS)
         records = decoded.where("sheet_row IS NOT NULL").select("libro_id", "sheet_row", *RAW_FIELDS)
         unreadable = decoded.where("problem IS NOT NULL").select("libro_id", "problem")

@@ -10,6 +10,7 @@ from termwise.functions.dates import half_year, is_known
 from termwise.model import CATALOG, CATALOG_SCHEMA, FACTS, LOOKUPS, PERSON, SEMESTERS, STUDENTS, TABLES
 from termwise.operators.dedup import highest_per_group
 from termwise.operators.frames import union_all
+from termwise.operators.joins import broadcast_if_small
 from termwise.records import LEVEL, NO_DATE_KEY
 from termwise.sources.datasets import table_path
 from termwise.sources.storage import exists, read_table
@@ -29,12 +30,13 @@ class Warehouse:
     """The twelve tables by name, each opened on first use.
 
     The eight lookups may be stored as tables of their own or stacked in ``d_catalogo``; both forms
-    are available either way. No join is hinted: Spark broadcasts a dimension when its stored size
-    allows, and otherwise shuffles it and splits hot keys.
+    are available either way. Lookups and semesters are broadcast while they are small. Students grow
+    with the facts, so that join shuffles, and adaptive execution splits any hot key in it.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], stacked_lookups: bool):
         self._open = cache(open_table)
+        self._open_for_join = cache(lambda name: broadcast_if_small(self._open(name)))
         self._stacked_lookups = stacked_lookups
 
     @classmethod
@@ -57,10 +59,7 @@ class Warehouse:
         return cls(lambda name: spark.table(f"`{database}`.{name}"), stacked_lookups=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        lookup = name.removeprefix("d_")
-        if self._stacked_lookups and lookup in LOOKUPS:
-            return lookup_table(self.catalog(), lookup)
-        return self._open(name)
+        return self._table(name, self._open)
 
     def tables(self) -> dict[str, DataFrame]:
         """All twelve tables, parents first."""
@@ -97,11 +96,11 @@ class Warehouse:
             if attribute == PERSON:
                 rows = rows.join(self[STUDENTS].drop(*_AUDIT_COLUMNS), "id_alumno", how)
             elif attribute == LEVEL:
-                rows = rows.join(self[SEMESTERS].drop(*_AUDIT_COLUMNS), "id_semestre", how)
+                rows = rows.join(self._dimension(SEMESTERS).drop(*_AUDIT_COLUMNS), "id_semestre", how)
             elif attribute == HALF_YEAR:
                 rows = (rows.where(is_known(START)) if how == "inner" else rows).withColumn(HALF_YEAR, half_year(START))
             else:
-                labels = self[f"d_{attribute}"].withColumnRenamed("etiqueta", attribute)
+                labels = self._dimension(f"d_{attribute}").withColumnRenamed("etiqueta", attribute)
                 rows = rows.join(labels, f"id_{attribute}", how)
         return rows
 
@@ -115,6 +114,14 @@ class Warehouse:
         one_per_level = highest_per_group(levelled, [PERSON, LEVEL], "id_hecho")
         return self.with_attributes(one_per_level, *required, optional=optional)
 
+    def _dimension(self, name: str) -> DataFrame:
+        return self._table(name, self._open_for_join)
+
+    def _table(self, name: str, open_table: Callable[[str], DataFrame]) -> DataFrame:
+        lookup = name.removeprefix("d_")
+        is_stacked = self._stacked_lookups and lookup in LOOKUPS
+        return lookup_table(open_table(CATALOG), lookup) if is_stacked else open_table(name)
+
 
 def along_history() -> WindowSpec:
     """A student's rows of :meth:`Warehouse.histories` in level order."""

@@ -8,6 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from termwise import plain_sql
+from termwise.operators.joins import BROADCAST_BYTES_SETTING, BROADCAST_KEYS_SETTING
 from termwise.operators.skew import HOT_KEY_SETTING
 from termwise.registry import named_queries
 from tests.support import assert_same_table, run_sql, sample_folder, session_settings
@@ -17,6 +18,8 @@ STATED = sorted(filter(plain_sql.has_statement, QUERIES))
 
 LIKE_A_LARGE_RUN = {
     HOT_KEY_SETTING: 20,
+    BROADCAST_BYTES_SETTING: -1,
+    BROADCAST_KEYS_SETTING: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 5,

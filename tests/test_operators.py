@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from termwise.operators import frames, skew
+from termwise.operators import joins, skew
 from termwise.operators.components import connected_components
 from termwise.operators.distinct import count_entities
 from termwise.operators.imputation import fill_gaps
@@ -35,6 +35,11 @@ def test_gaps_take_the_nearest_earlier_value_else_the_nearest_later(spark, eithe
     assert column(fill_gaps(rows, "key", "fila", ["value"]), "value") == [expected(place) for place in range(400)]
 
 
+def test_a_large_key_is_found_at_the_default_threshold(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 100) AS key")
+    assert tuples(rows.where(skew.find_hot_keys(rows, "key")).distinct()) == [(-1,)]
+
+
 def test_keys_beyond_the_heaviest_take_the_ordinary_route(spark, configure, monkeypatch):
     configure(skew.HOT_KEY_SETTING, 1)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
@@ -47,11 +52,11 @@ def test_keys_beyond_the_heaviest_take_the_ordinary_route(spark, configure, monk
 
 
 @pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_keys_are_broadcast_only_if_they_are_few(spark, configure, monkeypatch, limit, join):
+def test_keys_are_broadcast_only_if_they_are_few(spark, configure, limit, join):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", limit)
+    configure(joins.BROADCAST_KEYS_SETTING, limit)
     rows = frame(spark, "fila int, key int", enumerate([1, 2, None, 1]))
-    kept = skew.restrict_to(rows, frame(spark, "key int", [(1,), (1,), (None,)]), ["key"])
+    kept = joins.restrict_to(rows, frame(spark, "key int", [(1,), (1,), (None,)]), ["key"])
     assert column(kept, "fila") == [0, 2, 3]
     assert join in plan_of(kept)
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from termwise.operators.joins import BROADCAST_BYTES_SETTING
 from termwise.operators.skew import HOT_KEY_SETTING
 from termwise.plans.cleaning.standardize import standardize
 from termwise.registry import named_queries
@@ -39,6 +40,14 @@ def test_a_hot_student_is_filled_in_ranges(spark, configure, rough_folder):
     assert re.search(r"hashpartitioning\(identificacion#\d+L, _range", plan)
 
 
+def test_dimensions_are_broadcast_only_while_they_are_small(plan, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    small = plan("master_view")
+    assert (small.count("BroadcastHashJoin"), shuffles(small)) == (9, 2)
+    configure(BROADCAST_BYTES_SETTING, 100)
+    assert "Broadcast" not in plan("master_view")
+
+
 def test_the_dropout_filter_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*Not\(EqualTo\(id_fecha_desercion,39991231\)\)", plan("top_programs_by_loss"))
 
