@@ -1,5 +1,6 @@
 """Linear and logistic models, fitted by MLlib and applied as plain column expressions."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from termwise.operators.frames import cached
 
+log = logging.getLogger(__name__)
+
 _COPIES = "_copies"
 
 
@@ -63,7 +66,12 @@ def _fit(rows: DataFrame, label: str, features: Sequence[str], family: str, ridg
         weights, observations = dict.fromkeys(features, 0.0), summary[_COPIES] or 0
         varying = [name for name in features if summary[name].varies]
         if varying and summary[label].varies:
-            fitted = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(numbers))
+            # MLlib's first guess grows more extreme with a row's weight, and diverges from there.
+            # Shares have the same optimum as counts and start every row near even odds.
+            shares = numbers.withColumn(_COPIES, F.col(_COPIES) / observations)
+            fitted = estimator.fit(VectorAssembler(inputCols=varying, outputCol="features").transform(shares))
+            if fitted.summary.numIterations == estimator.getMaxIter():
+                log.warning("The model of %s did not converge; a feature may separate the outcomes", label)
             intercept = fitted.intercept
             weights.update(zip(varying, map(float, fitted.coefficients)))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termwise import plain_sql
 from termwise.model import DEBT, FACTS, GRADE, GRADUATED, LOSS, PERSON
+from termwise.operators.regression import fit_logistic
 from termwise.plans.prediction import queries
 from termwise.plans.prediction.audit import audit_risks
 from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, expected_losses, risk_explanations
@@ -31,6 +32,16 @@ def as_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def most_likely_coefficients(rows: pd.DataFrame) -> dict[str, float]:
+    """Newton's method for the logistic model of ``dropped`` on all other columns."""
+    names = rows.columns.drop("dropped")
+    outcome, features, weights = rows.dropped.to_numpy(), rows[names].to_numpy(), np.zeros(len(names))
+    for _ in range(40):
+        risk = 1 / (1 + np.exp(-features @ weights))
+        weights += np.linalg.solve(features.T * (risk * (1 - risk)) @ features, features.T @ (outcome - risk))
+    return dict(zip(names, weights))
+
+
 def test_every_recent_enrollment_gets_a_risk(spark, folder):
     scored = queries.predict_dropout(spark, folder)
     expected = run_sql(f"SELECT id_hecho, dropped FROM {HISTORIES_SQL} WHERE year(start_day) >= 2023", folder)
@@ -87,15 +98,21 @@ def test_odds_ratios_are_the_maximum_likelihood_solution(spark, folder):
             WHERE semestre >= 1 AND {GRADE} > 0 AND {DEBT} IS NOT NULL AND edad >= 14 AND estrato SIMILAR TO '[1-6]'""",
         folder,
     ).to_pandas().astype(float)
-    outcome, features, weights = rows.pop("dropped").to_numpy(), rows.to_numpy(), np.zeros(6)
-    for _ in range(40):
-        risk = 1 / (1 + np.exp(-features @ weights))
-        weights += np.linalg.solve(features.T * (risk * (1 - risk)) @ features, features.T @ (outcome - risk))
     fitted = tuples(queries.dropout_odds_model(spark, folder))
-    assert {factor: ratio for factor, ratio, _ in fitted} == pytest.approx(dict(zip(rows, np.exp(weights))), rel=1e-8)
+    coefficients = {factor: np.log(ratio) for factor, ratio, _ in fitted}
+    assert coefficients == pytest.approx(most_likely_coefficients(rows), abs=1e-8)
     assert {observations for _, _, observations in fitted} == {len(rows)}
 
 
+def test_the_fit_converges_when_rows_repeat_many_thousand_times(spark):
+    cases = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS serial").selectExpr(
+        "serial % 5 AS grade", "serial % 7 + 20 AS age", "serial = 0 OR pmod(hash(serial), 40) < serial % 5 AS dropped"
+    )
+    model = fit_logistic(cases, "dropped", ["grade", "age"], discrete=True)
+    expected = most_likely_coefficients(as_pandas(cases).assign(intercept=1).astype(float))
+    assert {"intercept": model.intercept, **model.weights} == pytest.approx(expected, abs=1e-8)
+
+
 def test_models_cope_with_outcomes_that_a_feature_separates_perfectly(spark):
     def enrollment(serial: int) -> dict:
         poor, start = serial % 2 == 0, 20220201 if serial < 20 else 20230201
