@@ -19,9 +19,10 @@ from termwise.model import LOAD_TIERS, TABLES
 from termwise.operators.constraints import REJECTION_SCHEMA, rejections, screen
 from termwise.operators.frames import count_rows, run_together, union_all
 from termwise.operators.joins import broadcast_if_small
-from termwise.plans.cleaning.standardize import standardize, unidentified
+from termwise.plans.cleaning.standardize import AgeLimits, standardize, unidentified
 from termwise.plans.loading.ingest import ingest_extracts, ingest_workbooks
 from termwise.plans.loading.store import WarehouseStore
+from termwise.plans.modeling.money import LossAssumptions
 from termwise.plans.modeling.star import build_star
 from termwise.sources import storage
 from termwise.sources.datasets import read_history
@@ -42,7 +43,11 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class WarehouseBuild:
-    """One build of the warehouse from the workbooks or CSV extracts under ``source``."""
+    """One build of the warehouse from the workbooks or CSV extracts under ``source``.
+
+    ``numbered`` says that each file's name starts with its id. ``database`` and ``buckets`` are
+    passed on to the :class:`WarehouseStore`.
+    """
 
     spark: SparkSession
     source: str
@@ -52,6 +57,8 @@ class WarehouseBuild:
     numbered: bool = False
     database: str | None = None
     buckets: int | None = None
+    ages: AgeLimits = AgeLimits()
+    assumptions: LossAssumptions = LossAssumptions()
 
     @property
     def store(self) -> WarehouseStore:
@@ -90,13 +97,13 @@ class WarehouseBuild:
 
     def _standardize(self) -> Mapping[str, DataFrame]:
         raw = read_history(self.spark, self.output)
-        return {"enrollments": storage.write_table(standardize(raw), f"{self.output}/standardized")}
+        return {"enrollments": storage.write_table(standardize(raw, self.ages), f"{self.output}/standardized")}
 
     def _model(self) -> Mapping[str, DataFrame]:
         standardized = self.spark.read.parquet(f"{self.output}/standardized")
         writes = {
             name: partial(storage.write_table, rows, f"{self.output}/model/{name}")
-            for name, rows in build_star(standardized, self.run_date).tables().items()
+            for name, rows in build_star(standardized, self.run_date, self.assumptions).tables().items()
         }
         set_aside = f"{self.output}/quarantine/unidentified"
         writes["unidentified"] = partial(storage.write_table, unidentified(standardized), set_aside)
@@ -141,7 +148,7 @@ class WarehouseBuild:
         return f"{self.output}/quarantine/rows/tier={tier}"
 
     def _identity(self) -> dict[str, str]:
-        arguments = ("source", "run_date", "file_format", "numbered", "buckets")
+        arguments = ("source", "run_date", "file_format", "numbered", "buckets", "ages", "assumptions")
         return {name: str(getattr(self, name)) for name in arguments}
 
     def _read_progress(self) -> dict[str, RowCounts]:

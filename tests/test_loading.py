@@ -19,6 +19,7 @@ from termwise.plans.loading.database import publish_model, read_model
 from termwise.plans.loading.etl import STAGES, StageFailed, WarehouseBuild
 from termwise.plans.loading.ingest import ingest_extracts, workbooks_to_csv
 from termwise.plans.loading.inspection import loaded_facts, table_census
+from termwise.plans.loading.queries import append_pending_load
 from termwise.plans.loading.store import WarehouseStore
 from termwise.plans.reporting.queries import top_programs_by_loss
 from termwise.records import RAW_FIELDS
@@ -148,6 +149,11 @@ def test_a_copy_takes_stored_rows_as_they_are(spark, store):
     assert tuples(Warehouse.in_database(spark, store.database)[STUDENTS]) == tuples(original[STUDENTS])
 
 
+def test_a_warehouse_is_never_replaced_by_its_own_copy(spark, rough_folder):
+    with pytest.raises(ValueError, match="cannot replace"):
+        append_pending_load(spark, rough_folder, output=f"{rough_folder}/")
+
+
 @pytest.fixture
 def pending(spark, store):
     store.recreate()
@@ -253,8 +259,9 @@ def test_an_interrupted_build_resumes_without_redoing_or_repeating_anything(spar
 
 
 def test_a_build_stops_at_the_first_failed_stage(spark, extracts, tmp_path, monkeypatch):
-    monkeypatch.setattr(etl, "standardize", lambda raw: raw.select(F.raise_error("bad rule").cast("int").alias("fila")))
-    with pytest.raises(StageFailed, match="standardize"):
+    failing = F.raise_error("bad rule").cast("int").alias("fila")
+    monkeypatch.setattr(etl, "standardize", lambda raw, ages: raw.select(failing))
+    with pytest.raises(StageFailed, match="standardize.*bad rule"):
         WarehouseBuild(spark, extracts, str(tmp_path / "out"), RUN_DATE, "csv").run()
     assert list(json.loads((tmp_path / "out" / "progress.json").read_text())["finished"]) == ["convert"]
     assert not (tmp_path / "out" / "model").exists()

@@ -31,6 +31,13 @@ def test_csv_values_read_back_unchanged(spark, tmp_path_factory, values):
     assert [tuple(row.values()) for row in dicts(read_csv(spark, folder, schema), "fila")] == rows
 
 
+def test_csv_types_can_be_inferred_and_a_wrong_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"edad,promedio,ciudad\r\n20,3.5,Cali\r\n,4,\r\n")
+    assert tuples(read_csv(spark, str(tmp_path), infer_types=True)) == [(None, 4.0, None), (20, 3.5, "Cali")]
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "promedio double, edad int, ciudad string").collect()
+
+
 def test_cells_of_every_kind_become_text(spark, tmp_path):
     rich = "<r><t>Vi</t></r><r><t>lla</t></r><rPh><t>sound</t></rPh>"
     shared = ["<t> Ana </t>", rich, "<t>N/A</t>", "<t>a_x000D_b</t>"]
