@@ -57,7 +57,7 @@ def test_every_long_established_character_folds_as_unicode_says(spark):
     assert evaluate(spark, text.normalize_address("cell"), values) == [fold(value, True) for value in values]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.text(st.characters(max_codepoint=0x45F) | st.sampled_from(" \t\u00a0")), min_size=50, max_size=50))
 def test_text_folds_as_unicode_says(spark, values):
     assert evaluate(spark, text.normalize_text("cell"), values) == [fold(value) for value in values]

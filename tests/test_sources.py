@@ -22,7 +22,7 @@ AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r",
 AWKWARD += ["#x", "\x00", '"\x00', '\x00",', "\ufeffé🎓", "NULL"]
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.text(st.sampled_from('a ",\\\r\n\t#') | st.characters(codec="utf-8")), min_size=40, max_size=40))
 def test_csv_values_read_back_unchanged(spark, tmp_path_factory, values):
     rows = [(value, place, value) for place, value in enumerate(AWKWARD + values)]
