@@ -1,4 +1,4 @@
-"""Every query that runs on a data folder, by name."""
+"""Every enrollment query that runs on a data folder, by name."""
 
 from collections.abc import Callable
 from importlib import import_module
@@ -7,12 +7,13 @@ from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
-import termwise
+from termwise import plans, streaming
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all ``queries`` modules. Each takes ``(spark, data_dir)`` and perhaps options."""
-    names = (module.name for module in walk_packages(termwise.__path__, "termwise."))
+    packages = (plans, streaming)
+    names = (module.name for package in packages for module in walk_packages(package.__path__, f"{package.__name__}."))
     return {
         name: function
         for module in (import_module(name) for name in names if name.endswith(".queries"))
