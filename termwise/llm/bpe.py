@@ -7,7 +7,6 @@ and looks them up; it never merges. Word counts are all that is shuffled.
 """
 
 import base64
-import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, partial
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.batches import cut_bytes, list_array, text_slices, utf8_bytes
-from termwise.llm.corpus import id_and_text, let
+from termwise.llm.corpus import id_and_text, let, literal
 from termwise.operators.frames import use_all_cores
 from termwise.sources.storage import materialize
 
@@ -60,12 +59,12 @@ class Vocabulary:
     def pieces(self) -> Column:
         """A literal array of the binary pieces, indexed by token id."""
         by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        return _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+        return literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
 
     @cached_property
     def byte_tokens(self) -> Column:
         """A literal array of the token ids of the 256 bytes."""
-        return _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        return literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
     @cached_property
     def merge_ranks(self) -> Column:
@@ -80,7 +79,7 @@ class Vocabulary:
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
                 if left is not None and right is not None:
                     buckets[((left << 6) ^ right) & self.id_mask][left] = rank
-        return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
+        return literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -187,11 +186,6 @@ def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable[[Column], Column
     return let(vocabulary.merge_ranks, lambda ranks: body(_Merges(vocabulary, ranks).fold))
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant. It reaches the JVM as one string, which the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
-
-
 def _repeated_words(texts: DataFrame, limit: int) -> DataFrame:
     """The short words that occur more than once. If they exceed ``limit``, only the most frequent of them."""
     counts = texts.select("text").mapInArrow(_count_words, "word binary, uses bigint")

@@ -1,5 +1,6 @@
 """The corpus tables, and the column expressions that all operators share."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: body(bound))
 
 
+def literal(value: list | dict, kind: str) -> Column:
+    """A large or nested constant. It reaches the JVM as one string, which the optimizer folds into a literal."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each row as one struct ``doc``, so that no working column can clash with a column of the caller's."""
     return docs.select(F.struct("*").alias("doc"))
