@@ -1,13 +1,87 @@
 """Each corpus operator applied to a whole table of a data folder, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.llm import bpe
-from termwise.llm.corpus import read_corpus_table
+from termwise.llm import bpe, credentials, urls
+from termwise.llm.chunking import remove_repeated_passages
+from termwise.llm.corpus import id_and_text, in_fold, read_corpus_table
+from termwise.llm.jaccard import JaccardJoin
+from termwise.llm.language import train_language_model
+from termwise.llm.lexicon import Lexicon
+from termwise.llm.mixing import Mixture
+from termwise.llm.neighbours import NeighbourSearch
+from termwise.llm.toxicity import learn_lexicon, toxicity_score
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+TRAINING_MIX = Mixture(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+
+LISTED_URL_RULES = {
+    "com/": urls.ALLOW,
+    "example.com/en/": urls.BLOCK,
+    "www.example.com/en/": urls.ALLOW,
+    "net/es/": urls.BLOCK,
+    "net/fr/": urls.BLOCK,
+}
+
+# The fold of documents, and the number of folds, that each model never learns from, so that it can be judged on them.
+TOXICITY_HOLDOUT = (0, 5)
+LANGUAGE_HOLDOUT = (2, 4)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return NeighbourSearch(k=20).search(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the training mix takes from each document, with its source's size and target."""
+    return TRAINING_MIX.allocate(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of the strong kinds of secret, a digest of their spans, and all its spans."""
+    strong = [kind.name for kind in credentials.KINDS if kind.strong]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return credentials.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from learning."""
+    docs = id_and_text(read_corpus_table(spark, data_dir, "documents"))
+    score = toxicity_score("text", corpus_lexicon(spark, data_dir))
+    scored = docs.select("doc_id", in_fold("doc_id", *TOXICITY_HOLDOUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon that a data folder's labels teach, without those held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold("doc_id", *TOXICITY_HOLDOUT))
+    return learn_lexicon(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles and its group under a Jaccard similarity of 0.8 or more."""
+    return JaccardJoin().groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that a document with a lower id already has, and what was removed."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the bytes."""
@@ -18,3 +92,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, its confidence and family, and whether it was held out from learning."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", *LANGUAGE_HOLDOUT)
+    found = train_language_model(docs.where(~held_out)).identify("text")
+    identified = id_and_text(docs).select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.family")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of a listed rule, or else that of the rules mined from the listed verdicts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return urls.judge_urls(pages, LISTED_URL_RULES, urls.mine_rules(urls.apply_listed_rules(pages, LISTED_URL_RULES)))
