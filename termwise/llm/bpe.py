@@ -137,8 +137,14 @@ class _Merges:
                 .otherwise(self._merge_all(state))
             )
 
+        # A fold cannot stop early and copies its state at every step, so a finished long word skips steps in bulk.
+        def steps(state: Column, _: Column) -> Column:
+            turns = F.slice(state["ids"], 2, _LONG_WORD)
+            return F.when(state["best"] == _NO_MERGE, state).otherwise(F.aggregate(turns, state, step))
+
         start = let(F.transform(F.sequence(F.lit(1), F.length(word)), byte_token), self._ranked)
-        return let(start, lambda first: F.aggregate(first["ids"], first, step, lambda last: last["ids"]))
+        rounds = F.sequence(F.lit(1), F.length(word), F.lit(_LONG_WORD))
+        return F.aggregate(rounds, start, steps, lambda last: last["ids"])
 
     def _rank(self, left: Column, right: Column) -> Column:
         bucket = F.shiftleft(left, 6).bitwiseXOR(right).bitwiseAND(self.vocabulary.id_mask)
