@@ -143,8 +143,9 @@ def _count_terms(batches: Iterable[pa.RecordBatch], terms_of: Callable[[str], Co
 
 
 def _words_and_stems(folded: str) -> Counter:
+    """A stem is judged by the longer words that it starts. If it is a harmless word itself, that becomes an exception."""
     words = [word for word in folded.split() if len(word) <= _LONGEST_TERM]
-    return Counter(words + [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size])
+    return Counter(words + [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size])
 
 
 def _contexts(folded: str, matcher: Matcher) -> Counter:
