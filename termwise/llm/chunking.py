@@ -63,7 +63,8 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     """Where chunks start in the bytes of consecutive texts. Each text is cut as if it stood alone."""
     # Spaces between the texts keep both the hash and the search for its minima from reaching across.
     margin = max(radius, _WINDOW)
-    is_text = np.repeat(np.arange(2 * len(offsets) - 1) % 2 == 1, np.insert(np.diff(offsets), range(len(offsets)), margin))
+    stretches = np.insert(np.diff(offsets), range(len(offsets)), margin)
+    is_text = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
     spaced = np.full(len(is_text), ord(" "), np.uint8)
     spaced[is_text] = data
 

@@ -6,13 +6,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termwise.operators.frames import use_all_cores
+from termwise.operators.joins import stored_bytes
 from termwise.sources.datasets import table_path
 from termwise.sources.storage import require
 
 # ASCII white space, for use inside a character class. A word is a run of anything else.
 BLANKS = r"\x20\x09-\x0D"
 
+# Spark does not cut files into smaller splits than this by default.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder."""
@@ -24,9 +27,15 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to give every core a split. A large one passes without a shuffle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_bytes(rows) < cores * _LEAST_SPLIT_BYTES else rows
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and the :func:`whole_text`, in enough partitions to keep every core busy."""
-    return use_all_cores(docs.select(F.col("doc_id").cast("bigint"), "text")).withColumn("text", whole_text("text"))
+    return spread_if_small(docs).select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
 
 
 def in_fold(key: str, fold: int, folds: int) -> Column:

@@ -12,8 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termwise.llm.corpus import let, packed, unpacked, whole_text
-from termwise.operators.frames import use_all_cores
+from termwise.llm.corpus import let, packed, spread_if_small, unpacked, whole_text
 from termwise.sources.storage import materialize
 
 IDENTIFIER, SECRET, DIGEST, ENDPOINT, BORDER = "identifier", "secret", "digest", "endpoint", "border"
@@ -72,12 +71,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     A null or empty text has none. Each row is scanned on its own, whatever its id, and other
     columns are ignored.
     """
-    return _with_spans(use_all_cores(docs.select("doc_id", "text")), reach).select("doc.doc_id", "spans")
+    return _with_spans(spread_if_small(docs).select("doc_id", "text"), reach).select("doc.doc_id", "spans")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """Every row of ``docs`` with one ``mask`` for each run of overlapping spans. All else stays, null texts too."""
-    rows = _with_spans(use_all_cores(docs), reach)
+    rows = _with_spans(spread_if_small(docs), reach)
 
     def masked(characters: Column) -> Column:
         def stretch_before(span: Column, index: Column) -> Column:
@@ -99,14 +98,16 @@ def _with_spans(docs: DataFrame, reach: int) -> DataFrame:
     A text with neither a strong part nor a secret can have no span, and is neither stored nor shuffled.
     """
     rows = packed(docs)
-    is_suspect = reduce(or_, (F.col("doc.text").rlike(kind.pattern) for kind in KINDS if kind.strong or kind.role == SECRET))
+    telling = (kind for kind in KINDS if kind.strong or kind.role == SECRET)
+    is_suspect = reduce(or_, (F.col("doc.text").rlike(kind.pattern) for kind in telling))
     suspects = materialize(rows.where(is_suspect).withColumn("row", F.monotonically_increasing_id()), "suspects")
-    parts = materialize(_parts(use_all_cores(suspects.select("row", whole_text("doc.text").alias("text")))), "parts")
+    parts = materialize(_parts(spread_if_small(suspects).select("row", whole_text("doc.text").alias("text"))), "parts")
     reported = parts.where("strong").unionByName(_linked(parts, reach))
 
     in_order = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
     reported = reported.withColumn("covered", F.max("end").over(in_order))
-    found = reported.groupBy("row").agg(F.expr("sort_array(collect_list(struct(start, kind, `end`, covered))) AS found"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "covered")))
+    found = reported.groupBy("row").agg(listed.alias("found"))
     names = F.lit([kind.name for kind in KINDS])
     spans = F.transform("found", lambda span: F.struct(names[span["kind"]], span["start"], span["end"]))
     scanned = suspects.join(found, "row", "left").select("doc", spans.cast(_SPANS).alias("spans"), "found.covered")

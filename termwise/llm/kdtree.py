@@ -65,7 +65,8 @@ class PointIndex:
         self.points = points[self.order]
         self.squares = np.einsum("ij,ij->i", self.points, self.points)
         _, self.starts, self.sizes = np.unique(leaves[self.order], return_index=True, return_counts=True)
-        self.low, self.high = np.minimum.reduceat(self.points, self.starts), np.maximum.reduceat(self.points, self.starts)
+        self.low = np.minimum.reduceat(self.points, self.starts)
+        self.high = np.maximum.reduceat(self.points, self.starts)
 
     def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
         """Batches of point numbers by ascending distance, until the next one lies beyond squared distance ``reach()``.
@@ -80,7 +81,8 @@ class PointIndex:
             closed = closed[gaps[closed] <= reach()]
             rows, closed = ranges(self.starts[closed[:leaves]], self.sizes[closed[:leaves]]), closed[leaves:]
             waiting = np.append(waiting, rows)
-            distances = np.append(distances, self.squares[rows] - 2 * (self.points.take(rows, 0) @ point) + point @ point)
+            products = self.points.take(rows, 0) @ point
+            distances = np.append(distances, self.squares[rows] - 2 * products + point @ point)
             horizon = gaps[closed[0]] if len(closed) else np.inf
             ready = np.flatnonzero(distances <= min(horizon, reach()))
             ready = ready[np.argsort(distances[ready])]

@@ -151,7 +151,8 @@ def _sample_features(labelled: DataFrame, counts: Mapping[str, int], quota: int)
     thinned = drawn.where(F.col("draw") * _lookup(counts, "double") <= 1.5 * quota).dropDuplicates(["lang", "draw"])
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = thinned.withColumn("turn", turn).where(F.col("turn") <= quota)
-    spread = chosen.select("lang", "turn", whole_text("text").alias("text")).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    spread = chosen.select("lang", "turn", whole_text("text").alias("text")).repartition(cores)
     return spread.mapInArrow(_sparse_features, "lang string, turn int, places array<smallint>, amounts array<float>")
 
 
@@ -171,8 +172,8 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
         for size in range(_LONGEST_GRAM):
             grams = (grams + padded[size : size + len(rows)]) * np.uint32(0x9E3779B1)
             cells[size] = rows | grams >> (32 - _FEATURE_BITS)
-        counts = np.bincount(cells.ravel(), minlength=len(lengths) * _FEATURES).astype(np.float32).reshape(-1, _FEATURES)
-        yield np.sqrt(counts / (_LONGEST_GRAM * lengths[:, None]).astype(np.float32))
+        counts = np.bincount(cells.ravel(), minlength=len(lengths) * _FEATURES).reshape(-1, _FEATURES)
+        yield np.sqrt(np.divide(counts, _LONGEST_GRAM * lengths[:, None], dtype=np.float32))
 
 
 def _sparse_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from termwise.llm.corpus import BLANKS, packed, unpacked, whole_text
-from termwise.operators.frames import use_all_cores
+from termwise.llm.corpus import BLANKS, packed, spread_if_small, unpacked, whole_text
 from termwise.operators.joins import broadcast_if_small, join_null_safe
 from termwise.operators.numbering import number_rows, with_running_totals
 from termwise.sources.storage import materialize
@@ -67,7 +66,7 @@ class Mixture:
 
     def _shares(self, docs: DataFrame) -> DataFrame:
         """Every row with its source's whole ``epochs`` and its own ``extra`` words in the partial one."""
-        sized = use_all_cores(docs.select("doc_id", "source", "text")).select(
+        sized = spread_if_small(docs).select(
             "doc_id",
             "source",
             F.regexp_count(whole_text("text"), F.lit(f"[^{BLANKS}]+")).cast("bigint").alias("size"),
@@ -83,7 +82,8 @@ class Mixture:
                 "rest": F.expr("budget % greatest(source_size, 1)"),
             }
         )
-        shares = join_null_safe(_with_words_before(sized), broadcast_if_small(materialize(budgets, "budgets")), ["source"])
+        budgets = broadcast_if_small(materialize(budgets, "budgets"))
+        shares = join_null_safe(_with_words_before(sized), budgets, ["source"])
         return shares.withColumn("extra", F.expr("greatest(0, least(size, rest - before))"))
 
     def _targets(self, sources: DataFrame) -> DataFrame:

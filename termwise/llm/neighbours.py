@@ -154,11 +154,13 @@ def _search_shards(vectors: DataFrame, queries: DataFrame, space: _Space, shards
     residents = materialize(placed(vectors, as_queries=False), "index")
     at_home = materialize(placed(queries, as_queries=True), "queries")
     search = partial(_search_shard, space=space)
-    first = materialize(visit_shards(residents, at_home.withColumn("floor", F.lit(-math.inf)), "id", search, _FOUND), "near")
+    unbounded = at_home.withColumn("floor", F.lit(-math.inf))
+    first = materialize(visit_shards(residents, unbounded, "id", search, _FOUND), "near")
 
     floors = first.select(F.col("query_id").alias("id"), F.get("scores", space.k - 1).alias("floor"))
     bounded = at_home.join(floors, "id", "left").fillna(-math.inf, "floor")
-    routed = bounded.mapInArrow(partial(_route, space=space, shards=shards), f"{bounded.schema.toDDL()}, others array<bigint>")
+    route = partial(_route, space=space, shards=shards)
+    routed = bounded.mapInArrow(route, f"{bounded.schema.toDDL()}, others array<bigint>")
     visitors = routed.withColumn("shard", F.explode("others")).drop("others")
     return first.unionByName(visit_shards(residents, visitors, "id", search, _FOUND))
 
@@ -188,7 +190,9 @@ def _locate(batches: Iterable[pa.RecordBatch], space: _Space, top: KdTree) -> It
         yield pa.record_batch({"region": top.leaf_of(space.project(space.read(rows)))})
 
 
-def _place(batches: Iterable[pa.RecordBatch], space: _Space, shards: _Shards, as_queries: bool) -> Iterator[pa.RecordBatch]:
+def _place(
+    batches: Iterable[pa.RecordBatch], space: _Space, shards: _Shards, as_queries: bool
+) -> Iterator[pa.RecordBatch]:
     """Replace the salt in column ``shard`` by the shard."""
     for rows in batches:
         shard = shards.of(space.project(space.read(rows), as_queries), rows["shard"].to_numpy())

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from termwise.llm.batches import offsets_of, strings, text_slices
-from termwise.llm.corpus import id_and_text, whole_text
+from termwise.llm.corpus import id_and_text, spread_if_small, whole_text
 from termwise.llm.lexicon import Lexicon, Matcher, fold
 from termwise.llm.shingles import MIXER, shingle_sets
-from termwise.operators.frames import union_all, use_all_cores
+from termwise.operators.frames import union_all
 from termwise.operators.joins import broadcast_if_few
 from termwise.sources.storage import materialize
 
@@ -51,7 +51,7 @@ def toxicity_score(text: Column | str, lexicon: Lexicon) -> Column:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` scores under 0.5. Each row is judged on its own."""
-    return use_all_cores(docs).where(toxicity_score("text", lexicon) < 0.5)
+    return spread_if_small(docs).where(toxicity_score("text", lexicon) < 0.5)
 
 
 def learn_lexicon(
@@ -92,13 +92,14 @@ def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     )
     labelled = id_and_text(docs).join(broadcast_if_few(materialize(chosen, "marks")), "doc_id")
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    sketched = one_per_id.mapInArrow(_fold_and_sketch, "doc_id bigint, toxic boolean, text string, sketch array<bigint>")
-    sketched = materialize(sketched, "sample")
+    schema = "doc_id bigint, toxic boolean, text string, sketch array<bigint>"
+    sketched = materialize(one_per_id.mapInArrow(_fold_and_sketch, schema), "sample")
 
     hashes = sketched.select("doc_id", F.explode("sketch").alias("hash"))
     ranked = hashes.withColumn("turn", F.row_number().over(Window.partitionBy("hash").orderBy("doc_id")))
     firsts = ranked.groupBy("doc_id").agg(F.max("turn").alias("turn")).where("turn = 1").select("doc_id")
-    return use_all_cores(sketched).join(broadcast_if_few(materialize(firsts, "firsts")), "doc_id").select("toxic", "text")
+    firsts = broadcast_if_few(materialize(firsts, "firsts"))
+    return spread_if_small(sketched).join(firsts, "doc_id").select("toxic", "text")
 
 
 def _fold_and_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,8 @@ def _fold_and_sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _contrast(sample: DataFrame, terms_of: Callable[[str], Counter], toxic_share: float) -> DataFrame:
     """Per ``term``: its documents of each label, the ``ratio`` of its rates, and the log-likelihood ``evidence``."""
-    counted = sample.mapInArrow(partial(_count_terms, terms_of=terms_of), "term string, toxic boolean, docs bigint, uses double")
+    schema = "term string, toxic boolean, docs bigint, uses double"
+    counted = sample.mapInArrow(partial(_count_terms, terms_of=terms_of), schema)
     totals = counted.groupBy("term").agg(
         *(F.expr(f"sum(if(toxic, {name}, 0)) AS toxic_{name}") for name in ("docs", "uses")),
         *(F.expr(f"sum(if(toxic, 0, {name})) AS clean_{name}") for name in ("docs", "uses")),
@@ -124,7 +126,8 @@ def _contrast(sample: DataFrame, terms_of: Callable[[str], Counter], toxic_share
         return F.when(uses > 0, uses * F.log(uses / ((toxic + clean) * share))).otherwise(0.0)
 
     ratio = (toxic / toxic_share) / ((clean + 1) / (1 - toxic_share))
-    return totals.withColumns({"ratio": ratio, "evidence": surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)})
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    return totals.withColumns({"ratio": ratio, "evidence": evidence})
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch], terms_of: Callable[[str], Counter]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +146,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch], terms_of: Callable[[str], Co
 
 
 def _words_and_stems(folded: str) -> Counter:
-    """A stem is judged by the longer words that it starts. If it is a harmless word itself, that becomes an exception."""
+    """A stem is judged by the longer words that it starts. If it is harmless by itself, that becomes an exception."""
     words = [word for word in folded.split() if len(word) <= _LONGEST_TERM]
     return Counter(words + [f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) > size])
 

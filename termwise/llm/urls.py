@@ -5,6 +5,7 @@ URLs. Those with enough support and confidence become rules, which are matched t
 index from each rule's rarest token.
 """
 
+import math
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +20,7 @@ from termwise.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_LISTED = "array<struct<rule: string, host: string, path: string, verdict: string>>"
 _RULES = "tokens array<string>, confidence double, support double, anchor string"
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
@@ -31,16 +33,16 @@ def apply_listed_rules(pages: DataFrame, listed: Mapping[str, str]) -> DataFrame
     any, both columns are null. The host has A-Z lowered and keeps any port. A null URL, or one without
     ``://``, has an empty host and path. Rows are judged one by one, and other columns are ignored.
     """
-    entries = [
-        {"rule": rule, "host": "." + rule.partition("/")[0], "path": "".join(rule.partition("/")[1:]), "verdict": verdict}
-        for rule, verdict in listed.items()
-    ]
+    entries = []
+    for rule, verdict in listed.items():
+        host, slash, path = rule.partition("/")
+        entries.append({"rule": rule, "host": f".{host}", "path": slash + path, "verdict": verdict})
     entries.sort(key=lambda entry: (-len(entry["rule"]), -len(entry["host"])))
 
     def fits(entry: Column) -> Column:
         return F.concat(F.lit("."), "host").endswith(entry["host"]) & F.col("path").startswith(entry["path"])
 
-    fitting = F.filter(literal(entries, "array<struct<rule: string, host: string, path: string, verdict: string>>"), fits)
+    fitting = F.filter(literal(entries, _LISTED), fits)
     host = F.translate(_part(1), ascii_uppercase, ascii_lowercase)
     split = pages.select("page_id", "url", host.alias("host"), _part(2).alias("path"))
     return split.withColumn("best", F.get(fitting, 0)).select(*split.columns, "best.rule", "best.verdict")
@@ -62,26 +64,18 @@ def mine_rules(
     so a URL brings its ``basket_tokens`` most telling frequent tokens to the mining. Confidence and
     support are then counted on all tokens of all URLs.
     """
-    urls = labelled.dropna(subset=["url", "verdict"]).groupBy("url").agg(F.max(F.col("verdict") == BLOCK).alias("blocked"))
-    urls = materialize(urls.select(F.monotonically_increasing_id().alias("id"), "blocked", url_tokens().alias("has")), "urls")
+    verdicts = labelled.dropna(subset=["url", "verdict"]).groupBy("url")
+    urls = verdicts.agg(F.max(F.col("verdict") == BLOCK).alias("blocked"))
+    urls = materialize(urls.withColumns({"id": F.monotonically_increasing_id(), "has": url_tokens()}), "urls")
     total, blocked = urls.agg(F.count("*"), F.count_if("blocked")).first()
-    needed = max(min_support * total, min_urls)
+    needed = max(math.ceil(min_support * total), min_urls)
     if not needed <= blocked < total:
         return empty_frame(labelled.sparkSession, _RULES)
 
-    measures = [F.count_if("blocked").alias("hits"), F.avg(F.col("blocked").cast("double")).alias("confidence")]
-    uses = urls.select("id", "blocked", F.explode("has").alias("token"))
-    frequent = broadcast_if_small(materialize(uses.groupBy("token").agg(*measures).where(F.col("hits") >= needed), "tokens"))
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    baskets = uses.where("blocked").join(frequent, "token").groupBy("id").agg(F.slice(most_telling, 1, basket_tokens).alias("items"))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / blocked).fit(materialize(baskets, "baskets")).freqItemsets
-
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token")).join(frequent, "token")
-    rarest = F.min_by("token", F.struct(F.col("hits") / F.col("confidence"), "token"))
-    candidates = materialize(members.groupBy("tokens").agg(rarest.alias("anchor")), "itemsets")
-    measured = _matches(urls, candidates).groupBy("tokens", "anchor").agg(*measures)
-    strong = measured.where((F.col("hits") >= needed) & (F.col("confidence") >= min_confidence))
-    strong = materialize(strong.select("tokens", "confidence", (F.col("hits") / total).alias("support"), "anchor"), "strong")
+    itemsets = _frequent_itemsets(urls, blocked, needed, basket_tokens)
+    measured = _measured(_matches(urls, itemsets), ["tokens", "anchor"], needed)
+    strong = measured.where(F.col("confidence") >= min_confidence).withColumn("support", F.col("hits") / total)
+    strong = materialize(strong.select("tokens", "confidence", "support", "anchor"), "strong")
     padded = _matches(strong.selectExpr("tokens AS has"), strong).where("has != tokens").selectExpr("has AS tokens")
     return materialize(strong.join(padded, "tokens", "left_anti"), "rules")
 
@@ -95,7 +89,8 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     """
     pages = apply_listed_rules(pages, listed)
     open_urls = pages.where("rule IS NULL").select("url").distinct().withColumn("has", url_tokens())
-    merit = F.struct((-F.col("confidence")).alias("doubt"), -F.col("support"), F.array_join("tokens", " & ").alias("name"))
+    name = F.array_join("tokens", " & ").alias("name")
+    merit = F.struct((-F.col("confidence")).alias("doubt"), -F.col("support"), name)
     caught = materialize(_matches(open_urls, mined).groupBy("url").agg(F.min(merit).alias("best")), "caught")
     return pages.join(broadcast_if_small(caught), "url", "left").select(
         "page_id",
@@ -122,6 +117,26 @@ def _part(group: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _PARTS, group), F.lit(""))
 
 
+def _measured(rows: DataFrame, keys: list[str], needed: int) -> DataFrame:
+    """The groups with at least ``needed`` blocked URLs: that number as ``hits``, and their share as ``confidence``."""
+    measures = F.count_if("blocked").alias("hits"), F.avg(F.col("blocked").cast("double")).alias("confidence")
+    return rows.groupBy(keys).agg(*measures).where(F.col("hits") >= needed)
+
+
+def _frequent_itemsets(urls: DataFrame, blocked: int, needed: int, basket_tokens: int) -> DataFrame:
+    """The sets of ``tokens`` in at least ``needed`` of the ``blocked`` URLs, each with its rarest as ``anchor``."""
+    uses = urls.select("id", "blocked", F.explode("has").alias("token"))
+    frequent = broadcast_if_small(materialize(_measured(uses, ["token"], needed), "tokens"))
+    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
+    items = F.slice(most_telling, 1, basket_tokens).alias("items")
+    baskets = materialize(uses.where("blocked").join(frequent, "token").groupBy("id").agg(items), "baskets")
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / blocked).fit(baskets).freqItemsets
+
+    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    rarest = F.min_by("token", F.struct(F.col("hits") / F.col("confidence"), "token")).alias("anchor")
+    return materialize(members.join(frequent, "token").groupBy("tokens").agg(rarest), "itemsets")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose ``tokens`` it ``has``. Only the rules filed under one of its tokens are tried."""
     probes = rows.withColumn("anchor", F.explode("has"))

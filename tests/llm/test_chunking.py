@@ -28,7 +28,8 @@ def brute_force(rows):
     for doc_id, text in rows:
         runs = groupby(rolled_chunks(text), key=lambda chunk: owners.setdefault(chunk, doc_id) != doc_id)
         joined = [(repeated, b"".join(chunks)) for repeated, chunks in runs]
-        kept.append((doc_id, b"".join(run for repeated, run in joined if not repeated or len(run) < MIN_BYTES).decode()))
+        left = b"".join(run for repeated, run in joined if not repeated or len(run) < MIN_BYTES)
+        kept.append((doc_id, left.decode()))
     return kept
 
 
@@ -51,17 +52,19 @@ def test_query_matches_brute_force(spark):
 
 
 def test_passages_of_fifty_words_are_caught_at_any_shift_and_nothing_else_goes(spark):
-    rows = [(number, f"{prose(-number - 1, number % 37)} {prose(number % 300 + 1000, 51)} #{number}") for number in range(600)]
-    for (doc_id, text), (_, left, removed, spans) in zip(rows, tuples(remove_repeated_passages(documents(spark, rows)))):
+    rows = [(at, f"{prose(-at - 1, at % 37)} {prose(at % 300 + 1000, 51)} #{at}") for at in range(600)]
+    found = tuples(remove_repeated_passages(documents(spark, rows)))
+    for (doc_id, text), (_, left, removed, spans) in zip(rows, found, strict=True):
         assert len(spans) == (doc_id >= 300) and len(left) == len(text) - removed
         assert all(text[span.start : span.end] in rows[doc_id - 300][1] for span in spans)
 
 
 def test_odd_rows(spark):
     long, short = prose(3, 100_000), prose(4, 60)
-    rows = [(None, short), (1, None), (2, ""), (3, long), (3, long), (4, long), (4, long), (4, short), (5, "hi"), (6, "hi")]
+    brief = [(5, "hi"), (6, "hi")]
+    rows = [(None, short), (1, None), (2, ""), (3, long), (3, long), (4, long), (4, long), (4, short), *brief]
     found = tuples(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
-    assert found == [(None, ""), (1, ""), (2, ""), (3, long), (3, long), (4, ""), (4, ""), (4, short), (5, "hi"), (6, "hi")]
+    assert found == [(None, ""), (1, ""), (2, ""), (3, long), (3, long), (4, ""), (4, ""), (4, short), *brief]
 
 
 def test_empty_table(spark):

@@ -16,17 +16,19 @@ def plain_fingerprint(text):
 
 
 def test_fingerprints_are_the_polynomial_of_the_whole_text(spark):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "\0"), (4, "\U0010ffff" * 5000), (5, prose(0, 100_000)), *[(6, "é")] * 2]
+    texts = [None, "", "\0", "\U0010ffff" * 5000, prose(0, 100_000)]
+    rows = [(None, "no id"), *enumerate(texts), *[(6, "é")] * 2]
     found = documents(spark, rows).select("doc_id", fingerprint("text"))
     assert tuples(found) == [(doc_id, plain_fingerprint(text or "")) for doc_id, text in rows]
 
 
 def test_span_equality_and_extensions_match_direct_comparison(spark):
     chance = random.Random(0)
-    rows = [
-        (number, *("".join(chance.choices("aaaaaa😀", k=chance.randint(0, 30))) for _ in "ab"), *chance.choices(range(-1, 12), k=3))
-        for number in range(2000)
-    ]
+
+    def text():
+        return "".join(chance.choices("aaaaaa😀", k=chance.randint(0, 30)))
+
+    rows = [(number, text(), text(), *chance.choices(range(-1, 12), k=3)) for number in range(2000)]
     table = frame(spark, "id int, a string, b string, i int, j int, n int", [*rows, (2000, "a", "a", None, 0, 1)])
     spans = ("a", F.col("i"), "b", F.col("j"))
 
@@ -40,7 +42,8 @@ def test_span_equality_and_extensions_match_direct_comparison(spark):
 
 def test_likeness_is_the_share_of_common_prefix_and_suffix(spark):
     pairs = [("abcdef", "abXdef"), ("aaaa", "aa"), ("same", "same"), (None, ""), ("", "x"), ("ab", "ba")]
-    table = with_clashing_columns(frame(spark, "id int, one string, other string", [(at, *pair) for at, pair in enumerate(pairs)]))
+    rows = [(at, *pair) for at, pair in enumerate(pairs)]
+    table = with_clashing_columns(frame(spark, "id int, one string, other string", rows))
     found = table.select("id", F.inline(compare("one", "other")["others"])).drop("fingerprint")
     assert [row[1:] for row in tuples(found)] == [(2, 3, 5 / 6), (2, 0, 0.5), (4, 0, 1), (0, 0, 1), (0, 0, 0), (0, 0, 0)]
 

@@ -27,7 +27,8 @@ def identified(spark, model, rows):
 
 def test_family_comes_first_and_duels_part_close_relatives(spark):
     rows = [(lang, sentence(lang, seed)) for lang in ALPHABETS for seed in range(60)]
-    model = train_language_model(labelled(spark, [*rows, *rows[:5], (None, "x"), ("fr", None), ("fr", "12")]), sample_rows=280)
+    rows += [*rows[:5], (None, "x"), ("fr", None), ("fr", "12")]
+    model = train_language_model(labelled(spark, rows), sample_rows=280)
     assert model.hierarchy.families == {"germanic": ["de", "nl"], "romance": ["es", "it", "pt"], "xx": ["xx"]}
     assert model.weights.shape[1] == 3 + 1 + 3
 

@@ -12,7 +12,8 @@ from tests.support import frame, plan_of, read_rows, sample_folder, tuples
 
 def sourced(spark, rows):
     with_lengths = [(*row, row[2] and len(row[2]) or 0) for row in rows]
-    return with_clashing_columns(frame(spark, "doc_id bigint, source string, text string, n_chars bigint", with_lengths))
+    schema = "doc_id bigint, source string, text string, n_chars bigint"
+    return with_clashing_columns(frame(spark, schema, with_lengths))
 
 
 def size_of(text):
@@ -58,7 +59,8 @@ ODD_ROWS = [
 def test_query_meets_every_target_to_the_word_without_python(spark):
     folder = sample_folder("sf0.01")
     allocation = queries.source_mix(spark, folder)
-    check_allocation(allocation, [(row["doc_id"], row["source"], row["text"]) for row in read_rows(folder, "documents", "doc_id")])
+    rows = read_rows(folder, "documents", "doc_id")
+    check_allocation(allocation, [(row["doc_id"], row["source"], row["text"]) for row in rows])
     assert "Python" not in plan_of(allocation) and "SinglePartition" not in plan_of(allocation)
 
 

@@ -56,7 +56,8 @@ def test_query_reaches_the_recall_target(spark):
 
 def test_many_shards_unequal_lengths_and_a_third_of_copies(spark):
     chance = np.random.default_rng(1)
-    vectors = chance.standard_normal((30, 40))[chance.integers(30, size=3000)] + 0.3 * chance.standard_normal((3000, 40))
+    centres = chance.standard_normal((30, 40))
+    vectors = centres[chance.integers(30, size=3000)] + 0.3 * chance.standard_normal((3000, 40))
     vectors *= chance.uniform(0.5, 2, (3000, 1))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
@@ -66,7 +67,7 @@ def test_many_shards_unequal_lengths_and_a_third_of_copies(spark):
 
 
 def test_odd_vectors_ties_and_repeated_rows(spark):
-    unusable = [(10, None), (11, [0, 0]), (12, [1, None]), (13, [math.nan, 1]), (14, [math.inf, 1]), (15, []), (None, [9, 9])]
+    unusable = [*enumerate([None, [0, 0], [1, None], [math.nan, 1], [math.inf, 1], []], 10), (None, [9, 9])]
     table = embeddings(spark, [(0, [1, 1]), (3, [2, 0]), (2, [2]), (2, [2]), (1, [-1, 0]), *unusable])
     found = NeighbourSearch().search(table, table.where("vec_id = 0 OR vec_id >= 10"))
     assert tuples(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]

@@ -21,8 +21,9 @@ def staged(spark, docs, folder):
 
 def test_every_stage_takes_effect_on_odd_rows(spark):
     # The insults and the token are made up for the test.
-    texts = [None, "", prose(1, 50_000), prose(1, 49_000), "you stupid idiot, you pathetic loser", "token=abcdefghijklmnop ends"]
-    rows = [*({"doc_id": number, "text": text} for number, text in enumerate(texts)), *[{"text": "twice", "source": "b"}] * 2]
+    toxic, secret = "you stupid idiot, you pathetic loser", "token=abcdefghijklmnop ends"
+    texts = [None, "", prose(1, 50_000), prose(1, 49_000), toxic, secret]
+    rows = [{"doc_id": at, "text": text} for at, text in enumerate(texts)] + [{"text": "twice", "source": "b"}] * 2
     docs = with_clashing_columns(frame(spark, SCHEMA, rows))
     *kept, tokens = staged(spark, docs, sample_folder("sf0.01")).values()
 

@@ -41,7 +41,7 @@ def test_scores_follow_density_over_the_whole_text(spark):
 
 
 def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied_text(spark):
-    toxic = [f"{prose(number, 30)} grobnak {prose(-number, 9)} zilth{'abcdefgh'[number % 8]}" for number in range(1, 101)]
+    toxic = [f"{prose(at, 30)} grobnak {prose(-at, 9)} zilth{'abcdefgh'[at % 8]}" for at in range(1, 101)]
     toxic += [f"{toxic[0]} {prose(number, 1)}" for number in range(100)]
     clean = [prose(number, 40) + " lake grobnak" * (number % 100 == 0) for number in range(200, 1000)]
     docs = documents(spark, [*enumerate(toxic + clean), (None, "no id"), (1000, None)])
@@ -51,7 +51,9 @@ def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
     assert drop_toxic(docs, lexicon).count() == len(clean) + 2
 
 
-@pytest.mark.parametrize("rows, labels", [([], []), ([(1, "text")], [(1, 1)]), ([(1, "a"), (2, "b")], [(1, 1), (2, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], []), ([(1, "text")], [(1, 1)]), ([(1, "a"), (2, "b")], [(1, 1), (2, 0)])]
+)
 def test_nothing_to_learn_from(spark, rows, labels):
     docs = documents(spark, rows)
     assert drop_toxic(docs, learn_lexicon(docs, marks(spark, labels))).count() == len(rows)

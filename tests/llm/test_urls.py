@@ -48,7 +48,8 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
     wanted = {subset for subset in strong if not any(other < subset for other in strong)}
 
     rows = [(address[path], "block" if is_bad[path] else "allow") for path in paths]
-    mined = urls.mine_rules(labelled(spark, [*rows, *rows[:9] * 99, (None, "block")]), min_support=0.02, min_confidence=0.92)
+    rows += [*rows[:9] * 99, (None, "block")]
+    mined = urls.mine_rules(labelled(spark, rows), min_support=0.02, min_confidence=0.92)
     assert {frozenset(token.removeprefix("path:") for token in row.tokens) for row in mined.collect()} == wanted
     assert {"win", "cash"} in wanted
 
@@ -59,7 +60,8 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
 
 def test_long_common_paths_do_not_blow_up_the_mining(spark):
     long = "http://spam.test/" + "/".join(f"w{number}" for number in range(200))
-    mined = urls.mine_rules(labelled(spark, [*((f"{long}/{number}", "block") for number in range(9)), ("http://a.test", "allow")]))
+    rows = [*((f"{long}/{number}", "block") for number in range(9)), ("http://a.test", "allow")]
+    mined = urls.mine_rules(labelled(spark, rows))
     judged = urls.judge_urls(pages(spark, [(None, None), (1, long * 50), (1, long * 50), (2, "")]), {}, mined)
     assert tuples(judged, "page_id", "verdict") == [(None, "allow"), (1, "block"), (1, "block"), (2, "allow")]
 
