@@ -1,5 +1,7 @@
 """Money, percentages and target statuses."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ MONEY_TOTAL = "decimal(38,2)"
 ON_TARGET = "CUMPLE"
 ALERT = "ALERTA"
 
+# As a double, e to this power is infinite and e to its negative is 0.
+_EXPONENT_RANGE = 746
+
+# So many powers of the growth are constants of the plan; later ones are computed as they are needed.
+_TABULATED_POWERS = 128
+
 
 def round_cents(amount: Column) -> Column:
     """Round a double to cents, half to even on the amount in cents."""
@@ -18,20 +26,20 @@ def money_total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
-def future_tuition(tuition: str, terms: str, growth: float, longest: int) -> Column:
+def future_tuition(tuition: str, terms: str, growth: float) -> Column:
     """Sum of ``tuition * (1 + growth) ** i`` for i from 1 to ``terms``; both are SQL expressions.
 
-    Up to ``longest`` terms are added one by one. Typical tuitions often land on half a cent, where
-    the closed form of the series would round the other way; it only serves freak longer horizons.
+    Growing terms are added one by one, however many they are: typical tuitions often land on half a
+    cent, where the closed form of the series would round the other way. The sum stops early only once
+    the power has become infinite or 0, when no further term can change it.
     """
+    if not growth:
+        return F.expr(f"if({terms} < 1, 0D, {tuition} * {terms})")
     factor = 1.0 + growth
-    stepwise = " + ".join(f"if({terms} >= {i}, {tuition} * {factor**i!r}D, 0D)" for i in range(1, longest + 1))
-    series = f"{factor!r}D * (pow({factor!r}D, {terms}) - 1) / {factor - 1!r}D" if growth else terms
-    return F.expr(f"""
-        CASE WHEN {terms} < 1 OR {tuition} = 0 THEN 0D
-             WHEN {terms} <= {longest} THEN {stepwise}
-             ELSE {tuition} * {series} END
-    """)
+    last_term = f"least({terms}, {math.ceil(_EXPONENT_RANGE / abs(math.log(factor)))})"
+    tabulated = ", ".join(f"{factor**term!r}D" for term in range(_TABULATED_POWERS))
+    add_term = f"(total, term) -> total + {tuition} * coalesce(get(array({tabulated}), term), pow({factor!r}D, term))"
+    return F.expr(f"if({terms} < 1 OR {tuition} = 0, 0D, aggregate(sequence(1, int({last_term})), 0D, {add_term}))")
 
 
 def percent(part: str, whole: str) -> Column:

@@ -40,5 +40,5 @@ def check_model_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_money_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored losses and debts that are missing or disagree with the rules behind them."""
+    """Stored losses and debts that are missing, disagree with the rules behind them, or cannot be judged."""
     return misstated_measures(Warehouse.read(spark, data_dir))

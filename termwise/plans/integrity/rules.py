@@ -10,6 +10,7 @@ from termwise.model import DEBT, LOSS, PERSON, STUDENTS
 from termwise.operators.frames import stack, union_all
 from termwise.plans.modeling.money import LossAssumptions
 from termwise.records import LEVEL, UNKNOWN_NUMBER
+from termwise.sources.storage import materialize
 from termwise.warehouse import DROPOUT_DATE, DROPPED, END, START, Warehouse, along_history
 
 
@@ -18,23 +19,33 @@ def broken_rules(warehouse: Warehouse) -> DataFrame:
     return union_all([_version_rules(warehouse), _student_rules(warehouse), _fact_rules(warehouse)])
 
 
-def misstated_measures(
-    warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions(), tolerance: float = 1.0
-) -> DataFrame:
-    """History facts whose stored loss or debt is missing or is not what the model's rules give.
+def misstated_measures(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
+    """Every stored loss or debt that is not, to the cent, what the model's rules give, with its ``problem``.
 
-    The loss is projected anew from the level and tuition. A debt must be either 0 or the previous
-    balance plus this tuition; it is judged only where the previous level is there to tell.
+    The loss is projected anew from the level and tuition. A debt must be 0, or else this tuition plus
+    the balance brought forward: that of the student's nearest lower level, or 0 if there is none.
+    ``problem`` is ``missing`` or ``misstated``, or says why the amount cannot be judged: ``no_semester``,
+    ``no_student`` or ``no_earlier_balance``.
     """
-    previous = F.lag(F.struct(LEVEL, DEBT)).over(along_history())
-    facts = warehouse.histories().withColumns({"previous": previous, "tuition": F.col("valor").cast("double")})
-    owed = f"CASE WHEN {DEBT} = 0 THEN 0 WHEN previous.{LEVEL} = {LEVEL} - 1 THEN previous.{DEBT} + valor END"
-    measures = facts.withColumn("projected", assumptions.loss("tuition", DROPPED)).selectExpr(
-        "id_hecho",
-        PERSON,
-        f"stack(2, 'loss', {LOSS}, projected, 'debt', {DEBT}, double({owed})) AS (measure, stored, expected)",
+    facts = warehouse.facts(optional=[PERSON, LEVEL]).withColumn("tuition", F.col("valor").cast("double"))
+    projected = F.when(~F.col(DROPPED) | F.isnotnull(LEVEL), assumptions.loss("tuition", DROPPED))
+    facts = materialize(facts.select("id_hecho", PERSON, LEVEL, "valor", LOSS, DEBT, projected.alias("loss")), "facts")
+    balances = facts.dropna(subset=[PERSON, LEVEL]).groupBy(PERSON, LEVEL).agg(F.max_by(DEBT, "id_hecho").alias(DEBT))
+    forward = balances.select(PERSON, LEVEL, F.lag(DEBT, default=0).over(along_history()).alias("forward"))
+
+    owed = f"double(if({DEBT} = 0, 0, forward + valor))"
+    measures = facts.join(materialize(forward, "balances"), [PERSON, LEVEL], "left").selectExpr(
+        "*", f"stack(2, 'loss', {LOSS}, loss, 'debt', {DEBT}, {owed}) AS (measure, stored, expected)"
     )
-    return measures.where(f"stored IS NULL OR abs(stored - expected) > {tolerance}")
+    problem = f"""
+        CASE WHEN stored IS NULL THEN 'missing'
+             WHEN expected IS NOT NULL THEN if(abs(stored - expected) < 0.005, NULL, 'misstated')
+             WHEN {LEVEL} IS NULL THEN 'no_semester'
+             WHEN {PERSON} IS NULL THEN 'no_student'
+             ELSE 'no_earlier_balance' END AS problem
+    """
+    judged = measures.selectExpr("id_hecho", PERSON, "measure", "stored", "expected", problem)
+    return judged.where("problem IS NOT NULL")
 
 
 def _version_rules(warehouse: Warehouse) -> DataFrame:

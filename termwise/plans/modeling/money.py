@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termwise.functions.measures import future_tuition, percent, round_cents
 from termwise.model import DEBT, LOSS
-from termwise.records import LEVEL, NO_DATE, ROW, STUDENT, UNKNOWN_NUMBER
+from termwise.records import LEVEL, NO_DATE, ROW, STUDENT
 
 _DROPPED_OUT = f"fecha_desercion != DATE '{NO_DATE}'"
 
@@ -26,8 +26,7 @@ class LossAssumptions:
 
     def loss(self, tuition: str, dropped: str) -> Column:
         """What those terms would have brought in, rounded to cents."""
-        longest = self.program_terms - UNKNOWN_NUMBER
-        return round_cents(future_tuition(tuition, self.remaining_terms(dropped), self.growth_pct / 100, longest))
+        return round_cents(future_tuition(tuition, self.remaining_terms(dropped), self.growth_pct / 100))
 
 
 def with_projected_loss(enrollments: DataFrame, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
@@ -82,8 +81,7 @@ def loss_by_scenario(
         .withColumn("program_terms", F.explode(F.lit(list(lengths))))
         .withColumn("remaining", F.expr(f"bigint(program_terms) - {LEVEL}"))
     )
-    longest = max(lengths) - UNKNOWN_NUMBER
-    losses = {pct: future_tuition("tuition", "remaining", pct / 100, longest) for pct in growths_pct}
+    losses = {pct: future_tuition("tuition", "remaining", pct / 100) for pct in growths_pct}
     scenarios = [F.struct(F.lit(pct).alias("growth_pct"), loss.alias("loss")) for pct, loss in losses.items()]
     return (
         totals.select("*", F.inline(F.array(*scenarios)))
@@ -93,18 +91,27 @@ def loss_by_scenario(
 
 
 def program_kpis(enrollments: DataFrame, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
-    """Dropout rate, projected loss and outstanding debt per program, without building a warehouse.
+    """Dropout rate, projected loss and outstanding debt per program, without building a warehouse."""
+    return program_totals(student_totals(enrollments, assumptions))
+
+
+def student_totals(enrollments: DataFrame, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
+    """Each student's enrollments, dropout, loss and outstanding debt in each of their programs.
 
     A student's outstanding debt is their last balance, and it counts under their last program.
     """
     is_last = F.lead(ROW).over(Window.partitionBy(STUDENT).orderBy(LEVEL, ROW)).isNull()
     measured = with_projected_loss(with_running_debt(enrollments.withColumn("is_last", is_last)), assumptions)
-    students = measured.groupBy(STUDENT, "carrera").agg(
+    return measured.groupBy(STUDENT, "carrera").agg(
         F.expr("count(*) AS enrollments"),
         F.expr(f"max({_DROPPED_OUT}) AS dropped"),
         F.expr(f"sum({LOSS}) AS loss"),
         F.expr(f"sum(if(is_last, {DEBT}, 0D)) AS debt"),
     )
+
+
+def program_totals(students: DataFrame) -> DataFrame:
+    """The KPIs of each program from its :func:`student_totals`."""
     programs = students.groupBy("carrera").agg(
         F.expr("sum(enrollments) AS enrollments"),
         F.expr("count(*) AS students"),

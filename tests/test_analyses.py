@@ -106,4 +106,29 @@ def test_losses_are_summed_per_student_and_ties_go_by_number(spark):
 
 def test_a_balance_that_does_not_follow_from_the_last_is_misstated(spark):
     facts = student("a", *({DEBT: debt, LOSS: 0} for debt in (100, 200, 100, 0)))
-    assert tuples(misstated_measures(small_warehouse(spark, *facts))) == [(3, "a", "debt", 100, 300)]
+    assert tuples(misstated_measures(small_warehouse(spark, *facts))) == [(3, "a", "debt", 100, 300, "misstated")]
+
+
+def test_every_fact_is_reconciled_to_the_cent_or_listed_with_the_reason_why_not(spark):
+    facts = [
+        {"student": "first", DEBT: 999_999},
+        *student("skips", {DEBT: 100}, {"level": 3, DEBT: 200}, {"level": 6, DEBT: 777_777}),
+        {"student": "unknown level", "level": -1, "dropped": True, LOSS: 5, DEBT: 100},
+        *student("repeated", {LOSS: 7}, {"level": 1}),
+        {"student": "close", "level": 9, "dropped": True, LOSS: 105.01},
+        {"id_alumno": None, DEBT: 100},
+        {"student": "levelless", "id_semestre": None, "dropped": True},
+        *student("gap", {DEBT: None}, {DEBT: 100}),
+    ]
+    warehouse = small_warehouse(spark, *({DEBT: 0, LOSS: 0} | fact for fact in facts))
+    assert tuples(misstated_measures(warehouse), "id_hecho", "measure", "expected", "problem") == [
+        (1, "debt", 100, "misstated"),
+        (4, "debt", 300, "misstated"),
+        (5, "loss", 1491.71, "misstated"),
+        (6, "loss", 0, "misstated"),
+        (8, "loss", 105, "misstated"),
+        (9, "debt", None, "no_student"),
+        (10, "loss", None, "no_semester"),
+        (11, "debt", 100, "missing"),
+        (12, "debt", None, "no_earlier_balance"),
+    ]

@@ -3,6 +3,7 @@
 import unicodedata
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -114,8 +115,14 @@ def test_percentages_are_rounded_half_up_on_the_exact_ratio(spark):
     check(spark, measures.rounded_percent("cell", "20000", 2), {201: Decimal("1.01")}, "bigint")
 
 
-@pytest.mark.parametrize("growth", [0, 0.05])
-def test_long_horizons_agree_with_adding_term_by_term(spark, growth):
-    expected = [sum(100 * (1 + growth) ** term for term in range(1, terms + 1)) for terms in range(-1, 9)]
-    series = measures.future_tuition("100D", "cell", growth, longest=4)
-    assert evaluate(spark, series, range(-1, 9), "int") == pytest.approx(expected)
+@pytest.mark.parametrize("growth", [0, 0.05, -0.05])
+def test_every_horizon_is_added_term_by_term(spark, growth):
+    sums = list(accumulate((4_925_000 * (1 + growth) ** term for term in range(1, 101)), initial=0))
+    series = measures.future_tuition("4925000D", "cell", growth)
+    assert evaluate(spark, series, range(-1, 101), "int") == [0, *sums]
+
+
+def test_an_absurd_horizon_does_not_stall(spark):
+    series = [measures.future_tuition("1D", "cell", growth) for growth in (0.05, 0, -0.5)]
+    totals = [evaluate(spark, one, [2**40], "bigint") for one in series]
+    assert totals == [[float("inf")], [2**40], [1]]
