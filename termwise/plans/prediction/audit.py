@@ -10,17 +10,20 @@ from termwise.model import PERSON
 from termwise.operators.frames import stack
 from termwise.warehouse import DROPPED, HALF_YEAR, Warehouse
 
-# Risks that agree to four decimals count as tied.
-_RISK_STEPS = 10_000
+RISK_STEPS = 10_000
 
 
 def audit_risks(
-    warehouse: Warehouse, risks: DataFrame, attributes: Sequence[str] = ("genero", "estrato", "jornada")
+    warehouse: Warehouse,
+    risks: DataFrame,
+    attributes: Sequence[str] = ("genero", "estrato", "jornada"),
+    steps: int = RISK_STEPS,
 ) -> DataFrame:
     """Compare ``risks`` (id_hecho, risk) with what happened: overall, per term, and per label of each attribute.
 
     ``mean_risk`` should match ``dropout_share``. ``auc`` is the chance that a dropout had a higher
     risk than a student who stayed; it is read from a histogram of risks, so no group is sorted.
+    The histogram has ``steps`` equal steps from 0 to 1, and risks within one step count as tied.
     """
     groups = {"all": F.lit("all"), "term": term_code(HALF_YEAR).cast("string")}
     groups |= {name: F.col(name) for name in attributes}
@@ -28,7 +31,7 @@ def audit_risks(
         warehouse.facts(HALF_YEAR, PERSON, optional=attributes)
         .join(risks.select("id_hecho", "risk"), "id_hecho")
         .select(stack(groups, "breakdown", "label"), DROPPED, "risk")
-        .groupBy("breakdown", "label", F.expr(f"floor(risk * {_RISK_STEPS}) AS step"))
+        .groupBy("breakdown", "label", F.expr(f"floor(risk * {steps}) AS step"))
         .agg(
             F.expr(f"count_if({DROPPED}) AS dropouts"),
             F.expr(f"count_if(NOT {DROPPED}) AS stayers"),

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.dates import term_code
 from termwise.functions.measures import MONEY_TOTAL, percent
 from termwise.model import DEBT, GRADE, PERSON
 from termwise.operators.dedup import first_per_group
@@ -49,19 +50,21 @@ def dropout_risks(warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> DataFr
     return openings.where(~earlier).select("id_hecho", PERSON, DROPPED, model.probability().alias("risk"))
 
 
-def risk_explanations(warehouse: Warehouse, reasons: int = 3) -> DataFrame:
-    """For each student still enrolled in the latest term, the circumstances that move their risk the most.
+def risk_explanations(warehouse: Warehouse, reasons: int = 3, term: int | None = None) -> DataFrame:
+    """For each student still enrolled in ``term``, the circumstances that move their risk the most.
 
     The model learns from all earlier terms. ``odds_factor`` multiplies the average student's odds
     of dropping out; over all circumstances the factors multiply exactly to the student's own odds.
+    ``term``, such as 20252, is the :func:`current_term` unless it is given, and the result names it.
     """
-    enrolled, model = _enrolled_students(warehouse)
+    enrolled, model = _enrolled_students(warehouse, term)
     strongest = f"slice(sort_array(transform(effects, item -> struct(-abs(item.effect), item))).item, 1, {reasons})"
     return (
         enrolled.withColumn("effects", _effects(model))
         .selectExpr("*", f"posexplode({strongest}) AS (index, reason)")
         .selectExpr(
             PERSON,
+            "term",
             "id_hecho",
             "carrera",
             LEVEL,
@@ -74,13 +77,17 @@ def risk_explanations(warehouse: Warehouse, reasons: int = 3) -> DataFrame:
     )
 
 
-def expected_losses(warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions()) -> DataFrame:
-    """Students still enrolled in the latest term, ranked by their risk times the tuition that would leave with them.
+def expected_losses(
+    warehouse: Warehouse, assumptions: LossAssumptions = LossAssumptions(), term: int | None = None
+) -> DataFrame:
+    """Students still enrolled in ``term``, ranked by their risk times the tuition that would leave with them.
 
     ``cumulative_pct`` says how much of the expected loss an outreach to the first so many would cover.
+    ``term`` is the :func:`current_term` unless it is given, and the result names it.
     """
-    enrolled, _ = _enrolled_students(warehouse)
-    exposed = enrolled.select(PERSON, "carrera", LEVEL, "risk", assumptions.loss("tuition", "true").alias("exposure"))
+    enrolled, _ = _enrolled_students(warehouse, term)
+    exposure = assumptions.loss("tuition", "true").alias("exposure")
+    exposed = enrolled.select(PERSON, "term", "carrera", LEVEL, "risk", exposure)
     expected = exposed.withColumn("expected_loss", F.expr("risk * exposure").cast(MONEY_TOTAL))
     amounts = {"position": F.lit(1), "covered": F.col("expected_loss")}
     ranked = with_running_totals(expected, [F.desc("expected_loss"), PERSON], amounts)
@@ -103,12 +110,21 @@ def dropout_odds(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _enrolled_students(warehouse: Warehouse) -> tuple[DataFrame, LinearModel]:
-    """Those who have neither left nor graduated in the latest term, with their ``risk`` by all earlier terms."""
-    openings = term_openings(warehouse)
-    in_latest_term = F.col(HALF_YEAR) == openings.agg(F.max(HALF_YEAR)).first()[0]
-    openings, model = _learn_risk(openings, ~in_latest_term)
-    latest = first_per_group(openings.where(in_latest_term), [PERSON], [F.desc(LEVEL)])
+def current_term(enrollments: DataFrame, min_share: float = 0.25) -> int | None:
+    """The latest ``term`` with at least ``min_share`` of the fullest term's rows.
+
+    A few early enrollments or mistyped dates therefore do not open a new term.
+    """
+    sizes = dict(enrollments.groupBy("term").count().collect())
+    return max((term for term, size in sizes.items() if size >= min_share * max(sizes.values())), default=None)
+
+
+def _enrolled_students(warehouse: Warehouse, term: int | None) -> tuple[DataFrame, LinearModel]:
+    """Those who have neither left nor graduated in ``term``, with their ``risk`` by all earlier terms."""
+    openings = term_openings(warehouse).withColumn("term", term_code(HALF_YEAR))
+    term = term or current_term(openings)
+    openings, model = _learn_risk(openings, F.col("term") < term)
+    latest = first_per_group(openings.where(F.col("term") == term), [PERSON], [F.desc(LEVEL)])
     return latest.where(f"NOT {DROPPED} AND NOT graduated").withColumn("risk", model.probability()), model
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.plans.prediction.audit import audit_risks
+from termwise.plans.prediction.audit import RISK_STEPS, audit_risks
 from termwise.plans.prediction.dropout import dropout_odds, dropout_risks, expected_losses, risk_explanations
 from termwise.plans.prediction.features import DEFAULT_CUTOFF
 from termwise.plans.prediction.forecast import enrollment_forecast
@@ -18,9 +18,9 @@ def predict_dropout(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_C
     return dropout_risks(Warehouse.read(spark, data_dir), cutoff)
 
 
-def explain_dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_dropout_risk(spark: SparkSession, data_dir: str, term: int | None = None) -> DataFrame:
     """The three circumstances that weigh most in each enrolled student's risk."""
-    return risk_explanations(Warehouse.read(spark, data_dir))
+    return risk_explanations(Warehouse.read(spark, data_dir), term=term)
 
 
 def dropout_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,14 @@ def forecast_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrollment_forecast(Warehouse.read(spark, data_dir))
 
 
-def tuition_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuition_at_risk(spark: SparkSession, data_dir: str, term: int | None = None) -> DataFrame:
     """Enrolled students ranked by the tuition that can be expected to leave with them."""
-    return expected_losses(Warehouse.read(spark, data_dir))
+    return expected_losses(Warehouse.read(spark, data_dir), term=term)
 
 
-def audit_dropout_risk(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def audit_dropout_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, steps: int = RISK_STEPS
+) -> DataFrame:
     """How well the predicted risks held up, per term and per group of students."""
     warehouse = Warehouse.read(spark, data_dir)
-    return audit_risks(warehouse, dropout_risks(warehouse, cutoff))
+    return audit_risks(warehouse, dropout_risks(warehouse, cutoff), steps=steps)

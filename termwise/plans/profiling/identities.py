@@ -42,16 +42,18 @@ def resolve_identities(raw: DataFrame) -> DataFrame:
 
 
 def hidden_students(raw: DataFrame, min_birth_dates: int = 5) -> DataFrame:
-    """Program KPIs of the people who have no document number or a stand-in, told apart by their clues.
+    """Program KPIs of the people who appear only without a document number or under a stand-in.
 
     Standardization folds everyone under a stand-in into one student, so the regular KPIs miss nearly
-    all of these. A stand-in is a number seen with ``min_birth_dates`` or more.
+    all of these. People are told apart by their clues over all records, and whoever has any record
+    under an ordinary number is not hidden. A stand-in is a number seen with ``min_birth_dates`` or more.
     """
     stand_ins = shared_numbers(raw).where(F.col("birth_dates") >= min_birth_dates)
-    records = materialize(restrict_to(raw, stand_ins, [STUDENT]).unionByName(unidentified(raw)), "undocumented")
-    people = resolve_identities(records).selectExpr(ROW, f"person_id AS {STUDENT}")
-    renumbered = materialize(records.drop(STUDENT).join(people, ROW), "renumbered")
-    return program_kpis(standardize(renumbered, identified_only=True))
+    undocumented = restrict_to(raw, stand_ins, [STUDENT]).unionByName(unidentified(raw)).drop(STUDENT)
+    people = resolve_identities(raw).selectExpr(ROW, f"person_id AS {STUDENT}", "person_rows")
+    records = materialize(undocumented.join(people, ROW), "undocumented")
+    hidden = records.groupBy(STUDENT, "person_rows").count().where("count = person_rows")
+    return program_kpis(standardize(restrict_to(records, hidden, [STUDENT]), identified_only=True))
 
 
 def _clues(raw: DataFrame) -> DataFrame:

@@ -206,3 +206,10 @@ def test_backtest_uses_only_earlier_terms_and_empty_terms_count_zero(spark):
     ]
     assert [row[3] for row in few[:2]] == [row[3] for row in many[:2]]
     assert min(row[3] for row in few) >= 0
+
+
+def test_one_fact_in_a_later_term_does_not_change_who_is_enrolled(spark):
+    earlier, enrolled = [{"dropped": True}, *[{}] * 5], [{START: 20200801}] * 5
+    warehouse = small_warehouse(spark, *earlier, *enrolled, {START: 20260201})
+    assert tuples(expected_losses(warehouse), "term") == [(20202,)] * 5
+    assert tuples(risk_explanations(warehouse, reasons=1, term=20261), "term", "id_hecho") == [(20261, 12)]

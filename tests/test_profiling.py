@@ -54,7 +54,8 @@ def test_people_under_a_stand_in_number_are_counted_one_by_one(spark, either_rou
 
     shared = [term(999, person, level) for person in range(5) for level in (1, 2, 2)]
     others = [term(None, 0, 9, fecha_desercion="2020-03-01", mora="1"), term(7, 7, 1), term(7, 8, 2)]
-    kpis = hidden_students(raw_records(spark, *shared, *others))
+    documented_elsewhere = [term(None, 7, 2, mora="1"), term(999, 8, 3)]
+    kpis = hidden_students(raw_records(spark, *shared, *others, *documented_elsewhere))
     assert tuples(kpis, "enrollments", "students", "dropouts", "loss", "outstanding_debt") == [(11, 5, 1, 105, 100)]
 
 
