@@ -15,7 +15,7 @@ from termwise.functions.measures import money_total, rounded_percent
 from termwise.model import FACT_LOOKUPS, LOSS, PERSON, STUDENT_LOOKUPS
 from termwise.operators.frames import constant_rows, stack, union_all
 from termwise.records import LEVEL
-from termwise.sources.storage import read_table, replaceable
+from termwise.sources.storage import checkpoint, children, read_table, replaceable, write_table
 from termwise.warehouse import DROPOUT_DATE, DROPPED, Warehouse, with_dropout_flag
 
 log = logging.getLogger(__name__)
@@ -128,11 +128,14 @@ def business_report(warehouse: Warehouse, name: str, include_lowest_age: bool =
 def publish_reports(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the publication in ``folder`` by one ``report=<name>`` table per report, and return it.
 
-    The ten are one Spark write of one scan, so they show the same state and are committed together.
+    The ten come from one scan, so they show the same state. They are worked out before the last
+    publication is touched, and a report without rows is published as an empty table.
     """
-    reports = business_reports(warehouse)
+    reports = checkpoint(business_reports(warehouse))
     writer = reports.sortWithinPartitions("report", "position").write.option("partitionOverwriteMode", "static")
     writer.partitionBy("report").parquet(replaceable(reports.sparkSession, folder), mode="overwrite")
+    for entry in {f"report={name}" for name in REPORTS}.difference(children(reports.sparkSession, folder)):
+        write_table(reports.drop("report").limit(0), f"{folder}/{entry}")
     published = read_table(reports.sparkSession, folder, reports.schema).select(*reports.columns)
     # Every analysed row has exactly one gender.
     analysed = published.where("report = 'Desercion_por_Genero'").agg(F.sum("cantidad_desertores")).first()[0]

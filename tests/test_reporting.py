@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from termwise.model import LOSS, TABLES
 from termwise.plans.reporting import dashboard, documents, filters, queries, reports
@@ -48,6 +49,17 @@ def test_a_publication_replaces_the_one_before(spark, college, tmp_path):
     assert {path.name for path in tmp_path.glob("report=*")} == {f"report={name}" for name in reports.REPORTS}
     published = reports.publish_reports(small_warehouse(spark, {}), str(tmp_path))
     assert set(tuples(published, "report", "cantidad_desertores")) == {("Desercion_por_Edad", 0)}
+    sizes = [spark.read.parquet(str(tmp_path / f"report={name}")).count() for name in reports.REPORTS]
+    assert sorted(sizes) == [0] * 9 + [5]
+
+
+def test_a_failed_run_keeps_the_last_publication(spark, college, tmp_path, monkeypatch):
+    before = reports.publish_reports(college, str(tmp_path)).count()
+    failing = reports.business_reports(college).withColumn("label", F.raise_error("lost input").cast("string"))
+    monkeypatch.setattr(reports, "business_reports", lambda _: failing)
+    with pytest.raises(Exception, match="lost input"):
+        reports.publish_reports(college, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == before
 
 
 def test_reason_classes_follow_the_pattern(college):
