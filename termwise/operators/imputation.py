@@ -9,6 +9,7 @@ from termwise.operators.frames import union_all
 from termwise.operators.numbering import RANGE, with_quantile_ranges
 from termwise.operators.skew import find_hot_keys
 from termwise.session import shuffle_partitions
+from termwise.sources.storage import materialize
 
 # Ranges reach their partitions by hash, and several small ones per partition even out the collisions.
 _RANGES_PER_PARTITION = 8
@@ -27,14 +28,15 @@ def fill_gaps_in_parts(rows: DataFrame, key: str, order: str, columns: Sequence[
     """:func:`fill_gaps` as one or two frames that share no key: ordinary keys, and hot ones if any.
 
     The ordinary part is left partitioned by ``key``, so further per-key work that is applied
-    before the parts are united needs no second shuffle.
+    before the parts are united needs no second shuffle. The hot rows are read several times, so
+    they are stored first and ``rows`` is scanned in full only twice.
     """
     is_hot = find_hot_keys(rows, key)
     if is_hot is None:
         return [_fill_whole_keys(rows, key, order, columns)]
     return [
         _fill_whole_keys(rows.where(~is_hot), key, order, columns),
-        _fill_range_by_range(rows.where(is_hot), key, order, columns),
+        _fill_range_by_range(materialize(rows.where(is_hot), "hot-rows"), key, order, columns),
     ]
 
 

@@ -6,7 +6,7 @@ splits any hot key in it.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.sources.storage import materialize
@@ -25,9 +25,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A dimension has few keys, so shuffling the facts by one of them would leave most tasks idle.
     The mark carries over to filters and projections of the result.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if stored_bytes <= limit else table
+    return F.broadcast(table) if stored_bytes(table) <= _broadcast_bytes(table) else table
+
+
+def small_parts(table: DataFrame, column: str, parts: Sequence[str], row_bytes: Column) -> set[str]:
+    """Those of the ``parts``, which are values of ``column`` in a stored table, that are small enough to broadcast."""
+    if stored_bytes(table) <= _broadcast_bytes(table):
+        return set(parts)
+    sizes = dict(table.where(F.col(column).isin(*parts)).groupBy(column).agg(F.sum(row_bytes)).collect())
+    return {part for part in parts if (sizes.get(part) or 0) <= _broadcast_bytes(table)}
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind ``table``, as the optimizer knows it without running a job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -53,3 +64,7 @@ def restrict_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     """
     wanted = materialize(batch.select(*keys).distinct(), "keys")
     return join_null_safe(rows, broadcast_if_few(wanted), keys, "left_semi")
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -5,7 +5,7 @@ duplicates compete, and text is cleaned last so that only surviving records pay
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +35,7 @@ from termwise.records import (
     STUDENT,
     TEXT_FIELDS,
     UNKNOWN_NUMBER,
+    extra_fields,
     require_raw_fields,
 )
 from termwise.sources.csv_tables import read_csv, write_csv
@@ -68,12 +69,23 @@ class Standardized:
 def standardize(raw: DataFrame, ages: AgeLimits = AgeLimits(), identified_only: bool = False) -> DataFrame:
     """One clean, typed row per student and level. ``fila`` gives the order of the raw records.
 
-    Columns other than the raw fields travel with their record unchanged. The call itself scans the
-    student numbers once, to find those that need splitting; the rest of the work is lazy.
+    Columns named ``extra_...`` count as further text fields, and any other column travels with its
+    record unchanged. The call itself scans the student numbers to find those that need splitting,
+    and stores their records; the rest of the work is lazy.
     """
     return with_sentinels(with_normalized_text(surviving_records(raw, ages, identified_only)))
 
 
+def per_student(raw: DataFrame, step: Callable[[DataFrame], DataFrame], ages: AgeLimits = AgeLimits()) -> DataFrame:
+    """``step``, which must treat each student on their own, applied to the standardized, identified enrollments.
+
+    Ordinary and hot students take the step separately. The ordinary ones are then still partitioned
+    by student, and are not shuffled again.
+    """
+    parts = _surviving_parts(raw, ages, identified_only=True)
+    return union_all(step(with_sentinels(with_normalized_text(part))) for part in parts)
+
+
 def export_standardized(raw: DataFrame, folder: str, ages: AgeLimits = AgeLimits()) -> Standardized:
     """Standardize ``raw`` and overwrite the CSV data set in ``folder`` with the result."""
     rows = standardize(raw, ages)
@@ -90,15 +102,19 @@ def surviving_records(raw: DataFrame, ages: AgeLimits = AgeLimits(), identified_
     decide among records without a student. Scoring ahead of imputation therefore picks the same
     winners, and a caller that needs few columns reads and shuffles fewer.
     """
+    return union_all(_surviving_parts(raw, ages, identified_only))
+
+
+def _surviving_parts(raw: DataFrame, ages: AgeLimits, identified_only: bool) -> list[DataFrame]:
     require_raw_fields(raw)
-    score = count_present(name for name in RAW_FIELDS if name not in PERSONAL_FIELDS)
+    score = count_present(name for name in (*RAW_FIELDS, *extra_fields(raw)) if name not in PERSONAL_FIELDS)
     if identified_only:
         raw = identified(raw)
     else:
         score += F.when(F.isnull(STUDENT), count_present(PERSONAL_FIELDS)).otherwise(0)
     scored = raw.withColumns(repairs(ages)).withColumn("_score", score)
     parts = fill_gaps_in_parts(scored, STUDENT, ROW, PERSONAL_FIELDS)
-    return union_all(first_per_group(part, ENROLLMENT, [F.desc("_score"), ROW]) for part in parts).drop("_score")
+    return [first_per_group(part, ENROLLMENT, [F.desc("_score"), ROW]).drop("_score") for part in parts]
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -144,9 +160,8 @@ def has_dropout_date() -> Column:
 
 def with_normalized_text(records: DataFrame) -> DataFrame:
     """Fold case and accents in every text field, and drop punctuation from all but the address."""
-    return records.withColumns(
-        {name: normalize_address(name) if name == "direccion" else normalize_text(name) for name in TEXT_FIELDS}
-    )
+    cleaned = {name: normalize_text(name) for name in (*TEXT_FIELDS, *extra_fields(records))}
+    return records.withColumns(cleaned | {"direccion": normalize_address("direccion")})
 
 
 def with_sentinels(records: DataFrame, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:

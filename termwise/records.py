@@ -53,6 +53,9 @@ PERSONAL_FIELDS = (
     "fecha_nacimiento",
 )
 
+# Starts the names of the columns that a file had beyond the raw fields, where those are kept.
+EXTRA_PREFIX = "extra_"
+
 # How workbooks and CSV extracts spell "no value".
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
@@ -80,6 +83,10 @@ DELIVERY_SCHEMA = f"novedad_id bigint, lote int, recibido timestamp, registrado
 UPLOAD_SCHEMA = "libro_id bigint, nombre string, subido timestamp, contenido binary"
 
 
+def extra_fields(records: DataFrame) -> list[str]:
+    return [name for name in records.columns if name.startswith(EXTRA_PREFIX)]
+
+
 def require_raw_fields(records: DataFrame) -> None:
     """Raise ``ValueError`` unless ``records`` has the order column and every raw field."""
     present = set(records.columns)

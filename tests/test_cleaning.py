@@ -70,3 +70,9 @@ def test_sorted_export_is_lossless_and_in_order_by_file_name(spark, configure, r
         with file.open(newline="", encoding="utf-8") as lines:
             positions += [int(record["position"]) for record in csv.DictReader(lines)]
     assert len(files) > 1 and positions == list(range(1, len(original) + 1))
+
+
+def test_extra_columns_count_for_completeness_and_are_cleaned(spark):
+    records = raw_records(spark, *[{"identificacion": 1, "semestre": 1}] * 2)
+    records = records.selectExpr("*", "if(fila = 2, ' ¡Sí! ', NULL) AS extra_beca")
+    assert column(standardize(records), "extra_beca") == ["si"]
