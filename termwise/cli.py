@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.plans.loading.append import append_load
 from termwise.plans.loading.bulk import load_model_files
-from termwise.plans.loading.etl import STAGES, StageFailed, WarehouseBuild
-from termwise.plans.loading.ingest import ingest_extracts, workbooks_to_csv
+from termwise.plans.loading.etl import INGESTERS, STAGES, StageFailed, WarehouseBuild
+from termwise.plans.loading.ingest import ingest_extracts, ingest_named_extracts, workbooks_to_csv
 from termwise.plans.loading.store import WarehouseStore
+from termwise.plans.modeling.star import export_star
 from termwise.plans.reporting import dashboard, documents
 from termwise.plans.reporting.adhoc import run_sql
 from termwise.plans.reporting.filters import Filter
@@ -21,6 +22,7 @@ from termwise.plans.reporting.reports import REPORTS, business_report
 from termwise.registry import named_queries
 from termwise.session import build_session
 from termwise.sources.datasets import read_pending_load
+from termwise.sources.extracts import read_standardized
 from termwise.warehouse import Warehouse
 
 log = logging.getLogger("termwise")
@@ -60,6 +62,7 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
         arguments.numbered,
         arguments.database,
         arguments.buckets,
+        allow_empty=arguments.allow_empty,
     )
     build.run(arguments.resume, arguments.stop_after)
 
@@ -71,7 +74,16 @@ def _convert(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store a folder of CSV extracts as a raw table, and list the malformed records."""
-    return ingest_extracts(spark, arguments.source, arguments.output, arguments.numbered).quarantined
+    inputs = spark, arguments.source, arguments.output, arguments.numbered
+    if arguments.by_position:
+        return ingest_extracts(*inputs).quarantined
+    return ingest_named_extracts(*inputs, arguments.keep_extra).quarantined
+
+
+def _model(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Model standardized CSV, and write the twelve tables as CSV."""
+    standardized = read_standardized(spark, arguments.source)
+    return export_star(standardized, arguments.output, arguments.run_date or date.today(), arguments.customary_names)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -134,8 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
         return added
 
-    build, convert, ingest = (command(action, "source", "output") for action in (_build, _convert, _ingest))
-    build.add_argument("--format", choices=("xlsx", "csv"), default="xlsx")
+    build, convert, ingest, model = (command(job, "source", "output") for job in (_build, _convert, _ingest, _model))
+    model.add_argument("--customary-names", action="store_true", help="head labels nombre, tipo and so on")
+    layout = ingest.add_mutually_exclusive_group()
+    layout.add_argument("--by-position", action="store_true", help="ignore the names in the header")
+    layout.add_argument("--keep-extra", action="store_true", help="keep other columns as extra_<heading>")
+    build.add_argument("--format", choices=list(INGESTERS), default="xlsx")
+    build.add_argument("--allow-empty", action="store_true", help="replace the warehouse even if nothing is loadable")
     build.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
     build.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     build.add_argument("--buckets", type=int, help="store students and facts in this many buckets of id_alumno")
@@ -161,6 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="where a query that writes keeps its files; scratch if absent")
-    for dated in (build, query):
+    for dated in (build, model, query):
         dated.add_argument("--run-date", type=date.fromisoformat, help="the date for the audit columns")
     return parser

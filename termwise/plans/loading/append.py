@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.model import FACTS, STUDENTS, TABLES
@@ -25,13 +25,15 @@ _ACCEPTED = f"{OUTCOME} = '{LOADED}'"
 def append_load(store: WarehouseStore, pending: Mapping[str, DataFrame], load_name: str) -> DataFrame:
     """Append the sound student and fact lines of the load called ``load_name``, and quarantine the rest.
 
-    Returns each line's ``tabla``, ``linea``, ``outcome`` and ``loaded_key``.
+    Returns each line's ``tabla``, ``linea``, ``outcome`` and ``loaded_key``. A name stands for one
+    set of lines: other lines under a name that was used before raise ``ValueError``.
     """
     spark, folder = store.spark, load_folder(store, load_name)
     open_load = f"{store.location}/loads/{store.generation}/_open"
     unfinished = storage.read_note(spark, open_load)
     if unfinished and unfinished != load_name:
         raise RuntimeError(f"Load {unfinished!r} holds keys that it has not appended yet; run it again first")
+    _claim_name(spark, folder, _fingerprint(pending))
 
     def decided(name: str, decide: Callable[[], DataFrame]) -> DataFrame:
         path = f"{folder}/ledger/{name}"
@@ -58,6 +60,24 @@ def load_folder(store: WarehouseStore, load_name: str) -> str:
     return f"{store.location}/loads/{store.generation}/{load_name}"
 
 
+def _fingerprint(pending: Mapping[str, DataFrame]) -> str:
+    """Per table, the number of lines and the sum of their hashes, which no order or partitioning changes."""
+    hashes = union_all(
+        lines.select(F.lit(name).alias("tabla"), F.xxhash64(F.to_json(F.struct(*sorted(lines.columns)))).alias("hash"))
+        for name, lines in pending.items()
+    )
+    totals = hashes.groupBy("tabla").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)")))
+    return "\n".join(sorted(" ".join(map(str, row)) for row in totals.collect()))
+
+
+def _claim_name(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    note = f"{folder}/fingerprint"
+    if not storage.is_complete(spark, f"{folder}/ledger/{STUDENTS}"):
+        storage.write_note(spark, note, fingerprint)
+    elif storage.read_note(spark, note) != fingerprint:
+        raise ValueError(f"The load in {folder} had other lines; give these a name of their own")
+
+
 def _decide_students(lines: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """A key goes to the first line that is otherwise sound, unless the warehouse has it already."""
     screened = screen({STUDENTS: lines}, stored, unique_keys=False)[STUDENTS]

@@ -13,7 +13,8 @@ from termwise.operators.frames import constant_rows, empty_frame, run_together,
 from termwise.operators.numbering import number_rows
 from termwise.plans.loading.store import WarehouseStore
 from termwise.sources import storage
-from termwise.sources.csv_tables import read_csv
+from termwise.sources.csv_records import CsvFiles
+from termwise.sources.folders import PATH
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,8 @@ def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each table's declared columns, from a file or folder that has its name, in any case, or that plus ``.csv``.
 
     Cells stay text until they have been checked, so that an unreadable one is reported instead of
-    turning into null. A missing file counts as an empty table.
+    turning into null. A missing file counts as an empty table. Large files are read in parallel,
+    and a record that does not fit its header is all null, which the checks refuse.
     """
     entries = storage.children(spark, storage.require(spark, folder))
     paths = {entry.lower().removesuffix(".csv"): f"{folder}/{entry}" for entry in entries}
@@ -59,28 +61,24 @@ def read_model_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def _read_model_file(spark: SparkSession, name: str, path: str | None) -> DataFrame:
     table = TABLES[name]
-    rows = read_csv(spark, path) if path else None
-    if rows is None or not rows.columns:
+    if path is None:
         log.warning("There is no model file for %s; skipping it", name)
         return empty_frame(spark, table.schema)
-    header = {column.lower() for column in rows.columns}
-    if name == FACTS and table.key not in header:
-        rows, header = _numbered_in_file_order(rows, table.key), header | {table.key}
-    elif table.foreign_keys:
-        # The checks read the two large tables several times, a few columns each, so parse them once.
-        rows = storage.materialize(rows, name)
-    return rows.selectExpr(*(f"{_source_of(field, header, path)} AS {field.name}" for field in table.fields))
-
-
-def _source_of(field: Field, header: set[str], path: str) -> str:
-    for name in (field.name, field.synonym):
-        if name in header:
-            return name
+    files = CsvFiles.read(spark, path)
+    files.folder.refuse_skipped()
+    rows = files.by_header({field.name: [field.name, field.synonym or field.name] for field in table.fields})
+    absent = {column for (column,) in rows.where("record_no = 1").select(F.explode("absent")).distinct().collect()}
+    if name == FACTS and table.key in absent:
+        absent.remove(table.key)
+        rows = number_rows(rows.drop("text"), [PATH, "record_no"], table.key)
+    if lacking := [field.name for field in table.fields if field.name in absent and field.default is None]:
+        raise ValueError(f"{path} has no column {lacking[0]}")
+    rows = rows.selectExpr(*(f"{_value_of(field)} AS {field.name}" for field in table.fields))
+    # The checks read the two large tables several times, a few columns each.
+    return storage.materialize(rows, name) if table.foreign_keys else rows
+
+
+def _value_of(field: Field) -> str:
     if field.default is None:
-        raise ValueError(f"{path} has no column {field.name}")
-    return f"'{field.default}'"
-
-
-def _numbered_in_file_order(rows: DataFrame, key: str) -> DataFrame:
-    located = rows.withColumns({"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()})
-    return number_rows(located, ["_file", "_line"], key)
+        return field.name
+    return f"if(array_contains(absent, '{field.name}'), '{field.default}', {field.name})"

@@ -15,12 +15,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.model import LOAD_TIERS, TABLES
+from termwise.model import FACTS, LOAD_TIERS, TABLES
 from termwise.operators.constraints import REJECTION_SCHEMA, rejections, screen
 from termwise.operators.frames import count_rows, run_together, union_all
 from termwise.operators.joins import broadcast_if_small
 from termwise.plans.cleaning.standardize import AgeLimits, standardize, unidentified
-from termwise.plans.loading.ingest import ingest_extracts, ingest_workbooks
+from termwise.plans.loading.ingest import ingest_extracts, ingest_named_extracts, ingest_workbooks
 from termwise.plans.loading.store import WarehouseStore
 from termwise.plans.modeling.money import LossAssumptions
 from termwise.plans.modeling.star import build_star
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 STAGES = ("convert", "standardize", "model", "check", "load_dimensions", "load_facts")
 
-_INGESTERS = {"xlsx": ingest_workbooks, "csv": ingest_extracts}
+INGESTERS = {"xlsx": ingest_workbooks, "csv": ingest_named_extracts, "positional-csv": ingest_extracts}
 _FACT_TIER = len(LOAD_TIERS) - 1
 
 RowCounts = dict[str, int]
@@ -46,19 +46,21 @@ class WarehouseBuild:
     """One build of the warehouse from the workbooks or CSV extracts under ``source``.
 
     ``numbered`` says that each file's name starts with its id. ``database`` and ``buckets`` are
-    passed on to the :class:`WarehouseStore`.
+    passed on to the :class:`WarehouseStore`. Unless ``allow_empty``, a build in which no fact passes
+    the checks fails before it replaces the warehouse.
     """
 
     spark: SparkSession
     source: str
     output: str
     run_date: date
-    file_format: Literal["xlsx", "csv"] = "xlsx"
+    file_format: Literal["xlsx", "csv", "positional-csv"] = "xlsx"
     numbered: bool = False
     database: str | None = None
     buckets: int | None = None
     ages: AgeLimits = AgeLimits()
     assumptions: LossAssumptions = LossAssumptions()
+    allow_empty: bool = True
 
     @property
     def store(self) -> WarehouseStore:
@@ -92,7 +94,7 @@ class WarehouseBuild:
         return union_all(map(self._rejected, range(len(LOAD_TIERS))))
 
     def _convert(self) -> Mapping[str, DataFrame]:
-        ingested = _INGESTERS[self.file_format](self.spark, self.source, self.output, self.numbered)
+        ingested = INGESTERS[self.file_format](self.spark, self.source, self.output, self.numbered)
         return {"records": ingested.records, "quarantined": ingested.quarantined}
 
     def _standardize(self) -> Mapping[str, DataFrame]:
@@ -119,6 +121,8 @@ class WarehouseBuild:
         return {"quarantined": self.rejected_rows()}
 
     def _load_dimensions(self) -> Mapping[str, DataFrame]:
+        if not self.allow_empty and self._accepted(_FACT_TIER)[FACTS].isEmpty():
+            raise ValueError(f"No record can be loaded; see {self.output}/quarantine")
         self.store.recreate(self.buckets)
         return self._load({name: rows for tier in range(_FACT_TIER) for name, rows in self._accepted(tier).items()})
 

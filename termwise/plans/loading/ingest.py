@@ -3,22 +3,18 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.parsing import typed_keys
-from termwise.records import RAW_FIELDS, ROW
+from termwise.records import RAW_FIELDS, ROW, extra_fields
 from termwise.sources.csv_tables import read_csv, write_csv
 from termwise.sources.datasets import HISTORY, table_path
-from termwise.sources.extracts import read_extracts
+from termwise.sources.extracts import file_order, read_extracts, read_named_extracts
 from termwise.sources.storage import write_table
 from termwise.sources.workbooks import read_workbooks
 
 log = logging.getLogger(__name__)
 
-# More than any file has records, so that a file's id outweighs a position within it.
-_RECORDS_PER_FILE = 10**12
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -46,21 +42,29 @@ def workbooks_to_csv(spark: SparkSession, source: str, output: str, numbered: bo
 def ingest_workbooks(spark: SparkSession, source: str, output: str, numbered: bool = False) -> Ingested:
     """Store the workbooks' records as the raw history of data folder ``output``, and list the unreadable files."""
     workbooks = read_workbooks(spark, source, numbered)
-    records = workbooks.records.withColumns({**typed_keys(), ROW: _file_order("libro_id", "sheet_row")})
+    records = workbooks.records.withColumns({**typed_keys(), ROW: file_order("libro_id", "sheet_row")})
     return _store(records, workbooks.unreadable, output)
 
 
 def ingest_extracts(spark: SparkSession, source: str, output: str, numbered: bool = False) -> Ingested:
-    """Store the well-formed CSV records as the raw history of data folder ``output``, and quarantine the others."""
-    records = read_extracts(spark, source, numbered)
-    sound = records.where("well_formed").select("archivo_id", "record_no", *RAW_FIELDS)
-    malformed = records.where("NOT well_formed").select("archivo_id", "path", "record_no", "text")
-    return _store(sound.withColumn(ROW, _file_order("archivo_id", "record_no")), malformed, output)
+    """Store the well-formed CSV records as the raw history of data folder ``output``, and quarantine the others.
+
+    Fields are taken by position, whatever the header says.
+    """
+    return _store_extracts(read_extracts(spark, source, numbered), output)
+
+
+def ingest_named_extracts(
+    spark: SparkSession, source: str, output: str, numbered: bool = False, keep_extra: bool = False
+) -> Ingested:
+    """:func:`ingest_extracts` with the fields named by each file's header, and optionally its other columns too."""
+    return _store_extracts(read_named_extracts(spark, source, numbered, keep_extra), output)
 
 
-def _file_order(file_id: str, position: str) -> Column:
-    """One number that orders records by file, then by position, for any 64-bit file id."""
-    return F.expr(f"cast({file_id} AS decimal(19,0)) * {_RECORDS_PER_FILE} + {position}")
+def _store_extracts(records: DataFrame, output: str) -> Ingested:
+    sound = records.where("well_formed").select("archivo_id", "record_no", *RAW_FIELDS, *extra_fields(records), ROW)
+    malformed = records.where("NOT well_formed").select("archivo_id", "path", "record_no", "text", "problem")
+    return _store(sound, malformed, output)
 
 
 def _store(records: DataFrame, set_aside: DataFrame, output: str) -> Ingested:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.model import DEBT, DEFAULT_RUN_DATE, FACTS, LOSS
 from termwise.operators.frames import run_together
-from termwise.plans.cleaning.standardize import standardize
+from termwise.plans.cleaning.standardize import export_standardized, per_student, standardize
 from termwise.plans.modeling import dimensions, money, star, students
 from termwise.records import ENROLLMENT, ROW
 from termwise.sources.datasets import read_history
+from termwise.sources.extracts import read_standardized
 from termwise.sources.storage import materialize, scratch_path
 
 
@@ -22,6 +23,16 @@ def build_star_model(
     return star.export_star(standardized, output or scratch_path(spark, "model"), run_date)
 
 
+def model_standardized_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Hand the standardized CSV on to modelling, and export the tables under their customary label names."""
+    folder = output or scratch_path(spark, "handover")
+    export_standardized(read_history(spark, data_dir), f"{folder}/standardized")
+    standardized = read_standardized(spark, f"{folder}/standardized")
+    return star.export_star(standardized, f"{folder}/model", run_date, customary_names=True)
+
+
 def dim_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight lookup dimensions."""
     return dimensions.lookup_dimensions(_enrollments(spark, data_dir))
@@ -53,7 +64,8 @@ def fact_enrollment(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
 
 def running_debt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's unpaid tuition, level by level."""
-    return money.with_running_debt(_enrollments(spark, data_dir)).select(ROW, *ENROLLMENT, "in_arrears", DEBT)
+    debts = per_student(read_history(spark, data_dir), money.with_running_debt)
+    return debts.select(ROW, *ENROLLMENT, "in_arrears", DEBT)
 
 
 def projected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +75,7 @@ def projected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's circumstances as versions with level ranges."""
-    return students.history_ranges(_enrollments(spark, data_dir))
+    return per_student(read_history(spark, data_dir), students.history_ranges)
 
 
 def loss_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +85,7 @@ def loss_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_program_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dropout rate, projected loss and outstanding debt per program, straight from raw records."""
-    return money.program_kpis(_enrollments(spark, data_dir))
+    return money.program_totals(per_student(read_history(spark, data_dir), money.student_totals))
 
 
 def _enrollments(spark: SparkSession, data_dir: str) -> DataFrame:

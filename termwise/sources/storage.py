@@ -3,12 +3,14 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # What an unfinished write can leave in its folder: work in progress, data files and partitions.
 _SPARK_OUTPUT = re.compile(r"_temporary|\.spark-staging|part-\d|\w+=")
@@ -50,6 +52,27 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> Iterator:
+    """The paths under ``folder`` whose names start with ``_`` or ``.``, as one JVM array of strings per depth."""
+    jvm, (filesystem, _) = spark._jvm, _locate(spark, folder)
+
+    def matching(pattern: str):
+        return filesystem.globStatus(_locate(spark, pattern)[1])
+
+    visible = folder.rstrip("/")
+    while matching(visible):
+        if hidden := matching(f"{visible}/[_.]*"):
+            paths = jvm_sequence(spark, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(hidden))
+            lines = paths.addString(jvm.scala.collection.mutable.StringBuilder(), "\n")
+            yield jvm.java.util.regex.Pattern.compile("\n").split(lines)
+        visible += "/[^_.]*"
+
+
+def jvm_sequence(spark: SparkSession, array):
+    """A JVM array as the sequence that Spark's own methods take. Its elements stay in the JVM."""
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small bookkeeping file, or ``None`` if there is none."""
     filesystem, location = _locate(spark, path)
@@ -86,7 +109,7 @@ def replaceable(spark: SparkSession, folder: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return a reader of what was written."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer = rows.write.option(MARK_COMPLETE, True)
     writer.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.functions.parsing import without_missing_marks
+from termwise.operators.frames import union_all
 from termwise.records import RAW_FIELDS, RAW_TEXT_SCHEMA
 from termwise.sources import xlsx
 from termwise.sources.folders import PATH, Folder
@@ -39,14 +40,14 @@ def decode_workbooks(files: DataFrame, key: str, content: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, path: str, numbered: bool = False) -> Workbooks:
-    """Decode every file under ``path`` once. An unreadable file is listed and does not stop the read."""
+    """Decode every file under ``path`` once. An unreadable or skipped file is listed and does not stop the read."""
     folder = Folder(spark, spark.read.format("binaryFile"), path, numbered)
     decoded = materialize(decode_workbooks(folder.read("content"), PATH, "content"), "workbooks")
     verdicts = decoded.where("sheet_row IS NULL").selectExpr(PATH, "problem", "true AS scanned")
-    files = folder.listing().select(PATH).join(verdicts, PATH, "left")
+    files = folder.with_ids(folder.listing().join(verdicts, PATH, "left"), "libro_id")
     problem = F.expr("if(scanned, problem, 'The file is empty') AS problem")
     records = decoded.where("sheet_row IS NOT NULL")
     return Workbooks(
         folder.with_ids(records, "libro_id").select("libro_id", "sheet_row", *RAW_FIELDS),
-        folder.with_ids(files, "libro_id").select("libro_id", PATH, problem),
+        union_all([files.select("libro_id", PATH, problem), folder.skipped()]),
     )

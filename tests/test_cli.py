@@ -5,6 +5,7 @@ from pathlib import Path
 
 from termwise.cli import main
 from termwise.registry import named_queries
+from termwise.warehouse import Warehouse
 from tests.support import sample_folder, tuples
 from tests.workbook_files import workbook_of
 
@@ -27,6 +28,31 @@ def test_from_workbooks_to_reports(spark, tmp_path, capsys):
         assert main(["query", profile, output]) == 0
 
 
+def test_each_stage_can_start_from_the_files_of_the_one_before(spark, tmp_path, caplog):
+    def run(command: str, source: str, output: str, *options: str) -> int:
+        return main([command, str(tmp_path / source), str(tmp_path / output), *options])
+
+    def contents(folder: str) -> dict:
+        return {name: tuples(rows) for name, rows in Warehouse.read(spark, str(tmp_path / folder)).tables().items()}
+
+    (tmp_path / "in").mkdir()
+    for name, city in (("a", "Cali"), ("b", "Neiva, Huila" * 5)):
+        records = [{"identificacion": 1, "semestre": level, "ciudad": city, "direccion": "a\nb"} for level in (1, 2)]
+        (tmp_path / "in" / f"{name}.xlsx").write_bytes(workbook_of(records))
+    assert run("build", "in", "direct") == run("convert", "in", "csv") == 0
+    assert run("build", "csv/records", "by-csv", "--format", "csv") == 0
+    assert contents("by-csv/warehouse") == (expected := contents("direct/warehouse"))
+
+    cleaning = ["query", "standardize_enrollments", str(tmp_path / "direct"), "--output", str(tmp_path / "clean")]
+    assert main(cleaning) == 0
+    assert run("model", "clean", "model", "--customary-names") == run("load", "model", "by-stages") == 0
+    assert next((tmp_path / "model" / "d_motivo").glob("*.csv")).read_text().startswith("id_motivo,tipo\n")
+    assert contents("by-stages") == expected
+
+    assert run("build", "csv/files", "direct", "--format", "csv") == run("model", "csv/records", "model") == 1
+    assert "No record can be loaded" in caplog.text and contents("direct/warehouse") == expected
+
+
 def test_a_named_query_keeps_its_files_in_the_output_folder(spark, tmp_path):
     assert main(["query", "filter_options", sample_folder("sf0.001"), "--output", str(tmp_path)]) == 0
     assert json.loads(next(tmp_path.glob("*.json")).read_text())["semestres"][0] == -1

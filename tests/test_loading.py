@@ -14,7 +14,7 @@ from termwise.model import DEBT, FACTS, GRADE, LOSS, PERSON, STUDENTS, TABLES
 from termwise.plans.integrity.preflight import key_conflicts
 from termwise.plans.loading import etl
 from termwise.plans.loading.append import append_load, load_folder
-from termwise.plans.loading.bulk import load_model_files
+from termwise.plans.loading.bulk import load_model_files, read_model_files
 from termwise.plans.loading.database import publish_model, read_model
 from termwise.plans.loading.etl import STAGES, StageFailed, WarehouseBuild
 from termwise.plans.loading.ingest import ingest_extracts, workbooks_to_csv
@@ -23,6 +23,7 @@ from termwise.plans.loading.queries import append_pending_load
 from termwise.plans.loading.store import WarehouseStore
 from termwise.plans.reporting.queries import top_programs_by_loss
 from termwise.records import RAW_FIELDS
+from termwise.sources.csv_records import CsvFiles
 from termwise.sources.jdbc import Database, embedded_database
 from termwise.warehouse import Warehouse
 from tests.support import column, frame, plan_of, small_warehouse, tuples
@@ -113,6 +114,28 @@ def test_model_files_load_with_defaults_and_the_same_twice(store, model_files, c
     assert "no model file for d_genero" in caplog.text
 
 
+def test_one_large_model_file_is_read_in_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    written = {'"1\n2"': "1\n2", '""': "", "": None, '"a ""b"","': 'a "b",'}
+    others = [name for name in TABLES[FACTS].columns if name not in ("id_hecho", "cantidad_materias_perdidas")]
+    lines = [cell + ",1" * len(others) for cell in written] * 1000
+    path = tmp_path / f"{FACTS}.csv"
+    path.write_text("\n".join([",".join(["cantidad_materias_perdidas", *others]), *lines]))
+    assert CsvFiles.read(spark, str(path)).folder.read().rdd.getNumPartitions() > 5
+    facts = read_model_files(spark, str(tmp_path))[FACTS]
+    assert column(facts, "cantidad_materias_perdidas", "id_hecho") == list(written.values()) * 1000
+
+
+def test_other_lines_under_a_used_load_name_are_refused(spark, store):
+    warehouse = small_warehouse(spark, {})
+    store.copy_from(warehouse)
+    students, facts = (warehouse[name].withColumn("linea", F.lit(1)) for name in (STUDENTS, FACTS))
+    append_load(store, {STUDENTS: students, FACTS: facts.drop("id_hecho")}, "july")
+    with pytest.raises(ValueError, match="had other lines"):
+        append_load(store, {STUDENTS: students, FACTS: facts.drop("id_hecho").withColumn(DEBT, F.lit(5))}, "july")
+    assert store.read()[FACTS].count() == 2
+
+
 def test_one_bad_row_keeps_every_table_empty(store, model_files):
     load_model_files(store, str(model_files))
     programs = ["2,twice", "2,twice", "two,unreadable key", "3,", "4," + "x" * 151, ",no key", '5,""']

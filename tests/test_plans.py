@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from termwise.model import CATALOG_SCHEMA
 from termwise.operators.joins import BROADCAST_BYTES_SETTING
 from termwise.operators.skew import HOT_KEY_SETTING
 from termwise.plans.cleaning.standardize import standardize
+from termwise.plans.modeling.dimensions import with_lookup_keys
 from termwise.registry import named_queries
 from termwise.sources.datasets import read_history
-from tests.support import plan_of, sample_folder
+from termwise.sources.storage import materialize
+from tests.support import frame, plan_of, sample_folder
 
 QUERIES = named_queries()
 
@@ -24,14 +27,35 @@ def plan(spark, configure):
     return lambda name: plan_of(QUERIES[name](spark, sample_folder("sf0.001")))
 
 
-def test_standardization_is_one_shuffle_without_python(spark):
+def ordinary_branch(plan: str) -> str:
+    """The plan down to its first scan, which is the way that all but the hot students take."""
+    above, _, scans = plan.partition("FileScan")
+    assert "matriculas.parquet" in scans.partition("\n")[0] and scans.count("matriculas.parquet") == 1
+    return above
+
+
+def test_standardization_shuffles_ordinary_students_once_without_python(spark, configure, either_route):
+    configure("spark.sql.maxMetadataStringLength", 2000)
     plan = plan_of(standardize(read_history(spark, sample_folder("sf0.001"))))
-    assert shuffles(plan) == 1 and "Python" not in plan
+    assert shuffles(ordinary_branch(plan)) == 1 and "Python" not in plan
 
 
-def test_debt_reuses_the_shuffle_of_standardization_and_reads_no_personal_details(plan):
-    debt = plan("running_debt")
-    assert shuffles(debt) == 1 and "direccion" not in debt
+@pytest.mark.parametrize(
+    "name, total", [("running_debt", 0), ("student_history_ranges", 0), ("raw_to_program_kpis", 1)]
+)
+def test_student_windows_reuse_that_shuffle_and_read_no_addresses(plan, either_route, name, total):
+    found = plan(name)
+    assert shuffles(ordinary_branch(found)) == 1 + total and "direccion" not in found
+
+
+def test_one_oversized_lookup_leaves_the_others_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 500)
+    labels = [(1, "genero", "f"), (1, "jornada", "diurna"), *((key, "ciudad", f"cali {key}") for key in range(500))]
+    catalog = materialize(frame(spark, CATALOG_SCHEMA, labels), "catalog")
+    history = read_history(spark, sample_folder("sf0.001"))
+    plan = plan_of(with_lookup_keys(history, catalog, ["genero", "ciudad", "jornada"]))
+    assert (plan.count("BroadcastHashJoin"), shuffles(plan)) == (2, 2)
 
 
 def test_a_hot_student_is_filled_in_ranges(spark, configure, rough_folder):
