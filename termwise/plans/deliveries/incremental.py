@@ -30,25 +30,31 @@ _AFTER_HISTORY = 2**64
 
 
 class StandardizedTable:
-    """The standardized form of a raw ``history`` followed by its deliveries, stored under ``folder``."""
+    """The standardized form of a raw ``history`` followed by its deliveries, stored under ``folder``.
+
+    The raw records are kept beside it in buckets of students, so a batch reads only those of its own.
+    """
 
     def __init__(self, history: DataFrame, folder: str):
         spark, schema = history.sparkSession, f"origin string, origin_id bigint, {STANDARDIZED_SCHEMA}"
         self._history = history
-        self._applied = KeyedTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA)
+        self._records = KeyedTable(spark, f"{folder}/history", history.schema, bucket_by=STUDENT)
+        self._applied = KeyedTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA, [STUDENT, "novedad_id"])
         self.table = KeyedTable(spark, f"{folder}/enrollments", schema, [STUDENT])
 
     def create(self) -> None:
         """Standardize and store the history, unless that has been done."""
         if not self.table.is_created():
+            self._records.overwrite(self._history)
             self.table.overwrite(standardize(_from_history(self._history)).drop(ROW))
 
     def apply(self, deliveries: DataFrame) -> None:
         """Replace the rows of every student who has a delivery that was not applied before."""
-        applied = self._applied.read()
-        fresh = deliveries.join(applied, "novedad_id", "left_anti").distinct()
-        records = union_all([_from_history(self._history), _from_deliveries(applied.unionByName(fresh))])
-        touched = materialize(restrict_to(records, fresh, [STUDENT]), "touched-records")
+        applied = materialize(self._applied.rows_for(deliveries), "applied")
+        fresh = materialize(deliveries.join(applied, "novedad_id", "left_anti").distinct(), "fresh")
+        delivered = restrict_to(applied, fresh, [STUDENT]).unionByName(fresh)
+        records = union_all([_from_history(self._records.rows_for(fresh)), _from_deliveries(delivered)])
+        touched = materialize(records, "touched-records")
         self.table.write(standardize(touched).drop(ROW))
         # Recorded last: if the job dies in between, the next run redoes the same students.
         self._applied.write(fresh)

@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.operators.dedup import first_per_group
-from termwise.operators.frames import run_together
-from termwise.operators.joins import restrict_to
+from termwise.operators.frames import empty_frame, run_together, union_all
 from termwise.records import DELIVERY_SCHEMA, ENROLLMENT, LEVEL, RAW_FIELDS, RAW_SCHEMA, ROW, STUDENT
+from termwise.sources.datasets import DELIVERIES, HISTORY
 from termwise.sources.keyed_table import KeyedTable
 
 _SCHEMA = f"{RAW_SCHEMA}, action string, novedad_id bigint, registrado timestamp"
+_QUARANTINE_SCHEMA = f"origin string, origin_id bigint, {ROW} bigint, {DELIVERY_SCHEMA}"
 
 
 class CurrentEnrollments:
     """One raw record per student and level under ``folder``; the one keyed in last wins.
 
     Each row remembers when it was keyed in, so the outcome does not depend on how deliveries are
-    split into merges, on their order, or on their being merged twice.
+    split into merges, on their order, or on their being merged twice. Records without a student or a
+    level are kept in ``quarantine`` with their ``origin``, the history or the deliveries.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/enrollments", _SCHEMA, ENROLLMENT)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", DELIVERY_SCHEMA, ["novedad_id"])
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ["origin_id", "origin"])
 
     def start_from(self, history: DataFrame) -> None:
         """Store the last record of each enrollment in ``history``, unless the table exists already."""
         if not self.table.is_created():
+            self._set_aside(history, HISTORY, ROW)
             last = first_per_group(history.dropna(subset=ENROLLMENT), ENROLLMENT, [F.desc(ROW)])
             marks = ("'kept' AS action", "bigint(NULL) AS novedad_id", "timestamp(NULL) AS registrado")
             self.table.overwrite(last.selectExpr(*RAW_FIELDS, *marks))
@@ -37,7 +40,7 @@ class CurrentEnrollments:
         latest = first_per_group(
             deliveries.dropna(subset=ENROLLMENT), ENROLLMENT, [F.desc_nulls_last("registrado"), F.desc("novedad_id")]
         )
-        stored = restrict_to(self.table.read(), deliveries, ENROLLMENT)
+        stored = self.table.rows_for(deliveries.dropna(subset=ENROLLMENT))
         stored = stored.selectExpr(*ENROLLMENT, "action AS was", "struct(registrado, novedad_id) AS to_beat")
         winners = (
             latest.join(stored, list(ENROLLMENT), "left")
@@ -45,8 +48,7 @@ class CurrentEnrollments:
             .withColumn("action", F.expr("if(was IN ('kept', 'updated'), 'updated', 'inserted')"))
             .selectExpr(*RAW_FIELDS, "action", "novedad_id", "registrado")
         )
-        keyless = deliveries.where(f"{STUDENT} IS NULL OR {LEVEL} IS NULL").distinct()
-        writes = [lambda: self.table.write(winners), lambda: self.quarantine.write(keyless)]
+        writes = [lambda: self.table.write(winners), lambda: self._set_aside(deliveries, DELIVERIES, "novedad_id")]
         run_together(deliveries.sparkSession, writes)
 
     def merge_by_lote(self, deliveries: DataFrame, merges: int) -> None:
@@ -57,3 +59,9 @@ class CurrentEnrollments:
         step = math.ceil((last - first + 1) / merges)
         for start in range(first, last + 1, step):
             self.merge(deliveries.where(f"lote >= {start} AND lote < {start + step}"))
+
+    def _set_aside(self, records: DataFrame, origin: str, serial: str) -> None:
+        keyless = records.where(f"{STUDENT} IS NULL OR {LEVEL} IS NULL").distinct()
+        marked = keyless.withColumns({"origin": F.lit(origin), "origin_id": F.col(serial)})
+        layout = empty_frame(records.sparkSession, _QUARANTINE_SCHEMA)
+        self.quarantine.write(union_all([layout, marked]).to(layout.schema))

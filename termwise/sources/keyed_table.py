@@ -2,30 +2,41 @@
 
 Each change is a Parquet folder of its own, named after its version, and counts only once its write
 has finished. So an interrupted change leaves the previous state readable, and a weekly batch writes
-only its own rows. Folders older than the latest snapshot are no longer read and may be
-archived.
+only its own rows. All folders have the same buckets: a batch reads only the buckets of its keys, and
+the folders are put together without a shuffle. Superseded folders are no longer read and may be archived.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termwise.operators.frames import empty_frame, union_all
-from termwise.operators.joins import broadcast_if_few, join_null_safe
+from termwise.operators.joins import broadcast_if_few, stored_bytes
+from termwise.session import shuffle_partitions
 from termwise.sources import storage
+from termwise.sources.bucketed import read_bucketed, write_bucketed
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A folder holds one change, all changes since the last snapshot, or the whole table.
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
+
+# A union keeps the buckets of its parts only if their bucket columns are free of table names, as aliases are.
+_KEY = "_key"
+
+# With more keys than this per bucket, a batch touches practically every bucket.
+_KEYS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which written rows replace all earlier rows with the same ``keys``, nulls being equal.
 
-    Without keys, rows are only ever added. After ``max_changes`` changes they are folded into a
-    snapshot, so that reading stays cheap.
+    Without keys, rows are only ever added. Rows are bucketed by the first key, or else by ``bucket_by``,
+    into as many buckets as the session has shuffle partitions when the table is first written. Every
+    ``max_changes`` changes are folded into one, and into a new snapshot only once they are half its size.
     """
 
     spark: SparkSession
@@ -33,24 +44,34 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str] = ()
     max_changes: int = 20
+    bucket_by: str | None = None
 
     def is_created(self) -> bool:
         return bool(self._live_folders())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version was written."""
-        paths = [f"{self.path}/{folder}" for folder in self._live_folders(before)]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if len(paths) == 1 or not self.keys:
-            return reader.parquet(*paths)
-        base, *later = map(reader.parquet, paths)
-        changes = union_all(rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(later))
-        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy("_age"))
-        latest = changes.withColumn("_age", recency).where("_age = 1") if len(later) > 1 else changes
-        untouched = join_null_safe(base, broadcast_if_few(changes.select(*self.keys)), self.keys, "left_anti")
-        return untouched.unionByName(latest.drop("_age"))
+        return self._combine(self._live_folders(before))
+
+    def rows_for(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` whose value in the bucket column, null included, occurs in ``batch``."""
+        folders = self._live_folders(before)
+        if not folders:
+            return self._combine(folders)
+        wanted = storage.materialize(batch.select(F.col(self._bucket_key).alias(_KEY)).distinct(), "keys")
+        limit = _KEYS_PER_BUCKET * self._buckets
+        listed = [value for (value,) in wanted.orderBy(F.asc_nulls_first(_KEY)).take(limit + 1)]
+        if len(listed) > limit:
+            wanted = broadcast_if_few(wanted)
+
+        def restrict(rows: DataFrame) -> DataFrame:
+            if len(listed) > limit:
+                found = rows.join(wanted, _KEY, "left_semi")
+            else:
+                found = rows.where(F.col(_KEY).isin([value for value in listed if value is not None]))
+            return found.unionByName(rows.where(F.isnull(_KEY))) if None in listed else found
+
+        return self._combine(folders, restrict)
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the next change and return them as stored.
@@ -59,26 +80,72 @@ class KeyedTable:
         """
         version = self._next_version() if version is None else version
         written = self._store(rows, version, _CHANGES)
-        if self.keys and len(self._live_folders()) > self.max_changes:
-            self._store(self.read(), version, _SNAPSHOT)
+        base, *changes = self._live_folders()
+        if self.keys and len(changes) >= self.max_changes:
+            if 2 * sum(map(self._size, changes)) >= self._size(base) or not base.endswith(_SNAPSHOT):
+                self._store(self.read(), version, _SNAPSHOT)
+            elif not changes[-1].endswith(_FOLDED):
+                self._store(self._combine(changes), version, _FOLDED)
         return written
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as the whole of the table."""
         return self._store(rows, self._next_version() if version is None else version, _SNAPSHOT)
 
+    @property
+    def _bucket_key(self) -> str | None:
+        return next(iter(self.keys), self.bucket_by)
+
+    @cached_property
+    def _buckets(self) -> int:
+        note = f"{self.path}/_buckets"
+        if not storage.read_note(self.spark, note):
+            storage.write_note(self.spark, note, str(shuffle_partitions(self.spark)))
+        return int(storage.read_note(self.spark, note))
+
+    @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def _combine(self, folders: list[str], restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """For each key, the rows of the last of the ``folders`` that has it."""
+        if not folders:
+            return empty_frame(self.spark, self._fields)
+        key = self._bucket_key or _KEY
+        parts = (restrict(self._open(folder).withColumnRenamed(key, _KEY)) for folder in folders)
+        rows = union_all(part.withColumn("_age", F.lit(-index)) for index, part in enumerate(parts))
+        if self.keys and len(folders) > 1:
+            same_key = Window.partitionBy(*(_KEY if name == key else name for name in self.keys))
+            rows = rows.withColumn("_age", F.rank().over(same_key.orderBy("_age"))).where("_age = 1")
+        return rows.withColumnRenamed(_KEY, key).select(self._fields.names)
+
+    def _open(self, folder: str) -> DataFrame:
+        if not self._bucket_key:
+            return storage.read_table(self.spark, f"{self.path}/{folder}", self._fields)
+        return read_bucketed(self.spark, f"{self.path}/{folder}", self._fields, self._bucket_key, self._buckets)
+
+    def _size(self, folder: str) -> int:
+        return stored_bytes(self._open(folder))
+
     def _store(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        return storage.write_table(rows, f"{self.path}/{version:012d}-{kind}")
+        folder, key = f"{version:012d}-{kind}", self._bucket_key
+        if key:
+            typed = rows.withColumn(key, F.col(key).cast(self._fields[key].dataType))
+            write_bucketed(typed, f"{self.path}/{folder}", key, self._buckets)
+        else:
+            storage.write_table(rows, f"{self.path}/{folder}")
+        return self._open(folder)
 
     def _next_version(self) -> int:
         return max(map(_version_of, self._live_folders()), default=-1) + 1
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The finished folders from the latest snapshot on, oldest first."""
+        """The finished folders that no later one has absorbed, oldest first."""
         live = []
         for folder in reversed(storage.children(self.spark, self.path)):
-            in_time = before is None or _version_of(folder) < before
-            if in_time and storage.is_complete(self.spark, f"{self.path}/{folder}"):
+            in_time = folder[0].isdigit() and (before is None or _version_of(folder) < before)
+            absorbed = live and live[0].endswith(_FOLDED) and not folder.endswith(_SNAPSHOT)
+            if in_time and not absorbed and storage.is_complete(self.spark, f"{self.path}/{folder}"):
                 live.insert(0, folder)
                 if folder.endswith(_SNAPSHOT):
                     break

@@ -8,7 +8,6 @@ from termwise.functions.parsing import parse_flag
 from termwise.functions.text import clean_label
 from termwise.model import DEBT
 from termwise.operators.frames import union_all
-from termwise.operators.joins import broadcast_if_few
 from termwise.plans.cleaning.standardize import has_dropout_date, valid_tuition
 from termwise.plans.modeling.money import with_balance
 from termwise.plans.reporting.dashboard import Targets
@@ -38,8 +37,7 @@ def dropout_rates(deliveries: DataFrame, folder: str, targets: Targets = Targets
 
     def publish(batch: DataFrame, number: int) -> None:
         changed = enrollments.write(batch, number)
-        keys = broadcast_if_few(changed.select(*ENROLLMENT))
-        replaced = enrollments.read(before=number).join(keys, list(ENROLLMENT), "left_semi")
+        replaced = enrollments.rows_for(changed, before=number).join(changed, list(ENROLLMENT), "left_semi")
         totals = (
             union_all([rates.read(before=number), weighted(changed, 1), weighted(replaced, -1)])
             .groupBy("carrera", LEVEL)
@@ -66,7 +64,7 @@ def student_debts(deliveries: DataFrame, folder: str) -> StreamJob:
 
     def publish(batch: DataFrame, number: int) -> None:
         changed = terms.write(batch, number)
-        touched = terms.read().join(broadcast_if_few(changed.select(STUDENT)), STUDENT, "left_semi")
+        touched = terms.rows_for(changed)
         students = with_balance(touched, [STUDENT], [LEVEL]).groupBy(STUDENT).agg(
             F.count("*").alias("terms"),
             F.max(LEVEL).alias("last_level"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.operators.frames import run_together, union_all, use_all_cores
-from termwise.operators.joins import broadcast_if_few, broadcast_if_small
+from termwise.operators.joins import broadcast_if_few
 from termwise.records import RAW_FIELDS, RAW_TEXT_SCHEMA, STUDENT
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.storage import write_table
@@ -32,13 +32,12 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
     quarantine = KeyedTable(spark, f"{folder}/quarantine", "libro_id bigint, problem string")
 
     def ingest(batch: DataFrame, number: int) -> None:
-        known = register.read(before=number)
-        arrivals = write_table(_arrivals(batch, known), f"{folder}/batch/arrivals")
-        first_copies = arrivals.where("seen IS NULL").selectExpr("first_libro_id AS libro_id", "digest")
+        arrivals = write_table(_arrivals(batch), f"{folder}/batch/arrivals")
+        earlier = write_table(register.rows_for(arrivals, before=number), f"{folder}/batch/earlier")
+        first_copies = arrivals.join(earlier, "digest", "left_anti").selectExpr("first_libro_id AS libro_id", "digest")
         new_files = use_all_cores(batch).join(broadcast_if_few(first_copies.select("libro_id")), "libro_id")
         decoded = write_table(decode_workbooks(new_files, "libro_id", "contenido"), f"{folder}/batch/decoded")
 
-        earlier = known.join(broadcast_if_small(arrivals), "digest", "left_semi")
         entries = _tally(union_all([earlier, arrivals, _contents(decoded).join(first_copies, "libro_id")]), *_CONTENTS)
         records = decoded.where("sheet_row IS NOT NULL").select("libro_id", "sheet_row", *RAW_FIELDS)
         unreadable = decoded.where("problem IS NOT NULL").select("libro_id", "problem")
@@ -48,15 +47,15 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> StreamJob:
     return StreamJob(uploads, ingest, lambda: register.read().drop("digest"), folder)
 
 
-def _arrivals(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """The batch's distinct files, with ``seen`` set for those that are in the register already."""
+def _arrivals(batch: DataFrame) -> DataFrame:
+    """The batch's distinct files."""
     copies = batch.selectExpr(
         "sha2(coalesce(contenido, X''), 256) AS digest",
         "libro_id AS first_libro_id",
         "1L AS uploads",
         "subido AS last_upload",
     )
-    return _tally(copies).join(known.selectExpr("digest", "true AS seen"), "digest", "left")
+    return _tally(copies)
 
 
 def _contents(decoded: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ def test_merges_may_come_in_any_order_and_more_than_once(spark, rough_folder, tm
         current.merge(deliveries.where(lotes))
     expected = run_sql(plain_sql.statement("upsert_deliveries"), rough_folder)
     assert_same_table(current.table.read().drop("registrado").toArrow(), expected)
-    keyless = deliveries.where("identificacion IS NULL OR semestre IS NULL").distinct()
-    assert tuples(current.quarantine.read()) == tuples(keyless) != []
+    for origin, records in (("matriculas", read_history(spark, rough_folder)), ("novedades", deliveries)):
+        keyless = records.where("identificacion IS NULL OR semestre IS NULL").distinct()
+        quarantined = current.quarantine.read().where(f"origin = '{origin}'")
+        assert tuples(quarantined, *keyless.columns) == tuples(keyless) != []
 
 
 def test_incremental_standardization_equals_a_full_run(spark, rough_folder, tmp_path, either_route):
@@ -47,7 +49,8 @@ def test_incremental_standardization_equals_a_full_run(spark, rough_folder, tmp_
     history, delivered = all_records(rough_folder)
     assert dicts(stored.table.read(), "origin", "origin_id") == brute_force.standardize(history + delivered)
 
-    first, _, replay = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("enrollments/*-changes")))
+    reader = spark.read.schema(stored.table.schema)
+    first, _, replay = (reader.parquet(str(path)) for path in sorted(tmp_path.glob("enrollments/*-changes")))
     assert set(tuples(first, "identificacion")) == set(tuples(deliveries.where("lote > 10"), "identificacion"))
     assert replay.isEmpty()
 

@@ -3,19 +3,21 @@
 import csv
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from termwise.operators.joins import BROADCAST_KEYS_SETTING
 from termwise.records import RAW_FIELDS
 from termwise.sources import storage
 from termwise.sources.csv_tables import read_csv, write_csv
-from termwise.sources.extracts import read_extracts
+from termwise.sources.extracts import read_extracts, read_named_extracts
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.workbooks import read_workbooks
-from tests.support import column, dicts, frame, tuples
+from tests.support import column, dicts, frame, plan_of, tuples
 from tests.workbook_files import header_row, text_cell, workbook, workbook_of
 
 AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\n\n"]
@@ -142,6 +144,41 @@ def test_extract_records_need_exactly_the_raw_fields(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [2**27, 200_000])
+def test_stray_quotes_damage_no_record_but_their_own(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    addresses = {10: 'tubo 5" sur', 20: '"never closed', 30_000: '"two\nlines"', 40_000: '"open to the end'}
+    lines = (f"{number},,,,{addresses.get(number, 'calle')}" + "," * 19 for number in range(1, 50_001))
+    (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
+    records = read_extracts(spark, str(tmp_path))
+    assert tuples(records.where("NOT well_formed"), "record_no") == [(20,), (40_000,)]
+    assert records.where("identificacion = record_no").count() == 49_998
+    assert records.where("length(text) > 50").isEmpty()
+    assert tuples(records.where("direccion != 'calle'"), "direccion") == [('tubo 5" sur',), ("two\nlines",)]
+
+
+def test_fields_can_be_named_by_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeff"Semestre",Beca 1,IDENTIFICACION,NombreAlumno\n2,Sí,7.0,Ana\n2,short\n')
+    (tmp_path / "b.csv").write_text("identificacion,nombre_alumno,semestre\n8,N/A,1\n")
+    (tmp_path / "c.csv").write_text("other,things\n1,2\n")
+    records = read_named_extracts(spark, str(tmp_path), keep_extra=True)
+    assert tuples(records, "archivo_id", "well_formed", "identificacion", "nombre_alumno", "extra_beca1") == [
+        (1, False, None, None, None),
+        (1, True, 7, "Ana", "Sí"),
+        (2, True, 8, None, None),
+        (3, False, None, None, None),
+    ]
+
+
+def test_files_that_spark_hides_are_listed_as_skipped(spark, tmp_path):
+    (tmp_path / "sede").mkdir()
+    for name in ("a.csv", "_b.csv", "sede/.c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("header\n")
+    for listed in (read_extracts(spark, str(tmp_path)), read_workbooks(spark, str(tmp_path)).unreadable):
+        skipped = tuples(listed.where("problem LIKE 'Not read%'"), "path")
+        assert [Path(path).name for (path,) in skipped] == ["_b.csv", ".c.csv"]
+
+
 @pytest.mark.parametrize("read", [read_workbooks, read_extracts, read_csv])
 def test_a_missing_input_is_named(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="nowhere"):
@@ -161,6 +198,36 @@ def test_keyed_table_replaces_by_key_across_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
 
 
+@pytest.fixture
+def changed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, level int, value bigint", ["key", "level"], max_changes=3)
+    table.overwrite(spark.range(50_000).selectExpr("nullif(id, 0) AS key", "1 AS level", "xxhash64(id) AS value"))
+    for key in range(1, 5):
+        table.write(frame(spark, table.schema, [(key, 1, 0), (7, 1, key)]))
+    return table
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(changed_table, tmp_path):
+    assert [len(list(tmp_path.glob(f"*-{kind}"))) for kind in ("snapshot", "folded")] == [1, 1]
+    assert changed_table.read().selectExpr("count(*)", "count_if(value = 0)").first() == (50_000, 4)
+
+
+def test_a_batch_of_one_key_reads_one_bucket(spark, changed_table):
+    rows = changed_table.rows_for(frame(spark, "key bigint", [(7,)]))
+    assert tuples(rows) == [(7, 1, 4)]
+    assert set(re.findall(r"SelectedBucketsCount: (\d+ out of \d+)", plan_of(rows))) == {"1 out of 8"}
+
+
+def test_the_stored_rows_are_never_shuffled_even_without_broadcasts(spark, configure, changed_table):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_KEYS_SETTING, 0)
+    assert "Exchange" not in plan_of(changed_table.read())
+    rows = changed_table.rows_for(spark.range(1000).selectExpr("nullif(id, 0) AS key"))
+    assert tuples(rows) == tuples(changed_table.read().where("key IS NULL OR key < 1000"))
+    shuffled = re.findall(r"(?s)- Exchange .*?FileScan parquet (\S*)\[", plan_of(rows))
+    assert set(shuffled) == {""} and "Broadcast" not in plan_of(rows)
+
+
 def test_an_interrupted_change_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.write(spark.range(2))
