@@ -14,7 +14,7 @@ that could still join two groups, and the members of the smaller group travel. N
 ever exists, and no task holds more than a shard and a batch of visitors.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -29,7 +29,7 @@ from termwise.llm.batches import list_array, runs_of_weight, text_slices
 from termwise.llm.corpus import id_and_text, packed, whole_text
 from termwise.llm.overlap_sieve import set_keys, shared_token_bounds
 from termwise.llm.shingles import ShingleSets, shingle_sets
-from termwise.llm.signature_tree import spanning_links
+from termwise.llm.signature_tree import similar_pairs, spanning_links
 from termwise.llm.visits import visit_shards
 from termwise.operators.components import connected_components
 from termwise.operators.joins import broadcast_if_few, join_null_safe
@@ -41,6 +41,9 @@ _SET_WEIGHT = 64
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
+# Joins the trees of two tables of sets, which are the same table for a join within a shard.
+_TreeJoin = Callable[[pa.Table, pa.Table, Fraction], pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -81,55 +84,68 @@ class JaccardJoin:
             kept = kept.unionByName(copies.dropDuplicates(_ROW_KEY))
         return kept.select("doc.*")
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For every row: ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+        Links are counted inside the tasks and never listed, and exact copies cost nothing. But unlike
+        :meth:`groups` this must find every link, so its time grows with the square of a crowd of near copies.
+        """
+        rows, sets = self._rows_and_sets(docs)
+        placed, rare = self._sharded(self._candidates(docs, sets))
+        weighted = placed.join(sets.select("node", "copies"), "node")
+        partners = self._visit(weighted, _earlier_visits(rare), _count_links, "node bigint, n_links bigint")
+        counts = partners.union(sets.selectExpr("node", "copies - 1")).groupBy("node").agg(F.sum("n_links").alias("n"))
+        by_set = materialize(sets.join(counts, "node").select("digest", "n"), "link-counts")
+        return rows.join(by_set, "digest", "left").selectExpr("doc_id", "coalesce(n, 0) AS n_links")
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _with_leaders(self, docs: DataFrame) -> DataFrame:
-        """Every row's key and set size, with the :func:`_precedence` of the first row of its group as ``leader``."""
-        texts = id_and_text(docs)
-        described = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            partial(_describe_sets, width=self.width),
-            "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, set_key bigint",
-        )
-        rows = materialize(described, "rows")
+    def _rows_and_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row with its set's ``digest``, and each distinct set as a ``node`` whose first row is its ``leader``."""
+        schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, set_key bigint"
+        rows = materialize(_keyed_texts(docs).mapInArrow(partial(_describe_sets, width=self.width), schema), "rows")
         distinct = rows.where("n_shingles > 0").groupBy("digest", "set_key", "n_shingles")
-        sets = distinct.agg(F.min(_precedence()).alias("leader")).withColumn("node", F.monotonically_increasing_id())
-        sets = materialize(sets, "sets")
+        sets = distinct.agg(F.min(_precedence()).alias("leader"), F.count("*").alias("copies"))
+        return rows, materialize(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
-        linked = sets.join(self._components(self._candidates(texts, sets)), "node", "left")
+    def _with_leaders(self, docs: DataFrame) -> DataFrame:
+        """Every row's key and set size, with the :func:`_precedence` of the first row of its group as ``leader``."""
+        rows, sets = self._rows_and_sets(docs)
+        linked = sets.join(self._components(*self._sharded(self._candidates(docs, sets))), "node", "left")
         linked = materialize(linked.selectExpr("digest", "leader", "coalesce(component, node) AS component"), "linked")
         leaders = materialize(linked.groupBy("component").agg(F.min("leader").alias("leader")), "leaders")
         by_set = materialize(linked.drop("leader").join(leaders, "component").drop("component"), "set-leaders")
         return rows.join(by_set, "digest", "left").withColumn("leader", F.coalesce("leader", _precedence()))
 
-    def _candidates(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    def _candidates(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
         """``node`` and ``tokens`` of the sets that pass the sieve."""
         part, whole = self._ratio.as_integer_ratio()
-        bounds = shared_token_bounds(texts, self.width, sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        bounds = shared_token_bounds(id_and_text(docs), self.width, sets.agg(F.sum("n_shingles")).first()[0] or 0)
         passing = sets.join(bounds, "set_key").where(whole * F.col("shared") >= part * F.col("n_shingles"))
         passing = materialize(passing.select("leader.doc_id", "leader.text_hash", "node"), "passing")
-        chosen = join_null_safe(texts.withColumn("text_hash", F.xxhash64("text")), broadcast_if_few(passing), _ROW_KEY)
-        with_tokens = chosen.select("node", "text").mapInArrow(
-            partial(_list_tokens, width=self.width), "node bigint, tokens array<bigint>"
-        )
+        chosen = join_null_safe(_keyed_texts(docs), broadcast_if_few(passing), _ROW_KEY).select("node", "text")
+        with_tokens = chosen.mapInArrow(partial(_list_tokens, width=self.width), "node bigint, tokens array<bigint>")
         return materialize(with_tokens.dropDuplicates(["node"]), "candidates")
 
-    def _components(self, candidates: DataFrame) -> DataFrame:
-        """``node`` and ``component`` of the candidates that may have a link."""
+    def _sharded(self, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The candidates that may have a link, with their ``place`` and ``shard``, and their rare tokens."""
         rare = materialize(self._rare_tokens(candidates), "rare-tokens")
         places = materialize(self._place_in_shards(rare), "places")
-        rare = materialize(rare.drop("locality", "unshared").join(places.select("node", "shard"), "node"), "postings")
-        placed = materialize(candidates.join(places, "node"), "placed")
+        postings = rare.drop("locality", "unshared").join(places.select("node", "shard"), "node")
+        return materialize(candidates.join(places, "node"), "placed"), materialize(postings, "postings")
 
+    def _components(self, placed: DataFrame, rare: DataFrame) -> DataFrame:
+        """``node`` and ``component`` of the ``placed`` sets."""
         alone = placed.withColumn("group", F.col("node"))
-        first = connected_components(self._links(alone, _nearest_visits(rare), within_shards=True))
-        groups = places.join(first, "node", "left").selectExpr("node", "coalesce(component, node) AS group")
+        first = connected_components(self._visit(alone, _nearest_visits(rare), _link_groups, "a bigint, b bigint"))
+        groups = placed.join(first, "node", "left").selectExpr("node", "coalesce(component, node) AS group")
         groups = materialize(groups, "first-groups")
 
         visits = materialize(_remaining_visits(rare, groups), "visits")
-        second = connected_components(self._links(placed.join(groups, "node"), visits, within_shards=False))
-        merged = groups.join(second.withColumnRenamed("node", "group"), "group", "left")
+        links = self._visit(placed.join(groups, "node"), visits, _link_groups, "a bigint, b bigint", at_home=False)
+        merged = groups.join(connected_components(links).withColumnRenamed("node", "group"), "group", "left")
         return merged.selectExpr("node", "coalesce(component, group) AS component")
 
     def _rare_tokens(self, candidates: DataFrame) -> DataFrame:
@@ -161,12 +177,18 @@ class JaccardJoin:
         # A set belongs where its middle falls, so a huge one has a shard to itself.
         return placed.select("node", "place", F.floor((F.col("place") - weight / 2) / self.shard_tokens).alias("shard"))
 
-    def _links(self, placed: DataFrame, visits: DataFrame, within_shards: bool) -> DataFrame:
-        """Edges ``a``, ``b`` between the ``group``s of the shards' sets and those of their visitors."""
+    def _visit(
+        self, placed: DataFrame, visits: DataFrame, join: _TreeJoin, schema: str, at_home: bool = True
+    ) -> DataFrame:
+        """What ``join`` finds between each shard and its visitors and, if ``at_home``, within each shard."""
         visitors = placed.drop("shard").join(visits, "node")
-        residents = placed if within_shards else placed.join(visits.select("shard").distinct(), "shard", "left_semi")
-        join = partial(_join_trees, threshold=self._ratio, tokens=self.shard_tokens, within_shard=within_shards)
-        return visit_shards(residents.drop("node"), visitors.drop("node"), "place", join, "a bigint, b bigint")
+        residents = placed if at_home else placed.join(visits.select("shard").distinct(), "shard", "left_semi")
+        meet = partial(_meet, join=join, threshold=self._ratio, tokens=self.shard_tokens, at_home=at_home)
+        return visit_shards(residents, visitors, "place", meet, schema)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
 def _text_hash(text: str) -> Column:
@@ -195,6 +217,13 @@ def _nearest_visits(rare: DataFrame) -> DataFrame:
     return matches.where(_sizes_fit()).select("node", "shard").distinct()
 
 
+def _earlier_visits(rare: DataFrame) -> DataFrame:
+    """For each rare token of a set, every shard before its own that holds the token too."""
+    hosts = materialize(rare.groupBy("token", "shard").agg(*_size_range()), "hosts")
+    matches = rare.withColumnRenamed("shard", "home").join(hosts, "token")
+    return matches.where(_sizes_fit() & F.expr("shard < home")).select("node", "shard").distinct()
+
+
 def _remaining_visits(rare: DataFrame, groups: DataFrame) -> DataFrame:
     """For each set, the other shards in which a member of a larger group shares one of its rare tokens."""
     members = materialize(groups.groupBy("group").count(), "group-sizes")
@@ -223,17 +252,35 @@ def _list_tokens(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
         yield pa.record_batch({"node": rows["node"], "tokens": list_array(sets.tokens, sets.sizes)})
 
 
-def _join_trees(
-    residents: pa.Table, visitors: Iterable[pa.Table], threshold: Fraction, tokens: int, within_shard: bool
+def _meet(
+    residents: pa.Table, visitors: Iterable[pa.Table], join: _TreeJoin, threshold: Fraction, tokens: int, at_home: bool
 ) -> Iterator[pa.RecordBatch]:
-    def sets_and_groups(rows: pa.Table) -> tuple[ShingleSets, np.ndarray]:
-        sizes = pc.list_value_length(rows["tokens"]).to_numpy().astype(np.int64)
-        return ShingleSets(pc.list_flatten(rows["tokens"]).to_numpy(), sizes), rows["group"].to_numpy()
-
-    hosts = sets_and_groups(residents)
-    if within_shard:
-        yield pa.record_batch(list(spanning_links(*hosts, *hosts, threshold)), ["a", "b"])
+    if at_home:
+        yield join(residents, residents, threshold)
     for batch in visitors:
         for start, stop in runs_of_weight(pc.list_value_length(batch["tokens"]).to_numpy() + _SET_WEIGHT, tokens):
-            guests = sets_and_groups(batch.slice(start, stop - start))
-            yield pa.record_batch(list(spanning_links(*hosts, *guests, threshold)), ["a", "b"])
+            yield join(residents, batch.slice(start, stop - start), threshold)
+
+
+def _sets_of(hosts: pa.Table, guests: pa.Table) -> tuple[ShingleSets, ShingleSets]:
+    def sets(rows: pa.Table) -> ShingleSets:
+        sizes = pc.list_value_length(rows["tokens"]).to_numpy().astype(np.int64)
+        return ShingleSets(pc.list_flatten(rows["tokens"]).to_numpy(), sizes)
+
+    left = sets(hosts)
+    return left, left if guests is hosts else sets(guests)
+
+
+def _link_groups(hosts: pa.Table, guests: pa.Table, threshold: Fraction) -> pa.RecordBatch:
+    left, right = _sets_of(hosts, guests)
+    a, b = spanning_links(left, hosts["group"].to_numpy(), right, guests["group"].to_numpy(), threshold)
+    return pa.record_batch({"a": a, "b": b})
+
+
+def _count_links(hosts: pa.Table, guests: pa.Table, threshold: Fraction) -> pa.RecordBatch:
+    nodes, copies = (np.append(hosts[name].to_numpy(), guests[name].to_numpy()) for name in ("node", "copies"))
+    links = np.zeros(len(nodes), np.int64)
+    for a, b in similar_pairs(*_sets_of(hosts, guests), threshold):
+        np.add.at(links, a, copies[len(hosts) + b])
+        np.add.at(links, len(hosts) + b, copies[a])
+    return pa.record_batch({"node": nodes[links > 0], "n_links": links[links > 0]})

@@ -66,6 +66,13 @@ def test_groups_match_brute_force_when_they_span_many_shards(spark, width, perce
     assert tuples(groups) == brute_force_groups(rows, width, percent)
 
 
+def test_link_counts_match_brute_force(spark):
+    texts = [*drifting_copies(3, 5, 200), None, None]
+    sets = list(map(shingles, texts))
+    counts = JaccardJoin(shard_tokens=800).link_counts(documents(spark, enumerate(texts)))
+    assert tuples(counts) == list(enumerate(sum(is_link(own, other) for other in sets) - bool(own) for own in sets))
+
+
 def test_query_matches_brute_force(spark):
     folder = sample_folder("sf0.01")
     rows = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents", "doc_id")]
