@@ -10,7 +10,6 @@ import base64
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property, partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -218,14 +217,24 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     cuts = np.flatnonzero(is_cut)
     stretches = cut_bytes(data, cuts).dictionary_encode()
 
-    find_words = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
-    found = list(map(find_words, stretches.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)))
-    words = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
-    by_stretch = list_array(words.indices, list(map(len, found))).take(stretches.indices)
+    found = _words_of(stretches.dictionary.cast(pa.string()))
+    words = found.flatten().cast(pa.binary()).dictionary_encode()
+    by_stretch = pa.ListArray.from_arrays(found.offsets, words.indices).take(stretches.indices)
     text_offsets = by_stretch.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
     return words.dictionary, by_stretch.values.to_numpy(), text_offsets
 
 
+def _words_of(stretches: pa.Array) -> pa.ListArray:
+    """The matches of the split pattern in each stretch. Most are one plain word, which Arrow tells much faster."""
+    is_word = pc.match_substring_regex(stretches, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    find_words = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+    others = stretches.filter(~is_word).to_numpy(zero_copy_only=False)
+    found = pa.array(map(find_words, others), pa.list_(pa.string()), size=len(others))
+    single = list_array(stretches.filter(is_word), np.ones(is_word.sum(), int))
+    places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([found, single]).take(places)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches, _SLICE_BYTES):
         words, uses, _ = _split(rows["text"])
@@ -234,10 +243,11 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_up_words(batches: Iterable[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
     """Each text as ``parts``: either the ``ids`` of a run of words in the table, or a ``word`` that is not in it."""
-    known_words, known_ids = table.value["word"].cast(pa.binary()), table.value["ids"].combine_chunks()
+    known_words, known_ids = (table.value[name].combine_chunks() for name in ("word", "ids"))
     for rows in text_slices(batches, _SLICE_BYTES):
         words, uses, text_offsets = _split(rows["text"])
-        entries = pc.index_in(words, known_words)
+        # Hashing the slice's words and probing them with the table's is cheaper than hashing the table each time.
+        entries = pc.inverse_permutation(pc.index_in(known_words, words), max_index=len(words))[:-1]
         ids = known_ids.take(entries).take(uses)
         unknown = entries.is_null().to_numpy(zero_copy_only=False)[uses]
 
