@@ -8,6 +8,7 @@ a complementary part near it in the same scope, which is a paragraph or a sectio
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,39 +29,50 @@ _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 @dataclass(frozen=True)
 class Kind:
-    """Leftmost, non-overlapping matches of ``pattern``, of which those count in which ``check`` is found."""
+    """Leftmost, non-overlapping matches of ``pattern``, of which those count in which ``check`` is found.
+
+    Every match that counts holds one of the ``hints``, which are far cheaper to look for than a pattern.
+    """
 
     name: str
     role: str
+    hints: tuple[str, ...]
     pattern: str
     check: str | None = None
     strong: bool = False
 
+    def occurs_in(self, text: Column) -> Column:
+        return reduce(or_, map(text.contains, self.hints)) & text.rlike(self.pattern)
+
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _SECRET_NAME = "password|passwd|secret|token|api_?key"
+_ACCOUNT_NAME = "user(?:_?name)?|login|uid|account|client_?id|key_?id"
 _KEY = "[A-Za-z0-9+/]"
+_MIXED_KEY = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{32,88}$"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_SIGNS, _DIGITS = (":", "="), tuple(digits)
 
 # Spans that start together are listed in this order.
 KINDS = (
-    Kind("assign", SECRET, f"(?i:{_SECRET_NAME}){_IS}{_VALUE}+", check=rf"^\w+{_IS}{_VALUE}{{12}}", strong=True),
-    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
-    Kind("hex", DIGEST, "[0-9a-f]{16,}", strong=True),
+    Kind("assign", SECRET, _SIGNS, f"(?i:{_SECRET_NAME}){_IS}{_VALUE}+", rf"^\w+{_IS}{_VALUE}{{12}}", strong=True),
+    Kind("access", IDENTIFIER, ("AKIA",), "AKIA[A-Z0-9]{14,}", strong=True),
+    Kind("hex", DIGEST, (*"abcdef", *_DIGITS), "[0-9a-f]{16,}", strong=True),
     Kind(
         "password",
         SECRET,
+        _SIGNS,
         rf"""(?i:{_SECRET_NAME}|pwd|pass){_IS}[^\s"',;]{{4,}}""",
-        check=f"^(?!(?i:{_SECRET_NAME}){_IS}{_VALUE}{{12,}}$)",
+        f"^(?!(?i:{_SECRET_NAME}){_IS}{_VALUE}{{12,}}$)",
     ),
-    Kind("key", SECRET, f"(?<!{_KEY}){_KEY}{{32,}}={{0,2}}", check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).{32,88}$"),
-    Kind("userinfo", SECRET, r"//(?<=://)[^\s/:@]+:[^\s/@]+@"),
-    Kind("account", IDENTIFIER, rf"(?i:\b(?:user(?:_?name)?|login|uid|account|client_?id|key_?id)){_IS}[\w.@-]{{3,}}"),
-    Kind("url", ENDPOINT, r"""\b[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]+"""),
-    Kind("host", ENDPOINT, rf"(?i:\b(?:host(?:name)?|server|endpoint)){_IS}[\w.-]{{3,}}(?::[0-9]+)?"),
-    Kind("address", ENDPOINT, rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?::[0-9]+)?\b"),
-    Kind("border", BORDER, r"\n(?:[\t\r ]*|---\r?|\[[^\]\n]*\]\r?)(?=\n)"),
+    Kind("key", SECRET, _DIGITS, f"(?<!{_KEY}){_KEY}{{32,}}={{0,2}}", _MIXED_KEY),
+    Kind("userinfo", SECRET, ("://",), r"//(?<=://)[^\s/:@]+:[^\s/@]+@"),
+    Kind("account", IDENTIFIER, _SIGNS, rf"(?i:{_ACCOUNT_NAME}){_IS}[\w.@-]{{3,}}"),
+    Kind("url", ENDPOINT, ("://",), r"""\b[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]+"""),
+    Kind("host", ENDPOINT, _SIGNS, rf"(?i:host(?:name)?|server|endpoint){_IS}[\w.-]{{3,}}(?::[0-9]+)?"),
+    Kind("address", ENDPOINT, _DIGITS, rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?::[0-9]+)?\b"),
+    Kind("border", BORDER, ("\n",), r"\n(?:[\t\r ]*|---\r?|\[[^\]\n]*\]\r?)(?=\n)"),
 )
 
 
@@ -99,7 +111,7 @@ def _with_spans(docs: DataFrame, reach: int) -> DataFrame:
     """
     rows = packed(docs)
     telling = (kind for kind in KINDS if kind.strong or kind.role == SECRET)
-    is_suspect = reduce(or_, (F.col("doc.text").rlike(kind.pattern) for kind in telling))
+    is_suspect = reduce(or_, (kind.occurs_in(F.col("doc.text")) for kind in telling))
     suspects = materialize(rows.where(is_suspect).withColumn("row", F.monotonically_increasing_id()), "suspects")
     parts = materialize(_parts(spread_if_small(suspects).select("row", whole_text("doc.text").alias("text"))), "parts")
     reported = parts.where("strong").unionByName(_linked(parts, reach))
@@ -128,7 +140,8 @@ def _parts(texts: DataFrame) -> DataFrame:
             cells = {"kind": F.lit(index), "gap": F.length(gap), "length": F.length(match), "passes": passes}
             return F.struct(*(cell.alias(name) for name, cell in cells.items()))
 
-        return F.zip_with(F.regexp_extract_all("text", F.lit(kind.pattern), 0), F.split("text", kind.pattern), measured)
+        found, gaps = F.regexp_extract_all("text", F.lit(kind.pattern), 0), F.split("text", kind.pattern)
+        return F.when(kind.occurs_in(F.col("text")), F.zip_with(found, gaps, measured)).otherwise(F.array())
 
     listed = texts.select("row", F.posexplode_outer(F.concat(*map(matches, range(len(KINDS)), KINDS))))
     listed = listed.select("row", "pos", "col.*").where("length IS NOT NULL").repartition("row")
