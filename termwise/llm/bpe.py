@@ -142,8 +142,8 @@ class _Merges:
             return F.when(state["best"] == _NO_MERGE, state).otherwise(F.aggregate(turns, state, step))
 
         start = let(F.transform(F.sequence(F.lit(1), F.length(word)), byte_token), self._ranked)
-        rounds = F.sequence(F.lit(1), F.length(word), F.lit(_LONG_WORD))
-        return F.aggregate(rounds, start, steps, lambda last: last["ids"])
+        blocks = F.sequence(F.lit(1), F.length(word), F.lit(_LONG_WORD))
+        return F.aggregate(blocks, start, steps, lambda last: last["ids"])
 
     def _rank(self, left: Column, right: Column) -> Column:
         bucket = F.shiftleft(left, 6).bitwiseXOR(right).bitwiseAND(self.vocabulary.id_mask)

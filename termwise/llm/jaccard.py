@@ -8,7 +8,7 @@
    their sets, of which any two similar sets share one, each with a range of sizes. A set visits the
    shards that match it there, and dual traversal joins a shard's tree with trees of its visitors.
 
-Visits come in two rounds. In the first, a set only visits the nearest earlier shard for each rare
+Visits come in two waves. In the first, a set only visits the nearest earlier shard for each rare
 token, which chains up a crowd of near copies at linear cost. The second makes all remaining visits
 that could still join two groups, and the members of the smaller group travel. No list of all pairs
 ever exists, and no task holds more than a shard and a batch of visitors.
