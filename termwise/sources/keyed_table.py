@@ -54,11 +54,11 @@ class KeyedTable:
         return self._combine(self._live_folders(before))
 
     def rows_for(self, batch: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of :meth:`read` whose value in the bucket column, null included, occurs in ``batch``."""
+        """The rows of :meth:`read` whose value in the bucket column, null included, occurs in a stored ``batch``."""
         folders = self._live_folders(before)
         if not folders:
             return self._combine(folders)
-        wanted = storage.materialize(batch.select(F.col(self._bucket_key).alias(_KEY)).distinct(), "keys")
+        wanted = batch.select(F.col(self._bucket_key).alias(_KEY)).distinct()
         limit = _KEYS_PER_BUCKET * self._buckets
         listed = [value for (value,) in wanted.orderBy(F.asc_nulls_first(_KEY)).take(limit + 1)]
         if len(listed) > limit:
