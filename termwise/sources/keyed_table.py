@@ -62,7 +62,7 @@ class KeyedTable:
         limit = _KEYS_PER_BUCKET * self._buckets
         listed = [value for (value,) in wanted.orderBy(F.asc_nulls_first(_KEY)).take(limit + 1)]
         if len(listed) > limit:
-            wanted = broadcast_if_few(wanted)
+            wanted = broadcast_if_few(wanted.repartition(self._buckets, _KEY))
 
         def restrict(rows: DataFrame) -> DataFrame:
             if len(listed) > limit:

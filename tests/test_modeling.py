@@ -9,13 +9,13 @@ from termwise.operators.constraints import missing_keys
 from termwise.plans.cleaning.standardize import standardize
 from termwise.plans.modeling.dimensions import lookup_dimensions, with_lookup_keys
 from termwise.plans.modeling.money import LossAssumptions, with_projected_loss, with_running_debt
-from termwise.plans.modeling.queries import build_star_model
+from termwise.plans.modeling.queries import build_star_model, model_standardized_csv
 from termwise.plans.modeling.star import build_star
 from termwise.plans.modeling.students import history_ranges
 from termwise.sources.csv_tables import read_csv
 from termwise.sources.storage import materialize
 from tests import brute_force
-from tests.support import column, frame, raw_records, read_rows, tuples
+from tests.support import column, frame, raw_records, read_rows, sample_folder, tuples
 
 
 def one_student(spark, *terms):
@@ -80,3 +80,12 @@ def test_exported_model_has_gap_free_keys_that_all_resolve(spark, rough_folder,
 
     written = {name: read_csv(spark, str(tmp_path / name)) for name in TABLES}
     assert missing_keys({name: written[name] for name in (STUDENTS, FACTS)}, written).isEmpty()
+
+
+def test_modelling_from_standardized_csv_gives_the_same_tables(spark, tmp_path):
+    folder = sample_folder("sf0.001")
+    direct = build_star_model(spark, folder, str(tmp_path / "direct"))
+    assert tuples(model_standardized_csv(spark, folder, str(tmp_path))) == tuples(direct)
+    for name in (STUDENTS, FACTS):
+        written, expected = (read_csv(spark, str(tmp_path / route / name)) for route in ("model", "direct"))
+        assert tuples(written) == tuples(expected)

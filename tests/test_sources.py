@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from termwise.operators.joins import BROADCAST_KEYS_SETTING
 from termwise.records import RAW_FIELDS
 from termwise.sources import storage
+from termwise.sources.csv_records import CsvFiles
 from termwise.sources.csv_tables import read_csv, write_csv
 from termwise.sources.extracts import read_extracts, read_named_extracts
 from termwise.sources.keyed_table import KeyedTable
@@ -157,6 +158,17 @@ def test_stray_quotes_damage_no_record_but_their_own(spark, configure, tmp_path,
     assert tuples(records.where("direccion != 'calle'"), "direccion") == [('tubo 5" sur',), ("two\nlines",)]
 
 
+def test_jumbled_quoting_loses_no_line_and_reads_the_same_in_any_splits(spark, configure, tmp_path):
+    chance = random.Random(1)
+    lines = ["".join(chance.choices('a,"', k=chance.randint(0, 5))) for _ in range(1500)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    whole = tuples(CsvFiles.read(spark, str(tmp_path)).records, "record_no", "text", "cells")
+    assert [line for _, text, _ in whole for line in text.split("\n") if line] == list(filter(None, lines))
+    assert all([cell or "" for cell in cells] == next(csv.reader([text])) for _, text, cells in whole if cells)
+    configure("spark.sql.files.maxPartitionBytes", 60)
+    assert tuples(CsvFiles.read(spark, str(tmp_path)).records, "record_no", "text", "cells") == whole
+
+
 def test_fields_can_be_named_by_each_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeff"Semestre",Beca 1,IDENTIFICACION,NombreAlumno\n2,Sí,7.0,Ana\n2,short\n')
     (tmp_path / "b.csv").write_text("identificacion,nombre_alumno,semestre\n8,N/A,1\n")
@@ -220,9 +232,10 @@ def test_a_batch_of_one_key_reads_one_bucket(spark, changed_table):
 
 def test_the_stored_rows_are_never_shuffled_even_without_broadcasts(spark, configure, changed_table):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 11)
     configure(BROADCAST_KEYS_SETTING, 0)
     assert "Exchange" not in plan_of(changed_table.read())
-    rows = changed_table.rows_for(spark.range(1000).selectExpr("nullif(id, 0) AS key"))
+    rows = changed_table.rows_for(storage.materialize(spark.range(1000).selectExpr("nullif(id, 0) AS key"), "batch"))
     assert tuples(rows) == tuples(changed_table.read().where("key IS NULL OR key < 1000"))
     shuffled = re.findall(r"(?s)- Exchange .*?FileScan parquet (\S*)\[", plan_of(rows))
     assert set(shuffled) == {""} and "Broadcast" not in plan_of(rows)
