@@ -25,7 +25,8 @@ def visit_shards(residents: DataFrame, visitors: DataFrame, order: str, visit: V
     """
     both = residents.withColumn("visiting", F.lit(0))
     both = both.unionByName(visitors.withColumn("visiting", F.lit(1)), allowMissingColumns=True)
-    dealt = both.repartition(shuffle_partitions(both.sparkSession), "shard")
+    # Shards are numbered consecutively. Dealing them in turn avoids the pile-ups that a hash would cause.
+    dealt = both.repartitionById(shuffle_partitions(both.sparkSession), F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", "visiting", order).mapInArrow(partial(_run_visits, visit=visit), schema)
 
 
