@@ -136,7 +136,7 @@ def train_language_model(
 
     sides = _lookup({language: hierarchy.sides(language) for language in hierarchy.languages}, "array<int>")
     examples = sample.select("*", F.posexplode(sides).alias("machine", "side")).where("side != 0")
-    machines = examples.repartition(shuffle_partitions(docs.sparkSession), "machine").groupBy("machine")
+    machines = examples.repartitionById(shuffle_partitions(docs.sparkSession), "machine").groupBy("machine")
     fitted = machines.applyInArrow(_train_machine, "machine int, weights array<float>").toArrow().sort_by("machine")
     return LanguageModel(hierarchy, pc.list_flatten(fitted["weights"]).to_numpy().reshape(-1, _FEATURES).T.copy())
 
