@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.batches import list_array, text_slices
 from termwise.llm.shingles import MIXER, shingle_sets
+from termwise.session import shuffle_partitions
 
 # The tokens that one task sorts at a time.
 _BUCKET_TOKENS = 2_000_000
@@ -35,9 +36,10 @@ def shared_token_bounds(texts: DataFrame, width: int, total_tokens: int) -> Data
     """For each ``set_key`` with any, an upper bound ``shared`` on its shingles that a different set also has."""
     buckets = total_tokens // _BUCKET_TOKENS + 1
     dealt = texts.select("text").mapInArrow(
-        partial(_deal_tokens, width=width, buckets=buckets), "bucket bigint, tokens array<int>, owners array<bigint>"
+        partial(_deal_tokens, width=width, buckets=buckets), "bucket int, tokens array<int>, owners array<bigint>"
     )
-    credits = dealt.groupBy("bucket").applyInArrow(_owners_of_shared_tokens, "set_key bigint")
+    in_turn = dealt.repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
+    credits = in_turn.groupBy("bucket").applyInArrow(_owners_of_shared_tokens, "set_key bigint")
     return credits.groupBy("set_key").agg(F.count("*").alias("shared"))
 
 
@@ -61,7 +63,7 @@ def _deal_tokens(batches: Iterable[pa.RecordBatch], width: int, buckets: int) ->
 
         order = np.argsort(bucket, kind="stable")
         used, counts = np.unique(bucket[order], return_counts=True)
-        columns = [used.astype(np.int64), list_array(short[order], counts), list_array(owners[order], counts)]
+        columns = [used.astype(np.int32), list_array(short[order], counts), list_array(owners[order], counts)]
         yield pa.record_batch(columns, ["bucket", "tokens", "owners"])
 
 
