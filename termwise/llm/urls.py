@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.corpus import literal
+from termwise.llm.corpus import literal, spread_if_small
 from termwise.operators.frames import empty_frame
 from termwise.operators.joins import broadcast_if_small
 from termwise.sources.storage import materialize
@@ -73,7 +73,7 @@ def mine_rules(
         return empty_frame(labelled.sparkSession, _RULES)
 
     itemsets = _frequent_itemsets(urls, blocked, needed, basket_tokens)
-    measured = _measured(_matches(urls, itemsets), ["tokens", "anchor"], needed)
+    measured = _measured(_matches(spread_if_small(urls), itemsets), ["tokens", "anchor"], needed)
     strong = measured.where(F.col("confidence") >= min_confidence).withColumn("support", F.col("hits") / total)
     strong = materialize(strong.select("tokens", "confidence", "support", "anchor"), "strong")
     padded = _matches(strong.selectExpr("tokens AS has"), strong).where("has != tokens").selectExpr("has AS tokens")
