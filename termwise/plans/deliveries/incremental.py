@@ -39,7 +39,7 @@ class StandardizedTable:
         spark, schema = history.sparkSession, f"origin string, origin_id bigint, {STANDARDIZED_SCHEMA}"
         self._history = history
         self._records = KeyedTable(spark, f"{folder}/history", history.schema, bucket_by=STUDENT)
-        self._applied = KeyedTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA, [STUDENT, "novedad_id"])
+        self._applied = KeyedTable(spark, f"{folder}/deliveries", DELIVERY_SCHEMA, bucket_by=STUDENT)
         self.table = KeyedTable(spark, f"{folder}/enrollments", schema, [STUDENT])
 
     def create(self) -> None:
