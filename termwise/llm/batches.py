@@ -15,6 +15,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     for batch in batches:
         for start, stop in runs_of_weight(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(start, stop - start)
+            # Python workers are reused, and Arrow would otherwise hold on to the most that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def runs_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

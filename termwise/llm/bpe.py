@@ -36,7 +36,7 @@ _TABLE_WORD_BYTES = 32
 _LONG_WORD = 1024
 
 _NO_MERGE = 2**31 - 1
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class Vocabulary:
@@ -92,7 +92,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
     texts = id_and_text(docs)
     repeated = use_all_cores(_repeated_words(texts, table_words))
     folded = repeated.withColumn("ids", _with_fold(vocabulary, lambda fold: fold(F.col("word"))))
-    table = docs.sparkSession.sparkContext.broadcast(folded.toArrow().combine_chunks())
+    table = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
     in_parts = texts.mapInArrow(
         partial(_look_up_words, table=table), "doc_id bigint, parts array<struct<word: binary, ids: array<int>>>"
     )
@@ -236,26 +236,31 @@ def _words_of(stretches: pa.Array) -> pa.ListArray:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches, _SLICE_BYTES):
+    def counted(rows: pa.RecordBatch) -> pa.RecordBatch:
         words, uses, _ = _split(rows["text"])
-        yield pa.record_batch({"word": words, "uses": np.bincount(uses, minlength=len(words))})
+        return pa.record_batch({"word": words, "uses": np.bincount(uses, minlength=len(words))})
+
+    return map(counted, text_slices(batches, _SLICE_BYTES))
 
 
 def _look_up_words(batches: Iterable[pa.RecordBatch], table: Broadcast) -> Iterator[pa.RecordBatch]:
+    return (_in_parts(rows, table.value) for rows in text_slices(batches, _SLICE_BYTES))
+
+
+def _in_parts(rows: pa.RecordBatch, table: pa.Table) -> pa.RecordBatch:
     """Each text as ``parts``: either the ``ids`` of a run of words in the table, or a ``word`` that is not in it."""
-    known_words, known_ids = (table.value[name].combine_chunks() for name in ("word", "ids"))
-    for rows in text_slices(batches, _SLICE_BYTES):
-        words, uses, text_offsets = _split(rows["text"])
-        # Hashing the slice's words and probing them with the table's is cheaper than hashing the table each time.
-        entries = pc.inverse_permutation(pc.index_in(known_words, words), max_index=len(words))[:-1]
-        ids = known_ids.take(entries).take(uses)
-        unknown = entries.is_null().to_numpy(zero_copy_only=False)[uses]
-
-        is_cut = np.append(unknown, True) | np.append(True, unknown)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        part_words = words.take(pa.array(uses[cuts[:-1]], mask=~unknown[cuts[:-1]]))
-        part_ids = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
-        parts = pa.StructArray.from_arrays([part_words, part_ids], ["word", "ids"])
-        parts_per_text = np.diff(np.searchsorted(cuts, text_offsets))
-        yield pa.record_batch({"doc_id": rows["doc_id"], "parts": list_array(parts, parts_per_text)})
+    words, uses, text_offsets = _split(rows["text"])
+    # Hashing the slice's words and probing them with the table's is cheaper than hashing the table each time.
+    hits = pc.index_in(table["word"], words)
+    entries = pc.inverse_permutation(hits.drop_null().combine_chunks(), max_index=len(words))[:-1]
+    ids = table["ids"].filter(hits.is_valid()).combine_chunks().take(entries).take(uses)
+    unknown = entries.is_null().to_numpy(zero_copy_only=False)[uses]
+
+    is_cut = np.append(unknown, True) | np.append(True, unknown)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    part_words = words.take(pa.array(uses[cuts[:-1]], mask=~unknown[cuts[:-1]]))
+    part_ids = pa.ListArray.from_arrays(ids.offsets.take(cuts), ids.values)
+    parts = pa.StructArray.from_arrays([part_words, part_ids], ["word", "ids"])
+    parts_per_text = np.diff(np.searchsorted(cuts, text_offsets))
+    return pa.record_batch({"doc_id": rows["doc_id"], "parts": list_array(parts, parts_per_text)})
