@@ -103,7 +103,7 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _rows_and_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every row with its set's ``digest``, and each distinct set as a ``node`` whose first row is its ``leader``."""
+        """Every row with its set's ``digest``, and each distinct set as a ``node`` with its first row, ``leader``."""
         schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, set_key bigint"
         rows = materialize(_keyed_texts(docs).mapInArrow(partial(_describe_sets, width=self.width), schema), "rows")
         distinct = rows.where("n_shingles > 0").groupBy("digest", "set_key", "n_shingles")

@@ -45,7 +45,8 @@ def test_likeness_is_the_share_of_common_prefix_and_suffix(spark):
     rows = [(at, *pair) for at, pair in enumerate(pairs)]
     table = with_clashing_columns(frame(spark, "id int, one string, other string", rows))
     found = table.select("id", F.inline(compare("one", "other")["others"])).drop("fingerprint")
-    assert [row[1:] for row in tuples(found)] == [(2, 3, 5 / 6), (2, 0, 0.5), (4, 0, 1), (0, 0, 1), (0, 0, 0), (0, 0, 0)]
+    expected = [(2, 3, 5 / 6), (2, 0, 0.5), (4, 0, 1), (0, 0, 1), (0, 0, 0), (0, 0, 0)]
+    assert [row[1:] for row in tuples(found)] == expected
 
 
 def test_empty_table(spark):
