@@ -43,8 +43,8 @@ class Vocabulary:
     """The pieces of a trained byte-level BPE. A piece's rank is both its token id and the turn of its merge."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary must hold all 256 single bytes")
+        if {ranks.get(bytes([byte])) for byte in range(256)} != set(range(256)):
+            raise ValueError("A byte-level vocabulary must start with the 256 single bytes")
         self.ranks = dict(ranks)
         self.id_mask = (1 << max(ranks.values()).bit_length()) - 1
 
@@ -70,13 +70,14 @@ class Vocabulary:
         """A literal map from two tokens to the rank of the piece that they spell.
 
         Spark searches a map from end to end, so this is an array of small maps. A pair's bucket and
-        its left token determine the right one, which leaves the left token as the key.
+        its left token determine the right one, which leaves the left token as the key. A trained piece
+        is only ever made of earlier ones, so other ways to spell it are left out.
         """
         buckets = [{} for _ in range(self.id_mask + 1)]
         for piece, rank in self.ranks.items():
             for cut in range(1, len(piece)):
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if left is not None and right is not None:
+                if left is not None and right is not None and max(left, right) < rank:
                     buckets[((left << 6) ^ right) & self.id_mask][left] = rank
         return literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
@@ -109,8 +110,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` spell; null if ``ids`` is null. A null or unknown id spells U+FFFD."""
     # A cast between binary and string keeps the bytes, and only strings can be joined in linear time.
-    pieces = vocabulary.pieces.cast("array<string>")
-    spelled = F.transform(ids, lambda token: F.get(pieces, token))
+    spelled = F.transform(ids, lambda token: F.get(vocabulary.pieces, token).cast("string"))
     return F.array_join(spelled, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
