@@ -4,8 +4,12 @@ The gear hash rolls over a text's bytes as ``hash = 2 * hash + GEAR[byte]``, so
 last sixteen. A chunk starts wherever the hash is the least within ``radius`` bytes, at the start
 of a word if there is one. Cuts thus follow the content around them: an insertion moves the nearest
 cuts and leaves all other chunks as they were. Chunks are then deduplicated by their digests.
+
+Where a word or a short line stands many times in a row, the least hash is tied and every period
+gives a cut. The whole run then becomes one chunk, apart from its context, and matches at other lengths too.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -23,7 +27,7 @@ from termwise.sources.storage import materialize
 
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 
-# Chunks are longer than this many bytes, but for a text's first and last, and twice as long on average.
+# Chunks are longer than this many bytes, but at a text's ends and between ties, and twice as long on average.
 RADIUS = 20
 
 # Shorter repeats, such as set phrases and licence lines, are left alone.
@@ -44,7 +48,8 @@ def remove_repeated_passages(docs: DataFrame, radius: int = RADIUS, min_bytes: i
     """
     texts = id_and_text(docs).withColumns({"holder": F.coalesce("doc_id", F.lit(_LAST)), "version": F.hash("text")})
     chunks = texts.drop("doc_id").mapInArrow(
-        partial(_list_chunks, radius=radius), "holder bigint, version int, start int, length int, digest bigint"
+        partial(_list_chunks, radius=radius, min_bytes=min_bytes),
+        "holder bigint, version int, start int, length int, digest bigint",
     )
     holders = chunks.groupBy("digest").agg(F.min("holder").alias("owner"), F.max("holder").alias("last"))
     # Once stored, the owners are a plain side of the join, in which adaptive execution can split a hot digest.
@@ -80,24 +85,59 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
         step = min(span, radius - span)
         least, span = np.minimum(least[:-step], least[step:]), span + step
     middle = costs[radius:-radius]
-    is_start = np.pad((middle < least[: -radius - 1]) & (middle <= least[radius + 1 :]), radius)[is_text]
+    is_start = np.pad((middle <= least[: -radius - 1]) & (middle <= least[radius + 1 :]), radius)[is_text]
     is_start[offsets[offsets < len(data)]] = True
     return np.flatnonzero(is_start)
 
 
-def _list_chunks(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+def _digested_chunks(
+    data: np.ndarray, offsets: np.ndarray, radius: int, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and digests of the chunks, with each run of a short period merged into one.
+
+    A run is digested up to the period that completes ``min_bytes``, since the rest only repeats that passage.
+    Long runs thus match whatever their lengths, and a word that is said a few times claims none of them.
+    """
+    starts, raw = chunk_starts(data, offsets, radius), data.tobytes()
+    is_cut, digest_ends = np.zeros(len(raw) + 1, bool), {}
+    is_cut[starts] = is_cut[-1] = True
+    for start, end, period in _periodic_runs(raw, starts, offsets, radius):
+        is_cut[start:end] = False
+        is_cut[start] = is_cut[end] = True
+        digest_ends[start] = min(end, start + period * max(math.ceil(min_bytes / period), 1))
+    cuts = np.flatnonzero(is_cut)
+    passages = (raw[start : digest_ends.get(start, end)] for start, end in pairwise(cuts.tolist()))
+    return cuts[:-1], np.fromiter(map(xxhash.xxh3_64_intdigest, passages), np.uint64, len(cuts) - 1)
+
+
+def _periodic_runs(raw: bytes, starts: np.ndarray, offsets: np.ndarray, radius: int) -> Iterator[tuple[int, int, int]]:
+    """The start, end and period of each run: a chunk between tied hashes, with its copies on both sides in its text."""
+    lengths, end = np.diff(starts, append=len(raw)), 0
+    tied = (lengths <= radius) & ~np.isin(starts, offsets) & ~np.isin(starts + lengths, offsets)
+    for start, period in zip(starts[tied].tolist(), lengths[tied].tolist()):
+        if start >= end:
+            following = np.searchsorted(offsets, start, side="right")
+            floor, ceiling = max(end, offsets.item(following - 1)), offsets.item(following)
+            unit, end = raw[start : start + period], start + period
+            while raw.endswith(unit, floor, start):
+                start -= period
+            while raw.startswith(unit, end, ceiling):
+                end += period
+            yield start, end, period
+
+
+def _list_chunks(batches: Iterable[pa.RecordBatch], radius: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         data, offsets = utf8_bytes(rows["text"])
-        starts, raw = chunk_starts(data, offsets, radius), data.tobytes()
-        digests = (xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in pairwise([*starts.tolist(), len(raw)]))
+        starts, digests = _digested_chunks(data, offsets, radius, min_bytes)
         texts = np.searchsorted(offsets, starts, side="right") - 1
         yield pa.record_batch(
             {
                 "holder": rows["holder"].take(texts),
                 "version": rows["version"].take(texts),
                 "start": (starts - offsets[texts]).astype(np.int32),
-                "length": np.diff(starts, append=len(raw)).astype(np.int32),
-                "digest": np.fromiter(digests, np.uint64, len(starts)).view(np.int64),
+                "length": np.diff(starts, append=len(data)).astype(np.int32),
+                "digest": digests.view(np.int64),
             }
         )
 

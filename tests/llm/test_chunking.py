@@ -1,7 +1,9 @@
+import math
 import random
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
+import pytest
 
 from termwise.llm import queries
 from termwise.llm.batches import utf8_bytes
@@ -19,15 +21,30 @@ def rolled_chunks(text):
         previous = byte
     costs = [(2, 0)] * RADIUS + costs[16:] + [(2, 0)] * RADIUS
     windows = (costs[at : at + 2 * RADIUS + 1] for at in range(len(raw)))
-    starts = [at for at, window in enumerate(windows) if at == 0 or window.index(min(window)) == RADIUS]
+    starts = [at for at, window in enumerate(windows) if at == 0 or window[RADIUS] == min(window)]
     return [raw[start:end] for start, end in pairwise([*starts, len(raw)])]
 
 
+def merged_chunks(text):
+    """Each chunk, or whole run of a short period, after the passage that it is known by."""
+    raw, cuts, known, end = text.encode(), set(accumulate(map(len, rolled_chunks(text)), initial=0)), {}, 0
+    for start, stop in pairwise(sorted(cuts)[1:-1]):
+        unit = raw[start:stop]
+        if start >= end and len(unit) <= RADIUS:
+            while raw[end:start].endswith(unit):
+                start -= len(unit)
+            while raw[stop:].startswith(unit):
+                stop += len(unit)
+            cuts = {cut for cut in cuts if not start < cut < stop} | {start, stop}
+            known[start], end = len(unit) * math.ceil(MIN_BYTES / len(unit)), stop
+    return [(raw[start:stop][: known.get(start)], raw[start:stop]) for start, stop in pairwise(sorted(cuts))]
+
+
 def brute_force(rows):
     owners, kept = {}, []
     for doc_id, text in rows:
-        runs = groupby(rolled_chunks(text), key=lambda chunk: owners.setdefault(chunk, doc_id) != doc_id)
-        joined = [(repeated, b"".join(chunks)) for repeated, chunks in runs]
+        runs = groupby(merged_chunks(text), key=lambda chunk: owners.setdefault(chunk[0], doc_id) != doc_id)
+        joined = [(repeated, b"".join(chunk for _, chunk in chunks)) for repeated, chunks in runs]
         left = b"".join(run for repeated, run in joined if not repeated or len(run) < MIN_BYTES)
         kept.append((doc_id, left.decode()))
     return kept
@@ -59,6 +76,19 @@ def test_passages_of_fifty_words_are_caught_at_any_shift_and_nothing_else_goes(s
         assert all(text[span.start : span.end] in rows[doc_id - 300][1] for span in spans)
 
 
+@pytest.mark.parametrize("unit", ["spam ", "to ", "buy it now\n", "世界", "====="])
+def test_a_run_of_one_word_is_caught_in_another_context_and_at_another_length(spark, unit):
+    # The junk texts are made up for the test.
+    counts = [8, 60, 60, 450, 51]
+    rows = [(at, f"{prose(at, 30)} {unit * count}{prose(at + 50, 30)}") for at, count in enumerate(counts)]
+    found = tuples(remove_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert found[:2] == rows[:2]
+    for at, left in found[2:]:
+        before, after = prose(at, 30), prose(at + 50, 30)
+        assert left.startswith(before) and left.endswith(after)
+        assert len(left.encode()) - len(before) - len(after) < MIN_BYTES
+
+
 def test_odd_rows(spark):
     long, short = prose(3, 100_000), prose(4, 60)
     brief = [(5, "hi"), (6, "hi")]
