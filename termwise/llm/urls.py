@@ -1,20 +1,20 @@
 """URL filtering by listed rules and by mined association rules, with DataFrame functions only.
 
-FP-growth finds the combinations of host, path and query tokens that are frequent among blocked
-URLs. Those with enough support and confidence become rules, which are matched through an inverted
+Combinations of host, path and query tokens that are frequent among blocked URLs are grown from
+conditional pattern bases, as in FP-growth, but only while they can still become a shortest rule.
+Those with enough support and confidence become rules, which are matched through an inverted
 index from each rule's rarest token.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.corpus import literal, spread_if_small
-from termwise.operators.frames import empty_frame
+from termwise.operators.frames import empty_frame, union_all
 from termwise.operators.joins import broadcast_if_small
 from termwise.sources.storage import materialize
 
@@ -54,15 +54,13 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.98,
     min_urls: int = 5,
-    basket_tokens: int = 10,
 ) -> DataFrame:
     """Rules (``tokens``, ``confidence``, ``support``, ``anchor``) that predict ``verdict`` block from ``url``.
 
     A rule holds for at least ``min_urls`` and a share ``min_support`` of the distinct labelled URLs, and
     contains no shorter rule. A URL with both verdicts is blocked, and null URLs and verdicts are ignored.
-    Unless both verdicts occur there are no rules. FP-growth lists every subset of a frequent basket,
-    so a URL brings its ``basket_tokens`` most telling frequent tokens to the mining. Confidence and
-    support are then counted on all tokens of all URLs.
+    Unless both verdicts occur there are no rules. Every token of every URL takes part, and a rule may
+    have any length.
     """
     verdicts = labelled.dropna(subset=["url", "verdict"]).groupBy("url")
     urls = verdicts.agg(F.max(F.col("verdict") == BLOCK).alias("blocked"))
@@ -72,12 +70,13 @@ def mine_rules(
     if not needed <= blocked < total:
         return empty_frame(labelled.sparkSession, _RULES)
 
-    itemsets = _frequent_itemsets(urls, blocked, needed, basket_tokens)
-    measured = _measured(_matches(spread_if_small(urls), itemsets), ["tokens", "anchor"], needed)
-    strong = measured.where(F.col("confidence") >= min_confidence).withColumn("support", F.col("hits") / total)
-    strong = materialize(strong.select("tokens", "confidence", "support", "anchor"), "strong")
-    padded = _matches(strong.selectExpr("tokens AS has"), strong).where("has != tokens").selectExpr("has AS tokens")
-    return materialize(strong.join(padded, "tokens", "left_anti"), "rules")
+    strong = _confident_sets(urls, needed, min_confidence).select(
+        F.sort_array("members.token").alias("tokens"),
+        _confidence().alias("confidence"),
+        (F.col("hits") / total).alias("support"),
+        F.array_min("members")["token"].alias("anchor"),
+    )
+    return materialize(strong, "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:
@@ -117,24 +116,76 @@ def _part(group: int) -> Column:
     return F.coalesce(F.regexp_extract("url", _PARTS, group), F.lit(""))
 
 
-def _measured(rows: DataFrame, keys: list[str], needed: int) -> DataFrame:
-    """The groups with at least ``needed`` blocked URLs: that number as ``hits``, and their share as ``confidence``."""
-    measures = F.count_if("blocked").alias("hits"), F.avg(F.col("blocked").cast("double")).alias("confidence")
-    return rows.groupBy(keys).agg(*measures).where(F.col("hits") >= needed)
+def _confidence() -> Column:
+    """The share of ``hits``, which count blocked URLs, among those and the ``misses``, which count allowed ones."""
+    return F.col("hits") / (F.col("hits") + F.col("misses"))
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
 
 
-def _frequent_itemsets(urls: DataFrame, blocked: int, needed: int, basket_tokens: int) -> DataFrame:
-    """The sets of ``tokens`` in at least ``needed`` of the ``blocked`` URLs, each with its rarest as ``anchor``."""
+def _confident_sets(urls: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The ``members``, ``hits`` and ``misses`` of each frequent and confident set of tokens that contains no other.
+
+    Tokens that occur in the very same URLs are mined as one, and then take turns in the sets found.
+    """
     uses = urls.select("id", "blocked", F.explode("has").alias("token"))
-    frequent = broadcast_if_small(materialize(_measured(uses, ["token"], needed), "tokens"))
-    most_telling = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)["token"]
-    items = F.slice(most_telling, 1, basket_tokens).alias("items")
-    baskets = materialize(uses.where("blocked").join(frequent, "token").groupBy("id").agg(items), "baskets")
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / blocked).fit(baskets).freqItemsets
-
-    members = itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-    rarest = F.min_by("token", F.struct(F.col("hits") / F.col("confidence"), "token")).alias("anchor")
-    return materialize(members.join(frequent, "token").groupBy("tokens").agg(rarest), "itemsets")
+    counts = F.count_if("blocked").alias("hits"), F.count_if(~F.col("blocked")).alias("misses")
+    tokens = uses.groupBy("token").agg(*counts, F.bit_xor(F.xxhash64("id")).alias("places"))
+    member = F.struct((F.col("hits") + F.col("misses")).alias("urls"), "token")
+    alike = tokens.where(F.col("hits") >= needed).groupBy("hits", "misses", "places")
+    frequent = materialize(alike.agg(F.min("token").alias("token"), F.collect_list(member).alias("twins")), "tokens")
+
+    weak = broadcast_if_small(frequent).where(_confidence() < min_confidence).select("token", member.alias("member"))
+    rarest_first = F.sort_array(F.collect_list("member"))["token"].alias("rest")
+    baskets = uses.join(weak, "token").groupBy("id", "blocked").agg(rarest_first).groupBy("rest").agg(*counts)
+    alone = frequent.where(_confidence() >= min_confidence).select(F.array("token").alias("tokens"), "hits", "misses")
+    strong = union_all([alone, *_grown_sets(baskets, needed, min_confidence)])
+    strong = materialize(strong.withColumn("anchor", F.col("tokens")[0]), "strong")
+    padded = _matches(strong.selectExpr("tokens AS has"), strong).where("has != tokens").selectExpr("has AS tokens")
+
+    def with_each(sets: Column, twins: Column) -> Column:
+        return F.flatten(F.transform(sets, lambda part: F.transform(twins, lambda twin: F.array_append(part, twin))))
+
+    shortest = strong.join(padded, "tokens", "left_anti").withColumn("token", F.explode("tokens"))
+    shortest = shortest.join(broadcast_if_small(frequent).select("token", "twins"), "token")
+    choices = shortest.groupBy("tokens", "hits", "misses").agg(F.collect_list("twins").alias("choices"))
+    nothing = F.array(F.array().cast("array<struct<urls: bigint, token: string>>"))
+    return choices.select(F.explode(F.aggregate("choices", nothing, with_each)).alias("members"), "hits", "misses")
+
+
+def _grown_sets(baskets: DataFrame, needed: int, min_confidence: float) -> Iterator[DataFrame]:
+    """Confident sets of two ``tokens``, then of three and so on. All that contain no other are among them.
+
+    A path counts the URLs that have its ``tokens`` and the same ``rest`` of tokens that may still be added.
+    No shortest rule is lost where growth stops: at a set that is too rare or confident already, at a token
+    that rules out no allowed URL, and at a set that all its remaining tokens together could not make confident.
+    """
+    confident = _confidence() >= min_confidence
+    paths = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    while True:
+        branches = paths.select("*", F.posexplode("rest").alias("at", "token")).selectExpr(
+            "array_append(tokens, token) AS tokens", "slice(rest, at + 2, size(rest)) AS rest", "hits", "misses"
+        )
+        paths = spread_if_small(materialize(_totals(branches, "tokens", "rest"), "paths"))
+        # The empty token is on every path, so it counts the set as it stands.
+        steps = _totals(paths.withColumn("token", F.explode(F.array_append("rest", ""))), "tokens", "token")
+        steps = materialize(steps.where(F.col("hits") >= needed), "steps")
+        yield steps.where(confident).selectExpr("array_append(tokens, token) AS tokens", "hits", "misses")
+
+        tried = F.collect_list(F.struct("token", "hits", "misses")).alias("tried")
+        forks = steps.where(~confident).groupBy("tokens").agg(tried, F.max("misses").alias("before"))
+        useful = F.filter("tried", lambda step: step["misses"] < F.col("before"))
+        forks = forks.select("tokens", useful["token"].alias("useful"), F.array_max(useful["hits"]).alias("most"))
+        forks = materialize(forks.where(F.size("useful") > 1), "forks")
+        if forks.isEmpty():
+            return
+        paths = paths.join(broadcast_if_small(forks), "tokens")
+        paths = paths.withColumn("rest", F.filter("rest", lambda token: F.array_contains("useful", token)))
+        lasting = F.expr("sum(if(size(rest) = size(useful), misses, 0)) AS misses")
+        hopeful = paths.groupBy("tokens").agg(F.max("most").alias("hits"), lasting).where(confident)
+        paths = paths.join(broadcast_if_small(materialize(hopeful.select("tokens"), "hopeful")), "tokens")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

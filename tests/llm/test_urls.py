@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -58,6 +58,42 @@ def test_mined_rules_and_their_matches_equal_brute_force(spark):
     assert [verdict == "block" for _, verdict in tuples(judged, "page_id", "verdict")] == blocked
 
 
+def mined_words(spark, baskets, **thresholds):
+    """The confidence and support of each rule that is mined from (path words, is blocked), by its words."""
+    rows = [(f"://1/{at}/{'/'.join(words)}", "block" if bad else "allow") for at, (words, bad) in enumerate(baskets)]
+    mined = urls.mine_rules(labelled(spark, rows), **thresholds).collect()
+    found = {frozenset(token.removeprefix("path:") for token in row.tokens): row[1:3] for row in mined}
+    assert len(found) == len(mined) and all(row.anchor in row.tokens for row in mined)
+    return found
+
+
+def test_tokens_that_are_weak_alone_make_a_rule_behind_a_long_template(spark):
+    template = [f"t{number}" for number in range(40)]
+    baskets = [([*template, "win", "cash"], True)] * 90 + [(template, False)] * 20
+    baskets += [(words, False) for words in combinations(template, 39)] + [(["win"], False), (["cash"], False)] * 210
+    assert mined_words(spark, baskets) == {
+        frozenset(pair): (1, 90 / len(baskets)) for pair in [("win", "cash"), *product(["win", "cash"], template)]
+    }
+
+
+def test_rules_of_urls_with_many_frequent_tokens_equal_brute_force(spark):
+    chance, baskets, seen, hits = random.Random(1), [], Counter(), Counter()
+    groups = [["a", "b", "c"], ["d", "e"], *"fghijklmn"]
+    for _ in range(200):
+        words = [word for group in groups if chance.random() < 0.8 for word in group]
+        bad = {"a", "d", "f", "g", "h"} <= set(words) or chance.random() < 0.1
+        subsets = [frozenset(subset) for size in range(len(words)) for subset in combinations(words, size + 1)]
+        baskets.append((words, bad))
+        seen.update(subsets)
+        hits.update(subsets * bad)
+    wanted = {}
+    for subset in sorted(hits, key=len):
+        if hits[subset] >= 20 and hits[subset] / seen[subset] >= 0.9 and not any(rule < subset for rule in wanted):
+            wanted[subset] = hits[subset] / seen[subset], hits[subset] / 200
+    assert max(map(len, wanted)) > 4
+    assert mined_words(spark, baskets, min_support=0.1, min_confidence=0.9) == wanted
+
+
 def test_long_common_paths_do_not_blow_up_the_mining(spark):
     long = "http://spam.test/" + "/".join(f"w{number}" for number in range(200))
     rows = [*((f"{long}/{number}", "block") for number in range(9)), ("http://a.test", "allow")]
