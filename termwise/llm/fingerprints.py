@@ -25,6 +25,12 @@ MODULUS = (1 << 61) - 1
 # Any large residue will do. Fingerprints are comparable only under the same base.
 BASE = 0x1F3D_5B79_A2C4_E681
 
+# Between two differences, a match counts from this length on. Unrelated texts share shorter spans by chance.
+MIN_MATCH = 16
+
+# Each doubles the length of the hashed spans, up to ``MIN_MATCH``.
+_DOUBLERS = {span: np.uint64(pow(0x9E37_79B9_7F4A_7C15, span, 1 << 64)) for span in (1, 2, 4, 8)}
+
 _LIKENESS = pa.struct(
     {"fingerprint": pa.string(), "common_prefix": pa.int64(), "common_suffix": pa.int64(), "likeness": pa.float64()}
 )
@@ -53,7 +59,7 @@ class PrefixHashes:
     def __init__(self, text: str, powers: Powers):
         self.length, self.powers = len(text), powers
         powers.reach(self.length)
-        digits = np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint64(1)
+        self.digits = digits = np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint64(1)
         # Since 2^61 is 1, shifting a residue up by 32 bits is a rotation of its 61 bits.
         high = digits * powers.high[: self.length]
         terms = digits * powers.low[: self.length] + ((high << 32) & MODULUS) + (high >> 29)
@@ -86,8 +92,10 @@ class PrefixHashes:
             min(self.length, other.length) - prefix,
             lambda length: self.equal(self.length - length, other, other.length - length, length),
         )
+        between = _matched(self.digits[prefix : self.length - suffix], other.digits[prefix : other.length - suffix])
         longer = max(self.length, other.length)
-        share = (prefix + suffix) / longer if longer else 1.0
+        # Texts whose spans all match in another order still differ.
+        share = 1.0 if prefix == longer else min(prefix + between + suffix, longer - 1) / longer
         return {"fingerprint": other.fingerprint, "common_prefix": prefix, "common_suffix": suffix, "likeness": share}
 
 
@@ -118,7 +126,8 @@ def compare(text: Column | str, *others: Column | str) -> Column:
     """A struct of the ``fingerprint`` of ``text`` and an array ``others`` with an entry for each other text.
 
     An entry holds that text's ``fingerprint``, the ``common_prefix`` and ``common_suffix``, which do not
-    overlap, and their ``likeness``: their share of the longer text, which is 1 only for equal texts.
+    overlap, and the ``likeness``: the share of the longer text in those two and in the spans of ``MIN_MATCH``
+    or more code points that both texts have between them, in any order. It is 1 only for equal texts.
     """
 
     def answer(own: PrefixHashes, *theirs: PrefixHashes) -> dict:
@@ -136,6 +145,27 @@ def _longest(limit: int, agrees: Callable[[int], bool]) -> int:
     return bisect_left(range(1, limit + 1), True, key=lambda length: not agrees(length))
 
 
+def _matched(own: np.ndarray, theirs: np.ndarray) -> int:
+    """How many code points lie in spans of ``MIN_MATCH`` that both sides have, on the side where they are fewer."""
+    if min(len(own), len(theirs)) < MIN_MATCH:
+        return 0
+    for span, factor in _DOUBLERS.items():
+        own, theirs = own[:-span] * factor + own[span:], theirs[:-span] * factor + theirs[span:]
+    own_sorted, theirs_sorted = np.sort(own), np.sort(theirs)
+    if not np.any(theirs_sorted.take(theirs_sorted.searchsorted(own_sorted), mode="clip") == own_sorted):
+        return 0
+    return min(_covered(own, theirs_sorted), _covered(theirs, own_sorted))
+
+
+def _covered(spans: np.ndarray, others: np.ndarray) -> int:
+    """The code points in the hashed ``spans`` that find a partner among the sorted ``others``. Each serves once."""
+    places = np.argsort(spans, kind="stable")
+    spans = spans[places]
+    partners = others.searchsorted(spans) + np.arange(len(spans)) - spans.searchsorted(spans)
+    paired = np.sort(places[(partners < len(others)) & (others.take(partners, mode="clip") == spans)])
+    return int(np.minimum(np.diff(paired, prepend=-MIN_MATCH), MIN_MATCH).sum())
+
+
 def _per_row(kind: str, arrow_type: pa.DataType, answer: Callable, texts: list, *numbers: Column) -> Column:
     """``answer`` applied to the prefix arrays of each row's ``texts`` and to its ``numbers``."""
     split = len(texts)

@@ -49,5 +49,20 @@ def test_likeness_is_the_share_of_common_prefix_and_suffix(spark):
     assert [row[1:] for row in tuples(found)] == expected
 
 
+def test_likeness_counts_the_matches_between_differences(spark):
+    text, head, tail = prose(1, 400)[:1000], prose(2, 400)[:500], prose(3, 400)[:500]
+    cases = [
+        (f"<{text}>", f"[{text}]", 1000 / 1002),
+        (text, f"#{text[1:300]}{'#' * 700}{text[300:600]}{text[650:-1]}#", 948 / 1650),
+        (head + tail, tail + head, 999 / 1000),
+        (f"<{head}{tail}>", f"[{head}{head}]", 500 / 1002),
+        (head, tail, 0),
+    ]
+    rows = [(at, *pair) for at, (one, other, _) in enumerate(cases) for pair in [(one, other), (other, one)]]
+    table = frame(spark, "id int, one string, other string", rows)
+    found = table.select("id", compare("one", "other")["others"][0]["likeness"])
+    assert tuples(found) == [(at, cases[at][2]) for at, _, _ in rows]
+
+
 def test_empty_table(spark):
     assert documents(spark, []).select(fingerprint("text")).collect() == []
