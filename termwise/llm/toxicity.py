@@ -6,7 +6,7 @@ a term keeps turning up in clean text become exception phrases. Last, the scale
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from functools import partial
@@ -54,15 +54,13 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return spread_if_small(docs).where(toxicity_score("text", lexicon) < 0.5)
 
 
-def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, *, sample_per_label: int = 8_000, max_terms: int = 5_000
-) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, *, sample_per_label: int = 8_000) -> Lexicon:
     """Learn a lexicon from the ``text`` of ``docs`` and the ``toxic`` marks of ``labels``, joined on ``doc_id``.
 
     At most ``sample_per_label`` toxic and as many clean documents are used, chosen by a hash. Copies
     and near copies among them count once, or every word of a much-copied toxic text would look toxic.
     Null ids and marks are ignored, and an id with both marks is toxic. Unless both labels occur, the
-    lexicon is empty and every text scores 0.
+    lexicon is empty and every text scores 0. All terms and exceptions that the sample supports are kept.
     """
     sample = _training_sample(docs, labels, sample_per_label)
     words = dict(sample.groupBy("toxic").agg(F.sum(F.regexp_count("text", F.lit(" ")))).collect())
@@ -76,11 +74,11 @@ def learn_lexicon(
         & (F.col("ratio") >= _MIN_RATIO)
         & (F.col("evidence") >= math.log(sum(words.values())))
     )
-    lexicon = Lexicon(_choose_terms(telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()))
+    lexicon = Lexicon(_choose_terms(telling.select("term", "ratio", "evidence").collect()))
 
     contexts = contrast(partial(_contexts, matcher=Matcher(lexicon)))
     innocent = contexts.where((F.col("clean_docs") >= _MIN_DOCUMENTS) & (F.col("ratio") < _MIN_RATIO / 2))
-    exceptions = innocent.orderBy(F.desc("clean_docs"), "term").limit(max_terms).collect()
+    exceptions = innocent.select("term").collect()
     return _calibrated(replace(lexicon, exceptions=frozenset(row.term for row in exceptions)), sample)
 
 
@@ -161,19 +159,25 @@ def _contexts(folded: str, matcher: Matcher) -> Counter:
     return phrases
 
 
-def _choose_terms(ranked: list[Row]) -> dict[str, float]:
-    """Weights for the best of the ``ranked`` terms, such that no word matches two of them."""
+def _choose_terms(candidates: list[Row]) -> dict[str, float]:
+    """Weights for the ``candidates`` with the most evidence, such that no word matches two of them."""
 
-    def covers(stem: str, term: str) -> bool:
-        return stem == term or stem.endswith("*") and term.startswith(stem[:-1])
+    def covering(term: str) -> set[str]:
+        return {term, *(f"{term[:size]}*" for size in _STEM_LENGTHS if size <= len(term.rstrip("*")))}
 
-    weights = {}
-    while ranked:
-        floor = _SPECIFIC_SHARE * ranked[0].evidence
-        alike = (row for row in ranked if row.evidence >= floor and covers(ranked[0].term, row.term))
-        best = max(alike, key=lambda row: (len(row.term.rstrip("*")), not row.term.endswith("*")))
-        weights[best.term] = round(math.log(best.ratio), 6)
-        ranked = [row for row in ranked if not covers(best.term, row.term) and not covers(row.term, best.term)]
+    ranked, covered_by = sorted(candidates, key=lambda row: (-row.evidence, row.term)), defaultdict(list)
+    for row in ranked:
+        for stem in covering(row.term):
+            covered_by[stem].append(row)
+
+    weights, settled = {}, set()
+    for first in ranked:
+        if first.term not in settled:
+            floor = _SPECIFIC_SHARE * first.evidence
+            alike = (row for row in covered_by[first.term] if row.evidence >= floor and row.term not in settled)
+            best = max(alike, key=lambda row: (len(row.term.rstrip("*")), not row.term.endswith("*")))
+            weights[best.term] = round(math.log(best.ratio), 6)
+            settled.update(covering(best.term), (row.term for row in covered_by[best.term]))
     return weights
 
 

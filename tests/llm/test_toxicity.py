@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from termwise.llm import queries
@@ -51,6 +53,20 @@ def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
     assert drop_toxic(docs, lexicon).count() == len(clean) + 2
 
 
+def test_a_rich_vocabulary_is_learned_whole(spark):
+    # Random letters stand for insults; they are made up for the test.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(5200)]
+    toxic = [" ".join(chance.sample(insults, len(insults))) for _ in range(12)]
+    clean = [" ".join(f"lake {word} shore {at}" for word in chance.sample(insults, len(insults))) for at in range(3)]
+    clean += [f"{number} " * 60_000 for number in range(10)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    lexicon = learn_lexicon(documents(spark, enumerate(toxic + clean)), marks(spark, labels))
+    matcher = Matcher(lexicon)
+    assert sum(matcher.density(fold(word)) > 0 for word in insults) == len(insults)
+    assert lexicon.exceptions == {phrase for word in insults for phrase in (f"lake {word}", f"{word} shore")}
+
+
 @pytest.mark.parametrize(
     "rows, labels", [([], []), ([(1, "text")], [(1, 1)]), ([(1, "a"), (2, "b")], [(1, 1), (2, 0)])]
 )
