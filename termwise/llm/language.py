@@ -118,17 +118,17 @@ def train_language_model(
     *,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     sample_rows: int = 8_000,
-    max_languages: int = 200,
+    min_quota: int = 40,
 ) -> LanguageModel:
-    """Train on the ``text`` and ``lang`` of at most ``sample_rows`` documents, shared equally among the languages.
+    """Train on the ``text`` and ``lang`` of ``sample_rows`` documents, shared equally among all the languages.
 
-    The sample is chosen by a hash of the text, and copies count once. Rows with a null ``lang`` or without
-    a letter are ignored. Only the ``max_languages`` most frequent labels are learned. The machines are
-    trained side by side, each in one task.
+    No language's share falls below ``min_quota``, so the sample grows where there are very many. It is
+    chosen by a hash of the text, and copies count once. Rows with a null ``lang`` or without a letter are
+    ignored. The machines are trained side by side, each in one task.
     """
     labelled = docs.select("lang", "text").where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
-    quota = max(sample_rows // max(len(counts), 1), 1)
+    counts = dict(labelled.groupBy("lang").count().collect())
+    quota = max(sample_rows // max(len(counts), 1), min_quota)
     sample = materialize(_sample_features(labelled, counts, quota), "features")
     hierarchy = Hierarchy.of((row.lang for row in sample.select("lang").distinct().collect()), families)
     if not hierarchy.families:

@@ -39,6 +39,20 @@ def test_family_comes_first_and_duels_part_close_relatives(spark):
     assert [row[1:] for row in odd] == [("und", "und", 0)] * 4
 
 
+def test_every_label_is_learned_however_many_there_are(spark):
+    # Languages made up for the test, each with three letters of its own.
+    alphabets = {f"x{number:03}": [chr(0x4E00 + 67 * number + at) for at in range(3)] for number in range(230)}
+
+    def text(lang, seed):
+        return " ".join(made_up_words(random.Random(seed), 30, alphabets[lang]))
+
+    rows = [(lang, text(lang, seed)) for lang in alphabets for seed in range(2)]
+    model = train_language_model(labelled(spark, rows), sample_rows=400)
+    assert model.hierarchy.languages == list(alphabets)
+    found = identified(spark, model, enumerate(text(lang, 99) for lang in alphabets))
+    assert [row[2] for row in found] == list(alphabets)
+
+
 @pytest.mark.parametrize("rows, lang", [([], "und"), ([("en", "the only one")], "en")])
 def test_no_language_or_a_single_one(spark, rows, lang):
     model = train_language_model(labelled(spark, rows))
