@@ -4,27 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.parsing import parse_number, parse_real_date
+from termwise.operators.frames import stack
+from termwise.operators.joins import broadcast_if_few
 from termwise.plans.cleaning.standardize import has_dropout_date
 from termwise.records import ENROLLMENT, LEVEL, STUDENT
+from termwise.sources.storage import materialize
 
 
 def conflicting_duplicates(raw: DataFrame) -> DataFrame:
-    """Enrollments whose records differ in tuition, in grade, or in whether the student dropped out."""
-    readings = raw.dropna(subset=ENROLLMENT).select(
-        *ENROLLMENT,
-        parse_number("valor_semestre").alias("tuition"),
-        parse_number("promedio").alias("grade"),
-        has_dropout_date().alias("dropped"),
-    )
-    groups = readings.groupBy(*ENROLLMENT).agg(
+    """Enrollments whose records differ in tuition, in grade, or in whether the student dropped out.
+
+    The least and the greatest value tell whether records differ, at one small entry per enrollment.
+    The call stores those conflicts, and ``raw`` is read again to count the distinct values of these alone.
+    """
+    keys = list(ENROLLMENT)
+    numbers = {"tuition": parse_number("valor_semestre"), "grade": parse_number("promedio")}
+    readings = raw.dropna(subset=keys).withColumns({**numbers, "dropped": has_dropout_date()})
+    groups = readings.groupBy(keys).agg(
         F.expr("count(*) AS group_rows"),
-        F.expr("count(DISTINCT tuition) AS tuitions"),
-        F.expr("count(DISTINCT grade) AS grades"),
         F.expr("count_if(dropped) AS dropout_rows"),
-        F.expr("min(tuition) AS min_tuition"),
-        F.expr("max(tuition) AS max_tuition"),
+        *(F.expr(f"{edge}({name}) AS {edge}_{name}") for name in numbers for edge in ("min", "max")),
+    )
+    differ = "min_tuition < max_tuition OR min_grade < max_grade OR (dropout_rows > 0 AND dropout_rows < group_rows)"
+    conflicts = materialize(groups.where(differ), "conflicts")
+
+    disputed = raw.join(broadcast_if_few(conflicts.select(keys)), keys, "left_semi")
+    values = disputed.select(*keys, stack(numbers, "field", "value")).distinct()
+    counts = values.groupBy(keys).agg(
+        *(F.expr(f"count(value) FILTER (WHERE field = '{name}') AS {name}s") for name in numbers)
+    )
+    return conflicts.join(counts, keys).select(
+        *keys, "group_rows", "tuitions", "grades", "dropout_rows", "min_tuition", "max_tuition"
     )
-    return groups.where("tuitions > 1 OR grades > 1 OR (dropout_rows > 0 AND dropout_rows < group_rows)")
 
 
 def shared_numbers(raw: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from itertools import combinations
 
 from termwise.model import CATALOG_SCHEMA
 from termwise.plans.profiling.columns import label_fixes
+from termwise.plans.profiling.conflicts import conflicting_duplicates
 from termwise.plans.profiling.identities import hidden_students, resolve_identities
 from termwise.plans.profiling.oddities import unusual_records
 from termwise.records import NO_DATE
 from termwise.sources.datasets import read_history
 from tests import brute_force
-from tests.support import column, frame, raw_records, read_rows, tuples
+from tests.support import column, frame, plan_of, raw_records, read_rows, tuples
 
 
 def test_people_are_what_comparing_all_pairs_of_records_gives(spark, rough_folder, either_route):
@@ -104,3 +105,19 @@ def test_planted_slips_and_nothing_else_are_flagged(spark):
         77: {"dropout_for_reason"},
         90: {"level_for_time_enrolled"},
     }
+
+
+def test_distinct_values_are_counted_only_for_enrollments_in_conflict(spark):
+    cells = {
+        1: [("3", "0", None), ("3.0", "-0.0", None), ("x", None, "3999-12-31")],
+        2: [("1", "4", None), ("2", "4", None), ("2", None, None), ("4", "4.0", None)],
+        3: [(None, None, "2020-03-01"), (None, None, None)],
+        4: [("5", "1", None), (None, "2", None)],
+        None: [("1", "1", None), ("2", "2", None)],
+    }
+    fields = ("identificacion", "semestre", "valor_semestre", "promedio", "fecha_desercion")
+    records = (dict(zip(fields, (student, 1, *row))) for student, rows in cells.items() for row in rows)
+    conflicts = conflicting_duplicates(raw_records(spark, *records))
+    plan = plan_of(conflicts)
+    assert "LeftSemi" in plan and "Expand" not in plan
+    assert tuples(conflicts) == [(2, 1, 4, 3, 1, 0, 1, 4), (3, 1, 2, 0, 0, 1, None, None), (4, 1, 2, 1, 2, 0, 5, 5)]
