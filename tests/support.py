@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -160,3 +161,18 @@ def small_warehouse(spark: SparkSession, *enrollments: Mapping) -> Warehouse:
     catalog = frame(spark, CATALOG_SCHEMA, [(key, name, label) for (name, label), key in labels.items()])
     frames = {name: frame(spark, TABLES[name].schema, rows) for name, rows in tables.items()}
     return Warehouse.of({CATALOG: catalog, **frames})
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)

@@ -18,7 +18,7 @@ from termwise.sources.csv_tables import read_csv, write_csv
 from termwise.sources.extracts import read_extracts, read_named_extracts
 from termwise.sources.keyed_table import KeyedTable
 from termwise.sources.workbooks import read_workbooks
-from tests.support import column, dicts, frame, plan_of, tuples
+from tests.support import column, dicts, frame, plan_of, shuffled_by, tuples
 from tests.workbook_files import header_row, text_cell, workbook, workbook_of
 
 AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\n\n"]
@@ -169,6 +169,21 @@ def test_jumbled_quoting_loses_no_line_and_reads_the_same_in_any_splits(spark, c
     assert tuples(CsvFiles.read(spark, str(tmp_path)).records, "record_no", "text", "cells") == whole
 
 
+def test_only_the_text_of_records_with_line_breaks_is_shuffled(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 500_000)
+    chance = random.Random(2)
+    texts = [chance.randbytes(1000).hex() if number % 100 else '"two\nlines"' for number in range(1000)]
+    size = (tmp_path / "a.csv").write_text("\n".join(texts))
+    found = []
+
+    def read() -> None:
+        found.extend(tuples(CsvFiles.read(spark, str(tmp_path)).records, "record_no", "text"))
+
+    _, shuffled_bytes = shuffled_by(spark, read)
+    assert found == list(enumerate(texts))
+    assert 0 < shuffled_bytes < size / 10
+
+
 def test_fields_can_be_named_by_each_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeff"Semestre",Beca 1,IDENTIFICACION,NombreAlumno\n2,Sí,7.0,Ana\n2,short\n')
     (tmp_path / "b.csv").write_text("identificacion,nombre_alumno,semestre\n8,N/A,1\n")
