@@ -46,7 +46,7 @@ class StandardizedTable:
         """Standardize and store the history, unless that has been done."""
         if not self.table.is_created():
             self._records.overwrite(self._history)
-            self.table.overwrite(standardize(_from_history(self._history)).drop(ROW))
+            self.table.overwrite(standardize(_from_history(self._history)).drop(ROW), partitioned=True)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Replace the rows of every student who has a delivery that was not applied before."""
@@ -55,7 +55,7 @@ class StandardizedTable:
         delivered = restrict_to(applied, fresh, [STUDENT]).unionByName(fresh)
         records = union_all([_from_history(self._records.rows_for(fresh)), _from_deliveries(delivered)])
         touched = materialize(records, "touched-records")
-        self.table.write(standardize(touched).drop(ROW))
+        self.table.write(standardize(touched).drop(ROW), partitioned=True)
         # Recorded last: if the job dies in between, the next run redoes the same students.
         self._applied.write(fresh)
 

@@ -16,11 +16,16 @@ from termwise.functions.text import sql_literal
 from termwise.sources import storage
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Overwrite ``path`` with one file per bucket of ``key``, sorted by it. A crowded bucket gets several."""
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int, dealt: bool = False) -> None:
+    """Overwrite ``path`` with one file per bucket of ``key``, sorted by it. A crowded bucket gets several.
+
+    Rows that are ``dealt`` to their tasks by bucket already are written from where they are.
+    """
     spark = rows.sparkSession
-    dealt = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket").drop("_bucket")
-    writer = dealt.write.bucketBy(buckets, key).sortBy(key).option(storage.MARK_COMPLETE, True)
+    if not dealt:
+        bucket = F.pmod(F.hash(key), F.lit(buckets))
+        rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writer = rows.write.bucketBy(buckets, key).sortBy(key).option(storage.MARK_COMPLETE, True)
     with _catalog_entry(spark) as name:
         writer.saveAsTable(name, "parquet", "overwrite", path=storage.absolute(spark, storage.replaceable(spark, path)))
 

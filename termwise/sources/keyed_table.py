@@ -73,13 +73,14 @@ class KeyedTable:
 
         return self._combine(folders, restrict)
 
-    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, version: int | None = None, partitioned: bool = False) -> DataFrame:
         """Store ``rows`` as the next change and return them as stored.
 
         A caller that may repeat its last write, as a restarted stream does, names the ``version``.
+        Rows whose last shuffle left them ``partitioned`` by the bucket column are not shuffled again.
         """
         version = self._next_version() if version is None else version
-        written = self._store(rows, version, _CHANGES)
+        written = self._store(rows, version, _CHANGES, partitioned)
         base, *changes = self._live_folders()
         if self.keys and len(changes) >= self.max_changes:
             if 2 * sum(map(self._size, changes)) >= self._size(base) or not base.endswith(_SNAPSHOT):
@@ -88,9 +89,9 @@ class KeyedTable:
                 self._store(self._combine(changes), version, _FOLDED)
         return written
 
-    def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store ``rows`` as the whole of the table."""
-        return self._store(rows, self._next_version() if version is None else version, _SNAPSHOT)
+    def overwrite(self, rows: DataFrame, version: int | None = None, partitioned: bool = False) -> DataFrame:
+        """Store ``rows`` as the whole of the table. The options are those of :meth:`write`."""
+        return self._store(rows, self._next_version() if version is None else version, _SNAPSHOT, partitioned)
 
     @property
     def _bucket_key(self) -> str | None:
@@ -127,11 +128,12 @@ class KeyedTable:
     def _size(self, folder: str) -> int:
         return stored_bytes(self._open(folder))
 
-    def _store(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+    def _store(self, rows: DataFrame, version: int, kind: str, partitioned: bool = False) -> DataFrame:
         folder, key = f"{version:012d}-{kind}", self._bucket_key
         if key:
             typed = rows.withColumn(key, F.col(key).cast(self._fields[key].dataType))
-            write_bucketed(typed, f"{self.path}/{folder}", key, self._buckets)
+            dealt = partitioned and shuffle_partitions(self.spark) == self._buckets
+            write_bucketed(typed, f"{self.path}/{folder}", key, self._buckets, dealt)
         else:
             storage.write_table(rows, f"{self.path}/{folder}")
         return self._open(folder)

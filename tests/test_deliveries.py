@@ -13,7 +13,17 @@ from termwise.sources.datasets import read_deliveries, read_history
 from termwise.sources.storage import materialize
 from termwise.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_table, dicts, frame, raw_records, read_rows, run_sql, small_warehouse, tuples
+from tests.support import (
+    assert_same_table,
+    dicts,
+    frame,
+    raw_records,
+    read_rows,
+    run_sql,
+    shuffled_by,
+    small_warehouse,
+    tuples,
+)
 
 
 def all_records(folder: str) -> tuple[list[dict], list[dict]]:
@@ -55,6 +65,15 @@ def test_incremental_standardization_equals_a_full_run(spark, rough_folder, tmp_
     assert replay.isEmpty()
 
 
+def test_standardized_rows_are_stored_without_another_shuffle(spark, tmp_path):
+    history = raw_records(spark, *({"identificacion": student, "semestre": 1} for student in range(1000)))
+    stored = StandardizedTable(history, str(tmp_path))
+    shuffled_rows, _ = shuffled_by(spark, stored.create)
+    assert shuffled_rows // 1000 == 2
+    assert len(list(tmp_path.glob("enrollments/*-snapshot/*.parquet"))) == 8
+    assert tuples(stored.table.rows_for(frame(spark, "identificacion bigint", [(7,)])), "origin_id") == [(8,)]
+
+
 def test_restatements_are_the_differences_between_two_full_runs(spark, rough_folder, either_route):
     def measures(records):
         rows = [row for row in brute_force.with_money(brute_force.standardize(records)) if row["semestre"] != -1]
