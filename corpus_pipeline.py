@@ -2,13 +2,15 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of their input. An empty table passes through as an empty table.
+The stages that hand texts to Python leave the session set to small Arrow batches, because their
+results are lazy. :func:`run` puts the setting back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termwise.llm import bpe
-from termwise.llm.corpus import read_corpus_table
+from termwise.llm.corpus import BATCH_BYTES_SETTING, read_corpus_table, use_small_batches
 from termwise.llm.credentials import redact_secrets
 from termwise.llm.jaccard import JaccardJoin
 from termwise.llm.queries import TRAINING_MIX, VOCABULARY_FILE, corpus_lexicon
@@ -18,11 +20,13 @@ from termwise.sources.storage import materialize
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the lexicon learned from the folder's labels rejects. Null, empty and repeated clean texts stay."""
+    use_small_batches(spark)
     return drop_toxic(docs, corpus_lexicon(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of near copies. Texts without words all stay."""
+    use_small_batches(spark)
     return JaccardJoin().deduplicate(docs)
 
 
@@ -38,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, token ``ids``, ``n_tokens`` and a digest of the decoded text. Null has no tokens."""
+    use_small_batches(spark)
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     decoded = bpe.decode(F.col("ids"), vocabulary)
     return bpe.encode(docs, vocabulary).withColumns(
@@ -57,6 +62,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet on shared storage and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
     return docs

@@ -1,5 +1,7 @@
 """Helpers for task code that works on Arrow batches with numpy."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +19,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             yield batch.slice(start, stop - start)
             # Python workers are reused, and Arrow would otherwise hold on to the most that it ever needed.
             pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the system back what this process has freed. The allocators of Arrow and glibc would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def runs_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.llm.batches import cut_bytes, list_array, text_slices, utf8_bytes
+from termwise.llm.batches import cut_bytes, list_array, release_memory, text_slices, utf8_bytes
 from termwise.llm.corpus import id_and_text, let, literal
 from termwise.operators.frames import use_all_cores
 from termwise.sources.storage import materialize
@@ -94,6 +94,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
     repeated = use_all_cores(_repeated_words(texts, table_words))
     folded = repeated.withColumn("ids", _with_fold(vocabulary, lambda fold: fold(F.col("word"))))
     table = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
+    release_memory()
     in_parts = texts.mapInArrow(
         partial(_look_up_words, table=table), "doc_id bigint, parts array<struct<word: binary, ids: array<int>>>"
     )

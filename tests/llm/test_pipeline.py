@@ -1,6 +1,7 @@
 import hashlib
 import shutil
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -41,3 +42,14 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     read_corpus_table(spark, folder, "documents").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     shutil.copy(f"{folder}/labels.parquet", tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark, configure):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 4000) AS text")
+    corpus_pipeline.tokenize(spark, docs.limit(1), "")
+    found = [size for (size,) in docs.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) > 20_000_000 and max(found) < 3_000_000
