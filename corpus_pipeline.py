@@ -3,7 +3,8 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns of their input. An empty table passes through as an empty table.
 The stages that hand texts to Python leave the session set to small Arrow batches, because their
-results are lazy. :func:`run` puts the setting back.
+results are lazy. :func:`run` puts the setting back. Each stage first gives back the memory that
+earlier work has freed, so that a long session does not pile it up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +16,39 @@ from termwise.llm.credentials import redact_secrets
 from termwise.llm.jaccard import JaccardJoin
 from termwise.llm.queries import TRAINING_MIX, VOCABULARY_FILE, corpus_lexicon
 from termwise.llm.toxicity import drop_toxic
+from termwise.session import release_native_memory
 from termwise.sources.storage import materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the lexicon learned from the folder's labels rejects. Null, empty and repeated clean texts stay."""
+    release_native_memory(spark)
     use_small_batches(spark)
     return drop_toxic(docs, corpus_lexicon(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of near copies. Texts without words all stay."""
+    release_native_memory(spark)
     use_small_batches(spark)
     return JaccardJoin().deduplicate(docs)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask secrets and the parts linked to them. Every row stays, and a text without any is unchanged."""
+    release_native_memory(spark)
     return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, leave out or cut documents until each source has its target. Texts without words are left out."""
+    release_native_memory(spark)
     return TRAINING_MIX.draw(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, token ``ids``, ``n_tokens`` and a digest of the decoded text. Null has no tokens."""
+    release_native_memory(spark)
     use_small_batches(spark)
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     decoded = bpe.decode(F.col("ids"), vocabulary)

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
 ``aggregate`` folds the merges over the bytes of a word, lowest rank first, reading the ranks from a
-literal map. Each distinct word that repeats in the corpus is folded once, into a table of bounded
+constant map. Each distinct word that repeats in the corpus is folded once, into a table of bounded
 size that is broadcast. Any other word is folded where it stands. Python only cuts texts into words
 and looks them up; it never merges. Word counts are all that is shuffled.
 """
@@ -66,8 +66,8 @@ class Vocabulary:
         return literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
 
     @cached_property
-    def merge_ranks(self) -> Column:
-        """A literal map from two tokens to the rank of the piece that they spell.
+    def merge_ranks(self) -> pa.Table:
+        """One row with the map from two tokens to the rank of the piece that they spell.
 
         Spark searches a map from end to end, so this is an array of small maps. A pair's bucket and
         its left token determine the right one, which leaves the left token as the key. A trained piece
@@ -79,7 +79,8 @@ class Vocabulary:
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
                 if left is not None and right is not None and max(left, right) < rank:
                     buckets[((left << 6) ^ right) & self.id_mask][left] = rank
-        return literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
+        kind = pa.list_(pa.map_(pa.int32(), pa.int32()))
+        return pa.table({"merge_ranks": pa.array([[bucket or None for bucket in buckets]], kind)})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WORDS) -> DataFrame:
@@ -92,7 +93,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
     """
     texts = id_and_text(docs)
     repeated = use_all_cores(_repeated_words(texts, table_words))
-    folded = repeated.withColumn("ids", _with_fold(vocabulary, lambda fold: fold(F.col("word"))))
+    folded = _with_ids(repeated, vocabulary, lambda fold: fold(F.col("word")))
     table = docs.sparkSession.sparkContext.broadcast(folded.toArrow())
     release_memory()
     in_parts = texts.mapInArrow(
@@ -105,7 +106,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = TABLE_WOR
 
         return F.flatten(F.transform("parts", of_part))
 
-    return in_parts.select("doc_id", _with_fold(vocabulary, tokens).alias("ids"))
+    return _with_ids(in_parts, vocabulary, tokens).select("doc_id", "ids")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -187,9 +188,17 @@ def _index_of_best(state: Column) -> Column:
     return F.array_min(F.transform(state["ranks"], lambda rank, index: F.when(rank == state["best"], index)))
 
 
-def _with_fold(vocabulary: Vocabulary, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-    """``body(fold)`` with the rank map bound to one variable, so that the plan holds a single copy of it."""
-    return let(vocabulary.merge_ranks, lambda ranks: body(_Merges(vocabulary, ranks).fold))
+def _with_ids(
+    rows: DataFrame, vocabulary: Vocabulary, body: Callable[[Callable[[Column], Column]], Column]
+) -> DataFrame:
+    """``rows`` with ``body(fold)`` as ``ids``. The rank map is bound to one variable, so a task holds one copy of it.
+
+    The map comes from a scalar subquery. A literal would be spelled out, megabytes long, in every
+    description of the plan, and Spark keeps those for its last thousand queries.
+    """
+    merge_ranks = rows.sparkSession.createDataFrame(vocabulary.merge_ranks).scalar()
+    ids = let(F.col("merge_ranks"), lambda ranks: body(_Merges(vocabulary, ranks).fold))
+    return rows.withColumn("merge_ranks", merge_ranks).select(*rows.columns, ids.alias("ids"))
 
 
 def _repeated_words(texts: DataFrame, limit: int) -> DataFrame:

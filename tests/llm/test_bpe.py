@@ -63,3 +63,10 @@ def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
+
+
+def test_the_rank_map_is_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, vocabulary, capsys):
+    bpe.encode(documents(spark, [(1, "one word, one plan")]), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert "AS merge_ranks" not in plan

@@ -1,5 +1,6 @@
 import hashlib
 import shutil
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -53,3 +54,19 @@ def test_stages_hand_texts_to_python_in_small_batches(spark, configure):
     corpus_pipeline.tokenize(spark, docs.limit(1), "")
     found = [size for (size,) in docs.mapInArrow(sizes, "size bigint").collect()]
     assert sum(found) > 20_000_000 and max(found) < 3_000_000
+
+
+def test_freed_native_memory_is_given_back(spark):
+    def resident_mb():
+        status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status").read_text()
+        return int(status.partition("RssAnon:")[2].split()[0]) >> 10
+
+    # Each compressor fills some 70 KB outside the heap. Those left open keep the allocator from shrinking by itself.
+    compressor = spark._jvm.java.util.zip.Deflater
+    compressors = [compressor() for _ in range(1500)]
+    for at, finished in enumerate(compressors, 1):
+        if at % 20:
+            finished.end()
+    before = resident_mb()
+    corpus_pipeline.release_native_memory(spark)
+    assert before - resident_mb() > 40
